@@ -81,8 +81,8 @@ def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            files = [str(file) for file in (path, *path.glob("*.parquet")) if file.is_file()]
+            if files:
                 connection.read_parquet(files).create_view(name)
         return connection.sql(statement).to_arrow_table()
 

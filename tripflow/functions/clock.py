@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripflow.functions.literals import literal
+
 # The parts of the day, each with its first and last hour.
 DAYPARTS = {"midnight": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
 
@@ -32,18 +34,13 @@ def time_text(ts: Column | str) -> Column:
 
 
 def _two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 2, "0")
+    return F.get(literal([f"{n:02}" for n in range(60)], "array<string>"), number)
 
 
 def daypart(hour: Column, bands: Mapping[str, tuple[int, int]] = DAYPARTS) -> Column:
     """The name of the band that holds ``hour``; null for a null hour or one outside all bands."""
     names = {h: name for name, (first, last) in bands.items() for h in range(first, last + 1)}
-    return F.get(F.lit([names.get(h) for h in range(24)]), hour)
-
-
-def iso_weekday(ts: Column | str) -> Column:
-    """The day of the week, from 1 for Monday to 7 for Sunday."""
-    return F.weekday(F.to_date(ts)) + 1
+    return F.get(literal([names.get(h) for h in range(24)], "array<string>"), hour)
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -22,4 +22,4 @@ def parse_field(text: Column, kind: str) -> Column:
     """``text`` as a value of type ``kind``; null if it is empty, ill-formed or out of range."""
     if kind == "string":
         return F.nullif(text, F.lit(""))
-    return F.when(text.rlike(WRITTEN_FORMS[kind]), text.try_cast(kind))
+    return F.when((text != "") & text.rlike(WRITTEN_FORMS[kind]), text.try_cast(kind))

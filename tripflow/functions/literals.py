@@ -1,15 +1,19 @@
 """Nested constants."""
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal(value: Any, kind: str) -> Column:
-    """Nested lists or text-keyed dictionaries as one constant of type ``kind``.
+def literal(values: list[Any], kind: str) -> Column:
+    """Nested lists as one constant of type ``kind``; ``lit`` would call the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
 
-    ``lit`` would make one call into the JVM for every element.
-    """
-    return F.from_json(F.lit(json.dumps(value)), kind)
+
+def lookup(table: Mapping[int, Any], key: str, kind: str) -> Column:
+    """The value of type ``kind`` that a small ``table`` has for column ``key``, or null."""
+    keys, values = literal(list(table), "array<int>"), literal(list(table.values()), f"array<{kind}>")
+    return F.try_element_at(F.map_from_arrays(keys, values), key)

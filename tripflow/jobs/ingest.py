@@ -1,14 +1,28 @@
 """Bring trip files and lookup editions into stored tables, and set bad input aside."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.lookup import upsert_zones
 from tripflow.operators.quality import clean_route_stats, implausible_trips
+from tripflow.schema import ZONES
+from tripflow.sources.lines import Paths, read_monthly_lines
 from tripflow.sources.tables import read_or_empty, replace_partitions
 from tripflow.sources.trip_files import line_faults, parse_trip_lines
+from tripflow.sources.zone_files import read_zones
 from tripflow.storage import materialize
 
 
+def ingest_files(
+    spark: SparkSession, trip_files: Mapping[int, Paths], zone_file: str, output: str
+) -> DataFrame:
+    """Load each month's CSV files and merge the lookup file into the data folder ``output``."""
+    zones = read_or_empty(spark, f"{output}/zones.parquet", ZONES)
+    merge_zone_edition(zones, read_zones(spark, zone_file), output)
+    return ingest_trips(read_monthly_lines(spark, trip_files), output)
+
+
 def ingest_trips(lines: DataFrame, output: str) -> DataFrame:
     """Store the typed trips of ``lines`` in the data folder ``output``, and return that table.
 

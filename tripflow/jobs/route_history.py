@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.deliveries import delivered_rows, delivery_number, latest_deliveries
+from tripflow.functions.literals import lookup
+from tripflow.operators.deliveries import delivered_rows, latest_deliveries
 from tripflow.operators.prepare import canonical_trips
 from tripflow.operators.routes import route_stats
 from tripflow.sources.tables import read_or_empty, replace_partitions
@@ -43,7 +44,7 @@ class RouteHistory:
         }
         if newer:
             report = route_stats(canonical_trips(delivered_rows(deliveries, newer)), zones)
-            self._save(report.withColumn("delivery_no", delivery_number(newer, "month")))
+            self._save(report.withColumn("delivery_no", lookup(newer, "month", "int")))
         return newer
 
     @property

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.functions.literals import literal
 from tripflow.functions.numbers import zero_if_null
 from tripflow.models import lloyd
 from tripflow.models.features import FEATURES, FEATURES_WITHOUT_HOUR, standardised, trip_features
@@ -18,6 +17,8 @@ from tripflow.operators.fares import PROFILE_MEANS, PROFILE_MEASURES, trip_profi
 from tripflow.operators.quality import has_plausible_distance, has_plausible_fare
 from tripflow.storage import materialize
 
+_MATRIX = "array<array<double>>"
+
 
 def cluster_profile(model: ClusterModel, usable: DataFrame) -> DataFrame:
     """Per cluster: its ``centre``, its ``trips`` and their means and sample variances."""
@@ -37,17 +38,17 @@ def monthly_cluster_fares(trips: DataFrame, k: int = 3, seed: int = 1) -> DataFr
     """Cluster each month by itself, without the hour, and give each cluster's mean total fare."""
     usable = trip_features(trips, FEATURES_WITHOUT_HOUR)
     models = fit_clusters_by(usable, "month", FEATURES_WITHOUT_HOUR, k, seed)
-    points = lloyd.with_coordinates(usable, FEATURES_WITHOUT_HOUR).withColumn("model", F.col("month"))
-    centres = literal(
-        {month: model.centres.tolist() for month, model in models.items()},
-        "map<string, array<array<double>>>",
-    )
-    centre = centres[F.col("month").cast("string")][F.col("prediction")]
+    centres = {month: model.centres for month, model in models.items()}
+    points = lloyd.with_coordinates(usable, FEATURES_WITHOUT_HOUR)
     return (
-        lloyd.nearest(points, {month: model.centres for month, model in models.items()})
-        .groupBy("month", "prediction")
-        .agg(F.count("*").alias("trips"), F.avg("total_fare").alias("avg_fare"))
-        .select("month", "prediction", centre.alias("centre"), "trips", "avg_fare")
+        lloyd.nearest(points.withColumn("model", F.col("month")), centres)
+        .groupBy("model", "prediction")
+        .agg(
+            F.get(lloyd.per_model(centres, _MATRIX), "prediction").alias("centre"),
+            F.count("*").alias("trips"),
+            F.avg("total_fare").alias("avg_fare"),
+        )
+        .withColumnRenamed("model", "month")
     )
 
 
@@ -146,7 +147,7 @@ def compare_cluster_counts(models: Mapping[int, ClusterModel], usable: DataFrame
     features = next(iter(models.values())).features
     centres = {k: model.centres for k, model in models.items() if len(model.centres) == k}
     if not centres:
-        columns = "k int, centres array<array<double>>, cost double, silhouette double, best boolean"
+        columns = f"k int, centres {_MATRIX}, cost double, silhouette double, best boolean"
         return usable.sparkSession.createDataFrame([], columns)
     points = lloyd.for_models(lloyd.with_coordinates(usable, features), centres)
     assigned = lloyd.nearest(points, centres)
@@ -156,19 +157,22 @@ def compare_cluster_counts(models: Mapping[int, ClusterModel], usable: DataFrame
         {k: (t.costs - t.gains(centres[k])).clip(0) / t.sizes for k, t in tallies.items()}
     )
 
-    measured, to_means = lloyd.with_distances(assigned, {k: t.means for k, t in tallies.items()})
+    measured = lloyd.with_distances(assigned, {k: t.means for k, t in tallies.items()})
     home, size = F.col("prediction"), F.col("size")
-    spans = [F.col(name) + F.get("variances", number) for number, name in enumerate(to_means)]
+    spans = [F.get("distances", n) + F.get("variances", n) for n in range(max(centres))]
     own = F.coalesce(*(F.when(home == number, span) for number, span in enumerate(spans)))
     other = F.least(*(F.when(home != number, span) for number, span in enumerate(spans)))
     silhouette = F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other"))
-    fitted = literal({k: c.tolist() for k, c in centres.items()}, "map<string, array<array<double>>>")
     return (
         measured.withColumns({"variances": variances, "size": F.get(sizes, home)})
         .withColumns({"own": F.try_divide(own * size, size - 1), "other": other})
-        .groupBy(F.col("model").alias("k"))
-        .agg(F.sum("sq_distance").alias("cost"), F.avg(zero_if_null(silhouette)).alias("silhouette"))
-        .select("k", fitted[F.col("k").cast("string")].alias("centres"), "cost", "silhouette")
+        .groupBy("model")
+        .agg(
+            lloyd.per_model(centres, _MATRIX).alias("centres"),
+            F.sum("sq_distance").alias("cost"),
+            F.avg(zero_if_null(silhouette)).alias("silhouette"),
+        )
+        .withColumnRenamed("model", "k")
         .withColumn("best", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
     )
 
@@ -178,11 +182,12 @@ def zone_demand_clusters(
 ) -> DataFrame:
     """Cluster named zones by their ``profile``, the shares of their pickups in the 24 hours."""
     hours = 24
-    shares = F.transform("counts", lambda count: count / F.col("total"))
+    shares = F.sort_array(F.collect_list(F.struct("slot", "share")))["share"]
     profiles = materialize(
         pickup_profile(trips, zones, clock.hour_of_day("pickup_ts"), hours)
-        .where(F.col("pu_zone").isNotNull() & (F.col("total") >= min_pickups))
-        .select("pu_zone", F.col("total").alias("pickups"), shares.alias("profile"))
+        .groupBy("pu_zone")
+        .agg(F.sum("pickups").alias("pickups"), shares.alias("profile"))
+        .where(F.col("pu_zone").isNotNull() & (F.col("pickups") >= min_pickups))
     )
     model = fit_clusters(profiles, [f"profile[{hour}]" for hour in range(hours)], k, seed)
     scored = assign_clusters(model, profiles)

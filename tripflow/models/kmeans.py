@@ -1,28 +1,22 @@
 """Euclidean k-means in a handful of scans.
 
-MLlib's ``KMeans`` alone would cache every trip as a vector and pass over them some 25 times for
-each model. Here it only finds the starting centres, on a weighted summary of the points (Bachem,
-Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018) in which far-out
-points are certain to appear. Lloyd passes over all points then move the centres until they have
-settled, and models that are fitted together share those passes.
+MLlib's ``KMeans`` caches every trip as a vector, passes over them some 25 times for each model, and
+can fail when it finds fewer than k distinct points. Here two scans give good starting centres (see
+:mod:`.seeding`). Lloyd passes over all points then move them until they have settled, usually in
+two more, and models that are fitted together share every scan.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.concurrency import for_each
 from tripflow.functions.literals import literal
 from tripflow.models import lloyd
 from tripflow.models.features import FEATURES
-from tripflow.storage import materialize
-
-SUMMARY_POINTS = 4_000
+from tripflow.models.seeding import starting_centres
 
 # Centres have settled when moving them would save at most this share of the cost.
 TOLERANCE = 0.001
@@ -70,11 +64,11 @@ def fit_cluster_counts(
 ) -> dict[int, ClusterModel]:
     """:func:`fit_clusters` for each number of centres in ``counts``, in shared scans."""
     points = lloyd.with_coordinates(df, features)
-    summary = _summaries(lloyd.for_models(points, [0]), len(features), seed).get(0)
-    if summary is None:
-        return {k: ClusterModel(tuple(features), np.empty((0, len(features)))) for k in counts}
-    starts = for_each(df.sparkSession, counts, lambda k: _start(summary, k, seed))
-    return _settle(lloyd.for_models(points, counts), features, starts, {k: k for k in counts})
+    found = starting_centres(lloyd.for_models(points, [0]), len(features), counts, seed)
+    starts = {(k, k): centres for (_, k), centres in found.items()}
+    settled = _settle(lloyd.for_models(points, counts), len(features), starts)
+    no_centres = np.empty((0, len(features)))
+    return {k: ClusterModel(tuple(features), settled.get(k, no_centres)) for k in counts}
 
 
 def fit_clusters_by(
@@ -82,9 +76,8 @@ def fit_clusters_by(
 ) -> dict[int, ClusterModel]:
     """:func:`fit_clusters` for each value of a coarse integer column such as the month."""
     points = lloyd.with_coordinates(df, features).withColumn("model", F.col(by))
-    summaries = _summaries(points, len(features), seed)
-    starts = for_each(df.sparkSession, summaries, lambda model: _start(summaries[model], k, seed))
-    return _settle(points, features, starts, dict.fromkeys(starts, k))
+    settled = _settle(points, len(features), starting_centres(points, len(features), [k], seed))
+    return {value: ClusterModel(tuple(features), centres) for value, centres in settled.items()}
 
 
 def assign_clusters(model: ClusterModel, df: DataFrame) -> DataFrame:
@@ -96,49 +89,20 @@ def assign_clusters(model: ClusterModel, df: DataFrame) -> DataFrame:
     return lloyd.nearest(points, {0: model.centres}).select(*df.columns, "prediction", "sq_distance")
 
 
-def _summaries(points: DataFrame, dimensions: int, seed: int) -> dict[int, DataFrame]:
-    """Per model that has points, about :data:`SUMMARY_POINTS` weighted stand-ins for them all.
+def _settle(
+    points: DataFrame, dimensions: int, starts: Mapping[tuple[int, int], np.ndarray]
+) -> lloyd.Centres:
+    """Move centres to their members' means, at least once, until they settle.
 
-    Half of a point's chance of standing in is equal for all, and half grows with its squared
-    distance from the mean.
+    ``starts`` is keyed by a model's number and the number of centres that it should have.
     """
-    xs = lloyd.coordinates(dimensions)
-    length = " + ".join(f"{x} * {x}" for x in xs)
-    about_origin = points.selectExpr("*", "0 AS prediction", f"{length} AS sq_distance")
-    wholes = lloyd.tally(about_origin, dimensions)
-    if not wholes:
-        return {}
-    rates = {}
-    for model, whole in wholes.items():
-        scatter = whole.costs[0] - whole.gains(np.zeros((1, dimensions)))[0]
-        above_rounding = scatter > 1e-9 * whole.costs[0]
-        rates[model] = (1 / whole.sizes[0], 1 / scatter if above_rounding else 0.0)
-    rate = lloyd.per_model(rates)
-    chance = F.least(F.lit(1.0), (rate[0] + rate[1] * F.col("sq_distance")) * (SUMMARY_POINTS / 2))
-    summary = materialize(
-        lloyd.nearest(points, {model: whole.means for model, whole in wholes.items()})
-        .select("model", *xs, chance.alias("chance"), F.rand(seed).alias("draw"))
-        .where(F.col("draw") < F.col("chance"))
-        .select("model", F.array(*xs).alias("features"), (1 / F.col("chance")).alias("weight"))
-        .repartition("model")
-    )
-    vectors = summary.withColumn("features", array_to_vector("features"))
-    return {model: vectors.where(F.col("model") == model) for model in wholes}
-
-
-def _start(summary: DataFrame, k: int, seed: int) -> np.ndarray:
-    return np.array(KMeans(k=k, seed=seed, weightCol="weight").fit(summary).clusterCenters())
-
-
-def _settle(
-    points: DataFrame, features: Sequence[str], starts: lloyd.Centres, wanted: Mapping[int, int]
-) -> dict[int, ClusterModel]:
-    """Move each model's centres to their members' means, at least once, until they settle."""
-    dimensions = len(features)
-    moving, settled = dict(starts), {}
+    wanted = dict(starts.keys())
+    moving = {model: centres for (model, _), centres in starts.items()}
+    settled, moved = {}, False
     while moving:
-        for model, found in lloyd.tally(lloyd.nearest(points, moving), dimensions).items():
-            centres = moving.pop(model)
+        tallies = lloyd.tally(lloyd.nearest(points, moving), dimensions)
+        tried, moving = moving, {}
+        for model, found in tallies.items():
             missing = wanted[model] - len(found.numbers)
             if missing:
                 spare = farthest_points(points, model, found.means, wanted[model] + 1)
@@ -146,11 +110,12 @@ def _settle(
                     settled[model] = spare
                 else:
                     moving[model] = np.vstack([found.means, spare[:missing]])
-            elif centres is not starts[model] and _has_settled(centres, found):
-                settled[model] = centres
+            elif moved and _has_settled(tried[model], found):
+                settled[model] = tried[model]
             else:
                 moving[model] = found.means
-    return {model: ClusterModel(tuple(features), settled[model]) for model in starts}
+        moved = True
+    return settled
 
 
 def _has_settled(centres: np.ndarray, found: lloyd.Tally) -> bool:

@@ -10,9 +10,12 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.literals import lookup
+
 # Per model number, its centres as the rows of a matrix.
 Centres = Mapping[int, np.ndarray]
 
@@ -41,8 +44,7 @@ def coordinates(dimensions: int) -> list[str]:
 
 
 def with_coordinates(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``features``, which are columns or SQL expressions without nulls, as coordinates."""
-    # The coalesce tells Spark that nothing is null, which keeps distances free of null checks.
+    """Add ``features``, columns or SQL expressions without nulls, as non-nullable coordinates."""
     named = zip(features, coordinates(len(features)))
     return df.selectExpr("*", *(f"coalesce(double({value}), 0D) AS {x}" for value, x in named))
 
@@ -52,35 +54,38 @@ def for_models(df: DataFrame, models: Iterable[int]) -> DataFrame:
     return df.withColumn("model", F.explode(F.lit(list(models)).cast("array<int>")))
 
 
-def per_model(values: Mapping[int, Iterable[float]]) -> Column:
-    """The array of ``values`` that belongs to a row's model."""
-    return F.expr(_lookup({model: f"array({_doubles(row)})" for model, row in values.items()}))
+def per_model(values: Mapping[int, ArrayLike], kind: str = "array<double>") -> Column:
+    """The one of ``values``, all of type ``kind``, that belongs to a row's model."""
+    table = {model: np.asarray(value).tolist() for model, value in values.items()}
+    return lookup(table, "model", kind)
 
 
-def with_distances(points: DataFrame, centres: Centres) -> tuple[DataFrame, list[str]]:
-    """Add each point's squared distances to its model's centres; also return the column names.
+def with_distances(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add ``distances``: a point's squared distance to each centre of its model, then the least.
 
     A model with fewer centres than others is padded with centres at infinity. Centres are looked
     up as data, not written into the arithmetic, so that every pass reuses the same compiled code.
     """
     most, dimensions = max(matrix.shape for matrix in centres.values())
     nowhere = np.full((most, dimensions), np.inf)
-    structs = {
-        model: f"struct({_doubles(np.vstack([matrix, nowhere])[:most].flat)})"
-        for model, matrix in centres.items()
-    }
-    own = f"coalesce({_lookup(structs)}, struct({_doubles(nowhere.flat)})) AS own_centres"
-    distances = {
-        f"to_centre_{number}": " + ".join(
-            f"pow({x} - own_centres.col{field}, 2)"
+    structs = {model: _struct(np.vstack([own, nowhere])[:most]) for model, own in centres.items()}
+    by_model = ", ".join(f"{model}, {struct}" for model, struct in structs.items())
+    # Coalescing tells Spark that nothing is null, which keeps the arithmetic free of null checks.
+    own = f"coalesce(try_element_at(map({by_model}), model), {_struct(np.zeros(nowhere.shape))})"
+    distances = ", ".join(
+        " + ".join(
+            f"pow({x} - own_centres.col{field}, 2D)"
             for field, x in enumerate(coordinates(dimensions), number * dimensions + 1)
         )
         for number in range(most)
-    }
-    measured = points.selectExpr("*", own).selectExpr(
-        "* EXCEPT (own_centres)", *(f"{value} AS {name}" for name, value in distances.items())
     )
-    return measured, list(distances)
+    # Spark compiles an expression that occurs twice into a method of its own. All distances in one
+    # method would be too long for the JVM to optimise, and run some thirty times slower.
+    return (
+        points.withColumn("own_centres", F.expr(own))
+        .withColumn("distances", F.expr(f"array({distances}, least({distances}, double('inf')))"))
+        .drop("own_centres")
+    )
 
 
 def nearest(points: DataFrame, centres: Centres) -> DataFrame:
@@ -92,12 +97,10 @@ def nearest(points: DataFrame, centres: Centres) -> DataFrame:
     points = points.where(F.col("model").isin(list(centres)))
     if not centres:
         return points.withColumns({"sq_distance": F.lit(0.0), "prediction": F.lit(0)})
-    measured, names = with_distances(points, centres)
-    cases = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(names))
-    return (
-        measured.selectExpr("*", f"least({', '.join(names)}, double('inf')) AS sq_distance")
-        .selectExpr("*", f"CASE sq_distance {cases} END AS prediction")
-        .drop(*names)
+    return with_distances(points, centres).selectExpr(
+        "* EXCEPT (distances)",
+        "element_at(distances, -1) AS sq_distance",
+        "int(array_position(distances, element_at(distances, -1))) - 1 AS prediction",
     )
 
 
@@ -114,10 +117,6 @@ def tally(assigned: DataFrame, dimensions: int, summation: str = PLAIN_SUM) -> d
     return tallies
 
 
-def _doubles(values: Iterable[float]) -> str:
-    return ", ".join(f"{float(v)!r}D" if np.isfinite(v) else f"double('{v}')" for v in values)
-
-
-def _lookup(values: Mapping[int, str]) -> str:
-    entries = ", ".join(f"{model}, {value}" for model, value in values.items())
-    return f"try_element_at(map({entries}), model)"
+def _struct(values: np.ndarray) -> str:
+    doubles = (f"{float(v)!r}D" if np.isfinite(v) else f"double('{v}')" for v in values.flat)
+    return f"struct({', '.join(doubles)})"

@@ -7,10 +7,10 @@ which lets the scan skip superseded files where a join would read them all.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.literals import literal
+from tripflow.functions.literals import lookup
 from tripflow.schema import RAW_COLUMNS
 
 
@@ -19,16 +19,11 @@ def latest_deliveries(df: DataFrame, month: str = "file_month") -> dict[int, int
     return dict(df.groupBy(month).agg(F.max("delivery_no")).dropna().collect())
 
 
-def delivery_number(chosen: Mapping[int, int], month: str) -> Column:
-    """The number that ``chosen`` gives to the month in column ``month``."""
-    return F.try_element_at(literal(chosen, "map<string, int>"), F.col(month).cast("string"))
-
-
 def delivered_rows(deliveries: DataFrame, chosen: Mapping[int, int]) -> DataFrame:
     """The rows of the deliveries in ``chosen``, which maps a month to a delivery number."""
     number = F.col("delivery_no")
     for_the_scan = F.col("file_month").isin(list(chosen)) & number.isin(list(chosen.values()))
-    return deliveries.where(for_the_scan & (number == delivery_number(chosen, "file_month")))
+    return deliveries.where(for_the_scan & (number == lookup(chosen, "file_month", "int")))
 
 
 def delivery_diff(raw: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -37,11 +37,7 @@ def pickups_by_daypart(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def pickup_profile(trips: DataFrame, zones: DataFrame, slot: Column, slots: int) -> DataFrame:
-    """Per zone, its ``total`` pickups and their ``counts`` in each ``slot`` from 0, zero-filled."""
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(slots - 1)),
-        lambda number: zero_if_null(F.try_element_at("by_slot", number)),
-    )
+    """Each zone's ``pickups`` in every ``slot`` from 0, zero-filled, and their ``share`` of all."""
     return (
         count_timed_pickups(trips, zones, slot=slot)
         .groupBy("pu_zone")
@@ -49,24 +45,18 @@ def pickup_profile(trips: DataFrame, zones: DataFrame, slot: Column, slots: int)
             F.sum("pickups").alias("total"),
             F.map_from_entries(F.collect_list(F.struct("slot", "pickups"))).alias("by_slot"),
         )
-        .select("pu_zone", "total", counts.alias("counts"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+        .withColumn("pickups", zero_if_null(F.try_element_at("by_slot", "slot")))
+        .select("pu_zone", "slot", "pickups", (F.col("pickups") / F.col("total")).alias("share"))
     )
 
 
 def weekly_demand_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each zone's pickups, and their share of its total, in all 168 hours of the week."""
-    hour_of_week = (clock.iso_weekday("pickup_ts") - 1) * 24 + clock.hour_of_day("pickup_ts")
-    slot = F.col("slot")
-    return (
-        pickup_profile(trips, zones, hour_of_week, 7 * 24)
-        .select("pu_zone", "total", F.posexplode("counts").alias("slot", "pickups"))
-        .select(
-            "pu_zone",
-            (slot / 24 + 1).cast("int").alias("weekday"),
-            (slot % 24).alias("hour"),
-            "pickups",
-            (F.col("pickups") / F.col("total")).alias("share"),
-        )
+    """Each zone's pickups, and their share of its total, in all 168 hours from Monday, weekday 1."""
+    hour_of_week = F.weekday(F.to_date("pickup_ts")) * 24 + clock.hour_of_day("pickup_ts")
+    weekday, hour = (F.col("slot") / 24 + 1).cast("int"), F.col("slot") % 24
+    return pickup_profile(trips, zones, hour_of_week, 7 * 24).select(
+        "pu_zone", weekday.alias("weekday"), hour.alias("hour"), "pickups", "share"
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.ranking import largest_first, ranked, top_k, with_previous_month
@@ -31,19 +31,22 @@ def peak_pickups(counts: DataFrame) -> DataFrame:
 
 def slice_pickups(counts: DataFrame, month: int, daypart: str) -> DataFrame:
     """The rows of one month and one part of the day."""
-    return counts.where((F.col("month") == month) & (F.col("daypart") == daypart))
+    return counts.where(_in_slice(month, daypart))
 
 
-def leaderboard_zones(leaders: DataFrame) -> DataFrame:
-    """Every zone that is on a list of ``leaders``, with the number of ``lists`` that hold it."""
-    return leaders.groupBy("pu_zone").agg(F.count("*").alias("lists"))
+def leaderboard_zones(leaders: DataFrame, *measures: Column) -> DataFrame:
+    """Every zone of ``leaders``, with the number of ``lists`` that hold it and any ``measures``."""
+    return leaders.groupBy("pu_zone").agg(F.count("*").alias("lists"), *measures)
 
 
 def pickup_slice(leaders: DataFrame, month: int, daypart: str) -> DataFrame:
     """All listed zones with their ``count`` on one list, null for zones that are not on it."""
-    shown = slice_pickups(leaders, month, daypart).select(F.col("pu_zone").alias("shown"), "count")
-    same_zone = F.col("pu_zone").eqNullSafe(F.col("shown"))
-    return leaderboard_zones(leaders).join(shown, same_zone, "left").drop("shown")
+    shown = F.max(F.when(_in_slice(month, daypart), F.col("count")))
+    return leaderboard_zones(leaders, shown.alias("count"))
+
+
+def _in_slice(month: int, daypart: str) -> Column:
+    return (F.col("month") == month) & (F.col("daypart") == daypart)
 
 
 def mark_major(df: DataFrame, value: str, threshold: int) -> DataFrame:

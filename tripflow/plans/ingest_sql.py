@@ -76,9 +76,9 @@ WITH entries AS (
                           regexp_extract(line_text, '{_LOOKUP_LINE}', 3),
                           regexp_extract(line_text, '{_LOOKUP_LINE}', 4)]] AS fields
     FROM zone_lines WHERE line_no > (SELECT min(line_no) FROM zone_lines))
-SELECT {_typed("fields[1]", "bigint")} AS locationid,
-       fields[2] AS borough, fields[3] AS zone_name, fields[4] AS service_zone
-FROM entries WHERE locationid IS NOT NULL
+SELECT locationid, fields[2] AS borough, fields[3] AS zone_name, fields[4] AS service_zone
+FROM (SELECT *, {_typed("fields[1]", "bigint")} AS locationid FROM entries)
+WHERE locationid IS NOT NULL
 QUALIFY line_no = max(line_no) OVER (PARTITION BY locationid)"""
 
 ZONE_LOOKUP_UPSERT = f"""
