@@ -1,5 +1,6 @@
 """Connected groups of zones, found by spreading the lowest label along the edges."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,6 @@ from tripflow.operators.ranking import largest_first, top_k
 from tripflow.storage import broadcast_if_small, materialize, materialize_measured
 
 _STEPS_PER_CHECK = 4
-_PREFIX_LENGTH = 8
 
 
 def dominant_flow_regions(edges: DataFrame) -> DataFrame:
@@ -34,37 +34,34 @@ def circulation_groups(edges: DataFrame, one_in: int = 20) -> DataFrame:
 
 def connected_components(zones: DataFrame, edges: DataFrame) -> DataFrame:
     """Each zone's ``component``, ignoring direction, named by its smallest zone, and its size."""
-    links = _links(zones, edges)
+    links = _links(edges)
     either_way = links.union(links.select("dst", "src")).withColumn("forward", F.lit(True))
-    return _named(_lowest_reachable(materialize(either_way)))
+    return _named(zones, [_lowest_reachable(either_way)])
 
 
 def strong_components(zones: DataFrame, edges: DataFrame) -> DataFrame:
     """Each zone's ``component`` of mutually reachable zones, named by its smallest, and its size.
 
     A zone is marked with the lowest label that it reaches and the lowest that reaches it. If both
-    are the same, it is in that label's component. Edges between differently marked zones lie in no
-    component and are cut, and the search repeats on what is left.
+    are the same, it is in that label's component. Links between differently marked zones lie on no
+    cycle, nor do those that nothing leads to or on from. The search repeats without them.
     """
-    links = _links(zones, edges)
     forward, label, marks = F.col("forward"), F.col("label"), F.col("marks")
     ahead, behind = F.max(F.when(forward, label)), F.max(F.when(~forward, label))
-    settled = marks[0] == marks[1]
-    found = []
+    links, found = materialize(_links(edges)), []
     while True:
+        entered, left_again = links.select("dst").distinct(), links.select("src").distinct()
+        inner = links.join(entered.toDF("src"), "src").join(left_again.toDF("dst"), "dst")
+        links, remaining = materialize_measured(inner.select("src", "dst"), links=F.count("*"))
+        if not remaining["links"]:
+            return _named(zones, found)
         reverse = links.select("dst", "src", F.lit(False))
-        both_ways = materialize(links.withColumn("forward", F.lit(True)).union(reverse))
-        marked, left = materialize_measured(
-            _lowest_reachable(both_ways).groupBy("key").agg(F.array(ahead, behind).alias("marks")),
-            zones=F.count_if(~settled),
-        )
-        found.append(marked.where(settled).select("key", marks[0].alias("label")))
-        if not left["zones"]:
-            return _named(reduce(DataFrame.union, found))
-        unsettled = marked.where(~settled)
+        labels = _lowest_reachable(links.withColumn("forward", F.lit(True)).union(reverse))
+        marked = labels.groupBy("key").agg(F.array(ahead, behind).alias("marks"))
+        found.append(marked.where(marks[0] == marks[1]).withColumn("label", marks[0]))
+        unsettled = marked.where(marks[0] != marks[1])
         links = (
-            both_ways.where(forward)
-            .join(unsettled.toDF("src", "marks"), "src")
+            links.join(unsettled.toDF("src", "marks"), "src")
             .join(unsettled.toDF("dst", "marks"), ["dst", "marks"])
             .select("src", "dst")
         )
@@ -72,13 +69,12 @@ def strong_components(zones: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _key(zone: str) -> Column:
     """A name behind a hash of itself. Labels in name order would crawl along a sorted chain."""
-    return F.concat(F.substring(F.md5(zone), 1, _PREFIX_LENGTH), F.col(zone))
+    return F.concat(F.substring(F.md5(zone), 1, 8), F.col(zone))
 
 
-def _links(zones: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges between keys, with a loop at every zone so that it keeps its own label in play."""
-    loops = zones.select(_key("zone").alias("src"), _key("zone").alias("dst"))
-    return loops.union(edges.select(_key("src"), _key("dst")))
+def _links(edges: DataFrame) -> DataFrame:
+    between_zones = edges.where(F.col("src") != F.col("dst"))
+    return between_zones.select(_key("src").alias("src"), _key("dst").alias("dst"))
 
 
 def _lowest_reachable(links: DataFrame) -> DataFrame:
@@ -89,7 +85,10 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
     """
     own = F.when(F.col("src") == F.col("key"), F.col("label"))
     after, before = F.min("label").alias("label"), F.min(own).alias("before")
-    links = links.select("forward", "src", F.col("dst").alias("key"))
+    # A loop at every zone keeps its own label among the offers.
+    ends = links.select("forward", F.explode(F.array("src", "dst")).alias("src")).distinct()
+    loops = ends.withColumn("key", F.col("src"))
+    links = materialize(loops.union(links.select("forward", "src", "dst")))
     labels = links.groupBy("forward", "src").agg(F.min("key")).toDF("forward", "key", "label")
     hops = links
     while True:
@@ -105,9 +104,14 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
         hops = links.union(labels.select("forward", "key", "label"))
 
 
-def _named(labels: DataFrame) -> DataFrame:
-    members = labels.select(F.substr("key", F.lit(_PREFIX_LENGTH + 1)).alias("zone"), "label")
+def _named(zones: DataFrame, found: Sequence[DataFrame]) -> DataFrame:
+    """Name and size the groups with the same ``label``. A zone without one is alone."""
+    members = zones.select("zone", _key("zone").alias("key"), _key("zone").alias("label"))
+    if found:
+        labels = reduce(DataFrame.union, (part.select("key", "label") for part in found))
+        labelled = members.drop("label").join(labels, "key", "left")
+        members = labelled.withColumn("label", F.coalesce("label", "key"))
     components = members.groupBy("label").agg(
         F.min("zone").alias("component"), F.count("*").alias("component_size")
     )
-    return members.join(components, "label").drop("label")
+    return members.join(components, "label").select("zone", "component", "component_size")

@@ -1,7 +1,6 @@
 """What the clusters say about the trips. ``usable`` is the result of ``trip_features``."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -124,13 +123,14 @@ def cluster_outliers(
     """The ``k`` trips farthest from any centre that holds at least ``min_share`` of the trips.
 
     Smaller clusters are ignored, since absurd trips would otherwise hide behind their own centre.
+    ``model`` is the one just fitted on ``usable``.
     """
-    sizes = dict(assign_clusters(model, usable).groupBy("prediction").count().collect())
-    large = [number for number, size in sizes.items() if size / sum(sizes.values()) >= min_share]
+    sizes = model.tally.sizes if model.tally else np.empty(0)
+    large = ClusterModel(model.features, model.centres[sizes / sizes.sum() >= min_share])
     worst_first = [F.desc("sq_distance"), F.asc("features")]
     rank = F.row_number().over(Window.orderBy(*worst_first))
     return (
-        assign_clusters(replace(model, centres=model.centres[large]), usable)
+        assign_clusters(large, usable)
         .select("features", "sq_distance")
         .orderBy(*worst_first)
         .limit(k)
@@ -143,6 +143,7 @@ def compare_cluster_counts(models: Mapping[int, ClusterModel], usable: DataFrame
 
     Under squared distance, a point's mean distance to a cluster's members is its distance to their
     mean plus their variance. So the silhouette of all trips is exact and needs no pairs of trips.
+    ``models`` are those just fitted on ``usable``.
     """
     features = next(iter(models.values())).features
     centres = {k: model.centres for k, model in models.items() if len(model.centres) == k}
@@ -151,7 +152,7 @@ def compare_cluster_counts(models: Mapping[int, ClusterModel], usable: DataFrame
         return usable.sparkSession.createDataFrame([], columns)
     points = lloyd.for_models(lloyd.with_coordinates(usable, features), centres)
     assigned = lloyd.nearest(points, centres)
-    tallies = lloyd.tally(assigned, len(features))
+    tallies = {k: models[k].tally for k in centres}
     sizes = lloyd.per_model({k: found.sizes for k, found in tallies.items()})
     variances = lloyd.per_model(
         {k: (t.costs - t.gains(centres[k])).clip(0) / t.sizes for k, t in tallies.items()}

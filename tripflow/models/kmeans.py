@@ -24,10 +24,14 @@ TOLERANCE = 0.001
 
 @dataclass(frozen=True, eq=False)
 class ClusterModel:
-    """The ``centres`` of a clustering, one row each, over the columns ``features``."""
+    """The ``centres`` of a clustering, one row each, over the columns ``features``.
+
+    A freshly fitted model also has the ``tally`` of its training points around these centres.
+    """
 
     features: tuple[str, ...]
     centres: np.ndarray
+    tally: lloyd.Tally | None = None
 
     def centres_column(self) -> Column:
         """All centres as a constant array of arrays."""
@@ -66,9 +70,8 @@ def fit_cluster_counts(
     points = lloyd.with_coordinates(df, features)
     found = starting_centres(lloyd.for_models(points, [0]), len(features), counts, seed)
     starts = {(k, k): centres for (_, k), centres in found.items()}
-    settled = _settle(lloyd.for_models(points, counts), len(features), starts)
-    no_centres = np.empty((0, len(features)))
-    return {k: ClusterModel(tuple(features), settled.get(k, no_centres)) for k in counts}
+    models = _settle(lloyd.for_models(points, counts), features, starts)
+    return models or dict.fromkeys(counts, ClusterModel(tuple(features), np.empty(0)))
 
 
 def fit_clusters_by(
@@ -76,8 +79,7 @@ def fit_clusters_by(
 ) -> dict[int, ClusterModel]:
     """:func:`fit_clusters` for each value of a coarse integer column such as the month."""
     points = lloyd.with_coordinates(df, features).withColumn("model", F.col(by))
-    settled = _settle(points, len(features), starting_centres(points, len(features), [k], seed))
-    return {value: ClusterModel(tuple(features), centres) for value, centres in settled.items()}
+    return _settle(points, features, starting_centres(points, len(features), [k], seed))
 
 
 def assign_clusters(model: ClusterModel, df: DataFrame) -> DataFrame:
@@ -90,8 +92,8 @@ def assign_clusters(model: ClusterModel, df: DataFrame) -> DataFrame:
 
 
 def _settle(
-    points: DataFrame, dimensions: int, starts: Mapping[tuple[int, int], np.ndarray]
-) -> lloyd.Centres:
+    points: DataFrame, features: Sequence[str], starts: Mapping[tuple[int, int], np.ndarray]
+) -> dict[int, ClusterModel]:
     """Move centres to their members' means, at least once, until they settle.
 
     ``starts`` is keyed by a model's number and the number of centres that it should have.
@@ -100,18 +102,18 @@ def _settle(
     moving = {model: centres for (model, _), centres in starts.items()}
     settled, moved = {}, False
     while moving:
-        tallies = lloyd.tally(lloyd.nearest(points, moving), dimensions)
+        tallies = lloyd.tally(lloyd.nearest(points, moving), len(features))
         tried, moving = moving, {}
         for model, found in tallies.items():
             missing = wanted[model] - len(found.numbers)
             if missing:
-                spare = farthest_points(points, model, found.means, wanted[model] + 1)
+                spare = _farthest(points, model, found.means, wanted[model] + 1)
                 if len(spare) <= wanted[model]:
-                    settled[model] = spare
+                    moving[model], wanted[model] = spare, len(spare)
                 else:
                     moving[model] = np.vstack([found.means, spare[:missing]])
             elif moved and _has_settled(tried[model], found):
-                settled[model] = tried[model]
+                settled[model] = ClusterModel(tuple(features), tried[model], found)
             else:
                 moving[model] = found.means
         moved = True
@@ -123,7 +125,7 @@ def _has_settled(centres: np.ndarray, found: lloyd.Tally) -> bool:
     return only_rounding or found.gains(centres).sum() <= TOLERANCE * found.costs.sum()
 
 
-def farthest_points(points: DataFrame, model: int, centres: np.ndarray, count: int) -> np.ndarray:
+def _farthest(points: DataFrame, model: int, centres: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` distinct points farthest from ``centres``, as seats for missing centres."""
     xs = lloyd.coordinates(centres.shape[1])
     distinct = lloyd.nearest(points, {model: centres}).select("sq_distance", *xs).distinct()

@@ -30,20 +30,23 @@ def delivery_diff(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivered month and pickup location, the records ``unchanged``, ``removed``, ``added``.
 
     Records match on all raw columns and copies count, so an edited trip is one removed and one
-    added. Both sides meet in one aggregation, in which copies collapse before the shuffle.
+    added. Only corrected months are compared record by record; new ones are simply counted.
     """
-    latest = latest_deliveries(deliveries)
-    record = ["file_month", *RAW_COLUMNS]
-    before = raw.where(F.col("file_month").isin(list(latest))).select(*record)
-    after = delivered_rows(deliveries, latest).select(*record)
-    is_new = F.col("is_new")
+    month, latest = F.col("file_month"), latest_deliveries(deliveries)
+    before, after = raw.where(month.isin(list(latest))), delivered_rows(deliveries, latest)
+    corrected = month.isin([row.file_month for row in before.select(month).distinct().collect()])
+
+    def side(rows: DataFrame, old: int, new: int) -> DataFrame:
+        return rows.select(month, *RAW_COLUMNS, F.lit(old).alias("old"), F.lit(new).alias("new"))
+
     common = F.least("old", "new")
     return (
-        before.withColumn("is_new", F.lit(False))
-        .unionByName(after.withColumn("is_new", F.lit(True)))
-        .groupBy(*record)
-        .agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
-        .groupBy(F.col("file_month").alias("month"), F.col("pulocationid").alias("src_id"))
+        side(before, old=1, new=0)
+        .union(side(after.where(corrected), old=0, new=1))
+        .groupBy(month, *RAW_COLUMNS)
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        .union(side(after.where(~corrected), old=0, new=1))
+        .groupBy(month.alias("month"), F.col("pulocationid").alias("src_id"))
         .agg(
             F.sum(common).alias("unchanged"),
             F.sum(F.col("old") - common).alias("removed"),

@@ -5,7 +5,7 @@ loses rows. Reports that only need names aggregate by location id first and name
 result, a rewrite that Spark does not make by itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
@@ -42,6 +42,19 @@ def with_zone_names(df: DataFrame, zones: DataFrame, **id_columns: str) -> DataF
     return df
 
 
+def one_id_per_zone(df: DataFrame, zones: DataFrame, *id_columns: str) -> DataFrame:
+    """Replace location ids by the lowest id of the same zone name, or by null if there is no name.
+
+    Grouping by these ids is grouping by name, at the cost of an integer key.
+    """
+    lowest = F.min("locationid").over(Window.partitionBy("zone_name"))
+    ids = broadcast_if_small(zones.dropna(subset="zone_name").select("locationid", lowest))
+    for name in id_columns:
+        joined = df.join(ids.toDF(name, "zone_id"), name, "left")
+        df = joined.drop(name).withColumnRenamed("zone_id", name)
+    return df
+
+
 def split_timestamps(trips: DataFrame) -> DataFrame:
     """Add the date and the time of day of both ends."""
     return trips.withColumns(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.enrich import with_zone_names
+from tripflow.operators.enrich import one_id_per_zone, with_zone_names
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -13,15 +13,12 @@ def approx_fare_quantiles(trips: DataFrame, zones: DataFrame, accuracy: int = 4_
 
     Each is a fare that occurs, within ``trips / accuracy`` positions of the exact one.
     """
-    fares = trips.where(F.col("total_fare").isNotNull())
+    fares = one_id_per_zone(trips.where(F.col("total_fare").isNotNull()), zones, "src_id")
     sketch = F.percentile_approx("total_fare", list(FARE_QUANTILES.values()), accuracy)
-    picks = [F.get("quantiles", index).alias(name) for index, name in enumerate(FARE_QUANTILES)]
-    return (
-        with_zone_names(fares, zones, pu_zone="src_id")
-        .groupBy("month", "pu_zone")
-        .agg(F.count("*").alias("trips"), sketch.alias("quantiles"))
-        .select("month", "pu_zone", "trips", *picks)
-    )
+    picks = [F.get(sketch, index).alias(name) for index, name in enumerate(FARE_QUANTILES)]
+    quantiles = fares.groupBy("src_id", "month").agg(F.count("*").alias("trips"), *picks)
+    named = with_zone_names(quantiles, zones, pu_zone="src_id")
+    return named.select("month", "pu_zone", "trips", *FARE_QUANTILES)
 
 
 def approx_distinct_routes(trips: DataFrame, precision: int = 14) -> DataFrame:

@@ -15,13 +15,14 @@ def histogram_quantiles(
     ``histogram`` holds a ``count`` of trips per keys and value. Sorting these counts instead of
     the trips keeps a hot group as small as its range of values.
     """
-    group = Window.partitionBy(*keys)
+    so_far = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reached, trips = F.col("reached"), F.col("trips")
     picks = [
         F.min(F.when(reached * q.denominator >= trips * q.numerator, F.col(value))).alias(name)
         for name, q in quantiles.items()
     ]
     cumulative = histogram.withColumns(
-        {"reached": F.sum("count").over(group.orderBy(value)), "trips": F.sum("count").over(group)}
+        {"reached": F.sum("count").over(so_far), "trips": F.sum("count").over(in_all)}
     )
     return cumulative.groupBy(*keys).agg(F.max(trips).alias("trips"), *picks)

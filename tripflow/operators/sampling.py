@@ -30,10 +30,12 @@ def stratified_sample(
     quotas, needed = materialize_measured(
         sizes.withColumn("quota", F.ceil(F.col("size") / one_in)), rows=F.sum("quota")
     )
+    # Spark's hashes skip nulls, so records that differ only in where they have them need more.
+    fingerprint = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).alias("fingerprint")
     records = (
         df.groupBy(*df.columns)
         .agg(F.count("*").alias("copies"))
-        .select(stratum, F.struct(*df.columns).alias("record"), "copies")
+        .select(stratum, F.struct(*df.columns).alias("record"), fingerprint, "copies")
         .join(broadcast_if_small(quotas), "stratum")
     )
     while True:
@@ -53,11 +55,8 @@ def stratified_sample(
 
 
 def _ticket(copy: Column, seed: int) -> Column:
-    """A number in [0, 1) for one copy of a record.
-
-    The record is hashed as text: Spark's hashes skip nulls and would confuse different records.
-    """
-    bits = F.xxhash64(F.lit(seed), F.col("record").cast("string"), copy.cast("bigint"))
+    """A number in [0, 1) for one copy of a record."""
+    bits = F.xxhash64(F.lit(seed), "fingerprint", copy.cast("bigint"))
     return F.shiftrightunsigned(bits, 11) / 2.0**53
 
 
@@ -69,7 +68,7 @@ def _shortlist(records: DataFrame, seed: int, margin: float) -> DataFrame:
     return (
         records.where((copies > 1) | (_ticket(F.lit(1), seed) < cutoff))
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
-        .repartition(records.sparkSession.sparkContext.defaultParallelism, "record", first)
+        .repartition(records.sparkSession.sparkContext.defaultParallelism, "fingerprint", first)
         .withColumn("copy", F.explode(F.sequence(first, last)))
         .withColumn("ticket", _ticket(F.col("copy"), seed))
         .where(F.col("ticket") < cutoff)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.operators.enrich import with_daypart
+from tripflow.operators.enrich import one_id_per_zone, with_daypart
 from tripflow.operators.quantiles import histogram_quantiles
 from tripflow.operators.routes import name_routes
 
@@ -19,16 +19,13 @@ def route_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Trips of less than a second are clock faults and are left out.
     """
-    keys = ["src", "dst", "daypart"]
-    timed = trips.withColumn("seconds", clock.seconds_between("pickup_ts", "dropoff_ts"))
-    named = name_routes(with_daypart(timed.where(F.col("seconds") >= 1)), zones)
-    return histogram_quantiles(
-        named.groupBy(*keys, "seconds").count(),
-        keys,
-        "seconds",
-        median_seconds=Fraction(1, 2),
-        p90_seconds=Fraction(9, 10),
-    )
+    keys = ["src_id", "dst_id", "daypart"]
+    seconds = clock.seconds_between("pickup_ts", "dropoff_ts").alias("seconds")
+    by_zone = one_id_per_zone(with_daypart(trips), zones, "src_id", "dst_id")
+    histogram = by_zone.groupBy(*keys, seconds).count().where(F.col("seconds") >= 1)
+    quantiles = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
+    times = histogram_quantiles(histogram, keys, "seconds", **quantiles)
+    return name_routes(times, zones).select("src", "dst", "daypart", "trips", *quantiles)
 
 
 def next_pickup_wait(trips: DataFrame, limit_seconds: int = 3600) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.models import lloyd
 from tripflow.models.features import FEATURES, trip_features
-from tripflow.models.kmeans import ClusterModel, assign_clusters, farthest_points, fit_clusters
+from tripflow.models.kmeans import ClusterModel, assign_clusters, fit_clusters
 from tripflow.operators.prepare import canonical_trips
 from tripflow.sources.tables import read_or_empty
 from tripflow.storage import exists
@@ -47,11 +47,11 @@ def cluster_updates(
 ) -> StreamJob:
     """Move ``k`` centres with the arriving trips, letting old months fade.
 
-    The first month to arrive is clustered in full. From then on a trip joins the centre nearest to
-    it on arrival, and a centre is the weighted mean of its trips: each counts ``fade`` times less
-    for every month label that it lies behind the newest, however late it comes. The table has each
-    cluster's ``centre``, faded ``weight``, all-time ``trips`` and the newest ``month``; the
-    ``history`` folder beside it has them after every batch.
+    The first trips to arrive are clustered in full. From then on a batch takes one pass: a trip
+    joins the centre that is nearest on its arrival, and a centre is the weighted mean of its trips.
+    A trip's weight is multiplied by ``fade`` for every month label that it lies behind the newest,
+    however late it comes. The table has each cluster's ``centre``, faded ``weight``, all-time
+    ``trips`` and the newest ``month``; the ``history`` folder has them after every batch.
     """
     if not 0 < fade <= 1:
         raise ValueError("fade must be above 0 and at most 1.")
@@ -59,8 +59,11 @@ def cluster_updates(
     def write(usable: DataFrame, batch_id: int) -> None:
         spark = usable.sparkSession
         clusters = _FadingClusters.load(spark, f"{folder}/history/batch={batch_id - 1}")
-        for month in sorted(usable.agg(F.collect_set("month")).first()[0]):
-            clusters = clusters.absorb(usable.where(F.col("month") == month), month, k, seed, fade)
+        clusters = clusters.with_seats(usable, k, seed)
+        points = lloyd.for_models(lloyd.with_coordinates(usable, FEATURES), [0])
+        by_month = lloyd.nearest(points, {0: clusters.centres}).withColumn("model", F.col("month"))
+        for month, found in lloyd.tally(by_month, len(FEATURES)).items():
+            clusters = clusters.with_month(month, found, fade)
         for path in (f"{folder}/history/batch={batch_id}", table_path(folder)):
             clusters.as_table(spark).write.parquet(path, mode="overwrite")
 
@@ -97,28 +100,28 @@ class _FadingClusters:
         }
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
-    def absorb(
-        self, usable: DataFrame, month: int, k: int, seed: int, fade: float
-    ) -> "_FadingClusters":
-        """The clusters after one more pass, over trips that all belong to ``month``."""
-        points = lloyd.for_models(lloyd.with_coordinates(usable, FEATURES), [0])
-        centres = self.centres.copy()
-        if not len(centres):
-            centres = fit_clusters(usable, k=k, seed=seed).centres
-        elif len(centres) < k:
-            spare = farthest_points(points, 0, centres, k - len(centres))
-            unseen = [point for point in spare if not np.isclose(centres, point).all(axis=1).any()]
-            centres = np.vstack([centres, *unseen])
-        found = lloyd.tally(lloyd.nearest(points, {0: centres}), len(FEATURES))[0]
+    def with_seats(self, usable: DataFrame, k: int, seed: int) -> "_FadingClusters":
+        """The clusters with weightless new ones in ``usable``, while there are fewer than ``k``."""
+        if len(self.centres) >= k:
+            return self
+        offered = fit_clusters(usable, k=k, seed=seed).centres
+        unseen = [centre for centre in offered if not np.isclose(self.centres, centre).all(1).any()]
+        unseen.sort(key=lambda centre: -np.square(self.centres - centre).sum(1).min(initial=np.inf))
+        centres = np.vstack([self.centres, *unseen])[:k]
+        added = (0, len(centres) - len(self.centres))
+        weights, trips = np.pad(self.weights, added), np.pad(self.trips, added)
+        return _FadingClusters(centres, weights, trips, self.month)
 
+    def with_month(self, month: int, found: lloyd.Tally, fade: float) -> "_FadingClusters":
+        """The clusters after taking in the tally of some trips of one ``month``."""
         before = month if self.month is None else self.month
         newest = max(before, month)
-        added = (0, len(centres) - len(self.centres))
-        weights = np.pad(self.weights, added) * fade ** (newest - before)
-        trips = np.pad(self.trips, added)
-        fresh = found.sizes * fade ** (newest - month)
-        weights[found.numbers] += fresh
-        trips[found.numbers] += found.sizes.astype(np.int64)
-        pull = np.divide(fresh, weights[found.numbers], out=np.zeros_like(fresh), where=fresh > 0)
-        centres[found.numbers] += (found.means - centres[found.numbers]) * pull[:, None]
+        centres, trips = self.centres.copy(), self.trips.copy()
+        weights = self.weights * fade ** (newest - before)
+        for number, size, mean in zip(found.numbers, found.sizes, found.means):
+            fresh = size * fade ** (newest - month)
+            trips[number] += size
+            weights[number] += fresh
+            if fresh:
+                centres[number] += (mean - centres[number]) * (fresh / weights[number])
         return _FadingClusters(centres, weights, trips, newest)
