@@ -69,11 +69,14 @@ def _trips(rng, count, months):
     copies = [row | {"file_month": rng.choice(months)} for row in rng.choices(rows, k=count // 10)]
     blanks = [dict.fromkeys(RAW_COLUMNS) | {"file_month": month} for month in months * 2]
     signed_zeros = [trip(months[0], extra=0.0), trip(months[0], extra=-0.0)]
-    return rows + copies + blanks + signed_zeros
+    refunds = [row | {"total_amount": -10.0} for row in rng.choices(rows[:9], k=count // 40)]
+    return rows + copies + blanks + signed_zeros + refunds
 
 
 def _deliveries(rng, trips):
     corrected = [row for row in trips if row["file_month"] == 2 and rng.random() < 0.8]
+    for index in range(0, len(corrected), 6):
+        corrected[index] = corrected[index] | {"tip_amount": 4.0, rng.choice(RAW_COLUMNS): None}
     numbered = [
         (4, corrected + corrected[:5] + _trips(rng, 20, [2])),
         (3, _trips(rng, 60, [9])),
@@ -85,9 +88,9 @@ def _deliveries(rng, trips):
 
 
 _JUNK = [
-    *("", " ", "n/a", "NaN", "Infinity", "1e3", "7.0", "+7", "-.5", "5.", ".", "-", "1.2.3", "0x1F"),
+    *("", " ", "n/a", "NaN", "Infinity", "1e3", "7.0", "+7", "-.5", "5.", ".", "-", "1.2.3"),
     *("\t7", "7\n", "7d", "\N{ARABIC-INDIC DIGIT SEVEN}", '"7"', "2147483648", "9" * 25, "0" * 25),
-    *("2023-02-30 10:00:00", "2023-01-01", "2023-01-01T10:00:00", "2023-01-01 24:00:00"),
+    *("0x1F", "2023-02-30 10:00:00", "2023-01-01", "2023-01-01T10:00:00", "2023-01-01 24:00:00"),
     *("2023-1-1 10:00:00", "0000-01-01 00:00:00", "2023-01-01 10:00:60", "2024-02-29 02:30:00"),
 ]
 
@@ -101,7 +104,8 @@ def _trip_lines(rng):
     }
     lines = [("header_only.csv", 1, "vendorid,extra", 4)]
     for first_line, ((name, month), header) in zip([1, 1, 40, -3], headers.items()):
-        texts = [",".join(header), "", "   ", ",".join(header), ",".join(header).title(), "total: 9"]
+        title = ",".join(header)
+        texts = [title, "", "   ", title, title.swapcase(), "total: 9"]
         for row in _trips(rng, 80, [month]):
             values = [row.get(column.strip().lower()) for column in header]
             fields = ["" if value is None else str(value)[:19] for value in values]

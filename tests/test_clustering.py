@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests.clusters import centres_of, matrix, settled_labels, sq_distances
 from tests.support import assert_same_rows, csv_lines, rows_of, run_sql, trip
 from tripflow.models import cluster_reports, kmeans
 from tripflow.models.features import FEATURES, trip_features
@@ -20,25 +21,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def matrix(statement, data_dir):
-    return np.array(run_sql(statement, data_dir).column(0).to_pylist(), dtype=float)
-
-
-def sq_distances(points, centres):
-    return np.stack([np.square(points - centre).sum(axis=1) for centre in centres], axis=1)
-
-
-def settled_labels(points, centres):
-    """Each point's nearest centre, after checking that the centres are a local optimum."""
-    distances = sq_distances(points, centres)
-    labels = distances.argmin(axis=1)
-    assert set(labels) == set(range(len(centres)))
-    members = [points[labels == number] for number in range(len(centres))]
-    about_means = sum(np.square(group - group.mean(axis=0)).sum() for group in members)
-    assert about_means >= 0.99 * distances.min(axis=1).sum()
-    return labels
-
-
 def test_cluster_stats_job(spark, data_dir, tmp_path):
     rows = sorted(queries.cluster_stats_job(spark, data_dir, str(tmp_path)).collect())
     points = matrix(f"{TRIP_FEATURES} AND file_month = 1", data_dir)
@@ -67,14 +49,15 @@ def test_monthly_cluster_fares(spark, data_dir, tmp_path):
         for row in clusters:
             fares = own[labels == row.prediction, FARE]
             assert (row.trips, row.avg_fare) == pytest.approx((len(fares), fares.mean()))
-    saved = [tuple(map(float, line.split(","))) for line in csv_lines(tmp_path / "cluster_fare")[1:]]
+    _, *lines = csv_lines(tmp_path / "cluster_fare")
+    saved = [tuple(map(float, line.split(","))) for line in lines]
     assert saved == [(row.month, row.avg_fare) for row in rows if row.prediction == 1]
 
 
 def test_assign_trip_clusters(spark, data_dir):
     rows = queries.assign_trip_clusters(spark, data_dir).collect()
     points = np.array([row.features for row in rows])
-    centres = [centre for _, centre in sorted({(r.prediction, tuple(r.centre)) for r in rows})]
+    centres = centres_of(rows)
     assert sorted(points.tolist()) == sorted(matrix(TRIP_FEATURES, data_dir).tolist())
     assert [row.prediction for row in rows] == list(settled_labels(points, centres))
 
@@ -101,7 +84,7 @@ def lloyd_from_distance_bands(points):
         labels = numbers[sq_distances(points, centres).argmin(axis=1)]
     groups = {int(number): points[labels == number] for number in np.unique(labels)}
     return [
-        (number, len(group), group.mean(axis=0).tolist(), float(group.var(axis=0).sum() * len(group)))
+        (number, len(group), group.mean(axis=0).tolist(), group.var(axis=0).sum() * len(group))
         for number, group in groups.items()
     ]
 
@@ -113,8 +96,8 @@ def test_repeatable_trip_clusters(spark, data_dir):
 
 def test_a_repeatable_cluster_that_empties_is_gone_and_the_others_keep_their_numbers(make_trips):
     starts = [(1.0, 1), (5.0, 1), (5.0, 200), (12.0, 200)]
-    usable = trip_features(make_trips([trip(trip_distance=miles, src=src) for miles, src in starts]))
-    found = cluster_reports.repeatable_clusters(usable).select("prediction", "trips", "cost")
+    trips = make_trips([trip(trip_distance=miles, src=src) for miles, src in starts])
+    found = cluster_reports.repeatable_clusters(trip_features(trips)).drop("centre")
     assert_same_rows(found, [(0, 2, 8.0), (2, 2, 24.5)])
 
 
@@ -194,7 +177,7 @@ def test_zone_demand_clusters(spark, data_dir):
         SELECT pu_zone, count(*), [{shares}] FROM {NAMED}
         WHERE pu_zone IS NOT NULL AND daypart IS NOT NULL GROUP BY pu_zone HAVING count(*) >= 20"""
     assert_same_rows([row[:3] for row in rows], run_sql(profiles, data_dir))
-    centres = [centre for _, centre in sorted({(r.prediction, tuple(r.centre)) for r in rows})]
+    centres = centres_of(rows)
     labels = settled_labels(np.array([row.profile for row in rows]), centres)
     assert [row.prediction for row in rows] == list(labels)
 

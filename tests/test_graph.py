@@ -54,7 +54,8 @@ def mutually_reachable(edges):
     reach = (weights > 0) | np.eye(len(names), dtype=bool)
     for via in range(len(names)):
         reach |= np.outer(reach[:, via], reach[via])
-    return [(name, names[row.argmax()], int(row.sum())) for name, row in zip(names, reach & reach.T)]
+    mutual = reach & reach.T
+    return [(name, names[row.argmax()], int(row.sum())) for name, row in zip(names, mutual)]
 
 
 def all_cheapest(legs):

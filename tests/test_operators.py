@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, trip
 from tripflow.functions import clock, numbers
-from tripflow.operators import extremes, flows, prepare, ranking, routes, timing
+from tripflow.operators import demand, extremes, flows, leaderboards, ranking, routes, timing
 from tripflow.operators.fares import trip_profile
+from tripflow.operators.prepare import stack_months, tag_month
 
 RANKED_ROUTES = "month int, rank int, src string, dst string, count bigint"
 
@@ -81,9 +82,9 @@ def test_extreme_trips_equal_a_full_sort(make_trips, zones, k):
 
 
 def test_months_stack_by_name_and_sort_by_volume(spark):
-    january = prepare.tag_month(frame(spark, [("a", 1), (None, 5), ("b", 5)], "z string, count int"), 1)
-    february = prepare.tag_month(frame(spark, [(9, "a")], "count int, z string"), 2)
-    rows = ranking.sort_by_volume(prepare.stack_months(february, january)).collect()
+    january = tag_month(frame(spark, [("a", 1), (None, 5), ("b", 5)], "z string, count int"), 1)
+    february = tag_month(frame(spark, [(9, "a")], "count int, z string"), 2)
+    rows = ranking.sort_by_volume(stack_months(february, january)).collect()
     assert [(row.z, row.position) for row in rows] == [("b", 1), (None, 2), ("a", 3), ("a", 1)]
 
 
@@ -107,6 +108,19 @@ def test_profile_uses_the_sample_variance(make_trips):
     assert_same_rows(profile, [(1, 550_000.0, 5e9), (2, 5.0, None)])
 
 
+def test_a_day_without_any_trip_is_unusual(make_trips, zones):
+    mondays = [at("2023-01-02 08:00") + timedelta(weeks=week) for week in range(9)]
+    trips = make_trips([trip(start=day) for day in mondays if day != mondays[4]] * 30)
+    found = demand.unusual_demand_days(trips, zones).where("unusual")
+    assert_same_rows(found, [("North", mondays[4].date(), 0, 30.0, 8, True)])
+
+
+def test_one_slice_of_the_daypart_counts(make_trips, zones):
+    trips = make_trips([trip(1), trip(2), trip(2), trip(2, start="2023-02-01 20:00")])
+    found = leaderboards.slice_pickups(demand.pickups_by_daypart(trips, zones), 2, "morning")
+    assert_same_rows(found, [("morning", "Alpha", 2, 2)])
+
+
 def test_waits_are_found_across_every_slice_boundary(make_trips):
     dropoffs = [at("2023-01-01") + timedelta(seconds=step / 2) for step in range(60)]
     rows = []

@@ -23,8 +23,10 @@ def test_forecast_slots_have_the_right_actuals_and_baseline(spark, sample_dir):
             SELECT src_id, DATE '2023-04-01' + unnest(range(28))::INT AS pu_date
             FROM (SELECT DISTINCT src_id FROM history))
         SELECT src_id, pu_date, daypart, coalesce(n, 0), coalesce(baseline, 0)
-        FROM (SELECT *, unnest(['midnight', 'morning', 'afternoon', 'evening']) AS daypart FROM days)
-        LEFT JOIN pickups USING (src_id, pu_date, daypart) LEFT JOIN history USING (src_id, daypart)"""
+        FROM (SELECT *, unnest(['midnight', 'morning', 'afternoon', 'evening']) AS daypart
+              FROM days)
+        LEFT JOIN pickups USING (src_id, pu_date, daypart)
+        LEFT JOIN history USING (src_id, daypart)"""
     result = queries.pickup_demand_forecast(spark, sample_dir)
     assert_same_rows(result.drop("forecast"), run_sql(slots, sample_dir))
 

@@ -35,7 +35,7 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize(
     "name", ["enrich_trips", "ingest_trip_files", "longest_trips", "route_fare_outliers"]
 )
-def test_result_holds_when_nothing_may_be_broadcast(spark, awkward_dir, set_conf, monkeypatch, name):
+def test_result_holds_without_broadcasts(spark, awkward_dir, set_conf, monkeypatch, name):
     monkeypatch.setattr(storage, "BROADCAST_LIMIT_BYTES", -1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)

@@ -1,6 +1,7 @@
 """Reading and writing real files. The broken lines in here are made up for the tests."""
 
 import gzip
+from collections import Counter
 
 import pytest
 from hypothesis import example, given, settings
@@ -29,9 +30,13 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path, set_conf):
 
 
 def test_trip_files_bind_by_their_own_headers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("PULocationID,Total_Amount\n1, .5\n\nPULocationID,Total_Amount\n")
-    (tmp_path / "b.csv").write_text(" total_amount ,note,pulocationid\n7,hi,2\nNaN,,7.0\n3\n")
-    (tmp_path / "c.csv").write_text("tpep_pickup_datetime\n2023-03-12 02:30:00\n2023-02-30 10:00:00")
+    files = {
+        "a.csv": "PULocationID,Total_Amount\n1, .5\n\nPULocationID,Total_Amount\n",
+        "b.csv": " total_amount ,note,pulocationid\n7,hi,2\nNaN,,7.0\n3\n",
+        "c.csv": "tpep_pickup_datetime\n2023-03-12 02:30:00\n2023-02-30 10:00:00",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
     paths = {1: [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"], 202302: f"{tmp_path}/c*"}
     columns = ["file_month", "line_no", "pulocationid", "total_amount", "tpep_pickup_datetime"]
     assert_same_rows(
@@ -70,11 +75,10 @@ _NUMBERS = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 @given(rows=st.lists(st.tuples(_NAMES, _NUMBERS, _NAMES), min_size=40, max_size=60))
 @example(rows=[("NA", 0.1, "null"), ("", None, None), (None, None, None), (" a ", 1e-300, "\\N")])
 def test_any_report_survives_a_round_trip(spark, tmp_path_factory, rows):
-    path, columns = f"{tmp_path_factory.mktemp('report')}/saved", "src string, fare double, dst string"
+    path = str(tmp_path_factory.mktemp("report") / "saved")
+    columns = "src string, fare double, dst string"
     write_report(frame(spark, rows, columns), path)
-    assert sorted(map(repr, map(tuple, read_report(spark, path, columns).collect()))) == sorted(
-        map(repr, rows)
-    )
+    assert Counter(read_report(spark, path, columns).collect()) == Counter(rows)
 
 
 def test_a_lone_null_keeps_its_line(spark, tmp_path):

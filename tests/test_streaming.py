@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
+from tests.clusters import centres_of, matrix, settled_labels, sq_distances
 from tests.support import TABLES, arrow_table, assert_matches_sql, assert_same_rows, run_sql, trip
-from tests.test_clustering import matrix, settled_labels, sq_distances
 from tripflow import schema
 from tripflow.plans import streams, streams_sql
 from tripflow.plans.catalog import queries_of
@@ -128,7 +128,7 @@ def test_cluster_scoring_keeps_its_model_across_restarts(spark, inbox):
         inbox.deliver_third(third)
     rows = inbox.catch_up(spark, "stream_cluster_scoring").collect()
 
-    centres = [list(centre) for _, centre in sorted({(r.prediction, tuple(r.centre)) for r in rows})]
+    centres = centres_of(rows)
     settled_labels(training, centres)
     delivered = TRIP_FEATURES.replace("FROM trips", ", delivery_no FROM trip_deliveries")
     features, numbers = run_sql(delivered, inbox.data).to_pydict().values()
@@ -159,4 +159,5 @@ def test_cluster_updates_account_for_every_usable_trip(spark, sample_dir):
     weights = 0.5 ** (points[:, 12].max() - points[:, 12])
     assert len(rows) == 3
     assert sum(row.trips for row in rows) == len(points)
-    assert sum(np.multiply(row.centre, row.weight) for row in rows) == pytest.approx(weights @ points)
+    weighted_sum = sum(np.multiply(row.centre, row.weight) for row in rows)
+    assert weighted_sum == pytest.approx(weights @ points)

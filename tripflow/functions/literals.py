@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 
 def literal(values: list[Any], kind: str) -> Column:
-    """Nested lists as one constant of type ``kind``; ``lit`` would call the JVM for each element."""
+    """Nested lists as one constant of type ``kind``; ``lit`` calls the JVM for each element."""
     return F.from_json(F.lit(json.dumps(values)), kind)
 
 
 def lookup(table: Mapping[int, Any], key: str, kind: str) -> Column:
     """The value of type ``kind`` that a small ``table`` has for column ``key``, or null."""
-    keys, values = literal(list(table), "array<int>"), literal(list(table.values()), f"array<{kind}>")
+    keys = literal(list(table), "array<int>")
+    values = literal(list(table.values()), f"array<{kind}>")
     return F.try_element_at(F.map_from_arrays(keys, values), key)

@@ -96,6 +96,7 @@ def _sweep(links: DataFrame, placed: DataFrame, total: float, seed: int) -> Data
         )
     )
     moves = F.pmod(F.hash("trial", "node", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
-    moved = choices.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("current")))
+    destination = F.when(moves, F.col("best")).otherwise(F.col("current"))
+    moved = choices.withColumn("community", destination)
     volume = F.sum(degree).over(Window.partitionBy("trial", "community"))
     return moved.select("trial", "node", "community", volume.alias("volume"), "gain")

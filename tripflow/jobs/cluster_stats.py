@@ -18,14 +18,14 @@ def run_cluster_stats(
     """Fit ``k`` clusters on ``month`` and return each one's centre, size, means and variances.
 
     The statistics are saved twice: in full as ``cluster_stats``, and rounded and under readable
-    headers as ``clusters``. A rerun replaces both.
+    headers as ``clusters``.
     """
     usable = trip_features(trips.where(F.col("month") == month))
     profile = materialize(cluster_profile(fit_clusters(usable, k=k, seed=seed), usable))
     statistics = profile.select("prediction", *PROFILE_STATISTICS)
     rounded = at_published_precision(statistics, *PROFILE_STATISTICS)
 
-    folder = ReportFolder(trips.sparkSession, output, replace=True)
+    folder = ReportFolder(trips.sparkSession, output)
     folder.save("cluster_stats", statistics, ["prediction"])
     folder.save("clusters", report_headers(rounded, "clusters"), ["cluster"])
     return profile
@@ -35,5 +35,5 @@ def run_monthly_cluster_fares(trips: DataFrame, output: str, cluster: int = 1) -
     """Return every month's own clusters, and save the mean fare of ``cluster`` month by month."""
     fares = materialize(monthly_cluster_fares(trips))
     chosen = cluster_mean(fares, cluster, "avg_fare", by=["month"]).toDF("month", "avg_fare")
-    ReportFolder(trips.sparkSession, output, replace=True).save("cluster_fare", chosen, ["month"])
+    ReportFolder(trips.sparkSession, output).save("cluster_fare", chosen, ["month"])
     return fares

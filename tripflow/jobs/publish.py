@@ -24,11 +24,10 @@ _TOTALS = {
 def publish_site_data(spark: SparkSession, reports: str, output: str) -> DataFrame:
     """Curate the reports saved in ``reports`` into five datasets in ``output``, largest rows first.
 
-    No trip is read. Returns the control totals of the published files.
+    No trip is read and no dataset is overwritten, so publish each edition into a folder of its own.
+    Returns the control totals of the published files.
     """
-    if reports.rstrip("/") == output.rstrip("/"):
-        raise ValueError("Publishing into the reports' own folder would replace the route report.")
-    source, site = ReportFolder(spark, reports), ReportFolder(spark, output, replace=True)
+    source, site = ReportFolder(spark, reports), ReportFolder(spark, output)
     saved = {name: source.load(name, schema) for name, schema in MONTHLY_SCHEMAS.items()}
     lists = {
         "routes": published_routes(saved["routes"]),

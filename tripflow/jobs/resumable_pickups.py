@@ -48,8 +48,8 @@ class ResumablePickups:
 
     def read(self) -> DataFrame:
         """The saved counts of the finished months, with the ``run`` that made them."""
-        saved = read_or_empty(self.spark, self.report_path, "month int, pu_zone string, count bigint")
-        return saved.join(self.finished(), "month")
+        columns = "month int, pu_zone string, count bigint"
+        return read_or_empty(self.spark, self.report_path, columns).join(self.finished(), "month")
 
     @property
     def _ledger_path(self) -> str:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.numbers import zero_if_null
+from tripflow.functions.plausibility import has_plausible_distance, has_plausible_fare
 from tripflow.models import lloyd
 from tripflow.models.features import FEATURES, FEATURES_WITHOUT_HOUR, standardised, trip_features
 from tripflow.models.kmeans import ClusterModel, assign_clusters, fit_clusters, fit_clusters_by
 from tripflow.operators.demand import pickup_profile
 from tripflow.operators.fares import PROFILE_MEANS, PROFILE_MEASURES, trip_profile
-from tripflow.operators.quality import has_plausible_distance, has_plausible_fare
 from tripflow.storage import materialize
 
 _MATRIX = "array<array<double>>"
@@ -54,8 +54,8 @@ def monthly_cluster_fares(trips: DataFrame, k: int = 3, seed: int = 1) -> DataFr
 def scaled_trip_clusters(trips: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
     """Cluster plausible trips on standardised fare, distance, passengers and tip."""
     measures = list(PROFILE_MEASURES.values())
-    plausible = trip_features(trips, measures).where(has_plausible_fare() & has_plausible_distance())
-    scaled = standardised(plausible, measures)
+    plausible = trips.where(has_plausible_fare() & has_plausible_distance())
+    scaled = standardised(trip_features(plausible, measures), measures)
     model = fit_clusters(scaled, [f"z_{name}" for name in measures], k, seed)
     return cluster_profile(model, scaled).select("prediction", "centre", "trips", *PROFILE_MEANS)
 

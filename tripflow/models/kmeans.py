@@ -88,7 +88,8 @@ def assign_clusters(model: ClusterModel, df: DataFrame) -> DataFrame:
     This is a plain expression, so it works on streams too.
     """
     points = lloyd.for_models(lloyd.with_coordinates(df, model.features), [0])
-    return lloyd.nearest(points, {0: model.centres}).select(*df.columns, "prediction", "sq_distance")
+    assigned = lloyd.nearest(points, {0: model.centres})
+    return assigned.select(*df.columns, "prediction", "sq_distance")
 
 
 def _settle(

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.operators.quality import has_plausible_distance, has_plausible_fare
-
-MAX_PLAUSIBLE_MINUTES = 180
+from tripflow.functions.plausibility import (
+    has_plausible_distance,
+    has_plausible_duration,
+    has_plausible_fare,
+)
 
 _TERMS = ("1D", "distance", "minutes", "total_fare")
 
@@ -20,13 +22,9 @@ def fare_regression(trips: DataFrame) -> DataFrame:
     One scan gathers each month's sums of products, which give both the month to hold out and the
     normal equations of the others. A second scan measures the errors.
     """
-    duration = F.col("dropoff_ts") - F.col("pickup_ts")
-    timely = (F.col("dropoff_ts") > F.col("pickup_ts")) & (
-        duration <= F.make_dt_interval(mins=F.lit(MAX_PLAUSIBLE_MINUTES))
-    )
-    usable = trips.where(has_plausible_fare() & has_plausible_distance() & timely).withColumn(
-        "minutes", clock.minutes_between("pickup_ts", "dropoff_ts")
-    )
+    plausible = has_plausible_fare() & has_plausible_distance() & has_plausible_duration()
+    minutes = clock.minutes_between("pickup_ts", "dropoff_ts")
+    usable = trips.where(plausible).withColumn("minutes", minutes)
     products = _products_by_month(usable)
     held_out = max(products, default=None)
     training = sum(

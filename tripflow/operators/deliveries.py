@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.literals import lookup
-from tripflow.schema import RAW_COLUMNS
+from tripflow.schema import RAW_COLUMNS, RIDE
 
 
 def latest_deliveries(df: DataFrame, month: str = "file_month") -> dict[int, int]:
@@ -30,26 +30,65 @@ def delivery_diff(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivered month and pickup location, the records ``unchanged``, ``removed``, ``added``.
 
     Records match on all raw columns and copies count, so an edited trip is one removed and one
-    added. Only corrected months are compared record by record; new ones are simply counted.
+    added.
     """
-    month, latest = F.col("file_month"), latest_deliveries(deliveries)
-    before, after = raw.where(month.isin(list(latest))), delivered_rows(deliveries, latest)
-    corrected = month.isin([row.file_month for row in before.select(month).distinct().collect()])
-
-    def side(rows: DataFrame, old: int, new: int) -> DataFrame:
-        return rows.select(month, *RAW_COLUMNS, F.lit(old).alias("old"), F.lit(new).alias("new"))
-
+    corrected, brand_new = _compare(raw, deliveries)
     common = F.least("old", "new")
     return (
-        side(before, old=1, new=0)
-        .union(side(after.where(corrected), old=0, new=1))
-        .groupBy(month, *RAW_COLUMNS)
-        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
-        .union(side(after.where(~corrected), old=0, new=1))
-        .groupBy(month.alias("month"), F.col("pulocationid").alias("src_id"))
+        corrected.union(brand_new)
+        .groupBy("month", F.col("pulocationid").alias("src_id"))
         .agg(
             F.sum(common).alias("unchanged"),
             F.sum(F.col("old") - common).alias("removed"),
             F.sum(F.col("new") - common).alias("added"),
         )
     )
+
+
+def delivery_edits(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per corrected month and raw column, in how many rides the correction ``edited`` it.
+
+    A ride is known by its two times and locations. It was edited if exactly one of its records
+    vanished and exactly one appeared.
+    """
+    corrected, _ = _compare(raw, deliveries)
+    vanished, appeared = F.col("new") == 0, F.col("old") == 0
+    editable = [name for name in RAW_COLUMNS if name not in RIDE]
+    before, after = F.col("before"), F.col("after")
+    changed = [F.when(~before[name].eqNullSafe(after[name]), name) for name in editable]
+    return (
+        corrected.where(vanished | appeared)
+        .dropna(subset=RIDE)
+        .groupBy("month", *RIDE)
+        .agg(
+            F.max_by(F.struct(*editable), vanished).alias("before"),
+            F.max_by(F.struct(*editable), appeared).alias("after"),
+            ((F.count_if(vanished) == 1) & (F.count_if(appeared) == 1)).alias("paired"),
+        )
+        .where("paired")
+        .select("month", F.explode(F.array_compact(F.array(*changed))).alias("column_name"))
+        .groupBy("month", "column_name")
+        .agg(F.count("*").alias("edited"))
+    )
+
+
+def _compare(raw: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records with their ``old`` and ``new`` copies: of the corrected months, and of the new ones.
+
+    Only corrected months are shuffled, in one aggregation in which copies collapse first.
+    """
+    month, latest = F.col("file_month"), latest_deliveries(deliveries)
+    filed, delivered = raw.where(month.isin(list(latest))), delivered_rows(deliveries, latest)
+    was_filed = month.isin([row.file_month for row in filed.select(month).distinct().collect()])
+
+    def side(rows: DataFrame, old: int, new: int) -> DataFrame:
+        copies = F.lit(old).alias("old"), F.lit(new).alias("new")
+        return rows.select(month.alias("month"), *RAW_COLUMNS, *copies)
+
+    corrected = (
+        side(filed, old=1, new=0)
+        .union(side(delivered.where(was_filed), old=0, new=1))
+        .groupBy("month", *RAW_COLUMNS)
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
+    return corrected, side(delivered.where(~was_filed), old=0, new=1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.numbers import cents, zero_if_null
-from tripflow.operators.enrich import with_daypart, with_zone_names
+from tripflow.operators.enrich import with_daypart, with_pickup_zone, with_zone_names
 
 
 def count_pickups(trips: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
@@ -52,7 +52,7 @@ def pickup_profile(trips: DataFrame, zones: DataFrame, slot: Column, slots: int)
 
 
 def weekly_demand_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each zone's pickups, and their share of its total, in all 168 hours from Monday, weekday 1."""
+    """Each zone's pickups and their share in all 168 hours of the week. Monday is weekday 1."""
     hour_of_week = F.weekday(F.to_date("pickup_ts")) * 24 + clock.hour_of_day("pickup_ts")
     weekday, hour = (F.col("slot") / 24 + 1).cast("int"), F.col("slot") % 24
     return pickup_profile(trips, zones, hour_of_week, 7 * 24).select(
@@ -73,6 +73,35 @@ def daily_pickup_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def unusual_demand_days(
+    trips: DataFrame, zones: DataFrame, weeks: int = 4, min_change: float = 0.3
+) -> DataFrame:
+    """Each borough's daily pickups against what is ``usual``, to find storms, feasts and outages.
+
+    Usual is the median of the same weekday up to ``weeks`` before and after. A day is judged if
+    most of those days had pickups, even if it had none itself. It is ``unusual`` if it is off by
+    more than ``min_change`` and by more than chance explains: four Poisson deviations.
+    """
+    timed = trips.where(F.col("pickup_ts").isNotNull())
+    by_id = timed.groupBy("src_id", F.to_date("pickup_ts").alias("day")).count()
+    week, count, usual = F.col("week"), F.col("count"), F.col("usual")
+    allowed = F.greatest(usual * min_change, F.sqrt(usual) * 4)
+    return (
+        with_pickup_zone(by_id, zones)
+        .groupBy("pu_borough", "day")
+        .agg(F.sum(count).alias("count"))
+        .withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
+        .groupBy("pu_borough", F.date_add("day", week * 7).alias("pu_date"))
+        .agg(
+            F.sum(F.when(week == 0, count).otherwise(0)).alias("pickups"),
+            F.median(F.when(week != 0, count)).alias("usual"),
+            F.count_if(week != 0).alias("days_compared"),
+        )
+        .where(F.col("days_compared") > weeks)
+        .withColumn("unusual", F.abs(F.col("pickups") - usual) > allowed)
+    )
+
+
 def zone_net_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Arrivals less departures per month, part of the day and zone, each end by its own time."""
     ends = F.array(

@@ -5,8 +5,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions import clock
 from tripflow.functions.numbers import cents
+from tripflow.functions.plausibility import (
+    has_plausible_distance,
+    has_plausible_duration,
+    has_plausible_fare,
+)
+from tripflow.operators.enrich import with_daypart, with_zone_names
 from tripflow.operators.quantiles import histogram_quantiles
+from tripflow.operators.ranking import largest_first, ranked
 from tripflow.operators.routes import known_routes, name_routes
 from tripflow.storage import broadcast_if_small, materialize
 
@@ -31,6 +39,36 @@ def trip_profile(trips: DataFrame, by: str) -> DataFrame:
     )
 
 
+def zone_hourly_earnings(trips: DataFrame, zones: DataFrame, min_trips: int = 20) -> DataFrame:
+    """Rank pickup zones in each part of the day by what a cab takes per hour with a rider.
+
+    A busy zone of short, slow rides can pay less than a quiet one. Only plausible trips count, and
+    only zones with at least ``min_trips`` of them.
+    """
+    paid = trips.where(has_plausible_fare() & has_plausible_distance() & has_plausible_duration())
+    by_id = (
+        with_daypart(paid)
+        .groupBy("daypart", "src_id")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("total_fare").alias("takings"),
+            F.sum("distance").alias("miles"),
+            (F.sum(clock.minutes_between("pickup_ts", "dropoff_ts")) / 60).alias("hours"),
+        )
+    )
+    rates = (
+        with_zone_names(by_id, zones, pu_zone="src_id")
+        .groupBy("daypart", "pu_zone")
+        .agg(
+            F.sum("trips").alias("trips"),
+            (F.sum("takings") / F.sum("hours")).alias("fare_per_hour"),
+            (F.sum("miles") / F.sum("hours")).alias("miles_per_hour"),
+        )
+        .where(F.col("trips") >= min_trips)
+    )
+    return ranked(rates, largest_first("fare_per_hour", "pu_zone"), ["daypart"])
+
+
 def typical_fares(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The median paid fare, in ``cents``, from each known zone to each other one."""
     paid = trips.withColumn("cents", cents("total_fare")).where(F.col("cents") >= 1)

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions import plausibility
+from tripflow.functions.numbers import zero_if_null
 from tripflow.operators.routes import ID_ROUTE, ROUTE, count_and_mean_fare, fare_parts, name_routes
-from tripflow.schema import RAW_COLUMNS
-
-MAX_PLAUSIBLE_MILES = 100
-MAX_PLAUSIBLE_FARE = 1_000
+from tripflow.schema import RAW_COLUMNS, RIDE
+from tripflow.storage import broadcast_if_small, materialize
 
 # The charges that make up total_amount.
 CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge")
@@ -16,22 +16,12 @@ CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "imp
 _MISMATCH = 0.005 + 1e-9
 
 
-def has_plausible_distance() -> Column:
-    """Whether a trip's distance is positive and within a cab's range."""
-    return (F.col("distance") > 0) & (F.col("distance") <= MAX_PLAUSIBLE_MILES)
-
-
-def has_plausible_fare() -> Column:
-    """Whether a trip's total is neither a refund, nor zero, nor absurd."""
-    return (F.col("total_fare") > 0) & (F.col("total_fare") <= MAX_PLAUSIBLE_FARE)
-
-
 def implausibility() -> Column:
     """The first reason why a trip is implausible; null if there is none. Null values fail."""
     tests = {
-        "bad_distance": has_plausible_distance(),
-        "bad_total": has_plausible_fare(),
-        "bad_duration": F.col("dropoff_ts") > F.col("pickup_ts"),
+        "bad_distance": plausibility.has_plausible_distance(),
+        "bad_total": plausibility.has_plausible_fare(),
+        "bad_duration": plausibility.ends_after_it_starts(),
     }
     return F.coalesce(*(F.when(~test.eqNullSafe(True), reason) for reason, test in tests.items()))
 
@@ -91,6 +81,30 @@ def duplicate_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def refund_reconciliation(raw: DataFrame) -> DataFrame:
+    """Each refunded ride and ``amount``, with its ``refunds`` and the equal ``charges`` they undo.
+
+    ``status`` is 'matched', 'refunded_too_often', or 'no_charge' if none is found in any month.
+    """
+    keys, total = [*RIDE, "amount"], F.col("total_amount")
+    amounts = raw.withColumn("amount", F.abs(total))
+    refunded = amounts.where(total < 0).groupBy(*keys)
+    refunds = materialize(refunded.agg(F.count("*").alias("refunds")))
+    charges = (
+        amounts.where(total > 0)
+        .join(broadcast_if_small(refunds), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("charges"))
+    )
+    status = (
+        F.when(F.col("charges").isNull(), "no_charge")
+        .when(F.col("charges") < F.col("refunds"), "refunded_too_often")
+        .otherwise("matched")
+    )
+    matched = refunds.join(charges, keys, "left")
+    return matched.withColumns({"charges": zero_if_null("charges"), "status": status})
+
+
 def stray_month_trips(raw: DataFrame) -> DataFrame:
     """Trips per month label and calendar month of pickup, and how many were ``held`` in the cab.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def histogram_quantiles(
     histogram: DataFrame, keys: Sequence[str], value: str, **quantiles: Fraction
 ) -> DataFrame:
-    """Per group, its number of ``trips`` n and the ``value`` at position ⌈q·n⌉ for each quantile q.
+    """Per group, its n ``trips`` and for each quantile q the ``value`` at position ceil(q * n).
 
     ``histogram`` holds a ``count`` of trips per keys and value. Sorting these counts instead of
     the trips keeps a hot group as small as its range of values.

@@ -75,7 +75,7 @@ def join_route_metrics(left: DataFrame, right: DataFrame, keys: Sequence[str] =
 
 
 def fares_of_named_routes(routes: DataFrame) -> DataFrame:
-    """``routes`` with fares only where :func:`join_route_metrics` would attach them, but no join."""
+    """``routes`` with fares only where :func:`join_route_metrics` would attach them."""
     named = F.col("src").isNotNull() & F.col("dst").isNotNull()
     return routes.withColumn("avg_fare", F.when(named, F.col("avg_fare")))
 

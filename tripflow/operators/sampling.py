@@ -17,7 +17,7 @@ _SLICES = 1_024
 def stratified_sample(
     df: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 1, margin: float = 6.0
 ) -> DataFrame:
-    """Draw ⌈n / ``one_in``⌉ of the n rows of each stratum, each with a ``weight`` that restores n.
+    """Draw ceil(n / ``one_in``) of each stratum's n rows, with a ``weight`` that restores n.
 
     Every row, copies included, gets a lottery ticket hashed from its content, and the lowest
     tickets win, so the sample depends on neither row order nor partitioning. Only a shortlist

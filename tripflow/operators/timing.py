@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
+from tripflow.functions.plausibility import ends_after_it_starts
 from tripflow.operators.enrich import one_id_per_zone, with_daypart
 from tripflow.operators.quantiles import histogram_quantiles
 from tripflow.operators.routes import name_routes
@@ -68,7 +69,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     day, and last the days. Only that last sum is sequential, and it sees one row per date.
     """
     change = F.col("pickups") - F.col("dropoffs")
-    instants = _timeline(trips.where(F.col("dropoff_ts") > F.col("pickup_ts"))).select(
+    instants = _timeline(trips.where(ends_after_it_starts())).select(
         F.to_date("ts").alias("pu_date"),
         clock.hour_of_day("ts").alias("hour"),
         F.col("ts").alias("peak_ts"),

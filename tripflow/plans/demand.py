@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import demand, leaderboards, timing
+from tripflow.operators import demand, fares, leaderboards, timing
 from tripflow.operators.ranking import sort_by_volume
 from tripflow.sources.reports import export
 from tripflow.sources.tables import TripData
@@ -101,6 +101,18 @@ def daily_pickup_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_pickup_trend(data.trips, data.zones)
 
 
+def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's daily pickups against its usual level, to find storms and gaps in the data."""
+    data = TripData(spark, data_dir)
+    return demand.unusual_demand_days(data.trips, data.zones)
+
+
+def zone_hourly_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best pickup zones in each part of the day by takings per hour with a rider."""
+    data = TripData(spark, data_dir)
+    return fares.zone_hourly_earnings(data.trips, data.zones)
+
+
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how soon, a new ride starts within an hour where one has just ended."""
     return timing.next_pickup_wait(TripData(spark, data_dir).trips)

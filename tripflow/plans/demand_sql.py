@@ -94,6 +94,37 @@ SELECT a.pu_zone, a.pu_date, a.pickups,
 FROM days a JOIN days b ON a.pu_zone IS NOT DISTINCT FROM b.pu_zone AND b.pu_date <= a.pu_date
 GROUP BY a.pu_zone, a.pu_date, a.pickups"""
 
+UNUSUAL_DEMAND_DAYS = f"""
+WITH days AS (
+    SELECT pu_borough, tpep_pickup_datetime::DATE AS day, count(*) AS n
+    FROM {NAMED} WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL),
+calendar AS (
+    SELECT DISTINCT pu_borough, day + unnest(range(-28, 29))::INT AS pu_date FROM days),
+compared AS (
+    SELECT c.pu_borough, pu_date, coalesce(max(n) FILTER (day = pu_date), 0) AS pickups,
+           median(n) FILTER (day <> pu_date) AS usual,
+           count(*) FILTER (day <> pu_date) AS days_compared
+    FROM calendar c JOIN days d ON c.pu_borough IS NOT DISTINCT FROM d.pu_borough
+        AND isodow(day) = isodow(pu_date) AND abs(day - pu_date) <= 28
+    GROUP BY ALL)
+SELECT *, abs(pickups - usual) > greatest(0.3 * usual, 4 * sqrt(usual)) AS unusual
+FROM compared WHERE days_compared > 4"""
+
+ZONE_HOURLY_EARNINGS = f"""
+WITH timed AS (
+    SELECT *, (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 3.6e9 AS hours
+    FROM {NAMED}),
+rates AS (
+    SELECT daypart, pu_zone, count(*) AS trips, sum(total_amount) / sum(hours) AS fare_per_hour,
+           sum(trip_distance) / sum(hours) AS miles_per_hour
+    FROM timed
+    WHERE total_amount > 0 AND total_amount <= 1000 AND trip_distance > 0 AND trip_distance <= 100
+      AND hours > 0 AND hours <= 3
+    GROUP BY ALL HAVING count(*) >= 20)
+SELECT *, row_number() OVER (
+    PARTITION BY daypart ORDER BY fare_per_hour DESC, pu_zone NULLS LAST)::INT AS rank
+FROM rates"""
+
 NEXT_PICKUP_WAIT = f"""
 WITH waits AS (
     SELECT d.dolocationid AS location_id, {daypart("d.tpep_dropoff_datetime")} AS daypart,

@@ -58,7 +58,8 @@ reach(zone, other) AS (
 DOMINANT_FLOW_REGIONS = f"""
 WITH RECURSIVE {_KNOWN_GRAPH},
 main AS (
-    SELECT src, first(dst ORDER BY weight DESC, dst) AS dst FROM edges WHERE src <> dst GROUP BY src),
+    SELECT src, first(dst ORDER BY weight DESC, dst) AS dst
+    FROM edges WHERE src <> dst GROUP BY src),
 links AS (SELECT src, dst FROM main UNION SELECT dst, src FROM main),
 {_REACH}
 SELECT zone, dst AS main_dst, min(other) AS region, count(*) AS region_size

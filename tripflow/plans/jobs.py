@@ -23,7 +23,7 @@ def monthly_reports_job(spark: SparkSession, data_dir: str, output: str | None =
 def publish_site_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the monthly reports and curate them for the charts; return the published totals."""
     data, output = TripData(spark, data_dir), output or new_folder(spark, "site")
-    reports = ReportFolder(spark, f"{output}/reports", replace=True)
+    reports = ReportFolder(spark, f"{output}/reports")
     monthly_reports.write_monthly_reports(data.trips, data.zones, reports)
     return publish.publish_site_data(spark, reports.path, f"{output}/site")
 

@@ -35,6 +35,17 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_diff(data.raw_trips, data.deliveries)
 
 
+def delivery_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns a corrected month changes in the rides that it keeps, and how often."""
+    data = TripData(spark, data_dir)
+    return deliveries.delivery_edits(data.raw_trips, data.deliveries)
+
+
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every refund with the charge that it undoes, to find those that undo nothing."""
+    return quality.refund_reconciliation(TripData(spark, data_dir).raw_trips)
+
+
 def clean_route_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The route report from plausible trips beside the raw one; the others go to quarantine."""
     data = TripData(spark, data_dir)

@@ -1,6 +1,7 @@
 """The results of :mod:`tripflow.plans.quality`, stated in DuckDB SQL."""
 
 from tripflow.plans.shared_sql import LATEST_DELIVERIES, NAMED, RAW, cents
+from tripflow.schema import RAW_COLUMNS, RIDE
 
 TRIP_QUALITY_REPORT = """
 WITH checked AS (
@@ -65,6 +66,31 @@ SELECT file_month AS month, pulocationid AS src_id,
        count(*) FILTER (outcome = 'added') AS added
 FROM outcomes GROUP BY ALL"""
 
+_RIDE = ", ".join(RIDE)
+_CHANGED = ", ".join(f"if(a.{c} IS DISTINCT FROM b.{c}, '{c}', NULL)" for c in RAW_COLUMNS)
+DELIVERY_EDITS = f"""
+WITH delivered AS (SELECT {RAW}, file_month FROM {LATEST_DELIVERIES}),
+filed AS (SELECT {RAW}, file_month FROM trips),
+vanished AS (
+    FROM (FROM filed EXCEPT FROM delivered)
+    QUALIFY count(*) OVER (PARTITION BY file_month, {_RIDE}) = 1),
+appeared AS (
+    FROM (FROM delivered EXCEPT FROM filed)
+    QUALIFY count(*) OVER (PARTITION BY file_month, {_RIDE}) = 1)
+SELECT month, column_name, count(*) AS edited
+FROM (SELECT file_month AS month, unnest([{_CHANGED}]) AS column_name
+      FROM vanished a JOIN appeared b USING (file_month, {_RIDE}))
+WHERE column_name IS NOT NULL GROUP BY ALL"""
+
+REFUND_RECONCILIATION = f"""
+SELECT *, CASE WHEN charges = 0 THEN 'no_charge'
+               WHEN charges < refunds THEN 'refunded_too_often' ELSE 'matched' END AS status
+FROM (SELECT {_RIDE}, abs(total_amount) AS amount, count(*) FILTER (total_amount < 0) AS refunds,
+             count(*) FILTER (total_amount > 0 AND {" AND ".join(f"{c} NOTNULL" for c in RIDE)})
+                 AS charges
+      FROM trips GROUP BY ALL)
+WHERE refunds > 0"""
+
 CLEAN_ROUTE_STATS = f"""
 SELECT month, pu_zone AS src, do_zone AS dst, count(*) AS count, avg(total_amount) AS avg_fare,
        count(*) FILTER (plausible) AS clean_count,

@@ -30,4 +30,5 @@ FROM (SELECT *, unnest([0, 30]) AS back FROM trips WHERE tpep_pickup_datetime IS
 GROUP BY window_start, src_id"""
 
 STREAM_MONTH_DELIVERIES = f"""
-SELECT month, pu_zone, count(*) AS count, delivery_no FROM {named(LATEST_DELIVERIES)} GROUP BY ALL"""
+SELECT month, pu_zone, count(*) AS count, delivery_no
+FROM {named(LATEST_DELIVERIES)} GROUP BY ALL"""

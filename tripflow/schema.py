@@ -22,6 +22,9 @@ RAW_TYPES = {
 }
 RAW_COLUMNS = tuple(RAW_TYPES)
 
+# Trips have no key. Records that agree in these columns are taken to be about the same ride.
+RIDE = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid")
+
 # file_month labels the file that a row came in. It is never read from a timestamp.
 TRIPS = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items()) + ", file_month int"
 TRIP_DELIVERIES = f"{TRIPS}, delivery_no int"

@@ -53,11 +53,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of the written table.
 
     The table outlives lost executors and cuts the lineage. It also has a true size, whereas
-    Spark can only guess that of an aggregate or a join.
+    Spark can only guess that of an aggregate or a join. It is removed when the application ends.
     """
     spark = df.sparkSession
     path = new_folder(spark, "work")
     df.write.parquet(path)
+    file_system, written = _locate(spark, path)
+    file_system.deleteOnExit(written)
     return spark.read.schema(df.schema).parquet(path)
 
 
