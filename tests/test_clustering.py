@@ -6,7 +6,7 @@ import pytest
 from tests.clusters import centres_of, matrix, settled_labels, sq_distances
 from tests.support import assert_same_rows, csv_lines, rows_of, run_sql, trip
 from tripflow.models import cluster_reports, kmeans
-from tripflow.models.features import FEATURES, trip_features
+from tripflow.models.features import FEATURES, standardised, trip_features
 from tripflow.plans import models as queries
 from tripflow.plans.models_sql import TRIP_FEATURES
 from tripflow.plans.shared_sql import NAMED
@@ -76,6 +76,11 @@ def test_scaled_trip_clusters(spark, data_dir):
         assert row[2:] == pytest.approx((len(members), *members.mean(axis=0)))
 
 
+def test_a_feature_without_spread_standardises_to_zero(spark):
+    constant = spark.range(1_001, numPartitions=9).selectExpr("0.1D AS tip")
+    assert standardised(constant, ["tip"]).select("z_tip").distinct().collect() == [(0.0,)]
+
+
 def lloyd_from_distance_bands(points):
     labels = np.digitize(points[:, MILES], [2, 10])
     for _ in range(20):

@@ -39,6 +39,7 @@ def test_route_stats_reads_four_columns_and_aggregates_before_it_joins(spark, sa
     "name",
     [
         "approx_distinct_routes",
+        "approx_heavy_routes",
         "borough_flow_rollup",
         "daily_pickup_trend",
         "endpoint_counts",

@@ -1,5 +1,7 @@
 """Streams fed in pieces, stopped and crashed must end where one batch query would."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -100,6 +102,14 @@ def test_a_batch_leaves_the_months_it_does_not_touch(spark, inbox, tmp_path):
     assert sorted((tmp_path / "output" / "table" / "month=1").iterdir()) == january
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, inbox):
+    inbox.deliver(trips=[trip(1)])
+    inbox.catch_up(spark, "stream_route_stats")
+    inbox.deliver(trips=[trip(2)])
+    os.utime(inbox.data / "trips.parquet" / "2.parquet", (0, 0))
+    inbox.assert_caught_up(spark, "stream_route_stats")
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, inbox):
     assert inbox.catch_up(spark, "stream_route_stats").collect() == []
 

@@ -42,9 +42,12 @@ def trip_features(trips: DataFrame, columns: Sequence[str] = FEATURES) -> DataFr
 
 def standardised(df: DataFrame, columns: Sequence[str], prefix: str = "z_") -> DataFrame:
     """Add each column in sample standard deviations from its mean; 0 if it has no spread."""
-    moments = df.agg(*(F.struct(F.avg(name), F.stddev_samp(name)) for name in columns)).first()
+    # Rounding can leave a constant column a tiny deviation, so spread is judged by the range.
+    moments = df.agg(
+        *(F.struct(F.avg(name), F.stddev_samp(name), F.max(name) > F.min(name)) for name in columns)
+    )
     scores = {
-        prefix + name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(columns, moments)
+        prefix + name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+        for name, (mean, deviation, varies) in zip(columns, moments.first())
     }
     return df.withColumns(scores)

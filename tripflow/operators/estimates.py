@@ -1,6 +1,6 @@
 """Single-pass estimates, for a first look at more trips than an exact report is worth."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.enrich import one_id_per_zone, with_zone_names
@@ -51,10 +51,8 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
     A counter per pair is no larger than a useful frequency sketch would be, so ``est_count`` is
     exact.
     """
-    return (
-        trips.dropna(subset=["src_id", "dst_id"])
-        .groupBy("month", "src_id", "dst_id")
-        .agg(F.count("*").alias("est_count"))
-        .withColumn("month_trips", F.sum("est_count").over(Window.partitionBy("month")))
-        .where(F.col("est_count") / F.col("month_trips") >= min_share)
-    )
+    routed = trips.dropna(subset=["src_id", "dst_id"])
+    counts = routed.groupBy("month", "src_id", "dst_id").agg(F.count("*").alias("est_count"))
+    totals = counts.groupBy("month").agg(F.sum("est_count").alias("month_trips"))
+    share = F.col("est_count") / F.col("month_trips")
+    return counts.join(totals, "month").where(share >= min_share)

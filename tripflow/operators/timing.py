@@ -65,20 +65,20 @@ def next_pickup_wait(trips: DataFrame, limit_seconds: int = 3600) -> DataFrame:
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """Each day's ``peak`` of trips under way at a pickup, and when it is first reached.
 
-    The running count is built from the inside out: over the instants of an hour, the hours of a
+    The running count is built from the inside out: over the instants of a minute, the minutes of a
     day, and last the days. Only that last sum is sequential, and it sees one row per date.
     """
     change = F.col("pickups") - F.col("dropoffs")
     instants = _timeline(trips.where(ends_after_it_starts())).select(
         F.to_date("ts").alias("pu_date"),
-        clock.hour_of_day("ts").alias("hour"),
+        (F.hour("ts") * 60 + F.minute("ts")).alias("minute"),
         F.col("ts").alias("peak_ts"),
         "pickups",
         change.alias("change"),
         F.when(F.col("pickups") > 0, change).alias("peak"),
     )
-    hours = _join_spans(instants, ["pu_date", "hour"], "peak_ts")
-    days = _join_spans(hours, ["pu_date"], "hour")
+    minutes = _join_spans(instants, ["minute", "pu_date"], "peak_ts")
+    days = _join_spans(minutes, ["pu_date"], "minute")
     return (
         _carry_forward(days, [], "pu_date")
         .where(F.col("pickups") > 0)

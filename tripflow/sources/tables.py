@@ -74,7 +74,9 @@ def stream_files(
         # The file source watches a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark ignores a new file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+    return reader.schema(columns).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:

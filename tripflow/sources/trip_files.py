@@ -7,11 +7,13 @@ header are no data.
 """
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.fields import WRITTEN_FORMS, parse_field
+from tripflow.functions.literals import literal
 from tripflow.functions.numbers import zero_if_null
 from tripflow.schema import RAW_COLUMNS, RAW_TYPES
 from tripflow.sources.lines import Paths, read_monthly_lines
@@ -54,7 +56,7 @@ def line_faults(lines: DataFrame) -> DataFrame:
     line = ["file_name", "line_no", "line_text"]
     checked = _data_lines(lines, _headers(lines)).select(
         *line,
-        (F.size("fields") - F.size("names")).alias("surplus"),
+        (F.size("fields") - F.col("width")).alias("surplus"),
         F.concat_ws(",", *ill_formed).alias("bad_columns"),
     )
     # A filter would be pushed below the split and redo it for every field that it checks.
@@ -88,7 +90,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .when(forms == _TIMESTAMP, "timestamp")
         .otherwise("string")
     )
-    declared = headers.select("file_name", F.posexplode("names").alias("index", "column_name"))
+    names = _header_names(F.lower("header"))
+    declared = headers.select("file_name", F.posexplode(names).alias("index", "column_name"))
     return declared.join(seen, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("position"),
@@ -100,25 +103,30 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``header``, the ``names`` in it and each raw column's ``positions``.
+    """One row per file: its ``header``, its ``width`` and each raw column's ``positions``.
 
     Headers are looked for only up to the latest line on which a file starts. That bound needs no
     text and reaches the scan as a filter, so the bulk of the text is not read for this.
     """
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
-    names = F.transform(F.split("header", ","), lambda name: F.lower(F.trim(name)))
+    # Raw column names are ASCII, which spares each executor loading the Unicode case tables.
+    folded = _header_names(F.translate("header", ascii_uppercase, ascii_lowercase))
     positions = F.transform(
-        F.lit(list(RAW_COLUMNS)), lambda name: (F.array_position("names", name) - 1).cast("int")
+        literal(list(RAW_COLUMNS), "array<string>"),
+        lambda name: (F.array_position(folded, name) - 1).cast("int"),
     )
     return materialize(
         lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
         .groupBy("file_name")
         .agg(F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", names)
-        .withColumn("positions", positions)
+        .withColumns({"width": F.size(F.split("header", ",")), "positions": positions})
     )
 
 
+def _header_names(header: Column) -> Column:
+    return F.transform(F.split(header, ","), lambda name: F.trim(name))
+
+
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     text = F.col("line_text")
     return (

@@ -1,7 +1,9 @@
 """A streaming query bound to the folder that holds its progress and its result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,13 +11,10 @@ from pyspark.sql.types import StructType
 
 from tripflow.sources.tables import read_or_empty
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def table_path(folder: str) -> str:
@@ -28,15 +27,16 @@ class StreamJob:
     """A job that resumes where the last one in the same ``folder`` stopped.
 
     No job sets a watermark: trips come months late and some clocks are decades ahead, so any
-    watermark would drop rows. A job whose state keeps growing sets ``large_state``, which puts the
-    state in RocksDB rather than on the heap unless the session has chosen a store itself.
+    watermark would drop rows. What the state grows with decides how it is kept. State that grows
+    with days or trips goes to RocksDB, unless the session has chosen a store. Adaptive execution
+    can't merge state partitions, so only state that grows with trips gets more of them than cores.
     """
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     columns: StructType | str
-    large_state: bool = False
+    state_grows_with: Literal["months", "days", "trips"] = "months"
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run in the background, looking for new files every ``interval``."""
@@ -52,14 +52,31 @@ class StreamJob:
         return read_or_empty(self.spark, table_path(self.folder), self.columns)
 
     def _start(self, **trigger: Any) -> StreamingQuery:
-        conf = self.spark.conf
-        unset = [key for key in _STATE_ON_DISK if self.large_state and not conf.get(key, None)]
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
         # A query copies the session's settings as it starts, so they can be put back at once.
-        try:
-            for key in unset:
-                conf.set(key, _STATE_ON_DISK[key])
+        with _settings(self.spark, self._state_settings()):
             return writer.trigger(**trigger).start()
-        finally:
-            for key in unset:
-                conf.unset(key)
+
+    def _state_settings(self) -> dict[str, str]:
+        conf, settings = self.spark.conf, {}
+        if self.state_grows_with != "months" and not conf.get(_STATE_STORE, None):
+            settings = {_STATE_STORE: _ROCKSDB, _COUNT_STATE_ROWS: "false"}
+        if self.state_grows_with != "trips":
+            cores = self.spark.sparkContext.defaultParallelism
+            settings[_PARTITIONS] = str(min(int(conf.get(_PARTITIONS)), cores))
+        return settings
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

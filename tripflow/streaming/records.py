@@ -42,4 +42,6 @@ def distinct_trips(arriving: DataFrame, folder: str) -> StreamJob:
         .drop("is_new")
     )
     writer = new_records.writeStream.outputMode("update").foreachBatch(append_sink(folder))
-    return StreamJob(arriving.sparkSession, folder, writer, new_records.schema, large_state=True)
+    return StreamJob(
+        arriving.sparkSession, folder, writer, new_records.schema, state_grows_with="trips"
+    )

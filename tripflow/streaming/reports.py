@@ -1,6 +1,6 @@
 """Streams that keep a report current. ``arriving`` is a stream of raw trips.
 
-State holds aggregates only, so it grows with months and zones but not with trips.
+State holds aggregates only, so it grows with time and zones but not with trips.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -46,7 +46,7 @@ def pickup_windows(
     by_month = windows.withColumn("window_month", F.trunc(F.to_date("window_start"), "month"))
     sink = upsert_sink(folder, "window_month", ["window_start", "src_id"])
     writer = by_month.writeStream.outputMode("update").foreachBatch(sink)
-    return StreamJob(arriving.sparkSession, folder, writer, windows.schema, large_state=True)
+    return StreamJob(arriving.sparkSession, folder, writer, windows.schema, state_grows_with="days")
 
 
 def daypart_leaders(arriving: DataFrame, zones: DataFrame, folder: str, k: int = 10) -> StreamJob:
