@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from tests.clusters import centres_of, matrix, settled_labels, sq_distances
 from tests.support import assert_same_rows, csv_lines, rows_of, run_sql, trip
@@ -10,6 +12,7 @@ from tripflow.models.features import FEATURES, standardised, trip_features
 from tripflow.plans import models as queries
 from tripflow.plans.models_sql import TRIP_FEATURES
 from tripflow.plans.shared_sql import NAMED
+from tripflow.sources.tables import TripData
 
 FARE, MILES, RIDERS, TIP, MONTH = map(
     FEATURES.index, ["total_fare", "distance", "passenger_count", "tip", "month"]
@@ -187,6 +190,12 @@ def test_zone_demand_clusters(spark, data_dir):
     assert [row.prediction for row in rows] == list(labels)
 
 
+def test_fit_is_at_least_as_good_as_mllib_s(spark, sample_dir):
+    usable = trip_features(TripData(spark, sample_dir).trips)
+    mllib = KMeans(k=3, seed=1).fit(usable.select(array_to_vector("features").alias("features")))
+    assert kmeans.fit_clusters(usable).tally.costs.sum() <= 1.01 * mllib.summary.trainingCost
+
+
 def test_blobs_and_a_lone_outlier_are_found_among_far_more_points_than_the_summary(spark):
     points = spark.range(300_000).selectExpr("if(id = 77, 1e6, id % 2 * 100 + rand(1)) AS value")
     model = kmeans.fit_clusters(points, ["value"])

@@ -85,12 +85,19 @@ def test_ingested_files_can_be_queried_and_streamed_and_reloaded(spark, files, t
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
 
 
+def test_command_line_passes_options_to_a_query(spark, sample_dir, tmp_path):
+    options = ["--set", "month=2", "--set", "daypart=evening", "--parquet", f"{tmp_path}/slice"]
+    main(["query", "pickup_slice", "--data", sample_dir, *options])
+    expected = demand.pickup_slice(spark, sample_dir, 2, "evening")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/slice"), expected)
+
+
 def test_command_line_lists_queries_and_rejects_bad_arguments(spark, capsys):
     main(["list"])
     assert "route_stats" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["reports", "--trips", "january.csv", "--zones", "z", "--output", "o"])
-    with pytest.raises(SystemExit, match="saves nothing"):
+    with pytest.raises(SystemExit, match="has no option output"):
         main(["query", "graph_size", "--data", "d", "--output", "o"])
 
 

@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from tripflow.jobs.ingest import ingest_files
 from tripflow.jobs.monthly_reports import run_monthly_reports
 from tripflow.jobs.publish import publish_site_data
 from tripflow.jobs.resumable_pickups import ResumablePickups
-from tripflow.plans.catalog import QUERIES
+from tripflow.plans.catalog import QUERIES, Query
 from tripflow.sources.reports import write_report
 from tripflow.sources.tables import TripData
 
@@ -24,7 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:26} {inspect.getdoc(query)}")
+            options = "".join(f" [{key}={value}]" for key, value in _options_of(query).items())
+            print(f"{name}{options}\n    {inspect.getdoc(query)}")
         return
     spark = SparkSession.builder.appName(f"tripflow {args.command}").getOrCreate()
     result = args.run(spark, args)
@@ -69,12 +72,27 @@ def _pickups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder."""
-    query = QUERIES[args.name]
-    if args.output is None:
-        return query(spark, args.data)
-    if "output" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} saves nothing by itself; use --csv or --parquet.")
-    return query(spark, args.data, output=args.output)
+    query, options = QUERIES[args.name], dict(args.set)
+    if args.output:
+        options["output"] = args.output
+    accepted = _options_of(query)
+    if unknown := options.keys() - accepted:
+        raise SystemExit(f"{args.name} has no option {min(unknown)}; it takes {list(accepted)}.")
+    return query(spark, args.data, **options)
+
+
+def _options_of(query: Query) -> dict[str, Any]:
+    """A query's optional parameters with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty}
+
+
+def _option(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _month_and_path(text: str) -> tuple[int, str]:
@@ -137,4 +155,12 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, data)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--output", help="the folder for whatever the query saves")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_option,
+        metavar="OPTION=VALUE",
+        help="another option of the query: a number, text or a JSON list",
+    )
     return parser

@@ -1,9 +1,9 @@
 """Communities of zones by the Louvain method (Blondel et al., 2008), with parallel moves.
 
-In a sweep every node works out the neighbouring community that suits it best, and a random part
-of the nodes move; if all did, neighbours would swap places for ever. When moves stop paying, the
-communities become the nodes of the next level. Several trials share the same Spark jobs, told
-apart by a ``trial`` column, and the best one is kept.
+In a sweep every node works out the neighbouring community that suits it best. It moves if that is
+larger than its own, and otherwise only now and then, or neighbours would swap places for ever. When
+moves stop paying, the communities become the nodes of the next level. Several trials share the same
+Spark jobs, told apart by a ``trial`` column, and the best one is kept.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.graph.trip_graph import edge_ends
 from tripflow.storage import broadcast_if_small, materialize, materialize_measured
 
-_MOVING_PERCENT = 70
+_MOVES_TO_SMALLER_PERCENT = 30
 _MAX_SWEEPS = 50
 
 
@@ -69,34 +69,44 @@ def _move_nodes(links: DataFrame, total: float, tolerance: float, seed: int) ->
     """Each ``node``'s ``community`` after one level of sweeps; None if no move is worth making."""
     placed = links.where(F.col("a") == F.col("b")).select("trial", "a", "b", "degree")
     placed = placed.toDF("trial", "node", "community", "volume")
-    for sweep in range(_MAX_SWEEPS):
-        placed, promised = materialize_measured(
-            _sweep(links, placed, total, seed * _MAX_SWEEPS + sweep), gain=F.sum("gain")
-        )
-        if (promised["gain"] or 0) <= tolerance:
-            return placed if sweep else None
-    return placed
+    # With each node's links kept together, no sweep has to shuffle them again.
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+    by_node = links.repartition(tasks, "trial", "a").persist()
+    try:
+        for sweep in range(_MAX_SWEEPS):
+            placed, promised = materialize_measured(
+                _sweep(by_node, placed, total, seed * _MAX_SWEEPS + sweep), gain=F.sum("gain")
+            )
+            if (promised["gain"] or 0) <= tolerance:
+                return placed if sweep else None
+        return placed
+    finally:
+        by_node.unpersist()
 
 
 def _sweep(links: DataFrame, placed: DataFrame, total: float, seed: int) -> DataFrame:
-    """Move some nodes, and give each the ``gain`` in modularity that its best move promised."""
-    loop, degree, community = F.col("a") == F.col("b"), F.col("degree"), F.col("community")
+    """Move nodes, and give each the ``gain`` in modularity that its best move promised.
+
+    A community's ``volume`` is the sum of its nodes' degrees, and ``total`` that of all nodes.
+    """
+    loop, degree = F.col("a") == F.col("b"), F.col("degree")
     others = F.max("volume") - F.when(F.max(loop), degree).otherwise(0)
     fit = F.sum(F.when(loop, 0).otherwise(F.col("weight"))) - degree * others / total
+    option = F.struct("volume", "community")
     neighbours = placed.select("trial", F.col("node").alias("b"), "community", "volume")
     choices = (
         links.join(broadcast_if_small(neighbours), ["trial", "b"])
         .groupBy("trial", F.col("a").alias("node"), "degree", "community")
-        .agg(fit.alias("fit"), F.max(loop).alias("home"))
+        .agg(fit.alias("fit"), F.max(loop).alias("home"), F.max("volume").alias("volume"))
         .groupBy("trial", "node", "degree")
         .agg(
-            F.max_by(community, F.struct("fit", "home", community)).alias("best"),
-            F.max_by(community, "home").alias("current"),
+            F.max_by(option, F.struct("fit", "home", "community")).alias("best"),
+            F.max_by(option, "home").alias("current"),
             ((F.max("fit") - F.max_by("fit", "home")) * 2 / total).alias("gain"),
         )
     )
-    moves = F.pmod(F.hash("trial", "node", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
-    destination = F.when(moves, F.col("best")).otherwise(F.col("current"))
-    moved = choices.withColumn("community", destination)
+    lucky = F.pmod(F.hash("trial", "node", F.lit(seed)), F.lit(100)) < _MOVES_TO_SMALLER_PERCENT
+    chosen = F.when(lucky, F.col("best")).otherwise(F.greatest("best", "current"))
     volume = F.sum(degree).over(Window.partitionBy("trial", "community"))
+    moved = choices.withColumn("community", chosen["community"])
     return moved.select("trial", "node", "community", volume.alias("volume"), "gain")

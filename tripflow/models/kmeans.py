@@ -69,6 +69,7 @@ def fit_cluster_counts(
     """:func:`fit_clusters` for each number of centres in ``counts``, in shared scans."""
     points = lloyd.with_coordinates(df, features)
     found = starting_centres(lloyd.for_models(points, [0]), len(features), counts, seed)
+    # One summary served every k. From here on each k is a model of its own, numbered k.
     starts = {(k, k): centres for (_, k), centres in found.items()}
     models = _settle(lloyd.for_models(points, counts), features, starts)
     return models or dict.fromkeys(counts, ClusterModel(tuple(features), np.empty(0)))
@@ -99,7 +100,7 @@ def _settle(
 
     ``starts`` is keyed by a model's number and the number of centres that it should have.
     """
-    wanted = dict(starts.keys())
+    wanted = {model: k for model, k in starts}
     moving = {model: centres for (model, _), centres in starts.items()}
     settled, moved = {}, False
     while moving:
