@@ -85,6 +85,17 @@ def test_ingested_files_can_be_queried_and_streamed_and_reloaded(spark, files, t
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
 
 
+def test_check_command_quarantines_lines_and_reports_types(spark, tmp_path):
+    # The junk value is made up for the test.
+    (tmp_path / "jan.csv").write_text("PULocationID,extra\n1,0.5\nn/a,1\n")
+    folders = ["--output", str(tmp_path), "--parquet", f"{tmp_path}/schemas"]
+    main(["check", "--trips", f"1={tmp_path}/jan.csv", *folders])
+    faults = spark.read.parquet(f"{tmp_path}/quarantine/lines").drop("file_name")
+    assert_same_rows(faults, [(3, "n/a,1", "bad_value", "pulocationid")])
+    types = spark.read.parquet(f"{tmp_path}/schemas").select("column_name", "inferred_type")
+    assert_same_rows(types, [("pulocationid", "string"), ("extra", "double")])
+
+
 def test_command_line_passes_options_to_a_query(spark, sample_dir, tmp_path):
     options = ["--set", "month=2", "--set", "daypart=evening", "--parquet", f"{tmp_path}/slice"]
     main(["query", "pickup_slice", "--data", sample_dir, *options])

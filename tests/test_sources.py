@@ -67,6 +67,12 @@ def test_zone_file_keeps_its_text_and_the_last_line_of_an_id(spark, tmp_path):
     )
 
 
+def test_a_zone_file_without_a_usable_line_is_refused(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text("id;borough;zone;service\n1;North;Alpha;Inner")
+    with pytest.raises(ValueError, match="has no line"):
+        read_zones(spark, f"{tmp_path}/zones.csv")
+
+
 _NAMES = st.none() | st.text(' ,"\\\n\r\t#NA\N{TAXI}', max_size=6)
 _NUMBERS = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 

@@ -10,13 +10,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.jobs.cluster_stats import run_cluster_stats
-from tripflow.jobs.ingest import ingest_files
+from tripflow.jobs.ingest import ingest_files, quarantine_faulty_lines
 from tripflow.jobs.monthly_reports import run_monthly_reports
 from tripflow.jobs.publish import publish_site_data
 from tripflow.jobs.resumable_pickups import ResumablePickups
 from tripflow.plans.catalog import QUERIES, Query
+from tripflow.sources.lines import read_monthly_lines
 from tripflow.sources.reports import write_report
 from tripflow.sources.tables import TripData
+from tripflow.sources.trip_files import infer_file_schemas
 
 _ROWS_SHOWN = 50
 
@@ -39,6 +41,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(_ROWS_SHOWN, truncate=60)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Quarantine the malformed lines of trip CSV files, and show each file's columns and types."""
+    lines = read_monthly_lines(spark, _by_month(args.trips))
+    quarantine_faulty_lines(lines, args.output)
+    return infer_file_schemas(lines).orderBy("file_name", "position")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load trip CSV files and the lookup into a data folder."""
     trips = ingest_files(spark, _by_month(args.trips), args.zones, args.data)
@@ -110,7 +119,7 @@ def _by_month(pairs: Sequence[tuple[int, str]]) -> dict[int, list[str]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    files, data, output, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    files, zones, data, output, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     files.add_argument(
         "--trips",
         required=True,
@@ -119,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MONTH=PATH",
         help="a month label and its CSV file, folder or pattern",
     )
-    files.add_argument("--zones", required=True, help="the zone lookup CSV file")
+    zones.add_argument("--zones", required=True, help="the zone lookup CSV file")
     data.add_argument("--data", required=True, help="the folder of the Parquet tables")
     output.add_argument("--output", required=True, help="the folder for the job's datasets")
     formats = result.add_mutually_exclusive_group()
@@ -135,9 +144,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("ingest", _ingest, files, data)
+    command("check", _check, files, output)
+    command("ingest", _ingest, files, zones, data)
 
-    reports = command("reports", _reports, files, output)
+    reports = command("reports", _reports, files, zones, output)
     reports.add_argument("--graph-month", type=int, default=1, help="the month of the zone graph")
 
     publish = command("publish", _publish, output)

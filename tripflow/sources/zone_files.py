@@ -14,8 +14,14 @@ _LINE = "^" + ",".join([_FIELD] * 4) + r"\z"
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The lookup in the CSV file at ``path``; see :func:`parse_zone_lines`."""
-    return parse_zone_lines(read_lines(spark, path))
+    """The lookup in the CSV file at ``path``; see :func:`parse_zone_lines`.
+
+    A file without any usable line is refused, because it would leave every trip without a zone.
+    """
+    zones = parse_zone_lines(read_lines(spark, path))
+    if zones.isEmpty():
+        raise ValueError(f"{path} has no line of location id, borough, zone and service zone.")
+    return zones
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
