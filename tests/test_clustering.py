@@ -145,8 +145,7 @@ def test_choose_cluster_count(spark, data_dir):
 
 def test_cluster_counts_stop_at_the_number_of_distinct_points(make_trips):
     usable = trip_features(make_trips([trip(src=1)] * 3 + [trip(src=2), trip(src=50)]))
-    models = kmeans.fit_cluster_counts(usable, FEATURES, [2, 3, 4])
-    rows = sorted(cluster_reports.compare_cluster_counts(models, usable).collect())
+    rows = sorted(cluster_reports.compare_cluster_counts(usable, [2, 3, 4]).collect())
     assert [row.k for row in rows] == [2, 3]
     assert (rows[1].cost, rows[1].silhouette) == pytest.approx((0, 3 / 5))
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import Any
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             options = "".join(f" [{key}={value}]" for key, value in _options_of(query).items())
             print(f"{name}{options}\n    {inspect.getdoc(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tripflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tripflow {args.command}").getOrCreate()
     result = args.run(spark, args)
     if args.csv:

@@ -1,10 +1,14 @@
 """Weighted PageRank by power iteration."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.storage import broadcast_if_small, materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_CHECK = 8
 
 
@@ -47,6 +51,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
             change=F.sum(F.abs(score - F.col("before"))),
             on_zones=F.sum(F.when(zone.isNotNull(), score)),
         )
+        log.info("PageRank scores last changed by %s", last["change"])
         if (last["change"] or 0) < tolerance:
             rescaled = score / (last["on_zones"] or 1)
             return scores.where(zone.isNotNull()).select(zone, rescaled.alias("score"))

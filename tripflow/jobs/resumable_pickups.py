@@ -1,5 +1,6 @@
 """The pickup report, made month by month so that a run can stop and another can go on."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tripflow.operators.demand import pickups_by_zone
 from tripflow.sources.tables import read_or_empty, replace_partitions
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ResumablePickups:
@@ -44,6 +47,7 @@ class ResumablePickups:
             replace_partitions(counts, self.report_path)
             entry = self.spark.sql("SELECT int(?) AS month, int(?) AS run", [month, run])
             entry.write.parquet(self._ledger_path, mode="append")
+            log.info("Run %d finished month %d", run, month)
         return months
 
     def read(self) -> DataFrame:

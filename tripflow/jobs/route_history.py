@@ -1,5 +1,6 @@
 """The saved route report, kept up to date as months are added and corrected."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tripflow.operators.prepare import canonical_trips
 from tripflow.operators.routes import route_stats
 from tripflow.sources.tables import read_or_empty, replace_partitions
 
+log = logging.getLogger(__name__)
+
 _COLUMNS = "src string, dst string, count bigint, month int, avg_fare double, delivery_no int"
 
 
@@ -45,6 +48,7 @@ class RouteHistory:
         if newer:
             report = route_stats(canonical_trips(delivered_rows(deliveries, newer)), zones)
             self._save(report.withColumn("delivery_no", lookup(newer, "month", "int")))
+        log.info("Merged deliveries by month: %s", newer)
         return newer
 
     @property

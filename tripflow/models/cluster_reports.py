@@ -11,7 +11,13 @@ from tripflow.functions.numbers import zero_if_null
 from tripflow.functions.plausibility import has_plausible_distance, has_plausible_fare
 from tripflow.models import lloyd
 from tripflow.models.features import FEATURES, FEATURES_WITHOUT_HOUR, standardised, trip_features
-from tripflow.models.kmeans import ClusterModel, assign_clusters, fit_clusters, fit_clusters_by
+from tripflow.models.kmeans import (
+    ClusterModel,
+    assign_clusters,
+    fit_cluster_counts,
+    fit_clusters,
+    fit_clusters_by,
+)
 from tripflow.operators.demand import pickup_profile
 from tripflow.operators.fares import PROFILE_MEANS, PROFILE_MEASURES, trip_profile
 from tripflow.storage import materialize
@@ -118,13 +124,14 @@ def cluster_drift(model: ClusterModel, usable: DataFrame) -> DataFrame:
 
 
 def cluster_outliers(
-    model: ClusterModel, usable: DataFrame, k: int = 100, min_share: float = 0.01
+    usable: DataFrame, count: int = 100, k: int = 3, seed: int = 1, min_share: float = 0.01
 ) -> DataFrame:
-    """The ``k`` trips farthest from any centre that holds at least ``min_share`` of the trips.
+    """Fit ``k`` clusters and list the ``count`` trips that are farthest from any large one.
 
-    Smaller clusters are ignored, since absurd trips would otherwise hide behind their own centre.
-    ``model`` is the one just fitted on ``usable``.
+    A cluster with less than ``min_share`` of the trips is ignored, since absurd trips would
+    otherwise hide behind a centre of their own.
     """
+    model = fit_clusters(usable, k=k, seed=seed)
     sizes = model.tally.sizes if model.tally else np.empty(0)
     large = ClusterModel(model.features, model.centres[sizes / sizes.sum() >= min_share])
     worst_first = [F.desc("sq_distance"), F.asc("features")]
@@ -133,24 +140,25 @@ def cluster_outliers(
         assign_clusters(large, usable)
         .select("features", "sq_distance")
         .orderBy(*worst_first)
-        .limit(k)
+        .limit(count)
         .select(rank.alias("rank"), "*", model.centres_column().alias("centres"))
     )
 
 
-def compare_cluster_counts(models: Mapping[int, ClusterModel], usable: DataFrame) -> DataFrame:
-    """Cost and mean silhouette of the ``models`` that reached their ``k``, and the ``best`` one.
+def compare_cluster_counts(usable: DataFrame, counts: Sequence[int], seed: int = 1) -> DataFrame:
+    """Cost and mean silhouette for each ``k`` of ``counts`` that there are distinct trips for.
 
     Under squared distance, a point's mean distance to a cluster's members is its distance to their
     mean plus their variance. So the silhouette of all trips is exact and needs no pairs of trips.
-    ``models`` are those just fitted on ``usable``.
     """
-    features = next(iter(models.values())).features
+    if min(counts) < 2:
+        raise ValueError("A silhouette needs at least two clusters.")
+    models = fit_cluster_counts(usable, FEATURES, counts, seed)
     centres = {k: model.centres for k, model in models.items() if len(model.centres) == k}
     if not centres:
         columns = f"k int, centres {_MATRIX}, cost double, silhouette double, best boolean"
         return usable.sparkSession.createDataFrame([], columns)
-    points = lloyd.for_models(lloyd.with_coordinates(usable, features), centres)
+    points = lloyd.for_models(lloyd.with_coordinates(usable, FEATURES), centres)
     assigned = lloyd.nearest(points, centres)
     tallies = {k: models[k].tally for k in centres}
     sizes = lloyd.per_model({k: found.sizes for k, found in tallies.items()})

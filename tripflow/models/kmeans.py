@@ -1,11 +1,12 @@
 """Euclidean k-means in a handful of scans.
 
-MLlib's ``KMeans`` caches every trip as a vector, passes over them some 25 times for each model, and
+MLlib's ``KMeans`` caches every trip as a vector, passes over them up to 25 times per model, and
 can fail when it finds fewer than k distinct points. Here two scans give good starting centres (see
 :mod:`.seeding`). Lloyd passes over all points then move them until they have settled, usually in
 two more, and models that are fitted together share every scan.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from tripflow.models import lloyd
 from tripflow.models.features import FEATURES
 from tripflow.models.seeding import starting_centres
 
+log = logging.getLogger(__name__)
+
 # Centres have settled when moving them would save at most this share of the cost.
 TOLERANCE = 0.001
 
@@ -119,6 +122,7 @@ def _settle(
             else:
                 moving[model] = found.means
         moved = True
+        log.info("k-means pass done: %d of %d models have settled", len(settled), len(wanted))
     return settled
 
 

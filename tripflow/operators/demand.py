@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock
 from tripflow.functions.numbers import cents, zero_if_null
 from tripflow.operators.enrich import with_daypart, with_pickup_zone, with_zone_names
+from tripflow.operators.prepare import count_ends, trip_ends
 
 
 def count_pickups(trips: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
@@ -104,22 +105,12 @@ def unusual_demand_days(
 
 def zone_net_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Arrivals less departures per month, part of the day and zone, each end by its own time."""
-    ends = F.array(
-        F.struct(F.col("src_id").alias("id"), clock.hour_of_day("pickup_ts").alias("hour")),
-        F.struct(F.col("dst_id").alias("id"), clock.hour_of_day("dropoff_ts").alias("hour")),
-    )
-    by_id = (
-        trips.select("month", F.posexplode(ends).alias("side", "end"))
-        .groupBy("month", "end.id", "end.hour")
-        .agg(
-            F.count_if(F.col("side") == 0).alias("departures"),
-            F.count_if(F.col("side") == 1).alias("arrivals"),
-        )
-    )
+    hour = clock.hour_of_day("ts").alias("hour")
+    by_id = count_ends(trip_ends(trips), "month", "location_id", hour)
+    named = with_zone_names(by_id, zones, zone="location_id")
     return (
-        with_zone_names(by_id, zones, zone="id")
-        .groupBy("month", clock.daypart(F.col("hour")).alias("daypart"), "zone")
-        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+        count_ends(named, "month", clock.daypart(F.col("hour")).alias("daypart"), "zone")
+        .withColumnsRenamed({"pickups": "departures", "dropoffs": "arrivals"})
         .withColumn("net", F.col("arrivals") - F.col("departures"))
     )
 

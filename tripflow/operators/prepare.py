@@ -1,9 +1,9 @@
-"""From raw trip records to the column names that every operator uses."""
+"""From raw trip records to the names and shapes that the operators work on."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Raw columns that no report reads.
@@ -43,3 +43,18 @@ def tag_month(df: DataFrame, month: int, column: str = "month") -> DataFrame:
 def stack_months(*frames: DataFrame) -> DataFrame:
     """All rows of the monthly ``frames``, matched by column name. Repeated rows stay."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Each trip twice, with an end's ``location_id`` and ``ts``, as ``pickups`` or ``dropoffs``."""
+    ends = F.array(
+        F.struct(F.col("src_id").alias("location_id"), F.col("pickup_ts").alias("ts")),
+        F.struct(F.col("dst_id").alias("location_id"), F.col("dropoff_ts").alias("ts")),
+    )
+    both = trips.select("month", F.posexplode(ends).alias("dropoffs", "end"))
+    return both.select("month", "end.*", (1 - F.col("dropoffs")).alias("pickups"), "dropoffs")
+
+
+def count_ends(ends: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``pickups`` and ``dropoffs`` of :func:`trip_ends`, or of such counts, per ``keys``."""
+    return ends.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("pickups", "dropoffs")))

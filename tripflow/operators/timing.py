@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock
 from tripflow.functions.plausibility import ends_after_it_starts
 from tripflow.operators.enrich import one_id_per_zone, with_daypart
+from tripflow.operators.prepare import count_ends, trip_ends
 from tripflow.operators.quantiles import histogram_quantiles
 from tripflow.operators.routes import name_routes
 
@@ -35,24 +36,25 @@ def next_pickup_wait(trips: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     A drop-off is ``served`` if that takes at most ``limit_seconds``. Timelines are cut into
     slices that are searched independently, so a hot location spreads over many tasks. Pickups
     within the limit of a slice's start are also lent to the slice before, which keeps it exact.
+    Simultaneous events are merged first, so that masses of copies can't crowd a slice.
     """
+    ends = trip_ends(trips).dropna(subset=["location_id", "ts"])
     reach = limit_seconds + 1
-    second = clock.epoch_seconds("ts")
+    second, is_pickup, wait = clock.epoch_seconds("ts"), F.col("pickups") > 0, F.col("wait")
     own, earlier = (F.floor(s / (reach * _LIMITS_PER_SLICE)) for s in (second, second - reach))
-    lent = (F.col("pickups") > 0) & (earlier < own)
-    slices = F.when(lent, F.array(own, earlier)).otherwise(F.array(own))
+    slices = F.when(is_pickup & (earlier < own), F.array(own, earlier)).otherwise(F.array(own))
     later = (
         Window.partitionBy("location_id", "slice")
         .orderBy(F.desc("ts"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    wait = clock.seconds_between("ts", "next_pickup")
     served = F.when(wait <= limit_seconds, F.col("dropoffs")).otherwise(0)
     return (
-        _timeline(trips, "location_id")
+        count_ends(ends, "location_id", "ts")
         .select("*", F.posexplode(slices).alias("borrowed", "slice"))
-        .withColumn("next_pickup", F.min(F.when(F.col("pickups") > 0, F.col("ts"))).over(later))
+        .withColumn("next_pickup", F.min(F.when(is_pickup, F.col("ts"))).over(later))
         .where((F.col("borrowed") == 0) & (F.col("dropoffs") > 0))
+        .withColumn("wait", clock.seconds_between("ts", "next_pickup"))
         .groupBy("location_id", clock.daypart(clock.hour_of_day("ts")).alias("daypart"))
         .agg(
             F.sum("dropoffs").alias("dropoffs"),
@@ -69,7 +71,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     day, and last the days. Only that last sum is sequential, and it sees one row per date.
     """
     change = F.col("pickups") - F.col("dropoffs")
-    instants = _timeline(trips.where(ends_after_it_starts())).select(
+    instants = count_ends(trip_ends(trips.where(ends_after_it_starts())), "ts").select(
         F.to_date("ts").alias("pu_date"),
         (F.hour("ts") * 60 + F.minute("ts")).alias("minute"),
         F.col("ts").alias("peak_ts"),
@@ -86,24 +88,6 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(trips: DataFrame, *keys: str) -> DataFrame:
-    """``pickups`` and ``dropoffs`` per instant ``ts``, optionally also per ``location_id``."""
-    ends = F.array(
-        F.struct(F.col("src_id").alias("location_id"), F.col("pickup_ts").alias("ts")),
-        F.struct(F.col("dst_id").alias("location_id"), F.col("dropoff_ts").alias("ts")),
-    )
-    return (
-        trips.select(F.posexplode(ends).alias("side", "end"))
-        .select("side", "end.*")
-        .dropna(subset=[*keys, "ts"])
-        .groupBy(*keys, "ts")
-        .agg(
-            F.count_if(F.col("side") == 0).alias("pickups"),
-            F.count_if(F.col("side") == 1).alias("dropoffs"),
-        )
-    )
-
-
 def _carry_forward(spans: DataFrame, within: list[str], order: str) -> DataFrame:
     """Raise each span's ``peak`` by the net ``change`` of the spans before it."""
     so_far = F.sum("change").over(Window.partitionBy(*within).orderBy(order))

@@ -69,9 +69,7 @@ def scaled_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, most: int = 6) -> DataFrame:
     """Compare cost and silhouette for two to ``most`` clusters."""
-    usable = _usable(spark, data_dir)
-    models = kmeans.fit_cluster_counts(usable, features.FEATURES, range(2, most + 1))
-    return cluster_reports.compare_cluster_counts(models, usable)
+    return cluster_reports.compare_cluster_counts(_usable(spark, data_dir), range(2, most + 1))
 
 
 def cluster_drift_by_month(
@@ -86,8 +84,7 @@ def cluster_drift_by_month(
 
 def cluster_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 trips that fit the clusters worst, even if they captured a cluster of their own."""
-    usable = _usable(spark, data_dir)
-    return cluster_reports.cluster_outliers(kmeans.fit_clusters(usable), usable)
+    return cluster_reports.cluster_outliers(_usable(spark, data_dir))
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

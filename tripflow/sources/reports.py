@@ -1,5 +1,6 @@
 """Reports as CSV datasets that load back with the same types and the same text."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tripflow.storage import new_folder
 
+log = logging.getLogger(__name__)
+
 Order = Sequence[Column | str]
 
 # Spark leaves a partition column out of the files, so months are divided by a copy of theirs.
@@ -106,6 +109,7 @@ class ReportFolder:
         write = write_by_month if by_month else write_report
         mode = "overwrite" if self.replace else "errorifexists"
         write(report, f"{self.path}/{name}", order, mode=mode)
+        log.info("Saved %s/%s", self.path, name)
         return self.load(name, report.schema)
 
     def load(self, name: str, schema: StructType | str) -> DataFrame:
