@@ -20,19 +20,16 @@ def fare_regression(trips: DataFrame) -> DataFrame:
     """Fit plausible trips of all months but the latest by least squares, and score every month.
 
     One scan gathers each month's sums of products, which give both the month to hold out and the
-    normal equations of the others. A second scan measures the errors.
+    normal equations of the others. A second scan measures the errors. A single month leaves
+    nothing to learn from, and gets nulls.
     """
     plausible = has_plausible_fare() & has_plausible_distance() & has_plausible_duration()
     minutes = clock.minutes_between("pickup_ts", "dropoff_ts")
     usable = trips.where(plausible).withColumn("minutes", minutes)
     products = _products_by_month(usable)
     held_out = max(products, default=None)
-    training = sum(
-        (matrix for month, matrix in products.items() if month != held_out),
-        start=np.zeros((len(_TERMS), len(_TERMS))),
-    )
-    solution, *_ = np.linalg.lstsq(training[:-1, :-1], training[:-1, -1], rcond=None)
-    intercept, per_mile, per_minute = map(F.lit, solution.tolist())
+    training = [matrix for month, matrix in products.items() if month != held_out]
+    intercept, per_mile, per_minute = (F.lit(value).cast("double") for value in _solve(training))
 
     predicted = intercept + per_mile * F.col("distance") + per_minute * F.col("minutes")
     error = F.col("error")
@@ -51,6 +48,14 @@ def fare_regression(trips: DataFrame) -> DataFrame:
     )
 
 
+def _solve(products: list[np.ndarray]) -> list[float | None]:
+    """The coefficients of the other terms that best give the last one."""
+    if not products:
+        return [None] * (len(_TERMS) - 1)
+    total = sum(products)
+    return np.linalg.lstsq(total[:-1, :-1], total[:-1, -1], rcond=None)[0].tolist()
+
+
 def _products_by_month(usable: DataFrame) -> dict[int, np.ndarray]:
     """Per month, the symmetric matrix of the summed products of any two terms."""
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(_TERMS, 2))
