@@ -207,6 +207,11 @@ def test_few_distinct_points_become_the_centres(spark, values):
     assert sorted(kmeans.fit_clusters(points, ["v"]).centres[:, 0]) == pytest.approx(values)
 
 
+def test_points_that_are_not_finite_are_refused(spark):
+    with pytest.raises(ValueError, match="NaN or infinite"):
+        kmeans.fit_clusters(spark.range(9).selectExpr("sqrt(id - 1) AS value"), ["value"])
+
+
 def test_a_centre_without_members_is_seated_again(spark, monkeypatch):
     far_off = {(0, 3): np.array([[0.0], [1e9], [2e9]])}
     monkeypatch.setattr(kmeans, "starting_centres", lambda *_: far_off)

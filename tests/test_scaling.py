@@ -70,6 +70,7 @@ def test_top_trips_are_cut_before_the_shuffle(spark, sample_dir):
     data = TripData(spark, sample_dir)
     plan = executed_plan(extremes.longest_trips(data.trips, data.zones))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* 10, Partial", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trip_distance", plan)
 
 
 def test_only_a_small_table_is_marked_for_broadcast(spark):

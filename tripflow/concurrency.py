@@ -7,16 +7,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 _JOBS_AT_ONCE = 8
 
 
-def for_each(
-    spark: SparkSession, keys: Iterable[Key], job: Callable[[Key], Result]
-) -> dict[Key, Result]:
-    """``job(key)`` for every key. The jobs keep the caller's job group and scheduler pool."""
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of ``steps``, in order. Their jobs keep the caller's job group and pool."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
-        return {key: future.result() for key, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]

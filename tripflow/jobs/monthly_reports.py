@@ -1,12 +1,13 @@
 """From monthly trip files and the zone lookup to the seven exported reports."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.concurrency import for_each
+from tripflow.concurrency import side_by_side
 from tripflow.graph.trip_graph import edge_ends
 from tripflow.operators.demand import pickups_by_daypart
 from tripflow.operators.extremes import longest_trips, priciest_trips
@@ -76,16 +77,23 @@ def write_monthly_reports(
     trips: DataFrame, zones: DataFrame, folder: ReportFolder
 ) -> dict[str, DataFrame]:
     """Save the reports of :data:`MONTHLY_SCHEMAS` and return them as saved."""
-    from_trips = {
-        "routes": lambda: route_stats(trips, zones),
-        "pickups_by_daypart": lambda: sort_by_volume(pickups_by_daypart(trips, zones)),
-        "longest_trips": lambda: longest_trips(trips, zones).orderBy("month", "rank"),
-        "priciest_trips": lambda: priciest_trips(trips, zones).orderBy("month", "rank"),
-    }
-    saved = for_each(folder.spark, from_trips, lambda name: folder.save(name, from_trips[name]()))
-    dayparts = saved["pickups_by_daypart"].groupBy("pu_zone", "month")
-    by_zone = sort_by_volume(dayparts.agg(F.sum("count").alias("count")))
-    return saved | {"pickups_by_zone": folder.save("pickups_by_zone", by_zone)}
+
+    def save(name: str, report: DataFrame) -> dict[str, DataFrame]:
+        return {name: folder.save(name, report)}
+
+    def pickups() -> dict[str, DataFrame]:
+        saved = save("pickups_by_daypart", sort_by_volume(pickups_by_daypart(trips, zones)))
+        by_zone = saved["pickups_by_daypart"].groupBy("pu_zone", "month")
+        counts = by_zone.agg(F.sum("count").alias("count"))
+        return saved | save("pickups_by_zone", sort_by_volume(counts))
+
+    steps = [
+        pickups,
+        lambda: save("routes", route_stats(trips, zones)),
+        lambda: save("longest_trips", longest_trips(trips, zones).orderBy("month", "rank")),
+        lambda: save("priciest_trips", priciest_trips(trips, zones).orderBy("month", "rank")),
+    ]
+    return dict(ChainMap(*side_by_side(folder.spark, steps)))
 
 
 def control_totals(reports: Mapping[str, DataFrame], totals: Mapping[str, str]) -> DataFrame:

@@ -1,8 +1,10 @@
 """From the saved monthly reports to the small CSV datasets that charts and tables load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.concurrency import for_each
+from tripflow.concurrency import side_by_side
 from tripflow.jobs.monthly_reports import MONTHLY_SCHEMAS, control_totals
 from tripflow.operators.leaderboards import top_pickup_zones, top_zones_by_daypart
 from tripflow.operators.presentation import published_routes, report_headers
@@ -41,5 +43,6 @@ def publish_site_data(spark: SparkSession, reports: str, output: str) -> DataFra
         order = [column for column in ("daypart", "month", "rank") if column in lists[name].columns]
         return site.save(name, report_headers(lists[name], name), order, name in _BY_MONTH)
 
-    totals = control_totals(for_each(spark, lists, publish), _TOTALS)
+    published = side_by_side(spark, (partial(publish, name) for name in lists))
+    totals = control_totals(dict(zip(lists, published)), _TOTALS)
     return totals.withColumnRenamed("report", "dataset")

@@ -112,6 +112,8 @@ def tally(assigned: DataFrame, dimensions: int, summation: str = PLAIN_SUM) -> d
     tallies = {}
     for model, rows in groupby(clusters, lambda row: row.model):
         table = np.array([row.totals for row in rows])
+        if not np.isfinite(table).all():
+            raise ValueError("Points with NaN or infinite coordinates can't be clustered.")
         numbers, sizes, costs = table[:, :3].T
         tallies[model] = Tally(numbers.astype(int), sizes, costs, table[:, 3:] / sizes[:, None])
     return tallies

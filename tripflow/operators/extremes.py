@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.literals import lookup
 from tripflow.operators.enrich import with_zone_names
 from tripflow.operators.ranking import largest_first, top_k
-from tripflow.storage import broadcast_if_small, materialize
 
 _BUCKETS_PER_PLACE = 32
 
@@ -35,12 +35,18 @@ def _contenders(values: DataFrame, k: int) -> DataFrame:
     """Leave out rows that provably miss the top ``k``, so that ranking need not sort them.
 
     Values are hashed into buckets. At least ``k`` rows reach the ``k``-th greatest bucket
-    maximum, so no row below it can place. A month without such a floor keeps all its rows.
+    maximum, so no row below it can place. A month without such a floor keeps all its rows. The
+    floors, one number per month, become a filter by which a Parquet scan skips most row groups.
     """
     value = F.col("value")
     bucket = F.pmod(F.hash(value), F.lit(k * _BUCKETS_PER_PLACE))
     maxima = values.groupBy("month", bucket.alias("bucket")).agg(F.max(value).alias("floor"))
-    floors = top_k(maxima, k, largest_first("floor")).where(F.col("rank") == k)
-    floors = broadcast_if_small(materialize(floors.select("month", "floor")))
-    floor = F.col("floor")
-    return values.join(floors, "month", "left").where(floor.isNull() | (value >= floor))
+    kth = top_k(maxima, k, largest_first("floor")).where(F.col("rank") == k)
+    floors = dict(kth.select("month", "floor").dropna().collect())
+    if not floors:
+        return values
+    no_floor = ~F.col("month").isin(list(floors))
+    for_the_scan = no_floor | (value >= min(floors.values()))
+    return values.where(for_the_scan).where(
+        F.coalesce(value >= lookup(floors, "month", "double"), no_floor)
+    )

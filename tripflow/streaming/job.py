@@ -44,7 +44,11 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived, stop, and return :meth:`result`."""
-        self._start(availableNow=True).awaitTermination()
+        query = self._start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
     def result(self) -> DataFrame:
