@@ -26,8 +26,8 @@ def run_cluster_stats(
     rounded = at_published_precision(statistics, *PROFILE_STATISTICS)
 
     folder = ReportFolder(trips.sparkSession, output)
-    folder.save("cluster_stats", statistics, ["prediction"])
-    folder.save("clusters", report_headers(rounded, "clusters"), ["cluster"])
+    folder.save("cluster_stats", statistics, ["prediction"], "one_file")
+    folder.save("clusters", report_headers(rounded, "clusters"), ["cluster"], "one_file")
     return profile
 
 
@@ -35,5 +35,5 @@ def run_monthly_cluster_fares(trips: DataFrame, output: str, cluster: int = 1) -
     """Return every month's own clusters, and save the mean fare of ``cluster`` month by month."""
     fares = materialize(monthly_cluster_fares(trips))
     chosen = cluster_mean(fares, cluster, "avg_fare", by=["month"]).toDF("month", "avg_fare")
-    ReportFolder(trips.sparkSession, output).save("cluster_fare", chosen, ["month"])
+    ReportFolder(trips.sparkSession, output).save("cluster_fare", chosen, ["month"], "one_file")
     return fares

@@ -78,20 +78,21 @@ def write_monthly_reports(
 ) -> dict[str, DataFrame]:
     """Save the reports of :data:`MONTHLY_SCHEMAS` and return them as saved."""
 
-    def save(name: str, report: DataFrame) -> dict[str, DataFrame]:
-        return {name: folder.save(name, report)}
-
     def pickups() -> dict[str, DataFrame]:
-        saved = save("pickups_by_daypart", sort_by_volume(pickups_by_daypart(trips, zones)))
-        by_zone = saved["pickups_by_daypart"].groupBy("pu_zone", "month")
-        counts = by_zone.agg(F.sum("count").alias("count"))
-        return saved | save("pickups_by_zone", sort_by_volume(counts))
+        by_daypart = sort_by_volume(pickups_by_daypart(trips, zones))
+        by_daypart = folder.save("pickups_by_daypart", by_daypart)
+        counts = by_daypart.groupBy("pu_zone", "month").agg(F.sum("count").alias("count"))
+        by_zone = folder.save("pickups_by_zone", sort_by_volume(counts))
+        return {"pickups_by_daypart": by_daypart, "pickups_by_zone": by_zone}
+
+    def top_ten(name: str, report: DataFrame) -> dict[str, DataFrame]:
+        return {name: folder.save(name, report, ["month", "rank"], "one_file")}
 
     steps = [
         pickups,
-        lambda: save("routes", route_stats(trips, zones)),
-        lambda: save("longest_trips", longest_trips(trips, zones).orderBy("month", "rank")),
-        lambda: save("priciest_trips", priciest_trips(trips, zones).orderBy("month", "rank")),
+        lambda: {"routes": folder.save("routes", route_stats(trips, zones))},
+        lambda: top_ten("longest_trips", longest_trips(trips, zones)),
+        lambda: top_ten("priciest_trips", priciest_trips(trips, zones)),
     ]
     return dict(ChainMap(*side_by_side(folder.spark, steps)))
 

@@ -41,7 +41,8 @@ def publish_site_data(spark: SparkSession, reports: str, output: str) -> DataFra
 
     def publish(name: str) -> DataFrame:
         order = [column for column in ("daypart", "month", "rank") if column in lists[name].columns]
-        return site.save(name, report_headers(lists[name], name), order, name in _BY_MONTH)
+        layout = "by_month" if name in _BY_MONTH else "one_file"
+        return site.save(name, report_headers(lists[name], name), order, layout)
 
     published = side_by_side(spark, (partial(publish, name) for name in lists))
     totals = control_totals(dict(zip(lists, published)), _TOTALS)

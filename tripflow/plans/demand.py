@@ -33,7 +33,7 @@ def pickups_by_daypart(spark: SparkSession, data_dir: str, output: str | None =
 def top_pickup_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each month's 20 busiest pickup zones."""
     leaders = leaderboards.top_pickup_zones(_zone_counts(spark, data_dir))
-    return export(leaders, output, "top_pickup_zones", ["rank"], by_month=True)
+    return export(leaders, output, "top_pickup_zones", ["rank"], "by_month")
 
 
 def top_zones_by_daypart(
@@ -41,7 +41,7 @@ def top_zones_by_daypart(
 ) -> DataFrame:
     """Export the ten busiest pickup zones of every month and part of the day."""
     leaders = leaderboards.top_zones_by_daypart(_daypart_counts(spark, data_dir))
-    return export(leaders, output, "top_zones_by_daypart", ["daypart", "month", "rank"])
+    return export(leaders, output, "top_zones_by_daypart", ["daypart", "month", "rank"], "one_file")
 
 
 def pickup_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def route_report_from_files(
 def report_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the route report as one CSV dataset per month, and load it back with nothing lost."""
     data = TripData(spark, data_dir)
-    return export(routes.route_stats(data.trips, data.zones), output, "routes", by_month=True)
+    return export(routes.route_stats(data.trips, data.zones), output, "routes", layout="by_month")
 
 
 def merge_month_deliveries(

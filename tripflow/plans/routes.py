@@ -46,7 +46,7 @@ def join_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each month's 50 busiest routes between known zones, with fare and volume tier."""
     busiest = presentation.published_routes(_routes(spark, data_dir))
-    return export(busiest, output, "top_routes", _BY_RANK, by_month=True)
+    return export(busiest, output, "top_routes", _BY_RANK, "by_month")
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +80,11 @@ def longest_trips(spark: SparkSession, data_dir: str, output: str | None = None)
     """Export each month's ten longest trips with their zones."""
     data = TripData(spark, data_dir)
     longest = extremes.longest_trips(data.trips, data.zones)
-    return export(longest, output, "longest_trips", _BY_RANK)
+    return export(longest, output, "longest_trips", _BY_RANK, "one_file")
 
 
 def priciest_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each month's ten most expensive trips with their zones."""
     data = TripData(spark, data_dir)
     priciest = extremes.priciest_trips(data.trips, data.zones)
-    return export(priciest, output, "priciest_trips", _BY_RANK)
+    return export(priciest, output, "priciest_trips", _BY_RANK, "one_file")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 
+# Any number of part files, a dataset per month, or one file, which suits only short lists.
+Layout = Literal["parts", "by_month", "one_file"]
+
 # Spark leaves a partition column out of the files, so months are divided by a copy of theirs.
 _MONTH_FOLDER = "file_month"
 
@@ -103,13 +107,15 @@ class ReportFolder:
     replace: bool = False
 
     def save(
-        self, name: str, report: DataFrame, order: Order = (), by_month: bool = False
+        self, name: str, report: DataFrame, order: Order = (), layout: Layout = "parts"
     ) -> DataFrame:
         """Save ``report`` and return the saved rows, so that using them recomputes nothing."""
-        write = write_by_month if by_month else write_report
-        mode = "overwrite" if self.replace else "errorifexists"
-        write(report, f"{self.path}/{name}", order, mode=mode)
-        log.info("Saved %s/%s", self.path, name)
+        path, mode = f"{self.path}/{name}", "overwrite" if self.replace else "errorifexists"
+        if layout == "by_month":
+            write_by_month(report, path, order, mode)
+        else:
+            write_report(report, path, order, layout == "one_file", mode)
+        log.info("Saved %s", path)
         return self.load(name, report.schema)
 
     def load(self, name: str, schema: StructType | str) -> DataFrame:
@@ -118,9 +124,9 @@ class ReportFolder:
 
 
 def export(
-    report: DataFrame, output: str | None, name: str, order: Order = (), by_month: bool = False
+    report: DataFrame, output: str | None, name: str, order: Order = (), layout: Layout = "parts"
 ) -> DataFrame:
     """Save one report in ``output``, by default a new shared folder, and return the saved rows."""
     spark = report.sparkSession
     folder = ReportFolder(spark, output or new_folder(spark, name))
-    return folder.save(name, report, order, by_month)
+    return folder.save(name, report, order, layout)
