@@ -120,7 +120,8 @@ def _close(got, wanted):
 
 def assert_matches_sql(result, statement, data_dir):
     """``result`` has the column names, types and rows of the DuckDB statement."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(statement, data_dir)
     columns = [list(zip(table.schema.names, table.schema.types)) for table in (actual, expected)]
     simple = [[(name, getattr(t, "value_type", t)) for name, t in side] for side in columns]
     assert simple[0] == simple[1], f"{simple[0]} != {simple[1]}"

@@ -1,5 +1,6 @@
 """Every named query against its SQL statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -16,20 +17,33 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' results. They run side by side, as each leaves most cores idle."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.collect() == []
+def test_query_matches_its_sql(results, request, name, tables):
+    result = results[name, tables].result()
+    assert_matches_sql(result, STATEMENTS[name], request.getfixturevalue(tables))
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_sql_has_no_rows_for_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
 
 
 @pytest.mark.parametrize(

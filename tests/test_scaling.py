@@ -85,6 +85,15 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert table.inputFiles() and all(shared in path for path in table.inputFiles())
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert storage.shared_folder(session) == storage.shared_folder(session) == folders[1]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

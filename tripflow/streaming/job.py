@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
+# Jobs that start at the same time must not see each other's settings.
+_starting = Lock()
+
 
 def table_path(folder: str) -> str:
     """Where a job in ``folder`` keeps its result, as Parquet."""
@@ -58,7 +62,7 @@ class StreamJob:
     def _start(self, **trigger: Any) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with _settings(self.spark, self._state_settings()):
+        with _starting, _settings(self.spark, self._state_settings()):
             return writer.trigger(**trigger).start()
 
     def _state_settings(self) -> dict[str, str]:
