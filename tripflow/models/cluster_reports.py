@@ -178,7 +178,7 @@ def compare_cluster_counts(usable: DataFrame, counts: Sequence[int], seed: int =
         .groupBy("model")
         .agg(
             lloyd.per_model(centres, _MATRIX).alias("centres"),
-            F.sum("sq_distance").alias("cost"),
+            lloyd.per_model({k: t.costs.sum() for k, t in tallies.items()}, "double").alias("cost"),
             F.avg(zero_if_null(silhouette)).alias("silhouette"),
         )
         .withColumnRenamed("model", "k")
