@@ -36,7 +36,7 @@ def canonical_trips(raw: DataFrame) -> DataFrame:
 
 
 def tag_month(df: DataFrame, month: int, column: str = "month") -> DataFrame:
-    """Label all rows with the month of their batch. Use labels like 202302 to span years."""
+    """Label all rows with the month of their batch. To span years, keep counting past 12."""
     return df.withColumn(column, F.lit(month))
 
 
