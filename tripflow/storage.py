@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # Measured in compressed Parquet bytes, so it leaves room for a table to grow in memory.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+_working_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -53,14 +56,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of the written table.
 
     The table outlives lost executors and cuts the lineage. It also has a true size, whereas
-    Spark can only guess that of an aggregate or a join. It is removed when the application ends.
+    Spark can only guess that of an aggregate or a join. It is removed by :func:`release`, or else
+    when the application ends.
     """
     spark = df.sparkSession
     path = new_folder(spark, "work")
     df.write.parquet(path)
     file_system, written = _locate(spark, path)
     file_system.deleteOnExit(written)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _working_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned and that nothing reads any more.
+
+    Any other DataFrame is left alone, so a loop may pass its starting point as well.
+    """
+    for table in tables:
+        if path := _working_tables.pop(table, None):
+            file_system, written = _locate(table.sparkSession, path)
+            file_system.delete(written, True)
+            file_system.cancelDeleteOnExit(written)
 
 
 def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,5 +94,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     A larger table is left to a shuffle join, whose hot keys adaptive execution splits. The size
     comes from the files behind ``df``, so :func:`materialize` a derived table first.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size <= BROADCAST_LIMIT_BYTES else df
+    return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_LIMIT_BYTES else df
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``df``, which for a scan is that of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
