@@ -1,29 +1,32 @@
 """Learn the terms and weights of a toxicity lexicon from labelled documents.
 
-Spark counts the words and word stems of a sample by label and shortlists those that lean most
-towards toxic texts. A sparse logistic model then takes them up one by one for as long as they
-explain something new, which leaves out the words that merely occur beside the real insults.
+Spark counts the words and word stems of a sample by label. A term's weight follows from how sure
+these counts make it that the term marks toxic texts and is no coincidence. What sure terms are
+worth is then fitted by logistic regression, with each document left out of the counts that score
+it, so that the many rare words of the toxic examples can't pass for evidence.
 """
 
-from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm import arrays, tasks
 from tripflow.llm.folding import fold
 from tripflow.llm.minhash import shingle_sets
-from tripflow.llm.toxicity import HARMLESS_PHRASES, Lexicon, length_factor, pattern
+from tripflow.llm.toxicity import HARMLESS_PHRASES, Lexicon, length_factor, logistic, pattern
 from tripflow.storage import broadcast_if_small, materialize, materialize_measured, release
 
 _STEM_LENGTHS = (4, 5, 6)
-_WEIGHTS = np.array([0.0, 0.5, 1, 2, 3, 4.5, 6, 9, 13])
-# In nats of likelihood: what a term has to gain, and what each unit of its weight costs.
-_TERM_COST, _WEIGHT_COST = 3.5, 0.25
+# The share of toxic texts among those with an outright insult, and with a merely suspect term.
+_PURITIES = np.array([0.95, 0.5])
+# Before any counts are seen, about one term in a thousand is taken to be either.
+_PRIOR_LOG_ODDS = -7.0
+_WORTHS = (0, 0.25, 0.5, 1, 1.5, 2, 3, 4, 5, 6, 8, 10)
+_COPY_MARKS = 4
 
 
 def learn_lexicon(
@@ -36,60 +39,52 @@ def learn_lexicon(
     """Fit a lexicon of at most ``max_terms`` terms on at most ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1), and the sample goes by a hash of the id. Null
-    ids and labels are skipped, and an id with both labels counts as toxic. Copies of a text, and
-    most near copies, count once. Without examples of both kinds, the lexicon is empty and calls
-    nothing toxic. Further columns are ignored.
+    ids and labels are skipped, and an id with both labels counts as toxic. Copies and near copies
+    of a text count once. Without examples of both kinds, the lexicon is empty and calls nothing
+    toxic. Further columns are ignored.
     """
-    sample, seen = _sample(docs, labels, max_examples)
-    terms = []
-    if 0 < seen["toxic"] < seen["rows"]:
-        terms = _shortlist(sample, seen["toxic"] / seen["rows"], max_terms, exceptions)
-    if not terms:
-        release(sample)
-        return Lexicon({}, exceptions=exceptions)
-    numbers = {term: number for number, term in enumerate(terms)}
-
-    def occurrences(texts: pa.Array) -> pa.Array:
-        rows = []
-        for words in _words(texts, exceptions):
-            counts = Counter(filter(numbers.__contains__, _terms(words)))
-            values = length_factor(len(words)) * np.array(list(counts.values()), float)
-            rows.append({"terms": [numbers[term] for term in counts], "values": values})
-        fields = {"terms": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}
-        return pa.array(rows, pa.struct(fields))
-
-    found = tasks.computed(
-        docs.sparkSession, occurrences, "text", "terms array<int>, values array<double>"
-    )
-    examples = tasks.with_fields(tasks.spread(sample), found).drop("text").toArrow()
+    with tasks.freeing_shuffles(docs.sparkSession):
+        sample, seen = _sample(docs, labels, max_examples)
+        prior, lexicon = seen["toxic"] / max(seen["rows"], 1), Lexicon({}, exceptions=exceptions)
+        if 0 < prior < 1 and (counts := _shortlist(sample, prior, max_terms, exceptions)):
+            examples = _occurrences(sample, list(counts), exceptions)
+            lexicon = Lexicon(*_fit_weights(counts, prior, examples), exceptions)
     release(sample)
-    weights, bias = _fit_weights(examples.sort_by("lot"), len(terms))
-    chosen = {term: float(weight) for term, weight in zip(terms, weights) if weight}
-    return Lexicon(chosen, bias, exceptions)
+    return lexicon
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, dict[str, int]]:
-    """Up to ``size`` rows of ``text``, ``toxic`` and a ``lot``, and the counts of rows and toxic."""
+    """Up to ``size`` rows of ``doc_id``, ``text`` and ``toxic``, and the counts of rows and toxic."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
-    one_each = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    family = tasks.computed(docs.sparkSession, _smallest_shingle, "text", "bigint")
-    families = one_each.withColumn("lot", F.xxhash64(family, "toxic")).groupBy("lot", "toxic")
-    with tasks.freeing_shuffles(docs.sparkSession):
-        sample = materialize_measured(
-            families.agg(F.min("text").alias("text")), rows=F.count("*"), toxic=F.count_if("toxic")
-        )
-    release(drawn)
+    marks = tasks.computed(docs.sparkSession, _smallest_shingles, "text", "array<bigint>")
+    texts = materialize(
+        docs.select("doc_id", "text")
+        .join(broadcast_if_small(drawn), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .withColumn("marks", marks)
+    )
+    first = F.min("doc_id").over(Window.partitionBy("mark", "toxic"))
+    marked = texts.select("doc_id", "toxic", F.explode("marks").alias("mark"))
+    copies = marked.withColumn("first", first).where(F.col("first") < F.col("doc_id"))
+    sample = materialize_measured(
+        texts.drop("marks").join(copies.select("doc_id"), "doc_id", "left_anti"),
+        rows=F.count("*"),
+        toxic=F.count_if("toxic"),
+    )
+    release(drawn, texts)
     return sample
 
 
-def _smallest_shingle(texts: pa.Array) -> pa.Array:
-    shingles, offsets = shingle_sets(texts, 3)
-    smallest = np.append(shingles.view(np.int64), 0)[offsets[:-1]]
-    return pa.array(smallest * (np.diff(offsets) > 0))
+def _smallest_shingles(texts: pa.Array) -> pa.Array:
+    """Near copies all but surely have one of these in common."""
+    shingles, offsets = shingle_sets(texts, 5)
+    counts = np.minimum(np.diff(offsets), _COPY_MARKS)
+    smallest = shingles.view(np.int64)[arrays.ranges(offsets[:-1], counts)]
+    return arrays.lists_of(smallest, arrays.offsets_of(counts))
 
 
 def _words(texts: pa.Array, exceptions: Sequence[str]) -> list[list[str]]:
@@ -100,16 +95,18 @@ def _words(texts: pa.Array, exceptions: Sequence[str]) -> list[list[str]]:
     return [folded[start:end].split() for start, end in pairwise(offsets.tolist())]
 
 
-def _terms(words: Sequence[str]) -> list[str]:
-    return [*words, *(word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) >= n)]
+def _stems(words: Sequence[str]) -> list[str]:
+    return [word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length]
 
 
-def _shortlist(sample: DataFrame, prior: float, size: int, exceptions: Sequence[str]) -> list[str]:
-    """The terms whose documents are toxic most significantly more often than ``prior``."""
+def _shortlist(
+    sample: DataFrame, prior: float, size: int, exceptions: Sequence[str]
+) -> dict[str, tuple[int, int]]:
+    """The terms that lean most surely to toxic texts, with their counts of toxic and clean ones."""
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
-        terms = [list(set(_terms(set(words)))) for words in _words(texts, exceptions)]
-        return pa.array(terms, pa.list_(pa.string()))
+        vocabularies = (list(set(words)) for words in _words(texts, exceptions))
+        return pa.array([[*own, *set(_stems(own))] for own in vocabularies], pa.list_(pa.string()))
 
     terms = tasks.computed(sample.sparkSession, distinct_terms, "text", "array<string>")
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -123,36 +120,60 @@ def _shortlist(sample: DataFrame, prior: float, size: int, exceptions: Sequence[
     rate = (toxic + prior) / (toxic + clean + 1)
     evidence = toxic * F.log(rate / prior) + clean * F.log((1 - rate) / (1 - prior))
     leaning = counts.where((toxic > 1) & (rate > prior)).orderBy(evidence.desc(), "term")
-    return [row.term for row in leaning.limit(size).collect()]
-
-
-def _fit_weights(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
-    """Greedy coordinate descent: always make the one change of a weight that gains the most."""
-    lists = examples["terms"].combine_chunks()
-    rows, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    values = examples["values"].combine_chunks().flatten().to_numpy()
-    toxic = examples["toxic"].to_numpy()
-    signs = np.where(toxic, -1.0, 1.0)[rows]
-    choices, evidence = np.zeros(size, np.int64), np.zeros(len(examples))
-    costs = (_TERM_COST * (_WEIGHTS > 0) + _WEIGHT_COST * _WEIGHTS)[:, None]
-    while True:
-        bias = _best_bias(evidence, toxic)
-        without = bias + evidence[rows] - _WEIGHTS[choices][terms] * values
-        each = (np.logaddexp(0, signs * (without + weight * values)) for weight in _WEIGHTS)
-        losses = costs + np.array([np.bincount(terms, loss, size) for loss in each])
-        gains = losses[choices, np.arange(size)] - losses
-        choice, term = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[choice, term] < 1e-3:
-            return _WEIGHTS[choices], bias
-        choices[term] = choice
-        evidence = np.bincount(rows, _WEIGHTS[choices][terms] * values, len(examples))
-
-
-def _best_bias(evidence: np.ndarray, toxic: np.ndarray) -> float:
+    return {row.term: (row.toxic, row.clean) for row in leaning.limit(size).collect()}
+
+
+def _occurrences(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
+    """Per example: ``toxic``, the numbers of the ``terms`` that match, and what these count for."""
+    numbered = Lexicon({term: n for n, term in enumerate(terms, 1)}, exceptions=exceptions)
+
+    def tally(texts: pa.Array) -> pa.Array:
+        words, rows, numbers = numbered.matches(texts)
+        pairs, counts = np.unique(rows * len(terms) + numbers.astype(int) - 1, return_counts=True)
+        rows, numbers = np.divmod(pairs, len(terms))
+        found = arrays.struct_of(term=numbers, value=counts * length_factor(words)[rows])
+        return arrays.lists_of(found, np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+    found = "array<struct<term: bigint, value: double>>"
+    matches = tasks.computed(sample.sparkSession, tally, "text", found).alias("matches")
+    return tasks.spread(sample).select("doc_id", "toxic", matches).toArrow().sort_by("doc_id")
+
+
+def _fit_weights(
+    counts: dict[str, tuple[int, int]], prior: float, examples: pa.Table
+) -> tuple[dict[str, float], float]:
+    """The weights of the terms, and the bias."""
+    numbers = {term: number for number, term in enumerate(counts)}
+    # A match is as sure as the surest of its term and that term's stems.
+    kin = np.repeat(np.arange(len(counts))[:, None], len(_STEM_LENGTHS) + 1, axis=1)
+    for term, number in numbers.items():
+        for column, stem in enumerate(_stems([term.removesuffix("*")])):
+            kin[number, column] = numbers.get(stem, number)
+    purities = np.maximum(_PURITIES, (1 + prior) / 2)
+    per_document = np.log([purities / prior, (1 - purities) / (1 - prior)])
+    log_odds = (_PRIOR_LOG_ODDS + np.array(list(counts.values())) @ per_document)[kin].max(axis=1)
+
+    toxic, lists = examples["toxic"].to_numpy(), examples["matches"].combine_chunks()
+    rows = lists.value_parent_indices().to_numpy()
+    terms, values = (field.to_numpy() for field in lists.flatten().flatten())
+    left_out = logistic(log_odds[terms] - per_document[np.where(toxic[rows], 0, 1)])
+    features = np.array([np.bincount(rows, values * sure, len(toxic)) for sure in left_out.T])
+
+    def cost(worths: tuple[float, ...]) -> float:
+        logits = np.dot(worths, features)
+        logits = logits + _best_bias(logits, toxic)
+        return np.logaddexp(0, np.where(toxic, -logits, logits)).sum() + 0.1 * sum(worths)
+
+    worths = min(product(_WORTHS, repeat=len(_PURITIES)), key=cost)
+    weights = zip(counts, (logistic(log_odds) @ worths).round(2).tolist())
+    return {term: w for term, w in weights if w}, _best_bias(np.dot(worths, features), toxic)
+
+
+def _best_bias(logits: np.ndarray, toxic: np.ndarray) -> float:
     """The bias at which the scores add up to the labels, with one unmatched text of either kind."""
-    evidence, low, high = np.append(evidence, [0, 0]), -30.0, 30.0
-    for _ in range(40):
+    logits, low, high = np.append(logits, [0, 0]), -16.0, 16.0
+    for _ in range(12):
         middle = (low + high) / 2
-        expected = (1 / (1 + np.exp(-middle - evidence))).sum()
-        low, high = (middle, high) if expected < toxic.sum() + 1 else (low, middle)
+        too_few = logistic(middle + logits).sum() < toxic.sum() + 1
+        low, high = (middle, high) if too_few else (low, middle)
     return low

@@ -31,6 +31,11 @@ def length_factor(words: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(1 + words / PIVOT_WORDS)
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Log odds as chances."""
+    return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted terms, and the ``exceptions`` inside which they don't count.
@@ -46,25 +51,21 @@ class Lexicon:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score, the number of words and the number of counted matches of each text."""
+        words, rows, weights = self.matches(texts)
+        logits = self.bias + np.bincount(rows, weights, len(texts)) * length_factor(words)
+        matches = np.bincount(rows, minlength=len(texts))
+        return arrays.struct_of(score=logistic(logits), n_words=words, n_matches=matches)
+
+    def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of words, and the row and the weight of every match that counts."""
         folded, offsets = fold(arrays.strings_of(texts))
         words = np.array([folded.count(" ", *span) - 1 for span in pairwise(offsets.tolist())])
-        starts, weights = self._matches(folded)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        logits = self.bias + np.bincount(rows, weights, len(texts)) * length_factor(words)
-        return arrays.struct_of(
-            score=np.exp(-np.logaddexp(0, -logits)),
-            n_words=words,
-            n_matches=np.bincount(rows, minlength=len(texts)),
-        )
-
-    def _matches(self, folded: str) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the weight of every match that counts."""
         hits = self._automaton.iter(folded) if len(self._automaton) else ()
         lasts, lengths, weights = np.array([(last, *hit) for last, hit in hits]).reshape(-1, 3).T
         order = np.lexsort((-lengths, lasts - lengths))
         outermost = order[arrays.changes(np.maximum.accumulate(lasts[order]))]
         counted = outermost[weights[outermost] != 0]
-        return (lasts - lengths + 1)[counted], weights[counted]
+        return words, np.searchsorted(offsets, lasts[counted], "right") - 1, weights[counted]
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
