@@ -179,8 +179,9 @@ class Forest:
         share = prose / (prose[roots] + 1)
         titles, articles = self.below(kinds["title"]), self.below(kinds["article"])
 
-        # A wrapper of the page's title and much text may bear any name, such as "has-sidebar".
-        wraps = (titles > 0) & ((articles > 0) | (share > 0.5)) | kinds["page"]
+        # A wrapper of the page's title and its story may bear any name, such as "has-sidebar".
+        has_story = (articles > 0) | (self.below(self.hints == _CONTENT) > 0) | (share > 0.5)
+        wraps = (titles > 0) & has_story | kinds["page"]
         marked = kinds["furniture"] | kinds["control"] | kinds["form"] | (self.hints > _CONTENT)
         in_clutter = self.above(marked & ~wraps) > 0
         unmarked = self.below(own_prose * ~in_clutter)

@@ -6,6 +6,7 @@ parts with semantic tags, with telling class names or not at all, and most mix t
 
 import random
 import string
+from collections.abc import Callable
 
 from tripflow.llm.dom import HINT_WORDS
 
@@ -59,15 +60,25 @@ class _Site:
                 (0.03, lambda: self.kept(self.chance.choice(("blockquote", "pre")), 3, 40)),
                 (0.04, lambda: f"<ul>{self.several(2, 5, lambda: self.kept('li', 1, 20))}</ul>"),
                 (0.015, self.table),
-                (0.04, lambda: self.advert(named=True)),
+                (0.07, self.interruption),
                 (0.015, self.related),
             )
+            if self.often(0.02):
+                body = f"<section>{body}</section>"
         if self.often(0.3):
             body = self.part("content", body, "section")
         extras = ((0.15, self.share), (0.08, self.form), (0.08, self.comments))
         inner = title + body + self.some(*extras, (0.1 * self.semantic, self.footer))
         return self.part("content", inner)
 
+    def interruption(self) -> str:
+        """Clutter between two paragraphs, which only its markup tells from them."""
+        kind = self.chance.choice(("advert", "advert", "notice", "action", "side"))
+        name = self.chance.choice(("hidden", *[self.name(kind, named=True)] * 4))
+        tag = self.chance.choice(("div", "div", "p", "section", "aside", "aside"))
+        make = self.phrase if tag == "p" else self.chance.choice((self.phrase, self.prose))
+        return f"<{tag} {name * (tag != 'aside')}>{make(1, 60)}</{tag}>"
+
     def table(self) -> str:
         def row() -> str:
             return f"<tr>{self.several(2, 3, lambda: self.kept('td', 1, 5))}</tr>"
@@ -97,9 +108,8 @@ class _Site:
         boxes = (0.7, self.related), (0.5, lambda: self.several(1, 3, teaser)), (0.3, self.advert)
         return self.part("side", self.some(*boxes, (0.3, lambda: self.prose(8, 60))))
 
-    def advert(self, named: bool = False) -> str:
-        pitch = self.chance.choice((self.phrase, self.prose, self.link))(1, 25)
-        return self.part("advert", pitch, named=named)
+    def advert(self) -> str:
+        return self.part("advert", self.chance.choice((self.phrase, self.prose, self.link))(1, 25))
 
     def notice(self) -> str:
         button = f"<button>{self.phrase(1, 2)}</button>" * self.often(0.6)
@@ -140,7 +150,8 @@ class _Site:
         tag = tag or _TAGS.get(kind)
         if tag and self.often(self.semantic):
             return f"<{tag} {self.name(kind) * self.often(0.3)}>{inner}</{tag}>"
-        return f"<div {self.name(kind, named)}>{inner}</div>"
+        tag = "section" if self.often(0.15) else "div"
+        return f"<{tag} {self.name(kind, named)}>{inner}</{tag}>"
 
     def name(self, kind: str, named: bool = False) -> str:
         tells = named or self.often(self.telling)
@@ -167,10 +178,10 @@ class _Site:
         stops = self.chance.choice((0, 0.1, 0.2, 0.4))
         return " ".join(word + "." * self.often(stops) for word in words)
 
-    def several(self, least: int, most: int, make) -> str:
+    def several(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.chance.randint(least, most)))
 
-    def some(self, *options) -> str:
+    def some(self, *options: tuple[float, Callable[[], str]]) -> str:
         """Each option is a chance and a function that makes a part."""
         return "".join(make() for chance, make in options if self.often(chance))
 
