@@ -36,7 +36,7 @@ _LEXICON_LIMIT = 20_000_000
 class IMatch:
     """A fitted lexicon. Fingerprints are comparable only if they come from the same one.
 
-    There are ``families`` independent chains of subsets, each of which is halved ``halvings`` times.
+    Each of the ``families`` draws half the lexicon, then half of the rest, ``halvings`` times in all.
     """
 
     lexicon: Broadcast
@@ -97,11 +97,12 @@ class IMatch:
             whole[row] = xxhash.xxh3_64_hexdigest(all_terms[all_offsets[row] : all_offsets[row + 1]])
         digests = [whole]
         for salt in arrays.scramble(np.arange(self.families)):
-            subset, bounds, coins = terms, offsets, arrays.scramble(terms ^ salt)
+            rest, bounds, coins = terms, offsets, arrays.scramble(terms ^ salt).astype(np.uint32)
             for halving in range(self.halvings):
-                stays = np.flatnonzero(coins & np.uint64(1 << halving) != 0)
-                subset, coins, bounds = subset[stays], coins[stays], np.searchsorted(stays, bounds)
-                digests.append(_digests(subset, bounds))
+                heads = coins & np.uint32(1 << halving) != 0
+                taken, left = np.flatnonzero(heads), np.flatnonzero(~heads)
+                digests.append(_digests(rest[taken], np.searchsorted(taken, bounds)))
+                rest, coins, bounds = rest[left], coins[left], np.searchsorted(left, bounds)
         return pa.array(map(_SEPARATOR.join, zip(*digests)), pa.string())
 
 
