@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import arrays, tasks
+from tripflow.shipping import ship_library
 from tripflow.storage import broadcast_if_small, materialize
 
 BLOCK_VALUES = 1024**2
@@ -43,7 +44,7 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive.")
-    tasks.ship_library(queries.sparkSession)
+    ship_library(queries.sparkSession)
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
     needed = F.ceil(F.sum(F.col("dimensions") + _ROW_OVERHEAD) / block_values)
     at_least = F.lit(queries.sparkSession.sparkContext.defaultParallelism)

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tripflow.llm import arrays, parcels, tasks
 from tripflow.llm.fragments import Shard, Windows, first_equal
 from tripflow.llm.suffixes import GRAM_BYTES, sort_suffixes
+from tripflow.shipping import ship_library
 
 SHARD_BYTES = 4 * 1024**2
 COMMON_ANCHOR = 4096
@@ -56,7 +57,7 @@ def find_repeats(
     """
     if min_bytes < GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {GRAM_BYTES}.")
-    tasks.ship_library(docs.sparkSession)
+    ship_library(docs.sparkSession)
     docs = docs.drop(*_RESULT.names)
     equal_rows = docs.groupBy(F.xxhash64("doc_id", "text")).agg(
         F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + GRAM_BYTES).alias("size"),

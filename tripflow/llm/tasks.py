@@ -1,42 +1,23 @@
 """How the operators hand Arrow data to Python tasks in portions of bounded size."""
 
-import tempfile
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import storage
 from tripflow.llm.arrays import changes, portions
+from tripflow.shipping import ship_library
 
 _PORTION_BYTES = 2 * 1024**2
 _SMALL_INPUT_BYTES = 32 * 1024**2
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that they need not have it installed."""
-    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    if context in _supplied or not package.is_dir():
-        return
-    _supplied.add(context)
-    archive = Path(tempfile.mkdtemp(prefix="tripflow-code-"), f"{package.name}-code.zip")
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for module in package.rglob("*.py"):
-            bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    context.addPyFile(str(archive))
-
 
 def computed(
     spark: SparkSession,

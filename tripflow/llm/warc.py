@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import tasks
+from tripflow.shipping import ship_library
 
 VERSION = "WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
@@ -81,7 +81,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     line, and a record that is cut short comes as far as it goes. A task holds one archive as it
     is stored, which must be under 2 GB, and unpacks a few records at a time.
     """
-    tasks.ship_library(spark)
+    ship_library(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_split_archives, "file string, offset bigint, record binary")
 
