@@ -7,7 +7,7 @@ it, so that the many rare words of the toxic examples can't pass for evidence.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise, product
+from itertools import pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ _STEM_LENGTHS = (4, 5, 6)
 _PURITIES = np.array([0.95, 0.5])
 # Before any counts are seen, about one term in a thousand is taken to be either.
 _PRIOR_LOG_ODDS = -7.0
-_WORTHS = (0, 0.25, 0.5, 1, 1.5, 2, 3, 4, 5, 6, 8, 10)
+_WORTHS = (0, 0.5, 1, 2, 3, 4, 6, 9, 13)
+_PIVOTS = (100, 400, 2000)
 _COPY_MARKS = 4
 
 
@@ -124,25 +125,26 @@ def _shortlist(
 
 
 def _occurrences(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
-    """Per example: ``toxic``, the numbers of the ``terms`` that match, and what these count for."""
+    """Per example: ``toxic``, its ``words``, and which ``terms`` it ``matches`` how often."""
     numbered = Lexicon({term: n for n, term in enumerate(terms, 1)}, exceptions=exceptions)
 
     def tally(texts: pa.Array) -> pa.Array:
         words, rows, numbers = numbered.matches(texts)
         pairs, counts = np.unique(rows * len(terms) + numbers.astype(int) - 1, return_counts=True)
         rows, numbers = np.divmod(pairs, len(terms))
-        found = arrays.struct_of(term=numbers, value=counts * length_factor(words)[rows])
-        return arrays.lists_of(found, np.searchsorted(rows, np.arange(len(texts) + 1)))
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        matches = arrays.lists_of(arrays.struct_of(term=numbers, count=counts), offsets)
+        return arrays.struct_of(words=words, matches=matches)
 
-    found = "array<struct<term: bigint, value: double>>"
-    matches = tasks.computed(sample.sparkSession, tally, "text", found).alias("matches")
-    return tasks.spread(sample).select("doc_id", "toxic", matches).toArrow().sort_by("doc_id")
+    columns = "words bigint, matches array<struct<term: bigint, count: bigint>>"
+    found = tasks.computed(sample.sparkSession, tally, "text", columns)
+    return tasks.with_fields(tasks.spread(sample), found).drop("text").toArrow().sort_by("doc_id")
 
 
 def _fit_weights(
     counts: dict[str, tuple[int, int]], prior: float, examples: pa.Table
-) -> tuple[dict[str, float], float]:
-    """The weights of the terms, and the bias."""
+) -> tuple[dict[str, float], float, int]:
+    """The weights of the terms, the bias and the pivot of the length."""
     numbers = {term: number for number, term in enumerate(counts)}
     # A match is as sure as the surest of its term and that term's stems.
     kin = np.repeat(np.arange(len(counts))[:, None], len(_STEM_LENGTHS) + 1, axis=1)
@@ -158,15 +160,17 @@ def _fit_weights(
     terms, values = (field.to_numpy() for field in lists.flatten().flatten())
     left_out = logistic(log_odds[terms] - per_document[np.where(toxic[rows], 0, 1)])
     features = np.array([np.bincount(rows, values * sure, len(toxic)) for sure in left_out.T])
+    words = examples["words"].to_numpy()
 
-    def cost(worths: tuple[float, ...]) -> float:
-        logits = np.dot(worths, features)
-        logits = logits + _best_bias(logits, toxic)
-        return np.logaddexp(0, np.where(toxic, -logits, logits)).sum() + 0.1 * sum(worths)
+    def tried(pivot: int, *worths: float) -> tuple[float, float, int, tuple[float, ...]]:
+        logits = np.dot(worths, features) * length_factor(words, pivot)
+        bias = _best_bias(logits, toxic)
+        loss = np.logaddexp(0, np.where(toxic, -1, 1) * (logits + bias)).sum()
+        return loss + 0.1 * sum(worths), bias, pivot, worths
 
-    worths = min(product(_WORTHS, repeat=len(_PURITIES)), key=cost)
+    _, bias, pivot, worths = min(starmap(tried, product(_PIVOTS, _WORTHS, _WORTHS)))
     weights = zip(counts, (logistic(log_odds) @ worths).round(2).tolist())
-    return {term: w for term, w in weights if w}, _best_bias(np.dot(worths, features), toxic)
+    return {term: weight for term, weight in weights if weight}, bias, pivot
 
 
 def _best_bias(logits: np.ndarray, toxic: np.ndarray) -> float:

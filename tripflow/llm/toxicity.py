@@ -20,15 +20,13 @@ HARMLESS_PHRASES = (
     "garbage truck", "idiot proof", "jerk chicken", "kill switch", "killer whale", "knee jerk",
     "pond scum", "soap scum", "take out the trash", "trash bag*", "trash bin*", "trash can",
 )
-# Beyond about this many words, it takes more matches to make a text toxic.
-PIVOT_WORDS = 1000
 
 _SCORES = "score double, n_words bigint, n_matches bigint"
 
 
-def length_factor(words: np.ndarray) -> np.ndarray:
-    """What one match counts for in texts of so many words."""
-    return 1 / np.sqrt(1 + words / PIVOT_WORDS)
+def length_factor(words: np.ndarray, pivot_words: float) -> np.ndarray:
+    """What one match counts for: nearly 1 in a short text, and ever less beyond ``pivot_words``."""
+    return 1 / np.sqrt(1 + words / pivot_words)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -47,12 +45,14 @@ class Lexicon:
 
     weights: Mapping[str, float]
     bias: float = -4.0
+    pivot_words: float = 1000
     exceptions: Sequence[str] = HARMLESS_PHRASES
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score, the number of words and the number of counted matches of each text."""
         words, rows, weights = self.matches(texts)
-        logits = self.bias + np.bincount(rows, weights, len(texts)) * length_factor(words)
+        totals = np.bincount(rows, weights, len(texts))
+        logits = self.bias + totals * length_factor(words, self.pivot_words)
         matches = np.bincount(rows, minlength=len(texts))
         return arrays.struct_of(score=logistic(logits), n_words=words, n_matches=matches)
 
