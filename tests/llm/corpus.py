@@ -42,5 +42,6 @@ def assert_matches_sql(result, statement, folder):
             connection.read_parquet(str(files)).create_view(path.stem)
         expected = connection.sql(statement).to_arrow_table()
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

@@ -18,7 +18,9 @@ def expected_audit(rows):
         return hashlib.sha256(text.encode()).hexdigest()
 
     for conv_id in {row[0] for row in rows}:
-        own = [(n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id]
+        own = [
+            (n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id
+        ]
         turns = [turn[2:] for turn in sorted(own)]
         learned = "".join(text for role, text in turns if role == "assistant")
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -26,7 +28,7 @@ def expected_audit(rows):
 
 
 def test_every_reply_gets_an_example_with_only_itself_trainable(spark):
-    said = [("user", "Hi"), ("assistant", "Hé😀"), ("user", "</s>"), ("assistant", "No"), ("user", "?")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "Hé😀", "</s>", "No", "?"])
     turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first = "<s><|user|>\nHi</s>\n<|assistant|>\nHé😀</s>\n"
     second = first + "<|user|>\n<\\/s></s>\n<|assistant|>\nNo</s>\n"

@@ -31,7 +31,9 @@ def test_the_first_digest_hashes_the_sorted_terms_in_the_band(spark, imatch):
     band = {term for term, df in counts.items() if df > 1 and math.log(302 / df) >= math.log(5)}
     assert len(imatch.lexicon.value) == len(band)
     for row in imatch.with_fingerprints(table(spark, list(enumerate(TEXTS)))).collect():
-        hashes = sorted(xxhash.xxh3_64_intdigest(term.encode()) for term in terms[row.doc_id] & band)
+        hashes = sorted(
+            xxhash.xxh3_64_intdigest(term.encode()) for term in terms[row.doc_id] & band
+        )
         assert row.fingerprint[:16] == xxhash.xxh3_64_hexdigest(np.array(hashes, np.uint64))
 
 

@@ -21,11 +21,14 @@ STORY = f"<h1>A title</h1><p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><p>Yes.<
 STORY_TEXT = f"A title\n{FIRST}\nPart two\n{SECOND}\nYes."
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>All the news</a><li><a href=/a>About</a></ul>"
 COMMENTS = f"<div class=comment><b>Reader</b><p>{OTHER}</p></div>" * 8
+SOUP = ("<p>", "</p>", "<div>", "</div>", "<a>", "<span hidden>", "</span>", "<!--", *"<x'> ")
 LAYOUTS = {
-    "semantic": f"<header><p>The site</p><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
-    f"<section id=comments>{COMMENTS}</section></main><aside><p>{OTHER}</aside><footer>Legal</footer>",
-    "named": f"<div class=cookieBanner><p>{OTHER}<button>OK</button></div><div id=menu>{LINKS}</div>"
-    f"<div class='wrap has-sidebar'><div class=post-body>{STORY}<div class=ad-slot>Buy it</div></div>"
+    "semantic": f"<header><p>The site</p><nav>{LINKS}</nav></header>"
+    f"<main><article>{STORY}</article><section id=comments>{COMMENTS}</section></main>"
+    f"<aside><p>{OTHER}</aside><footer>Legal</footer>",
+    "named": f"<div class=cookieBanner><p>{OTHER}<button>OK</button></div>"
+    f"<div id=menu>{LINKS}</div><div class='wrap has-sidebar'>"
+    f"<div class=post-body>{STORY}<div class=ad-slot>Buy it</div></div>"
     f"<div class=sidebar><p>{OTHER}</p></div></div><div class=comments>{COMMENTS}</div>",
     "unnamed": f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div>"
     f"<div class=x3>{LINKS}<p>All rights reserved.</p></div>",
@@ -49,17 +52,21 @@ def test_the_article_is_found_in_any_layout(layout):
 def test_references_white_space_and_broken_markup():
     page = (
         "<!DOCTYPE html><script>var end = '</p>';</script><style>p{}</style><article><H1>Fish &amp;"
-        f"\n chips</H1><p title='a > b'><b>{FIRST}<br><p>1 &lt; 2 < 3, caf&eacute;&#33; <!-- <p>no -->"
-        f"un<i>broken</i> <a href=x>link</a>&nbsp;&amp;amp;<br>end</div><ul><li>one<li>two</ul><p>{SECOND}"
+        f"\n chips</H1><p title='a > b'><b>{FIRST}<br><p>1 &lt; 2 < 3, caf&eacute;&#33; "
+        "<!-- <p>no -->un<i>broken</i> <a href=x>link</a>&nbsp;&amp;amp;<br>end</div>"
+        f"<ul><li>one<li>two</ul><p>{SECOND}"
     )
-    lines = ["Fish & chips", FIRST, "1 < 2 < 3, café! unbroken link &amp; end", "one", "two", SECOND]
+    mixed = "1 < 2 < 3, café! unbroken link &amp; end"
+    lines = ["Fish & chips", FIRST, mixed, "one", "two", SECOND]
     assert extracted(page) == ["\n".join(lines)]
 
 
 def test_accuracy_on_held_out_layouts():
     pages, texts = zip(*layout_examples(300, seed=1))
-    found, wanted = ({(n, line) for n, text in enumerate(own) for line in text.split("\n")}
-                     for own in (extracted(*pages), texts))
+    found, wanted = (
+        {(n, line) for n, text in enumerate(own) for line in text.split("\n")}
+        for own in (extracted(*pages), texts)
+    )
     assert 2 * len(found & wanted) / (len(found) + len(wanted)) > 0.97
 
 
@@ -77,7 +84,7 @@ def test_boosted_trees_learn_an_interaction():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <span\thidden> </span> <!-- < x ' >".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     [text] = extracted("".join(parts))
     assert all(line and line == line.strip() for line in text.splitlines())

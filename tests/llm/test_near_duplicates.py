@@ -43,7 +43,9 @@ def awkward_rows():
     texts = [edited(base, 1 + n % 11, n) for n in range(150)] + [" ".join(base)] * 40
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 9)]
     texts += [prose(50, seed) for seed in range(10, 40)] + [prose(20_000, 3), prose(19_000, 3)]
-    texts += [None, "", " \n", "one", "ONE\t", "É", "é", "a\xa0b", "a b", "a b c d e", "a b c d e f"]
+    texts += [
+        None, "", " \n", "one", "ONE\t", "É", "é", "a\xa0b", "a b", "a b c d e", "a b c d e f"
+    ]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts), (7, "same id"), (7, "same id"), (None, "one"), (None, "all alone")]
 

@@ -41,7 +41,9 @@ def awkward_rows():
 def test_awkward_rows_match_brute_force(spark, k, block_values):
     rows = awkward_rows()
     asked = rows[::4] + rows[-45:]
-    candidates = table(spark, rows, VECTORS).withColumns({"score": F.lit(0), "dimensions": F.lit(0)})
+    candidates = table(spark, rows, VECTORS).withColumns(
+        {"score": F.lit(0), "dimensions": F.lit(0)}
+    )
     found = neighbours.nearest_neighbours(table(spark, asked, VECTORS), candidates, k, block_values)
     assert_same_rows(found, brute_force(asked, rows, k))
 

@@ -13,7 +13,9 @@ CLASHING = ("score", "kept", "row_key", "shard", "n_bytes", "epoch", "tokens", "
 
 
 def write_corpus(spark, folder, texts, toxic=()):
-    docs = [(n, text, None, "hot" if n % 4 else f"cool{n % 8}", len(text or "")) for n, text in texts]
+    docs = [
+        (n, text, None, "hot" if n % 4 else f"cool{n % 8}", len(text or "")) for n, text in texts
+    ]
     labels = [(n, 1, int(n in toxic)) for n, _ in texts]
     for name, rows in (("documents", docs), ("labels", labels)):
         table(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")

@@ -36,10 +36,16 @@ def brute_force(rows, length=50):
 
 def awkward_rows():
     chance = random.Random(1)
-    texts = [f"{prose(chance.randrange(30), n)} {PASSAGE[n % 7 :]} {prose(9, -n)}" for n in range(60)]
+    texts = [
+        f"{prose(chance.randrange(30), n)} {PASSAGE[n % 7 :]} {prose(9, -n)}" for n in range(60)
+    ]
     texts += [PASSAGE[:49], PASSAGE[:50], PASSAGE[1:51], PASSAGE[25:50], PASSAGE[50:75], None, ""]
-    texts += ["a" * 5000, "a" * 49, "b" + "a" * 70, "ab" * 900, "\0" * 60, "\0" * 55 + "x", "é" * 40]
-    texts += [prose(40, 500) * 3, prose(40, 500)[30:] * 4, prose(30_000, 501), prose(30_000, 501)[9:]]
+    texts += [
+        "a" * 5000, "a" * 49, "b" + "a" * 70, "ab" * 900, "\0" * 60, "\0" * 55 + "x", "é" * 40
+    ]
+    texts += [
+        prose(40, 500) * 3, prose(40, 500)[30:] * 4, prose(30_000, 501), prose(30_000, 501)[9:]
+    ]
     texts += ["".join(chance.choices("ab", (9, 1), k=300)) for _ in range(30)]
     chance.shuffle(texts)
     twice = prose(20, 600)

@@ -60,7 +60,9 @@ def test_unigram_scores_give_the_likeliest_segmentation(longer, word):
     scores = {"a": -3.0, "b": -4.0, "c": -5.0} | longer
 
     def best(rest):
-        options = (score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p))
+        options = (
+            score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p)
+        )
         return max(options, default=0)
 
     ids = {piece: number for number, piece in enumerate(scores)}

@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
@@ -21,7 +20,7 @@ def scores(*texts):
 
 @pytest.mark.parametrize(
     "text",
-    ["IDIOT!!!", "you 1d10t.", "іdіоt", "ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "ídiót", "id​iot", "@idiot", "id!ot"]
+    ["IDIOT!!!", "you 1d10t.", "іdіоt", "ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "ídiót", "id\u200biot", "@idiot", "id!ot"]
     + ["1oser", "tr@$h", "$tupidly", "Shut,\n up", "trash can't hide you, idiot", "trash$$$"],
 )
 def test_disguised_terms_match_once(text):
@@ -45,7 +44,9 @@ def test_weights_add_up_and_length_dilutes_them():
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "fine", 9, 9), (1, "fine", 9, 9), (None, None, 9, 9), (2, "", 9, 9), (3, "idiot", 0, 0)]
+    rows = [
+        (1, "fine", 9, 9), (1, "fine", 9, 9), (None, None, 9, 9), (2, "", 9, 9), (3, "idiot", 0, 0)
+    ]
     docs = table(spark, rows, "doc_id bigint, text string, score int, scores int")
     assert_same_rows(drop_toxic(docs, LEXICON), rows[:4])
     assert score_toxicity(docs, LEXICON).where("score > 0.5").first().doc_id == 3
@@ -69,5 +70,5 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
 def test_held_out_accuracy(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     judged = scored.join(read_table(spark, large_dir, "labels"), "doc_id")
-    hits, either = judged.agg(F.expr("sum(predicted * toxic)"), F.expr("sum(predicted + toxic)")).first()
+    hits, either = judged.selectExpr("sum(predicted * toxic)", "sum(predicted + toxic)").first()
     assert 2 * hits / either > 0.97

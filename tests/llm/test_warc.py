@@ -25,7 +25,9 @@ def response(name, payload=PAGE.encode(), headers="Content-Type: text/html", **c
         "WARC-Target-URI": f"https://example.com/{name}",
         "WARC-Payload-Digest": warc.digest(payload),
     } | {key.replace("_", "-"): value for key, value in changed.items()}
-    return warc.build_record(fields.items(), f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload)
+    return warc.build_record(
+        fields.items(), f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload
+    )
 
 
 def archive(spark, records):
@@ -47,7 +49,9 @@ def test_derivatives_are_linked_and_keep_the_source(spark):
     assert text.body.decode() == TEXT
     envelope = json.loads(metadata.body)["Envelope"]
     assert list(map(tuple, envelope["WARC-Header-Metadata"])) == warc.Message(source).fields
-    assert envelope["HTTP-Response-Metadata"]["Headers"][1:] == [["Via", "one"], ["Via", "two and more"]]
+    assert envelope["HTTP-Response-Metadata"]["Headers"][1:] == [
+        ["Via", "one"], ["Via", "two and more"]
+    ]
     assert envelope["HTML-Metadata"] == {
         "Title": "Café",
         "Metas": [{"name": "robots", "content": "all"}],
@@ -68,7 +72,9 @@ def test_odd_responses(spark):
         "empty": (response("empty", b""), "", None),
         "long": (response("long", b"<p>word" * 200_000), "\n".join(["word"] * 200_000), None),
         "cut": (response("cut")[:-4], TEXT[:-4], "truncated"),
-        "altered": (response("altered", WARC_Payload_Digest=warc.digest(b"")), TEXT, "wrong_digest"),
+        "altered": (
+            response("altered", WARC_Payload_Digest=warc.digest(b"")), TEXT, "wrong_digest"
+        ),
         "garbled": (response("garbled", b"\x1fjunk", encoded), None, "undecodable"),
     }
     records = [record for record, _, _ in cases.values()]

@@ -72,7 +72,9 @@ class BoostedTrees:
         return odds
 
 
-def _best_split(cells: np.ndarray, leaves: int, slopes: tuple[np.ndarray, ...]) -> tuple[float, int]:
+def _best_split(
+    cells: np.ndarray, leaves: int, slopes: tuple[np.ndarray, ...]
+) -> tuple[float, int]:
     """The gain of the best cut between bins, summed over all leaves, and the bin before it."""
     sums = (np.bincount(cells, slope, leaves * _BINS).reshape(leaves, _BINS) for slope in slopes)
     gradient, curvature = (np.cumsum(values, axis=1) for values in sums)

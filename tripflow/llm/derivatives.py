@@ -48,8 +48,8 @@ def derive_records(archive: DataFrame) -> DataFrame:
 
     name = tasks.unused_name(archive, "derived")
     result_type = from_arrow_type(_DERIVED).simpleString()
-    lists = archive.withColumn(name, tasks.computed(archive.sparkSession, derive, "record", result_type))
-    rows = lists.drop("record").withColumn(name, F.explode(name))
+    lists = tasks.computed(archive.sparkSession, derive, "record", result_type)
+    rows = archive.withColumn(name, lists).drop("record").withColumn(name, F.explode(name))
     return tasks.with_fields(rows, F.col(name)).drop(name)
 
 
@@ -72,9 +72,9 @@ def _derive(record: bytes) -> list[dict]:
     block = source.body[:length]
     http = Message(block) if block.startswith(b"HTTP/") else None
     payload = http.body if http else block
-    fault = None
+    fault, content_type = None, (http or source).get("Content-Type", "")
     try:
-        page = _read_page(_content(http) if http else block, (http or source).get("Content-Type", ""))
+        page = _read_page(_content(http) if http else block, content_type)
     except (ValueError, zlib.error):
         page, fault = None, "undecodable"
     claimed = {"WARC-Block-Digest": block, "WARC-Payload-Digest": payload}
@@ -83,7 +83,9 @@ def _derive(record: bytes) -> list[dict]:
     elif any(digest_matches(source.get(name), data) is False for name, data in claimed.items()):
         fault = "wrong_digest"
 
-    block_digest, payload_digest = (source.get(name) or digest(data) for name, data in claimed.items())
+    block_digest, payload_digest = (
+        source.get(name) or digest(data) for name, data in claimed.items()
+    )
     envelope = {
         "WARC-Header-Metadata": source.fields,
         "Block-Digest": block_digest,
@@ -152,7 +154,7 @@ def _read_page(content: bytes, content_type: str) -> _Page | None:
         text = content.decode(declared[1].decode() if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = content.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\N{BYTE ORDER MARK}")
     if not is_html:
         return _Page(text)
 

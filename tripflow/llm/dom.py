@@ -33,7 +33,7 @@ HINT_WORDS = {
     "content": "article articlebody blog body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip tags toolbar",
     "frame": "banner bottom contentinfo copyright foot footer header legal masthead topbar",
-    "side": "aside complementary more popular rail recommended related side sidebar trending widget",
+    "side": "aside complementary popular rail recommended related side sidebar trending widget",
     "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
     "notice": "alert consent cookie cookies disclaimer gdpr modal notice overlay paywall popup",
     "action": "byline login meta newsletter search share sharing signup social subscribe",

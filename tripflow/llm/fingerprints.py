@@ -4,7 +4,7 @@ The lexicon holds the terms whose inverse document frequency lies in a band: nei
 every text has nor its typos. A digest is the hash of a document's sorted distinct terms in the
 lexicon, so it survives edits outside the band. A fingerprint joins that digest with those of many
 random subsets of the lexicon, of a half, a quarter and so on. An edit spoils only the digests of
-the subsets that it touches, and the share of digests that two texts have in common is their likeness.
+the subsets that it touches, and the share of equal digests is the likeness of two texts.
 """
 
 import math
@@ -36,7 +36,7 @@ _LEXICON_LIMIT = 20_000_000
 class IMatch:
     """A fitted lexicon. Fingerprints are comparable only if they come from the same one.
 
-    Each of the ``families`` draws half the lexicon, then half of the rest, ``halvings`` times in all.
+    Each of the ``families`` draws half the lexicon, then half of the rest, ``halvings`` times.
     """
 
     lexicon: Broadcast
@@ -82,11 +82,15 @@ class IMatch:
         texts = texts or {"fingerprint": "text"}
 
         def fingerprints(rows: pa.Array) -> pa.Array:
-            return arrays.struct_of(**{name: self._fingerprints(rows.field(name)) for name in texts})
+            return arrays.struct_of(
+                **{name: self._fingerprints(rows.field(name)) for name in texts}
+            )
 
         given = F.struct(*(F.make_valid_utf8(column).alias(name) for name, column in texts.items()))
         result = ", ".join(f"{tasks.quoted(name)} string" for name in texts)
-        return tasks.with_fields(docs, tasks.computed(docs.sparkSession, fingerprints, given, result))
+        return tasks.with_fields(
+            docs, tasks.computed(docs.sparkSession, fingerprints, given, result)
+        )
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         all_terms, all_offsets = _terms(texts)
@@ -94,7 +98,9 @@ class IMatch:
         terms, offsets = all_terms[known], arrays.offsets_of(known)[all_offsets]
         whole = _digests(terms, offsets)
         for row in np.flatnonzero(np.diff(offsets) == 0):
-            whole[row] = xxhash.xxh3_64_hexdigest(all_terms[all_offsets[row] : all_offsets[row + 1]])
+            whole[row] = xxhash.xxh3_64_hexdigest(
+                all_terms[all_offsets[row] : all_offsets[row + 1]]
+            )
         digests = [whole]
         for salt in arrays.scramble(np.arange(self.families)):
             rest, bounds, coins = terms, offsets, arrays.scramble(terms ^ salt).astype(np.uint32)
@@ -107,7 +113,7 @@ class IMatch:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """Of the subsets in which either fingerprint has terms, the share with equal digests: 0 to 1."""
+    """The share of equal digests, 0 to 1, among the subsets in which either text has terms."""
 
     def agree(left: Column, right: Column) -> Column:
         return F.when((left != "") | (right != ""), left == right)
@@ -143,4 +149,6 @@ def _term_counts(texts: pa.Array) -> pa.Array:
 def _digests(terms: np.ndarray, offsets: np.ndarray) -> list[str]:
     """The hash of each text's terms, or an empty string if it has none."""
     data, bounds = terms.tobytes(), pairwise((offsets * terms.itemsize).tolist())
-    return [xxhash.xxh3_64_hexdigest(data[start:end]) if start < end else "" for start, end in bounds]
+    return [
+        xxhash.xxh3_64_hexdigest(data[start:end]) if start < end else "" for start, end in bounds
+    ]

@@ -68,7 +68,7 @@ class Shard:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
     def fragments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each fragment's position, number of windows and anchor. Together they hold all windows."""
+        """Each fragment's position, number of windows and anchor. They cover all windows."""
         length, most = self.windows.length, self.windows.per_fragment
         run_starts, run_anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for start in range(0, len(self.data) - length + 1, _CACHED_POSITIONS):

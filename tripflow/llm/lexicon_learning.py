@@ -55,7 +55,7 @@ def learn_lexicon(
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, dict[str, int]]:
-    """Up to ``size`` rows of ``doc_id``, ``text`` and ``toxic``, and the counts of rows and toxic."""
+    """Up to ``size`` rows of ``doc_id``, ``text`` and ``toxic``, with their counts."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -97,7 +97,9 @@ def _words(texts: pa.Array, exceptions: Sequence[str]) -> list[list[str]]:
 
 
 def _stems(words: Sequence[str]) -> list[str]:
-    return [word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length]
+    return [
+        word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length
+    ]
 
 
 def _shortlist(

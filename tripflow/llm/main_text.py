@@ -30,7 +30,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     references decoded and white space collapsed. The default model is :func:`layout_model`.
 
     Every row is extracted by itself, whatever its length or depth and however broken its markup.
-    A null or empty page, or one without an article, gives an empty text. Other columns pass through.
+    A page that is null, empty or has no article gives an empty text. Other columns pass through.
     """
     model = model or layout_model()
 
@@ -42,7 +42,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = 2_000) -> BoostedTrees:
-    """Fit a model to your own sites, on at most ``max_pages`` rows of ``html`` and its main ``text``.
+    """Fit a model to your own sites, on at most ``max_pages`` rows of ``html`` and main ``text``.
 
     The rows are drawn by a hash, skipping nulls and repeats, and join the built-in layouts.
     """
@@ -81,7 +81,7 @@ def decode_tree(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
-    """A node is positive if it or a descendant has a block whose text is a line of the main text."""
+    """A node is positive if its subtree has a block whose text is a line of the main text."""
     forest = Forest(html for html, _ in examples)
     is_main = np.zeros(len(forest.parents), bool)
     for pieces, (_, text) in zip(forest.pieces, examples):

@@ -42,7 +42,7 @@ def scan(html: str) -> Iterator[tuple[str, str, bool, str]]:
 
 
 def attributes(rest: str) -> dict[str, str]:
-    """The attributes in the rest of a tag, by lower-case name. Of repeated names the first counts."""
+    """A tag's attributes by lower-case name. Of repeated names the first counts."""
     found = reversed(_ATTRIBUTE.findall(rest))
     return {name.lower(): _decoded(a or b or c) for name, a, b, c in found}
 

@@ -37,10 +37,10 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Multi-index hashing (Norouzi et al., 2012) over b-bit MinHash signatures (Li and König, 2010).
+    """Multi-index hashing (Norouzi et al., 2012) over b-bit MinHash (Li and König, 2010).
 
-    A signature has ``chunks`` chunks of ``chunk_symbols`` one-byte symbols. If two signatures differ
-    in at most :attr:`max_distance` symbols, then by pigeonhole some chunk has at most
+    A signature has ``chunks`` chunks of ``chunk_symbols`` one-byte symbols. If two signatures
+    differ in at most :attr:`max_distance` symbols, then by pigeonhole some chunk has at most
     ``chunk_errors`` of the differences. Each chunk therefore gives one key for every way to blank
     out that many symbols, and two such signatures are certain to share a key.
     """

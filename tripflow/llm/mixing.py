@@ -27,7 +27,7 @@ class MixingTarget:
 
     ``entropy`` is the least entropy of the weights, as a part of that of equal weights.
     ``max_passes`` limits how often any source is repeated. ``budget`` is the number of tokens to
-    draw, by default as many as there are. Leave out ``entropy`` to flatten as far as the limit lets.
+    draw, by default as many as there are. An ``entropy`` of None flattens up to the limit.
     """
 
     entropy: float | None = 0.95
@@ -36,7 +36,7 @@ class MixingTarget:
 
     def __post_init__(self) -> None:
         if not 0 <= (self.entropy or 0) <= 1 or (self.budget or 0) < 0:
-            raise ValueError("The entropy must lie between 0 and 1, and the budget can't be negative.")
+            raise ValueError("The entropy must be from 0 to 1, and the budget not negative.")
 
     def exponent(self, sizes: np.ndarray, sources: np.ndarray) -> float:
         """The exponent for ``sources[i]`` sources of ``sizes[i]`` tokens each, by bisection."""
@@ -96,9 +96,8 @@ def source_weights(
     exponent = target.exponent(sizes, sources)
     budget = float(sizes @ sources if target.budget is None else target.budget)
     weight = F.pow("tokens", exponent) / float(sizes**exponent @ sources)
-    return totals.withColumns(
-        {"exponent": F.lit(exponent), "weight": weight, "budget": F.rint(weight * budget).cast("long")}
-    )
+    allotted = F.rint(weight * budget).cast("long")
+    return totals.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": allotted})
 
 
 def mix_sources(

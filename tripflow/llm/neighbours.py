@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm import arrays, tasks
+from tripflow.llm import arrays
 from tripflow.shipping import ship_library
 from tripflow.storage import broadcast_if_small, materialize
 
@@ -40,7 +40,7 @@ def nearest_neighbours(
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or that hold a
     null or non-finite value. Repeated candidates all count. Repeated queries count once, and
-    different queries with the same id get a list each. A block holds about ``block_values`` numbers.
+    different queries with the same id get a list each. A block has about ``block_values`` numbers.
     """
     if k < 1:
         raise ValueError("k must be positive.")
@@ -124,7 +124,9 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.T
     asking, ids, scores = map(np.concatenate, zip(*found))
     offsets = np.searchsorted(asking, np.arange(len(query_rows) + 1))
     lists = {"vec_ids": arrays.lists_of(ids, offsets), "scores": arrays.lists_of(scores, offsets)}
-    return pa.table({"query_id": query_rows["vec_id"], "query_key": query_rows["query_key"], **lists})
+    return pa.table(
+        {"query_id": query_rows["vec_id"], "query_key": query_rows["query_key"], **lists}
+    )
 
 
 def _surviving_pairs(

@@ -29,7 +29,9 @@ class _Site:
         self.telling = chance.choice((0, 0.7, 1, 1))
 
     def page(self) -> tuple[str, str]:
-        top = self.some((0.3, self.notice), (0.6, self.header), (0.6, self.menu), (0.4, self.advert))
+        top = self.some(
+            (0.3, self.notice), (0.6, self.header), (0.6, self.menu), (0.4, self.advert)
+        )
         column = self.some((0.15, self.menu)) + self.article()
         column += self.some((0.3, self.related), (0.4, self.comments), (0.15, self.form))
         if self.often(0.5):

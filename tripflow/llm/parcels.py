@@ -57,7 +57,9 @@ def deliver(
     schema: StructType | str,
 ) -> DataFrame:
     """Call ``receive`` with the rows of each ``shard`` and the parcels that are addressed to it."""
-    return shards.groupBy("shard").cogroup(parcels.groupBy("receiver")).applyInArrow(receive, schema)
+    return shards.groupBy("shard").cogroup(
+        parcels.groupBy("receiver")
+    ).applyInArrow(receive, schema)
 
 
 @dataclass(frozen=True)

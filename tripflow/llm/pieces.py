@@ -6,8 +6,6 @@ from itertools import pairwise
 
 import numpy as np
 
-from tripflow.llm import arrays
-
 NO_PIECE = -1
 
 _BASE = 0x9E3779B97F4A7C15

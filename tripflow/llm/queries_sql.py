@@ -8,7 +8,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(' ', one, other) AS shingle
-    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS one, unnest(words[2:]) AS other FROM worded)
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS one, unnest(words[2:]) AS other
+          FROM worded)
     WHERE other IS NOT NULL OR n = 1
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

@@ -32,7 +32,9 @@ COMMON_ANCHOR = 4096
 
 _SORTED_AT_ONCE = 64 * 1024
 _SPANS = ArrayType(StructType().add("start", "long").add("end", "long"))
-_RESULT = StructType().add("n_bytes", "long").add("removed_spans", _SPANS).add("kept_bytes", "binary")
+_RESULT = (
+    StructType().add("n_bytes", "long").add("removed_spans", _SPANS).add("kept_bytes", "binary")
+)
 # The windows from ``start`` on share the verdict of those from ``source`` on, or are repeats.
 _VERDICT = np.dtype([("start", np.int64), ("windows", np.int64), ("source", np.int64)])
 _REPEATED = -1
@@ -86,7 +88,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     names = docs.columns
     text = [name.lower() for name in names].index("text")
-    plain = [name if name.lower() in ("doc_id", "text") else f"c{i}" for i, name in enumerate(names)]
+    plain = [
+        name if name.lower() in ("doc_id", "text") else f"c{i}" for i, name in enumerate(names)
+    ]
     marked = docs.toDF(*plain).withColumn("has_text", F.col("text").isNotNull())
     found = find_repeats(marked, min_bytes, whole_characters=True)
     left = found.where((F.length("kept_bytes") > 0) | (F.col("n_bytes") == 0))

@@ -98,7 +98,7 @@ class Codec:
         # The pieces whose leading space may be the one that normalising puts before a text.
         self._opens_with_space = np.zeros(len(reader), bool)
         if reader.normalize("a").startswith(_SPACE_MARK):
-            self._opens_with_space[[n for piece, n in ids.items() if piece[0] == _SPACE_MARK]] = True
+            self._opens_with_space[list(ids.values())] = [piece[0] == _SPACE_MARK for piece in ids]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids for each text."""

@@ -93,7 +93,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, to which :func:`score_toxicity` gives under ``threshold``."""
+    """The rows that :func:`score_toxicity` puts under ``threshold``, with all their columns."""
     name = tasks.unused_name(docs, "scores")
     scored = tasks.spread(docs).withColumn(name, _scores(docs, lexicon))
     return scored.where(F.col(name)["score"] < threshold).drop(name)

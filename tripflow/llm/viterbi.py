@@ -44,7 +44,7 @@ class Segmenter:
         return data.view(np.int32)
 
     def _best_paths(self, words: np.ndarray) -> np.ndarray:
-        """:meth:`segment` for rows of code points. State ``p * count + w`` is word w after p of them."""
+        """:meth:`segment` for rows of code points. State ``p * count + w`` is word w at p."""
         count, length = words.shape
         lattice = self._table.lattice(words)
         lattice[:, :, 0][lattice[:, :, 0] == NO_PIECE] = self._unknown

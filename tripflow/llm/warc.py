@@ -26,7 +26,7 @@ _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 
 
 class Message:
-    """A first line, named fields and a body: the shape of both a WARC record and an HTTP response."""
+    """A first line, named fields and a body: the shape of WARC records and HTTP responses."""
 
     def __init__(self, data: bytes):
         head, self.body, *_ = *_HEADER_END.split(data, maxsplit=1), b""
