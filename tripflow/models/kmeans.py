@@ -1,7 +1,7 @@
 """Euclidean k-means in a handful of scans.
 
 MLlib's ``KMeans`` caches every trip as a vector, passes over them up to 25 times per model, and
-can fail when it finds fewer than k distinct points. Here two scans give good starting centres (see
+can fail when it finds fewer than k distinct points. Here one scan gives good starting centres (see
 :mod:`.seeding`). Lloyd passes over all points then move them until they have settled, usually in
 two more, and models that are fitted together share every scan.
 """

@@ -19,6 +19,8 @@ from tripflow.functions.literals import lookup
 # Per model number, its centres as the rows of a matrix.
 Centres = Mapping[int, np.ndarray]
 
+NOT_FINITE = "Points with NaN or infinite coordinates can't be clustered."
+
 PLAIN_SUM = "sum({x})"
 # Hundredths add up exactly in any order, and values with two decimals leave no remainder.
 ORDER_FREE_SUM = "sum(rint({x} * 100)) / 100 + sum({x} - rint({x} * 100) / 100)"
@@ -113,7 +115,7 @@ def tally(assigned: DataFrame, dimensions: int, summation: str = PLAIN_SUM) -> d
     for model, rows in groupby(clusters, lambda row: row.model):
         table = np.array([row.totals for row in rows])
         if not np.isfinite(table).all():
-            raise ValueError("Points with NaN or infinite coordinates can't be clustered.")
+            raise ValueError(NOT_FINITE)
         numbers, sizes, costs = table[:, :3].T
         tallies[model] = Tally(numbers.astype(int), sizes, costs, table[:, 3:] / sizes[:, None])
     return tallies

@@ -1,11 +1,13 @@
-"""Starting centres for k-means, found on a small weighted summary of each model's points.
+"""Starting centres for k-means, chosen from all points in one scan.
 
-The summary is a lightweight coreset (Bachem, Lucic and Krause, 2018): half of a point's chance to
-be in it is the same for all, and half grows with its squared distance from the mean. Its size
-doesn't depend on the number of points, and points far enough out to matter are certain to be in it.
+Every task picks candidates among its points by k-means|| (Bahmani et al., 2012) and replaces each
+candidate's members by their mean, weighted with their full count. Such summaries are merged in the
+same way (Guha et al., 2003), and weighted k-means on the last ones gives the start. No point is
+left out, and one that is far enough out to matter all but surely keeps a candidate to itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,69 +15,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.models import lloyd
+from tripflow.shipping import ship_library
 
-SUMMARY_POINTS = 3_000
-
-_ATTEMPTS = 3
-_STEPS = 25
+_DRAWS = 4
+_CANDIDATES_PER_CENTRE_AND_DRAW = 8
+_MERGED_AT_ONCE = 64
+_ATTEMPTS = 8
 
 
 def starting_centres(
     points: DataFrame, dimensions: int, counts: Sequence[int], seed: int
 ) -> dict[tuple[int, int], np.ndarray]:
     """For each model that has points and each k in ``counts``, at most k distinct centres."""
+    ship_library(points.sparkSession)
+    weighted = points.select("model", F.lit(1.0).alias("weight"), *lloyd.coordinates(dimensions))
+    summarise = partial(_summarise, k=max(counts), seed=seed)
+    summaries = weighted.mapInArrow(summarise, weighted.schema)
+    parts = weighted.rdd.getNumPartitions()
+    while parts > _MERGED_AT_ONCE:
+        parts = -(-parts // _MERGED_AT_ONCE)
+        summaries = summaries.repartition(parts).mapInArrow(summarise, weighted.schema)
+    table = np.reshape(sorted(summaries.collect()), (-1, 2 + dimensions))
+    if not np.isfinite(table).all():
+        raise ValueError(lloyd.NOT_FINITE)
+    return {
+        (int(model), k): _best_centres(table[table[:, 0] == model, 1:], k, seed)
+        for model in np.unique(table[:, 0])
+        for k in counts
+    }
+
+
+def _summarise(batches: Iterator[pa.RecordBatch], k: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Fold a partition into one summary per model: rows of a weight and a point."""
+    random, summaries = np.random.default_rng(seed), {}
+    for batch in batches:
+        models, *columns = (column.to_numpy() for column in batch.columns)
+        rows = np.column_stack(columns)
+        for model in np.unique(models).tolist():
+            own = summaries.setdefault(model, [])
+            own.append(_condense(rows[models == model], k, random))
+            if len(own) == _MERGED_AT_ONCE:
+                own[:] = [_condense(np.vstack(own), k, random)]
+    for model, own in summaries.items():
+        rows = _condense(np.vstack(own), k, random)
+        yield pa.record_batch([[model] * len(rows), *rows.T], schema=batch.schema)
+
+
+def _condense(rows: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Fewer rows with the same total weight and the same mean."""
+    per_draw = _CANDIDATES_PER_CENTRE_AND_DRAW * k
+    if not np.isfinite(rows).all():
+        return np.full_like(rows[:1], np.nan)
+    if len(rows) <= _DRAWS * per_draw:
+        return rows
+    weights, points = rows[:, 0], rows[:, 1:]
+    # Distances come from products, which are precise only near the origin.
+    near = points - points[weights.argmax()]
+    lengths = np.einsum("ij,ij->i", near, near)
+    gaps, labels = lengths, np.zeros(len(rows), np.int64)
+    for draw in range(_DRAWS):
+        if not (costs := gaps * weights).any():
+            break
+        picks = np.unique(random.choice(len(rows), per_draw, p=costs / costs.sum()))
+        offered = near @ (-2 * near[picks].T) + lengths[picks]
+        nearest = offered.argmin(axis=1)
+        distances = (offered[np.arange(len(rows)), nearest] + lengths).clip(0)
+        labels = np.where(distances < gaps, 1 + draw * per_draw + nearest, labels)
+        gaps = np.minimum(gaps, distances)
+    totals = np.bincount(labels, weights)
+    sums = np.column_stack([np.bincount(labels, weights * x) for x in points.T])
+    return np.column_stack([totals, sums / np.maximum(totals, 1)[:, None]])[totals > 0]
+
+
+def _best_centres(summary: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several runs of weighted k-means from a k-means++ start."""
+    weights, points, random = summary[:, 0], summary[:, 1:], np.random.default_rng(seed)
+
+    def assign(centres: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        gaps = np.array([np.square(points - centre).sum(axis=1) for centre in centres])
+        return gaps.argmin(axis=0), gaps.min(axis=0) * weights
+
+    def attempt() -> tuple[float, list[list[float]]]:
+        centres, costs, before = [], weights, np.inf
+        while len(centres) < k and costs.any():
+            centres.append(random.choice(points, p=costs / costs.sum()))
+            labels, costs = assign(centres)
+        while costs.sum() < before:
+            members = (labels == np.unique(labels)[:, None]) * weights
+            centres, before = members @ points / members.sum(axis=1)[:, None], costs.sum()
+            labels, costs = assign(centres)
+        return costs.sum(), centres.tolist()
 
-    # Defined in here so that it travels to the executors whole, and they need not have tripflow.
-    def search(key: tuple[pa.Scalar, ...], summary: pa.Table) -> pa.Table:
-        weights = summary["weight"].to_numpy()
-        sample = summary["point"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-        random = np.random.default_rng(seed)
-
-        def assign(centres: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-            gaps = np.array([np.square(sample - centre).sum(axis=1) for centre in centres])
-            return gaps.argmin(axis=0), gaps.min(axis=0) * weights
-
-        def attempt() -> tuple[float, list[list[float]]]:
-            centres, costs = [], weights
-            while len(centres) < key[1].as_py() and costs.any():
-                centres.append(random.choice(sample, p=costs / costs.sum()))
-                labels, costs = assign(centres)
-            for _ in range(_STEPS):
-                members = (labels == np.unique(labels)[:, None]) * weights
-                centres, before = members @ sample / members.sum(axis=1)[:, None], costs.sum()
-                labels, costs = assign(centres)
-                if costs.sum() >= 0.9999 * before:
-                    break
-            return costs.sum(), centres.tolist()
-
-        _, best = min(attempt() for _ in range(_ATTEMPTS))
-        return pa.table({"model": [key[0]], "k": [key[1]], "centres": [best]})
-
-    found = (
-        _summary(points, dimensions, seed)
-        .withColumn("k", F.explode(F.lit(list(counts))))
-        .groupBy("model", "k")
-        .applyInArrow(search, "model int, k int, centres array<array<double>>")
-    )
-    return {(model, k): np.array(centres) for model, k, centres in found.collect()}
-
-
-def _summary(points: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """About :data:`SUMMARY_POINTS` rows per model: a ``point`` and the ``weight`` it stands for."""
-    xs = lloyd.coordinates(dimensions)
-    length = " + ".join(f"{x} * {x}" for x in xs)
-    about_origin = points.selectExpr("*", "0 AS prediction", f"{length} AS sq_distance")
-    wholes = lloyd.tally(about_origin, dimensions)
-    rates = {}
-    for model, whole in wholes.items():
-        scatter = whole.costs[0] - whole.gains(np.zeros((1, dimensions)))[0]
-        above_rounding = scatter > 1e-9 * whole.costs[0]
-        rates[model] = (1 / whole.sizes[0], 1 / scatter if above_rounding else 0.0)
-    rate = lloyd.per_model(rates)
-    chance = F.least(F.lit(1.0), (rate[0] + rate[1] * F.col("sq_distance")) * (SUMMARY_POINTS / 2))
-    return (
-        lloyd.nearest(points, {model: whole.means for model, whole in wholes.items()})
-        .select("model", *xs, chance.alias("chance"), F.rand(seed).alias("draw"))
-        .where(F.col("draw") < F.col("chance"))
-        .select("model", F.array(*xs).alias("point"), (1 / F.col("chance")).alias("weight"))
-    )
+    return np.array(min(attempt() for _ in range(_ATTEMPTS))[1])
