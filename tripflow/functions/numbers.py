@@ -24,12 +24,23 @@ def cents(amount: str) -> Column:
     """Column ``amount`` in whole cents, rounded half away from zero as it reads in decimal.
 
     Binary arithmetic settles nearly every row. Only amounts close to a half cent, such as 1.005,
-    take the far slower decimal rounding.
+    take the far slower decimal rounding. An amount whose cents exceed 64 bits counts as null.
     """
     scaled = F.col(amount) * 100
     nearest = F.rint(scaled)
     decimal = F.rint(F.round(amount, 2) * 100)
-    return F.when(F.abs(scaled - nearest) < 0.49, nearest).otherwise(decimal).cast("bigint")
+    return F.when(F.abs(scaled - nearest) < 0.49, nearest).otherwise(decimal).try_cast("bigint")
+
+
+def order_free_sum(value: Column) -> Column:
+    """The sum of non-negative doubles, with the same last digit in whatever order they come.
+
+    Whole parts and fractions are added as integers. Values from 1e25 on fall back to a plain sum.
+    """
+    fraction, steps = value % 1, 2.0**52
+    wholes = F.try_sum((value - fraction).try_cast("decimal(38, 0)")).cast("double")
+    fractions = F.sum((fraction * steps).cast("bigint").cast("decimal(20, 0)")).cast("double")
+    return F.when(F.max(value) < 1e25, wholes + fractions / steps).otherwise(F.sum(value))
 
 
 def zero_if_null(value: Column | str) -> Column:

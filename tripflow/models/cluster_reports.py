@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.functions.numbers import zero_if_null
+from tripflow.functions.literals import lookup
+from tripflow.functions.numbers import order_free_sum, zero_if_null
 from tripflow.functions.plausibility import has_plausible_distance, has_plausible_fare
 from tripflow.models import lloyd
 from tripflow.models.features import FEATURES, FEATURES_WITHOUT_HOUR, standardised, trip_features
@@ -74,27 +75,37 @@ def repeatable_clusters(
     Trips start in the distance bands that ``miles`` divides, and then move ``passes`` times to the
     nearest mean. A cluster that empties is gone. Passes that could change nothing are skipped.
     """
-    dimensions = len(FEATURES)
-    points = lloyd.for_models(lloyd.with_coordinates(usable, FEATURES), [0])
-    band = sum((F.col("distance") >= limit).cast("int") for limit in miles)
-    assigned = points.withColumns({"prediction": band, "sq_distance": F.lit(0.0)})
-    numbers, centres = np.arange(len(miles) + 1), None
-    for _ in range(passes):
-        found = lloyd.tally(assigned, dimensions, lloyd.ORDER_FREE_SUM).get(0)
-        if found is None or np.array_equal(found.means, centres):
-            break
-        numbers, centres = numbers[found.numbers], found.means
-        assigned = lloyd.nearest(points, {0: centres})
-
-    xs = lloyd.coordinates(dimensions)
-    means = ", ".join(f"({lloyd.ORDER_FREE_SUM.format(x=x)}) / count(*)" for x in xs)
-    variance = " + ".join(f"var_pop({x})" for x in xs)
-    clusters = assigned.groupBy("prediction").agg(
-        F.count("*").alias("trips"),
-        F.expr(f"array({means})").alias("centre"),
-        F.expr(f"({variance}) * count(*)").alias("cost"),
-    )
-    return clusters.withColumn("prediction", F.get(F.lit(numbers.tolist()), "prediction"))
+    dimensions, xs = len(FEATURES), lloyd.coordinates(len(FEATURES))
+    band = sum((F.col(xs[FEATURES.index("distance")]) >= limit).cast("int") for limit in miles)
+    # Decoding the trips would cost more than a pass, so the coordinates are kept for all of them.
+    coordinates = lloyd.with_coordinates(usable, FEATURES).select(*xs).persist()
+    try:
+        points = lloyd.for_models(coordinates, [0])
+        assigned = points.withColumns({"prediction": band, "sq_distance": F.lit(0.0)})
+        numbers, centres = np.arange(len(miles) + 1), None
+        for passes_left in range(passes, -1, -1):
+            found = lloyd.tally(assigned, dimensions, lloyd.ORDER_FREE_SUM).get(0)
+            if found is None or not passes_left or np.array_equal(found.means, centres):
+                break
+            numbers, centres = numbers[found.numbers], found.means
+            assigned = lloyd.nearest(points, {0: centres})
+
+        means = dict(zip(found.numbers.tolist(), found.means.tolist())) if found else {}
+        centre = lookup(means, "prediction", "array<double>")
+        misfit = " + ".join(f"pow({x} - centre[{index}], 2D)" for index, x in enumerate(xs))
+        return materialize(
+            assigned.withColumn("centre", centre)
+            .withColumn("misfit", F.expr(misfit))
+            .groupBy("prediction")
+            .agg(
+                F.count("*").alias("trips"),
+                centre.alias("centre"),
+                order_free_sum(F.col("misfit")).alias("cost"),
+            )
+            .withColumn("prediction", F.get(F.lit(numbers.tolist()), "prediction"))
+        )
+    finally:
+        coordinates.unpersist()
 
 
 def cluster_drift(model: ClusterModel, usable: DataFrame) -> DataFrame:
