@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, trip
 from tripflow.functions import clock, numbers
 from tripflow.operators import demand, extremes, flows, leaderboards, ranking, routes, timing
-from tripflow.operators.fares import trip_profile
+from tripflow.operators.fares import route_fare_outliers, trip_profile, zone_hourly_earnings
+from tripflow.operators.pooling import shareable_rides
 from tripflow.operators.prepare import stack_months, tag_month
 
 RANKED_ROUTES = "month int, rank int, src string, dst string, count bigint"
@@ -115,6 +116,48 @@ def test_a_day_without_any_trip_is_unusual(make_trips, zones):
     assert_same_rows(found, [("North", mondays[4].date(), 0, 30.0, 8, True)])
 
 
+def test_a_collapse_on_the_last_day_of_a_single_month_is_unusual(make_trips, zones):
+    days = [at("2023-01-01 08:00") + timedelta(days=day) for day in range(31)]
+    stray = at("2003-01-01 08:00")
+    trips = make_trips([trip(start=day) for day in [*days[:-1] * 30, days[-1], stray]])
+    found = {row.pu_date: row[2:] for row in demand.unusual_demand_days(trips, zones).collect()}
+    assert found.pop(days[-1].date()) == (1, 30.0, 4, True)
+    assert found.pop(stray.date()) == (1, None, 0, None)
+    assert [unusual for *_, unusual in found.values()] == [False] * 30
+
+
+def test_days_without_pickups_lower_what_is_usual(make_trips, zones):
+    mondays = [at("2023-01-02 08:00") + timedelta(weeks=week) for week in range(5)]
+    rows = [*(trip(start=day) for day in mondays), *[trip(src=None, start=mondays[0])] * 2]
+    found = demand.unusual_demand_days(make_trips(rows), zones).where("pu_borough IS NULL")
+    assert_same_rows(found.select("pickups", "usual"), [(2, 0.0)] + [(0, 0.0)] * 28)
+
+
+def test_a_zone_with_one_trip_is_listed_after_the_well_known_ones(make_trips, zones):
+    trips = make_trips([*[trip()] * 20, trip(src=2, total_amount=50.0)])
+    assert_same_rows(
+        zone_hourly_earnings(trips, zones).drop("daypart"),
+        [("Alpha", 20, 60.0, 9.0, False, 1), ("Beta", 1, 300.0, 9.0, True, 2)],
+    )
+
+
+def test_an_amount_too_large_for_cents_counts_as_missing(make_trips):
+    trips = make_trips([*[trip()] * 20, trip(total_amount=1e17), trip(total_amount=99.0)])
+    assert [row.fare_cents for row in route_fare_outliers(trips).collect()] == [9900]
+
+
+def test_partners_are_found_across_midnight_and_up_to_the_exact_limit(make_trips, zones):
+    def ride(seconds, party):
+        start = at("2023-01-02 00:00") + timedelta(seconds=seconds)
+        return trip(start=start, end=start + timedelta(minutes=9), passenger_count=party)
+
+    rows = [ride(-100, 1), ride(-100, 1), ride(200, 3), ride(200.000001, 1), ride(0, 4), ride(0, 2)]
+    assert_same_rows(
+        shareable_rides(make_trips(rows), zones),
+        [(1, 2, "evening", 1, 1, 2), (1, 2, "midnight", 4, 3, 6)],
+    )
+
+
 def test_one_slice_of_the_daypart_counts(make_trips, zones):
     trips = make_trips([trip(1), trip(2), trip(2), trip(2, start="2023-02-01 20:00")])
     found = leaderboards.slice_pickups(demand.pickups_by_daypart(trips, zones), 2, "morning")

@@ -14,6 +14,8 @@ from tripflow.functions.literals import literal
 # The parts of the day, each with its first and last hour.
 DAYPARTS = {"midnight": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
 
+_EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
+
 
 def hour_of_day(ts: Column | str) -> Column:
     """The hour, 0 to 23."""
@@ -55,4 +57,9 @@ def minutes_between(start: str, end: str) -> Column:
 
 def epoch_seconds(ts: str) -> Column:
     """Whole wall-clock seconds since the start of 1970, for cutting time into equal slices."""
-    return (F.col(ts) - F.expr("timestamp_ntz '1970-01-01 00:00:00'")).cast("bigint")
+    return (F.col(ts) - F.expr(_EPOCH)).cast("bigint")
+
+
+def epoch_micros(ts: str) -> Column:
+    """Wall-clock microseconds since the start of 1970, for exact ranges of time."""
+    return ((F.col(ts) - F.expr(_EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("bigint")

@@ -11,6 +11,7 @@ from tripflow.functions import clock
 from tripflow.functions.numbers import cents, zero_if_null
 from tripflow.operators.enrich import with_daypart, with_pickup_zone, with_zone_names
 from tripflow.operators.prepare import count_ends, trip_ends
+from tripflow.storage import materialize
 
 
 def count_pickups(trips: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
@@ -75,32 +76,58 @@ def daily_pickup_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def unusual_demand_days(
-    trips: DataFrame, zones: DataFrame, weeks: int = 4, min_change: float = 0.3
+    trips: DataFrame, zones: DataFrame, weeks: int = 4, min_change: float = 0.3, min_days: int = 3
 ) -> DataFrame:
     """Each borough's daily pickups against what is ``usual``, to find storms, feasts and outages.
 
-    Usual is the median of the same weekday up to ``weeks`` before and after. A day is judged if
-    most of those days had pickups, even if it had none itself. It is ``unusual`` if it is off by
-    more than ``min_change`` and by more than chance explains: four Poisson deviations.
+    Every borough gets a row for every day of the period that the data covers, with or without
+    pickups, and for its stray days outside it. Usual is the median of the same weekday up to
+    ``weeks`` before and after, within the period. A day is ``unusual`` if it is off by more than
+    ``min_change`` and by more than chance explains: four Poisson deviations. The verdict is null
+    for stray days and for those with fewer than ``min_days`` to compare with.
     """
     timed = trips.where(F.col("pickup_ts").isNotNull())
     by_id = timed.groupBy("src_id", F.to_date("pickup_ts").alias("day")).count()
     week, count, usual = F.col("week"), F.col("count"), F.col("usual")
-    allowed = F.greatest(usual * min_change, F.sqrt(usual) * 4)
+    days = materialize(
+        with_pickup_zone(by_id, zones).groupBy("pu_borough", "day").agg(F.sum(count).alias("count"))
+    )
+    first, last = _covered_period(days)
+    blanks = days.select("pu_borough").distinct().select("*", F.explode(F.sequence(first, last)))
+    reach = F.when(F.col("day").between(first, last), weeks).otherwise(0)
+    is_off = F.abs(F.col("pickups") - usual) > F.greatest(usual * min_change, F.sqrt(usual) * 4)
     return (
-        with_pickup_zone(by_id, zones)
+        days.union(blanks.withColumn("count", F.lit(0)))
         .groupBy("pu_borough", "day")
         .agg(F.sum(count).alias("count"))
-        .withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
-        .groupBy("pu_borough", F.date_add("day", week * 7).alias("pu_date"))
+        .withColumn("week", F.explode(F.sequence(-reach, reach)))
+        .withColumn("pu_date", F.date_add("day", week * 7))
+        .where((week == 0) | F.col("pu_date").between(first, last))
+        .groupBy("pu_borough", "pu_date")
         .agg(
-            F.sum(F.when(week == 0, count).otherwise(0)).alias("pickups"),
+            F.sum(F.when(week == 0, count)).alias("pickups"),
             F.median(F.when(week != 0, count)).alias("usual"),
             F.count_if(week != 0).alias("days_compared"),
         )
-        .where(F.col("days_compared") > weeks)
-        .withColumn("unusual", F.abs(F.col("pickups") - usual) > allowed)
+        .withColumn("unusual", F.when(F.col("days_compared") >= min_days, is_off))
+    )
+
+
+def _covered_period(days: DataFrame) -> tuple[Column, Column]:
+    """The first and the last day with pickups in the calendar months that the data is about.
+
+    Late rows and bad clocks scatter a few trips over other months. So the months run from the
+    first to the last one in which some day has a tenth of the pickups of an average trip's day.
+    """
+    day, count = F.col("day"), F.col("count")
+    totals = days.groupBy(day).agg(F.sum(count).cast("double").alias("count"))
+    typical = totals.agg(F.sum(count * count) / F.sum(count)).scalar()
+    months = totals.groupBy(F.trunc(day, "month")).agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.max(count).alias("busiest")
     )
+    period = months.where(F.col("busiest") * 10 >= typical).agg(F.min("first"), F.max("last"))
+    first, last = (F.lit(end).cast("date") for end in period.first())
+    return first, last
 
 
 def zone_net_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:

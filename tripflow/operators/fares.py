@@ -42,8 +42,8 @@ def trip_profile(trips: DataFrame, by: str) -> DataFrame:
 def zone_hourly_earnings(trips: DataFrame, zones: DataFrame, min_trips: int = 20) -> DataFrame:
     """Rank pickup zones in each part of the day by what a cab takes per hour with a rider.
 
-    A busy zone of short, slow rides can pay less than a quiet one. Only plausible trips count, and
-    only zones with at least ``min_trips`` of them.
+    A busy zone of short, slow rides can pay less than a quiet one. Only plausible trips count. A
+    zone with fewer than ``min_trips`` of them is marked as ``thin`` and ranks after the others.
     """
     paid = trips.where(has_plausible_fare() & has_plausible_distance() & has_plausible_duration())
     by_id = (
@@ -64,9 +64,9 @@ def zone_hourly_earnings(trips: DataFrame, zones: DataFrame, min_trips: int = 20
             (F.sum("takings") / F.sum("hours")).alias("fare_per_hour"),
             (F.sum("miles") / F.sum("hours")).alias("miles_per_hour"),
         )
-        .where(F.col("trips") >= min_trips)
+        .withColumn("thin", F.col("trips") < min_trips)
     )
-    return ranked(rates, largest_first("fare_per_hour", "pu_zone"), ["daypart"])
+    return ranked(rates, [F.asc("thin"), *largest_first("fare_per_hour", "pu_zone")], ["daypart"])
 
 
 def typical_fares(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -83,9 +83,8 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 20, reach: int = 3) -
     Pairs with fewer than ``min_trips`` fares have no usual price and give no outliers.
     """
     pair = ["src_id", "dst_id"]
-    fares = trips.dropna(subset=[*pair, "total_fare"]).select(
-        "month", *pair, "pickup_ts", cents("total_fare").alias("fare_cents")
-    )
+    fares = trips.select("month", *pair, "pickup_ts", cents("total_fare").alias("fare_cents"))
+    fares = fares.dropna(subset=[*pair, "fare_cents"])
     quartiles = histogram_quantiles(
         fares.groupBy(*pair, "fare_cents").count(),
         pair,

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import demand, fares, leaderboards, timing
+from tripflow.operators import demand, fares, leaderboards, pooling, timing
 from tripflow.operators.ranking import sort_by_volume
 from tripflow.sources.reports import export
 from tripflow.sources.tables import TripData
@@ -121,3 +121,9 @@ def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's greatest number of trips under way at once: the fleet that the day needed."""
     return timing.peak_concurrent_trips(TripData(spark, data_dir).trips)
+
+
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where pooling could save cabs: rides within five minutes of another on the same route."""
+    data = TripData(spark, data_dir)
+    return pooling.shareable_rides(data.trips, data.zones)

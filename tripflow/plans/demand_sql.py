@@ -98,17 +98,28 @@ UNUSUAL_DEMAND_DAYS = f"""
 WITH days AS (
     SELECT pu_borough, tpep_pickup_datetime::DATE AS day, count(*) AS n
     FROM {NAMED} WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL),
-calendar AS (
-    SELECT DISTINCT pu_borough, day + unnest(range(-28, 29))::INT AS pu_date FROM days),
+totals AS (SELECT day, sum(n) AS n FROM days GROUP BY day),
+period AS (
+    SELECT min(day) AS opens, max(day) AS closes FROM totals
+    WHERE date_trunc('month', day) IN (
+        SELECT date_trunc('month', day) FROM totals
+        WHERE n * 10 >= (SELECT sum(n * n) / sum(n) FROM totals))),
+covered AS (
+    SELECT c.pu_borough, c.day, coalesce(n, 0) AS n
+    FROM (SELECT DISTINCT pu_borough, opens + unnest(range(closes - opens + 1))::INT AS day
+          FROM (SELECT DISTINCT pu_borough FROM days), period) c
+    LEFT JOIN days d ON c.pu_borough IS NOT DISTINCT FROM d.pu_borough AND c.day = d.day),
 compared AS (
-    SELECT c.pu_borough, pu_date, coalesce(max(n) FILTER (day = pu_date), 0) AS pickups,
-           median(n) FILTER (day <> pu_date) AS usual,
-           count(*) FILTER (day <> pu_date) AS days_compared
-    FROM calendar c JOIN days d ON c.pu_borough IS NOT DISTINCT FROM d.pu_borough
-        AND isodow(day) = isodow(pu_date) AND abs(day - pu_date) <= 28
-    GROUP BY ALL)
-SELECT *, abs(pickups - usual) > greatest(0.3 * usual, 4 * sqrt(usual)) AS unusual
-FROM compared WHERE days_compared > 4"""
+    SELECT a.pu_borough, a.day AS pu_date, a.n AS pickups, median(b.n) AS usual,
+           count(b.n) AS days_compared
+    FROM covered a LEFT JOIN covered b ON a.pu_borough IS NOT DISTINCT FROM b.pu_borough
+        AND isodow(a.day) = isodow(b.day) AND abs(a.day - b.day) BETWEEN 7 AND 28
+    GROUP BY ALL
+    UNION ALL
+    SELECT pu_borough, day, n, NULL, 0 FROM days, period WHERE day NOT BETWEEN opens AND closes)
+SELECT *, CASE WHEN days_compared >= 3
+               THEN abs(pickups - usual) > greatest(0.3 * usual, 4 * sqrt(usual)) END AS unusual
+FROM compared"""
 
 ZONE_HOURLY_EARNINGS = f"""
 WITH timed AS (
@@ -116,13 +127,13 @@ WITH timed AS (
     FROM {NAMED}),
 rates AS (
     SELECT daypart, pu_zone, count(*) AS trips, sum(total_amount) / sum(hours) AS fare_per_hour,
-           sum(trip_distance) / sum(hours) AS miles_per_hour
+           sum(trip_distance) / sum(hours) AS miles_per_hour, count(*) < 20 AS thin
     FROM timed
     WHERE total_amount > 0 AND total_amount <= 1000 AND trip_distance > 0 AND trip_distance <= 100
       AND hours > 0 AND hours <= 3
-    GROUP BY ALL HAVING count(*) >= 20)
+    GROUP BY ALL)
 SELECT *, row_number() OVER (
-    PARTITION BY daypart ORDER BY fare_per_hour DESC, pu_zone NULLS LAST)::INT AS rank
+    PARTITION BY daypart ORDER BY thin, fare_per_hour DESC, pu_zone NULLS LAST)::INT AS rank
 FROM rates"""
 
 NEXT_PICKUP_WAIT = f"""
@@ -143,3 +154,20 @@ levels AS (SELECT *, sum(step) OVER (ORDER BY ts) AS under_way FROM events)
 SELECT ts::DATE AS pu_date, count(*) AS pickups, max(under_way)::BIGINT AS peak,
        first(ts ORDER BY under_way DESC, ts) AS peak_ts
 FROM levels WHERE step = 1 GROUP BY ALL"""
+
+SHAREABLE_RIDES = f"""
+WITH rides AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS ride
+    FROM (SELECT DISTINCT pulocationid AS src_id, dolocationid AS dst_id, daypart, passenger_count,
+                 epoch_us(tpep_pickup_datetime) AS start, tpep_dropoff_datetime
+          FROM {NAMED}
+          WHERE tpep_dropoff_datetime > tpep_pickup_datetime AND passenger_count >= 1
+            AND pu_zone NOT IN ('NV', 'NA') AND do_zone NOT IN ('NV', 'NA')))
+SELECT src_id, dst_id, daypart, count(*) AS rides, count(*) FILTER (others > 0) AS shareable,
+       sum(others)::BIGINT AS partners
+FROM (SELECT a.ride, a.src_id, a.dst_id, a.daypart, count(b.ride) AS others
+      FROM rides a LEFT JOIN rides b ON a.src_id = b.src_id AND a.dst_id = b.dst_id
+          AND a.ride <> b.ride AND abs(a.start - b.start) <= 300e6
+          AND a.passenger_count::BIGINT + b.passenger_count <= 4
+      GROUP BY ALL)
+GROUP BY ALL"""
