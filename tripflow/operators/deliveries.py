@@ -46,29 +46,33 @@ def delivery_diff(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_edits(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per corrected month and raw column, in how many rides the correction ``edited`` it.
+    """Per corrected month and raw column, in how many records the correction ``edited`` it.
 
-    A ride is known by its two times and locations. It was edited if exactly one of its records
-    vanished and exactly one appeared.
+    A ride is known by its two times and locations, in which null equals null. Copies count: where
+    a ride loses copies of one record and gains copies of another, they pair off as edits. If it
+    loses or gains several different records, nothing tells which became which, and its edits are
+    counted in a row with a null ``column_name``.
     """
     corrected, _ = _compare(raw, deliveries)
-    vanished, appeared = F.col("new") == 0, F.col("old") == 0
+    lost = F.col("old") - F.col("new")
+    vanished, appeared = lost > 0, lost < 0
     editable = [name for name in RAW_COLUMNS if name not in RIDE]
     before, after = F.col("before"), F.col("after")
     changed = [F.when(~before[name].eqNullSafe(after[name]), name) for name in editable]
+    names = F.explode_outer(F.when(F.col("paired"), F.array_compact(F.array(*changed))))
     return (
         corrected.where(vanished | appeared)
-        .dropna(subset=RIDE)
         .groupBy("month", *RIDE)
         .agg(
             F.max_by(F.struct(*editable), vanished).alias("before"),
             F.max_by(F.struct(*editable), appeared).alias("after"),
-            ((F.count_if(vanished) == 1) & (F.count_if(appeared) == 1)).alias("paired"),
+            F.least(*(F.sum(F.greatest(side, F.lit(0))) for side in (lost, -lost))).alias("edits"),
+            (F.count("*") == 2).alias("paired"),
         )
-        .where("paired")
-        .select("month", F.explode(F.array_compact(F.array(*changed))).alias("column_name"))
+        .where(F.col("edits") > 0)
+        .select("month", "edits", names.alias("column_name"))
         .groupBy("month", "column_name")
-        .agg(F.count("*").alias("edited"))
+        .agg(F.sum("edits").alias("edited"))
     )
 
 

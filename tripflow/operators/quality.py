@@ -84,25 +84,31 @@ def duplicate_trips(raw: DataFrame) -> DataFrame:
 def refund_reconciliation(raw: DataFrame) -> DataFrame:
     """Each refunded ride and ``amount``, with its ``refunds`` and the equal ``charges`` they undo.
 
-    ``status`` is 'matched', 'refunded_too_often', or 'no_charge' if none is found in any month.
+    A ride is known by its two times and locations, in which null equals null. ``status`` is
+    'matched', 'refunded_too_often', 'no_charge' if none is found in any month, or 'unidentified'
+    if all four are null, so that a charge of the same amount proves nothing.
     """
-    keys, total = [*RIDE, "amount"], F.col("total_amount")
-    amounts = raw.withColumn("amount", F.abs(total))
-    refunded = amounts.where(total < 0).groupBy(*keys)
-    refunds = materialize(refunded.agg(F.count("*").alias("refunds")))
+    total = F.col("total_amount")
+    # Inside a struct, nulls join like any other value.
+    keyed = raw.select(F.struct(*RIDE, F.abs(total).alias("amount")).alias("ride"), total)
+    refunds = materialize(keyed.where(total < 0).groupBy("ride").agg(F.count("*").alias("refunds")))
     charges = (
-        amounts.where(total > 0)
-        .join(broadcast_if_small(refunds), keys, "left_semi")
-        .groupBy(*keys)
+        keyed.where(total > 0)
+        .join(broadcast_if_small(refunds), "ride", "left_semi")
+        .groupBy("ride")
         .agg(F.count("*").alias("charges"))
     )
     status = (
-        F.when(F.col("charges").isNull(), "no_charge")
+        F.when(F.expr(" AND ".join(f"{name} IS NULL" for name in RIDE)), "unidentified")
+        .when(F.col("charges") == 0, "no_charge")
         .when(F.col("charges") < F.col("refunds"), "refunded_too_often")
         .otherwise("matched")
     )
-    matched = refunds.join(charges, keys, "left")
-    return matched.withColumns({"charges": zero_if_null("charges"), "status": status})
+    return (
+        refunds.join(charges, "ride", "left")
+        .select("ride.*", "refunds", zero_if_null("charges").alias("charges"))
+        .withColumn("status", status)
+    )
 
 
 def stray_month_trips(raw: DataFrame) -> DataFrame:

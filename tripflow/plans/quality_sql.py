@@ -72,22 +72,27 @@ DELIVERY_EDITS = f"""
 WITH delivered AS (SELECT {RAW}, file_month FROM {LATEST_DELIVERIES}),
 filed AS (SELECT {RAW}, file_month FROM trips),
 vanished AS (
-    FROM (FROM filed EXCEPT FROM delivered)
-    QUALIFY count(*) OVER (PARTITION BY file_month, {_RIDE}) = 1),
+    SELECT *, (file_month, {_RIDE})::VARCHAR AS ride, count(*) AS copies
+    FROM (FROM filed EXCEPT ALL FROM delivered) GROUP BY ALL),
 appeared AS (
-    FROM (FROM delivered EXCEPT FROM filed)
-    QUALIFY count(*) OVER (PARTITION BY file_month, {_RIDE}) = 1)
-SELECT month, column_name, count(*) AS edited
-FROM (SELECT file_month AS month, unnest([{_CHANGED}]) AS column_name
-      FROM vanished a JOIN appeared b USING (file_month, {_RIDE}))
-WHERE column_name IS NOT NULL GROUP BY ALL"""
+    SELECT *, (file_month, {_RIDE})::VARCHAR AS ride, count(*) AS copies
+    FROM (FROM delivered EXCEPT ALL FROM filed) GROUP BY ALL),
+rides AS (
+    SELECT a.file_month AS month, ride,
+           if(count(*) = 1, list_distinct(any_value([{_CHANGED}])), [NULL]) AS names
+    FROM vanished a JOIN appeared b USING (ride) GROUP BY ALL)
+SELECT month, column_name, sum(least(lost, gained))::BIGINT AS edited
+FROM (SELECT month, ride, unnest(names) AS column_name FROM rides)
+JOIN (SELECT ride, sum(copies) AS lost FROM vanished GROUP BY ride) USING (ride)
+JOIN (SELECT ride, sum(copies) AS gained FROM appeared GROUP BY ride) USING (ride)
+GROUP BY ALL"""
 
 REFUND_RECONCILIATION = f"""
-SELECT *, CASE WHEN charges = 0 THEN 'no_charge'
+SELECT *, CASE WHEN {" AND ".join(f"{c} ISNULL" for c in RIDE)} THEN 'unidentified'
+               WHEN charges = 0 THEN 'no_charge'
                WHEN charges < refunds THEN 'refunded_too_often' ELSE 'matched' END AS status
 FROM (SELECT {_RIDE}, abs(total_amount) AS amount, count(*) FILTER (total_amount < 0) AS refunds,
-             count(*) FILTER (total_amount > 0 AND {" AND ".join(f"{c} NOTNULL" for c in RIDE)})
-                 AS charges
+             count(*) FILTER (total_amount > 0) AS charges
       FROM trips GROUP BY ALL)
 WHERE refunds > 0"""
 
