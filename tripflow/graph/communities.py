@@ -6,14 +6,18 @@ moves stop paying, the communities become the nodes of the next level. Several t
 Spark jobs, told apart by a ``trial`` column, and the best one is kept.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.numbers import zero_if_null
 from tripflow.graph.trip_graph import edge_ends
-from tripflow.storage import broadcast_if_small, materialize, materialize_measured
+from tripflow.storage import broadcast_if_small, materialize, materialize_measured, release
 
 _MOVES_TO_SMALLER_PERCENT = 30
-_MAX_SWEEPS = 50
+# Simultaneous moves can undo each other, so one sweep without a gain doesn't end a level.
+_SWEEPS_WITHOUT_GAIN = 6
 
 
 def zone_communities(
@@ -34,13 +38,15 @@ def zone_communities(
     members = edge_ends(edges).select(each_trial, "zone", F.xxhash64("zone").alias("node"))
 
     while (placed := _move_nodes(links, total, tolerance * trials, seed)) is not None:
-        links = _merge_links(_relabel(_relabel(links, placed, "a"), placed, "b"))
+        links, finer = _merge_links(_relabel(_relabel(links, placed, "a"), placed, "b")), links
+        release(finer)
         members = _relabel(members, placed, "node")
         seed += 1
 
     inside = F.col("weight") / total - (F.col("degree") / total) ** 2
     scores = links.where(F.col("a") == F.col("b")).groupBy("trial").agg(F.sum(inside).alias("q"))
     best, modularity = scores.orderBy(F.desc("q"), "trial").first() or (0, 0.0)
+    release(links)
     chosen = members.where(F.col("trial") == best)
     names = chosen.groupBy("node").agg(F.min("zone").alias("community"))
     named = chosen.join(names, "node")
@@ -66,27 +72,39 @@ def _relabel(df: DataFrame, placed: DataFrame, node: str) -> DataFrame:
 
 
 def _move_nodes(links: DataFrame, total: float, tolerance: float, seed: int) -> DataFrame | None:
-    """Each ``node``'s ``community`` after one level of sweeps; None if no move is worth making."""
+    """Each ``node``'s ``community`` after one level of sweeps; None if no move is worth making.
+
+    Sweeps go on for as long as the measured modularity rises. If it stalls while moves still seem
+    to pay, the nodes are only trading places, and the best placement so far is taken.
+    """
     placed = links.where(F.col("a") == F.col("b")).select("trial", "a", "b", "degree")
     placed = placed.toDF("trial", "node", "community", "volume")
     # With each node's links kept together, no sweep has to shuffle them again.
     tasks = links.sparkSession.sparkContext.defaultParallelism
     by_node = links.repartition(tasks, "trial", "a").persist()
     try:
-        for sweep in range(_MAX_SWEEPS):
-            placed, promised = materialize_measured(
-                _sweep(by_node, placed, total, seed * _MAX_SWEEPS + sweep), gain=F.sum("gain")
+        best, best_sweep, best_standing = placed, 0, float("-inf")
+        for sweep in count():
+            moved, measured = materialize_measured(
+                _sweep(by_node, placed, total, F.lit([seed, sweep])),
+                gain=zero_if_null(F.sum("gain")),
+                standing=zero_if_null(F.sum("standing")),
             )
-            if (promised["gain"] or 0) <= tolerance:
-                return placed if sweep else None
-        return placed
+            if measured["standing"] > best_standing + 1e-12:
+                best, best_sweep, best_standing, placed = placed, sweep, measured["standing"], best
+            release(placed)
+            if measured["gain"] <= tolerance or sweep - best_sweep >= _SWEEPS_WITHOUT_GAIN:
+                release(moved)
+                return best if best_sweep else None
+            placed = moved
     finally:
         by_node.unpersist()
 
 
-def _sweep(links: DataFrame, placed: DataFrame, total: float, seed: int) -> DataFrame:
+def _sweep(links: DataFrame, placed: DataFrame, total: float, dice: Column) -> DataFrame:
     """Move nodes, and give each the ``gain`` in modularity that its best move promised.
 
+    The nodes' ``standing`` adds up to the modularity of ``placed``, less a constant of the level.
     A community's ``volume`` is the sum of its nodes' degrees, and ``total`` that of all nodes.
     """
     loop, degree = F.col("a") == F.col("b"), F.col("degree")
@@ -103,10 +121,11 @@ def _sweep(links: DataFrame, placed: DataFrame, total: float, seed: int) -> Data
             F.max_by(option, F.struct("fit", "home", "community")).alias("best"),
             F.max_by(option, "home").alias("current"),
             ((F.max("fit") - F.max_by("fit", "home")) * 2 / total).alias("gain"),
+            (F.max_by("fit", "home") / total).alias("standing"),
         )
     )
-    lucky = F.pmod(F.hash("trial", "node", F.lit(seed)), F.lit(100)) < _MOVES_TO_SMALLER_PERCENT
+    lucky = F.pmod(F.hash("trial", "node", dice), F.lit(100)) < _MOVES_TO_SMALLER_PERCENT
     chosen = F.when(lucky, F.col("best")).otherwise(F.greatest("best", "current"))
     volume = F.sum(degree).over(Window.partitionBy("trial", "community"))
     moved = choices.withColumn("community", chosen["community"])
-    return moved.select("trial", "node", "community", volume.alias("volume"), "gain")
+    return moved.select("trial", "node", "community", volume.alias("volume"), "gain", "standing")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.graph.trip_graph import edge_ends
 from tripflow.operators.ranking import largest_first, top_k
-from tripflow.storage import broadcast_if_small, materialize, materialize_measured
+from tripflow.storage import broadcast_if_small, materialize, materialize_measured, release
 
 _STEPS_PER_CHECK = 4
 
@@ -48,12 +48,16 @@ def strong_components(zones: DataFrame, edges: DataFrame) -> DataFrame:
     """
     forward, label, marks = F.col("forward"), F.col("label"), F.col("marks")
     ahead, behind = F.max(F.when(forward, label)), F.max(F.when(~forward, label))
-    links, found = materialize(_links(edges)), []
+    links = stored = materialize(_links(edges))
+    found = []
     while True:
         entered, left_again = links.select("dst").distinct(), links.select("src").distinct()
         inner = links.join(entered.toDF("src"), "src").join(left_again.toDF("dst"), "dst")
         links, remaining = materialize_measured(inner.select("src", "dst"), links=F.count("*"))
+        release(stored)
+        stored = links
         if not remaining["links"]:
+            release(stored)
             return _named(zones, found)
         reverse = links.select("dst", "src", F.lit(False))
         labels = _lowest_reachable(links.withColumn("forward", F.lit(True)).union(reverse))
@@ -92,14 +96,16 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
     labels = links.groupBy("forward", "src").agg(F.min("key")).toDF("forward", "key", "label")
     hops = links
     while True:
-        hops = broadcast_if_small(hops)
+        hops, superseded = broadcast_if_small(hops), labels
         for _ in range(_STEPS_PER_CHECK):
             offers = labels.join(hops, ["forward", "key"]).groupBy("forward", "src")
             labels = offers.agg(after, before).withColumnRenamed("src", "key")
         labels, last = materialize_measured(
             labels, changed=F.count_if(F.col("label") != F.col("before"))
         )
+        release(superseded)
         if not last["changed"]:
+            release(links)
             return labels
         hops = links.union(labels.select("forward", "key", "label"))
 

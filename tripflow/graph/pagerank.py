@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.storage import broadcast_if_small, materialize, materialize_measured
+from tripflow.storage import broadcast_if_small, materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         zones=F.count("*"),
     )
     even = 1 / max(counted["zones"], 1)
-    moves = broadcast_if_small(materialize(_moves(edges, zones, even)))
+    stored_moves = materialize(_moves(edges, zones, even))
+    moves = broadcast_if_small(stored_moves)
 
     zone, score, dst = F.col("zone"), F.col("score"), F.col("dst")
     jump = F.when(dst.isNotNull(), (1 - damping) * even).otherwise(0.0)
@@ -43,6 +44,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
 
     scores = zones.select(zone, F.lit(even).alias("score"))
     while True:
+        superseded = scores
         for _ in range(_STEPS_PER_CHECK):
             stepped = scores.join(moves, from_zone).groupBy(dst).agg(after, before)
             scores = stepped.withColumnRenamed("dst", "zone")
@@ -51,8 +53,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
             change=F.sum(F.abs(score - F.col("before"))),
             on_zones=F.sum(F.when(zone.isNotNull(), score)),
         )
+        release(superseded)
         log.info("PageRank scores last changed by %s", last["change"])
         if (last["change"] or 0) < tolerance:
+            release(edges, zones, stored_moves)
             rescaled = score / (last["on_zones"] or 1)
             return scores.where(zone.isNotNull()).select(zone, rescaled.alias("score"))
 

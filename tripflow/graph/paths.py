@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graph.trip_graph import edge_ends
-from tripflow.storage import broadcast_if_small, materialize, materialize_measured
+from tripflow.storage import broadcast_if_small, materialize, materialize_measured, release
 
 
 def cheapest_connections(legs: DataFrame) -> DataFrame:
@@ -31,11 +31,12 @@ def cheapest_connections(legs: DataFrame) -> DataFrame:
             .where(F.col("src") != F.col("dst"))
             .select("src", "dst", F.col("head") + cost)
         )
-        length *= 2
+        length, superseded = 2 * length, best
         best, chains = materialize_measured(
             best.union(longer).groupBy("src", "dst").agg(F.min(cost).alias("cost")),
             extendable=F.count_if(cost % radix == length),
         )
+        release(superseded)
         if not chains["extendable"]:
             break
 
