@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.concurrency import side_by_side
 from tripflow.graph.trip_graph import edge_ends
 from tripflow.operators.demand import pickups_by_daypart
-from tripflow.operators.extremes import longest_trips, priciest_trips
+from tripflow.operators.extremes import extreme_trips, one_list
 from tripflow.operators.prepare import canonical_trips, tag_month
 from tripflow.operators.ranking import sort_by_volume
 from tripflow.operators.routes import route_stats
@@ -18,7 +18,7 @@ from tripflow.sources.lines import Paths
 from tripflow.sources.reports import ReportFolder
 from tripflow.sources.trip_files import read_trips
 from tripflow.sources.zone_files import read_zones
-from tripflow.storage import materialize
+from tripflow.storage import materialize, release
 
 _TRIP_ENDS = "pu_zone string, do_zone string"
 
@@ -64,7 +64,9 @@ def write_all_reports(
     """
     folder = ReportFolder(raw.sparkSession, output, replace=True)
     needed = ["month", "src_id", "dst_id", "pickup_ts", "distance", "total_fare"]
-    saved = write_monthly_reports(materialize(canonical_trips(raw).select(*needed)), zones, folder)
+    trips = materialize(canonical_trips(raw).select(*needed))
+    saved = write_monthly_reports(trips, zones, folder)
+    release(trips)
 
     routes = saved["routes"].where(F.col("month") == graph_month)
     edges = folder.save("edges", routes.select("src", "dst", F.col("count").alias("weight")))
@@ -85,14 +87,19 @@ def write_monthly_reports(
         by_zone = folder.save("pickups_by_zone", sort_by_volume(counts))
         return {"pickups_by_daypart": by_daypart, "pickups_by_zone": by_zone}
 
-    def top_ten(name: str, report: DataFrame) -> dict[str, DataFrame]:
-        return {name: folder.save(name, report, ["month", "rank"], "one_file")}
+    def top_tens() -> dict[str, DataFrame]:
+        both = materialize(extreme_trips(trips, zones))
+        measures = {"longest_trips": "distance", "priciest_trips": "fare"}
+        save = partial(folder.save, order=["month", "rank"], layout="one_file")
+        saving = (
+            partial(save, name, one_list(both, measure)) for name, measure in measures.items()
+        )
+        saved = dict(zip(measures, side_by_side(folder.spark, saving)))
+        release(both)
+        return saved
 
     steps = [
-        pickups,
-        lambda: {"routes": folder.save("routes", route_stats(trips, zones))},
-        lambda: top_ten("longest_trips", longest_trips(trips, zones)),
-        lambda: top_ten("priciest_trips", priciest_trips(trips, zones)),
+        top_tens, pickups, lambda: {"routes": folder.save("routes", route_stats(trips, zones))}
     ]
     return dict(ChainMap(*side_by_side(folder.spark, steps)))
 

@@ -1,5 +1,9 @@
 """The longest and the most expensive single trips of each month."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,46 +11,67 @@ from tripflow.functions.literals import lookup
 from tripflow.operators.enrich import with_zone_names
 from tripflow.operators.ranking import largest_first, top_k
 
+# The measures by which trips are ranked, and the columns behind them.
+MEASURES = {"distance": "distance", "fare": "total_fare"}
+
 _BUCKETS_PER_PLACE = 32
 
 
 def longest_trips(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """Each month's ``k`` trips with the greatest distance, as ``max_distance``."""
-    return extreme_trips(trips, zones, "distance", k).withColumnRenamed("value", "max_distance")
+    return one_list(extreme_trips(trips, zones, {"distance": "distance"}, k), "distance")
 
 
 def priciest_trips(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """Each month's ``k`` trips with the greatest total fare, as ``max_fare``."""
-    return extreme_trips(trips, zones, "total_fare", k).withColumnRenamed("value", "max_fare")
+    return one_list(extreme_trips(trips, zones, {"fare": "total_fare"}, k), "fare")
 
 
-def extreme_trips(trips: DataFrame, zones: DataFrame, measure: str, k: int = 10) -> DataFrame:
-    """Each month's ``k`` trips with the greatest ``measure``, which is returned as ``value``.
+def extreme_trips(
+    trips: DataFrame, zones: DataFrame, measures: Mapping[str, str] = MEASURES, k: int = 10
+) -> DataFrame:
+    """Per month and ``measure``, the ``k`` trips with the greatest ``value``, in two shared scans.
 
     Repeated trips each take a place and outliers stay. Ties go by zone names, nulls last.
     """
-    values = trips.select("month", "src_id", "dst_id", F.col(measure).alias("value"))
-    named = with_zone_names(_contenders(values, k), zones, pu_zone="src_id", do_zone="dst_id")
-    best = top_k(named, k, largest_first("value", "pu_zone", "do_zone"))
-    return best.select("pu_zone", "do_zone", "value", "month", "rank")
+    values = F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values()))
+    contenders = _contenders(trips, list(measures.values()), k).select(
+        "month", "src_id", "dst_id", F.explode(values).alias("measure", "value")
+    )
+    named = with_zone_names(contenders, zones, pu_zone="src_id", do_zone="dst_id")
+    best = top_k(named, k, largest_first("value", "pu_zone", "do_zone"), ["month", "measure"])
+    return best.select("month", "measure", "rank", "pu_zone", "do_zone", "value")
+
+
+def one_list(extremes: DataFrame, measure: str) -> DataFrame:
+    """One ``measure`` of :func:`extreme_trips` as a report, with ``max_<measure>`` as its value."""
+    listed = extremes.where(F.col("measure") == measure)
+    value = F.col("value").alias(f"max_{measure}")
+    return listed.select("pu_zone", "do_zone", value, "month", "rank")
 
 
-def _contenders(values: DataFrame, k: int) -> DataFrame:
-    """Leave out rows that provably miss the top ``k``, so that ranking need not sort them.
+def _contenders(trips: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    """Leave out rows that provably miss the top ``k`` of all ``columns``, to spare sorting them.
 
-    Values are hashed into buckets. At least ``k`` rows reach the ``k``-th greatest bucket
-    maximum, so no row below it can place. A month without such a floor keeps all its rows. The
-    floors, one number per month, become a filter by which a Parquet scan skips most row groups.
+    Rows are hashed into buckets. At least ``k`` rows reach the ``k``-th greatest bucket maximum,
+    so no row below it can place. These floors, a number per month and column, become a filter by
+    which a Parquet scan skips most row groups. A month that lacks a floor keeps all its rows.
     """
-    value = F.col("value")
-    bucket = F.pmod(F.hash(value), F.lit(k * _BUCKETS_PER_PLACE))
-    maxima = values.groupBy("month", bucket.alias("bucket")).agg(F.max(value).alias("floor"))
-    kth = top_k(maxima, k, largest_first("floor")).where(F.col("rank") == k)
-    floors = dict(kth.select("month", "floor").dropna().collect())
-    if not floors:
-        return values
-    no_floor = ~F.col("month").isin(list(floors))
-    for_the_scan = no_floor | (value >= min(floors.values()))
-    return values.where(for_the_scan).where(
-        F.coalesce(value >= lookup(floors, "month", "double"), no_floor)
+    bucket = F.pmod(F.hash(*columns), F.lit(k * _BUCKETS_PER_PLACE))
+    maxima = trips.groupBy("month", bucket).agg(*(F.max(name).alias(name) for name in columns))
+    kth = (F.get(F.sort_array(F.collect_list(name), False), k - 1).alias(name) for name in columns)
+    months = maxima.groupBy("month").agg(*kth).collect()
+    floored = [row for row in months if None not in tuple(row)]
+    if not floored:
+        return trips
+    floors = {name: {row.month: row[name] for row in floored} for name in columns}
+    has_floor = F.col("month").isin([row.month for row in floored])
+    # The first bound names no month: mixed with a partition column it wouldn't reach the scan.
+    for_the_scan = reduce(or_, (F.col(name) >= min(floors[name].values()) for name in columns))
+    exact = reduce(
+        or_, (F.col(name) >= lookup(floors[name], "month", "double") for name in columns)
     )
+    contenders = trips.where(has_floor & for_the_scan & exact)
+    if len(floored) == len(months):
+        return contenders
+    return contenders.union(trips.where(~has_floor | F.col("month").isNull()))

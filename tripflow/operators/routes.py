@@ -62,8 +62,15 @@ def route_avg_fare(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def route_max_distance(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The longest distance driven per month and route."""
-    by_id = trips.groupBy(*ID_ROUTE).agg(F.max("distance").alias("distance"))
-    return name_routes(by_id, zones).groupBy(*ROUTE).agg(F.max("distance").alias("max_distance"))
+    return route_counts_and_distances(trips, zones).drop("count")
+
+
+def route_counts_and_distances(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trips and the longest distance per month and route, from one aggregation."""
+    longest = F.max("distance").alias("distance")
+    by_id = trips.groupBy(*ID_ROUTE).agg(F.count("*").alias("count"), longest)
+    by_name = name_routes(by_id, zones).groupBy(*ROUTE).agg(F.sum("count").alias("count"), longest)
+    return by_name.withColumnRenamed("distance", "max_distance")
 
 
 def join_route_metrics(left: DataFrame, right: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.operators import extremes, presentation, routes, timing
 from tripflow.sources.reports import export
 from tripflow.sources.tables import TripData
+from tripflow.storage import materialize
 
 _BY_RANK = ("month", "rank")
 
@@ -39,8 +40,9 @@ def route_max_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's trips, with its longest distance attached where both ends are named."""
-    counts, distances = route_counts(spark, data_dir), route_max_distance(spark, data_dir)
-    return routes.join_route_metrics(counts, distances)
+    data = TripData(spark, data_dir)
+    both = materialize(routes.route_counts_and_distances(data.trips, data.zones))
+    return routes.join_route_metrics(both.drop("max_distance"), both.drop("count"))
 
 
 def top_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -91,11 +91,7 @@ def extreme_lists(arriving: DataFrame, zones: DataFrame, folder: str, k: int = 1
     merge = merge_sink(folder, "month", best_of_both)
 
     def write(trips: DataFrame, batch_id: int) -> None:
-        longest, priciest = (
-            extreme_trips(trips, zones, column, k).withColumn("measure", F.lit(measure))
-            for measure, column in (("distance", "distance"), ("fare", "total_fare"))
-        )
-        merge(longest.unionByName(priciest), batch_id)
+        merge(extreme_trips(trips, zones, k=k), batch_id)
 
     needed = canonical_trips(arriving).select("month", "src_id", "dst_id", "distance", "total_fare")
     columns = "month int, measure string, rank int, pu_zone string, do_zone string, value double"
