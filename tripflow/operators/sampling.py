@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.storage import broadcast_if_small, materialize, materialize_measured
+from tripflow.functions.digests import DIGEST, with_digest
+from tripflow.storage import broadcast_if_small, materialize, materialize_measured, release
 
 # Copies of one record that a task numbers at a time.
 _COPIES_PER_BLOCK = 10_000
@@ -20,22 +21,21 @@ def stratified_sample(
     """Draw ceil(n / ``one_in``) of each stratum's n rows, with a ``weight`` that restores n.
 
     Every row, copies included, gets a lottery ticket hashed from its content, and the lowest
-    tickets win, so the sample depends on neither row order nor partitioning. Only a shortlist
-    of low tickets is ranked, in slices, so no task holds a hot stratum. The shortlist has
-    ``margin`` standard deviations to spare and is widened if it still falls short; the sample is
-    the same either way.
+    tickets win, so the sample depends on neither row order nor partitioning. The lottery runs on
+    digests, and only the winning rows are fetched. Only a shortlist of low tickets is ranked, in
+    slices, so no task holds a hot stratum. The shortlist has ``margin`` standard deviations to
+    spare and is widened if it still falls short; the sample is the same either way.
     """
     stratum = F.struct(*strata).alias("stratum")
     sizes = df.groupBy(*strata).agg(F.count("*").alias("size")).select(stratum, "size")
     quotas, needed = materialize_measured(
         sizes.withColumn("quota", F.ceil(F.col("size") / one_in)), rows=F.sum("quota")
     )
-    # Spark's hashes skip nulls, so records that differ only in where they have them need more.
-    fingerprint = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).alias("fingerprint")
+    digested = with_digest(df, df.columns)
     records = (
-        df.groupBy(*df.columns)
+        digested.groupBy(*strata, *DIGEST)
         .agg(F.count("*").alias("copies"))
-        .select(stratum, F.struct(*df.columns).alias("record"), fingerprint, "copies")
+        .select(stratum, *DIGEST, "copies")
         .join(broadcast_if_small(quotas), "stratum")
     )
     while True:
@@ -43,20 +43,40 @@ def stratified_sample(
         places, filled = materialize_measured(_places(shortlist), rows=F.sum("places"))
         if filled == needed:
             break
+        release(shortlist, places)
         margin = 2 * margin + 1
 
-    lowest_first = Window.partitionBy("stratum", "slice").orderBy("ticket", "record")
-    return (
+    lowest_first = Window.partitionBy("stratum", "slice").orderBy("ticket", *DIGEST)
+    winners = materialize(
         shortlist.join(broadcast_if_small(places), ["stratum", "slice"])
         .withColumn("place", F.row_number().over(lowest_first))
         .where(F.col("place") <= F.col("places"))
-        .select("record.*", (F.col("size") / F.col("quota")).alias("weight"))
+        .select("stratum", *DIGEST, "copy", "ticket", F.expr("size / quota AS weight"))
+    )
+    release(quotas, shortlist, places)
+    drawn = _possible_winners(digested.select("*", stratum), winners, seed).drop("stratum")
+    weights = broadcast_if_small(winners.select(*DIGEST, "weight"))
+    return drawn.distinct().join(weights, list(DIGEST)).select(*df.columns, "weight")
+
+
+def _possible_winners(rows: DataFrame, winners: DataFrame, seed: int) -> DataFrame:
+    """The ``rows`` that won as a first copy, or that have a later copy among the ``winners``.
+
+    The winners of a large table are too many to broadcast. But a row can work out the ticket of
+    its first copy by itself, so only each stratum's highest ticket and the later copies are sent.
+    """
+    highest = materialize(winners.groupBy("stratum").agg(F.max("ticket").alias("highest")))
+    later = materialize(winners.where("copy > 1").groupBy(*DIGEST).count().toDF(*DIGEST, "wins"))
+    return (
+        rows.join(broadcast_if_small(highest), "stratum")
+        .join(broadcast_if_small(later), list(DIGEST), "left")
+        .where((_ticket(F.lit(1), seed) <= F.col("highest")) | F.col("wins").isNotNull())
     )
 
 
 def _ticket(copy: Column, seed: int) -> Column:
     """A number in [0, 1) for one copy of a record."""
-    bits = F.xxhash64(F.lit(seed), "fingerprint", copy.cast("bigint"))
+    bits = F.xxhash64(F.lit(seed), *DIGEST, copy.cast("bigint"))
     return F.shiftrightunsigned(bits, 11) / 2.0**53
 
 
@@ -68,12 +88,12 @@ def _shortlist(records: DataFrame, seed: int, margin: float) -> DataFrame:
     return (
         records.where((copies > 1) | (_ticket(F.lit(1), seed) < cutoff))
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
-        .repartition(records.sparkSession.sparkContext.defaultParallelism, "fingerprint", first)
+        .repartition(records.sparkSession.sparkContext.defaultParallelism, *DIGEST, first)
         .withColumn("copy", F.explode(F.sequence(first, last)))
         .withColumn("ticket", _ticket(F.col("copy"), seed))
         .where(F.col("ticket") < cutoff)
         .withColumn("slice", F.floor(F.col("ticket") / cutoff * _SLICES))
-        .select("stratum", "size", "quota", "record", "ticket", "slice")
+        .select("stratum", "size", "quota", *DIGEST, "copy", "ticket", "slice")
     )
 
 

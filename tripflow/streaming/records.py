@@ -1,11 +1,16 @@
 """Streams that store trips one by one. ``arriving`` is a stream of raw trips."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tripflow.functions.digests import DIGEST, with_digest
 from tripflow.operators.enrich import with_daypart, with_zones
 from tripflow.operators.prepare import canonical_trips
 from tripflow.schema import RAW_COLUMNS
+from tripflow.shipping import ship_library
 from tripflow.streaming.job import StreamJob, table_path
 from tripflow.streaming.sinks import append_sink
 
@@ -31,17 +36,21 @@ def enriched_trips(arriving: DataFrame, zones: DataFrame, folder: str) -> Stream
 def distinct_trips(arriving: DataFrame, folder: str) -> StreamJob:
     """Append each record when it first arrives, and drop its copies however late they come.
 
-    ``dropDuplicates`` would shuffle every copy of a record to one task. An aggregation collapses
-    them first; a record is new as long as its first and last batch are the same.
+    The state holds only a digest of each record. Copies first collapse inside the task that reads
+    them, so a record that fills a third of the files doesn't swamp the task that holds its state.
     """
-    new_records = (
-        arriving.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RAW_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    writer = new_records.writeStream.outputMode("update").foreachBatch(append_sink(folder))
+    ship_library(arriving.sparkSession)
+    digested = with_digest(arriving.select(*RAW_COLUMNS), RAW_COLUMNS)
+    thinned = digested.mapInArrow(_without_local_copies, digested.schema)
+    new_records = thinned.dropDuplicates(list(DIGEST)).drop(*DIGEST)
+    writer = new_records.writeStream.foreachBatch(append_sink(folder))
     return StreamJob(
         arriving.sparkSession, folder, writer, new_records.schema, state_grows_with="trips"
     )
+
+
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = pa.table(batch.select(DIGEST)).append_column("row", [np.arange(len(batch))])
+        firsts = places.group_by(list(DIGEST), use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
