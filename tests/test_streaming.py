@@ -14,8 +14,8 @@ from tripflow import schema
 from tripflow.plans import streams, streams_sql
 from tripflow.plans.catalog import queries_of
 from tripflow.plans.models_sql import TRIP_FEATURES
-from tripflow.sources.tables import stream_files
-from tripflow.streaming import records, sinks
+from tripflow.sources.tables import TripData, stream_files
+from tripflow.streaming import records, reports, sinks
 
 WITH_SQL = [name for name in queries_of(streams) if hasattr(streams_sql, name.upper())]
 
@@ -110,6 +110,17 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, inbox):
     inbox.assert_caught_up(spark, "stream_route_stats")
 
 
+@pytest.mark.parametrize("asked", [None, 3])
+def test_state_partitions_follow_the_settings_and_not_the_cores(spark, inbox, set_conf, asked):
+    many = spark.sparkContext.defaultParallelism + 1
+    set_conf("spark.sql.shuffle.partitions", str(many))
+    inbox.deliver(trips=[trip()])
+    data = TripData(spark, str(inbox.data))
+    reports.route_stats(data.arriving_trips, data.zones, inbox.output).catch_up(asked)
+    partitions = os.listdir(f"{inbox.output}/progress/state/0")
+    assert sum(name.isdigit() for name in partitions) == (asked or many)
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, inbox):
     assert inbox.catch_up(spark, "stream_route_stats").collect() == []
 

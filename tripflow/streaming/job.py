@@ -32,8 +32,10 @@ class StreamJob:
 
     No job sets a watermark: trips come months late and some clocks are decades ahead, so any
     watermark would drop rows. What the state grows with decides how it is kept. State that grows
-    with days or trips goes to RocksDB, unless the session has chosen a store. Adaptive execution
-    can't merge state partitions, so only state that grows with trips gets more of them than cores.
+    with days or trips goes to RocksDB, unless the session has chosen a store.
+
+    The first start in a folder fixes the number of ``state_partitions`` for good. By default it is
+    the session's ``spark.sql.shuffle.partitions``, however many cores happen to be there.
     """
 
     spark: SparkSession
@@ -42,13 +44,15 @@ class StreamJob:
     columns: StructType | str
     state_grows_with: Literal["months", "days", "trips"] = "months"
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
+    def start(
+        self, interval: str = "1 minute", state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Run in the background, looking for new files every ``interval``."""
-        return self._start(processingTime=interval)
+        return self._start(state_partitions, processingTime=interval)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process the files that have arrived, stop, and return :meth:`result`."""
-        query = self._start(availableNow=True)
+        query = self._start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -59,19 +63,18 @@ class StreamJob:
         """The saved table as it is now."""
         return read_or_empty(self.spark, table_path(self.folder), self.columns)
 
-    def _start(self, **trigger: Any) -> StreamingQuery:
+    def _start(self, state_partitions: int | None, **trigger: Any) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with _starting, _settings(self.spark, self._state_settings()):
+        with _starting, _settings(self.spark, self._state_settings(state_partitions)):
             return writer.trigger(**trigger).start()
 
-    def _state_settings(self) -> dict[str, str]:
+    def _state_settings(self, partitions: int | None) -> dict[str, str]:
         conf, settings = self.spark.conf, {}
         if self.state_grows_with != "months" and not conf.get(_STATE_STORE, None):
             settings = {_STATE_STORE: _ROCKSDB, _COUNT_STATE_ROWS: "false"}
-        if self.state_grows_with != "trips":
-            cores = self.spark.sparkContext.defaultParallelism
-            settings[_PARTITIONS] = str(min(int(conf.get(_PARTITIONS)), cores))
+        if partitions is not None:
+            settings[_PARTITIONS] = str(partitions)
         return settings
 
 
