@@ -40,7 +40,7 @@ def test_trip_files_bind_by_their_own_headers(spark, tmp_path):
     paths = {1: [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"], 202302: f"{tmp_path}/c*"}
     columns = ["file_month", "line_no", "pulocationid", "total_amount", "tpep_pickup_datetime"]
     assert_same_rows(
-        read_trips(spark, paths).select(*columns),
+        read_trips(spark, paths, numbered=True).select(*columns),
         [
             (1, 2, 1, 0.5, None),
             (1, 2, 2, 7.0, None),
@@ -52,6 +52,26 @@ def test_trip_files_bind_by_their_own_headers(spark, tmp_path):
     )
 
 
+def test_quoted_files_are_parsed_in_place_and_unknown_ones_reported(spark, tmp_path, caplog):
+    quoted = [
+        '"note, long","PULocationID", "Total_Amount" ,store_and_fwd_flag',
+        '"late, ""resent""","1"," 2.5 ","say ""Y"", or not"',
+        'a 5" tip,2,"",N',
+        '"never closed,3,4',
+    ]
+    (tmp_path / "all 100% [é].csv").write_text("\r\n".join(quoted), encoding="utf-8-sig")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'"pulocationid"\n"4"'))
+    (tmp_path / "weather.csv").write_text("day,rain\n1,0")
+    (tmp_path / "empty.csv").touch()
+    trips = read_trips(spark, {1: str(tmp_path)})
+    assert_same_rows(
+        trips.select("pulocationid", "total_amount", "store_and_fwd_flag"),
+        [(1, 2.5, 'say "Y", or not'), (2, None, "N"), (3, 4.0, None), (4, None, None)],
+    )
+    assert "weather.csv: its header names no trip column" in caplog.text
+    assert any(path.endswith("packed.csv.gz") for path in trips.inputFiles())
+
+
 def test_zone_file_keeps_its_text_and_the_last_line_of_an_id(spark, tmp_path):
     lines = [
         '"LocationID","Borough","Zone","service_zone"',

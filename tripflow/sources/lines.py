@@ -1,6 +1,8 @@
-"""Text files as tables of numbered lines, the form in which the CSV parsers take them."""
+"""Text files as tables of lines, the form in which the CSV parsers take them."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,30 +12,65 @@ from tripflow.storage import broadcast_if_small, materialize
 
 Paths = str | Sequence[str]
 
+_FILES_AT_ONCE = 16
+
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` of the files at ``paths``."""
-    return _numbered(_scan(spark, paths))
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of the files at ``paths``.
+
+    Numbering takes a working copy of the text. :func:`scan_monthly_lines` does without.
+    """
+    return _numbered(_scan(spark, paths, numbered=True))
 
 
 def read_monthly_lines(spark: SparkSession, paths_by_month: Mapping[int, Paths]) -> DataFrame:
     """:func:`read_lines` of each month's files, folders or patterns, with its ``file_month``."""
+    return _numbered(_scan_months(spark, paths_by_month, numbered=True), "file_month")
+
+
+def scan_monthly_lines(spark: SparkSession, paths_by_month: Mapping[int, Paths]) -> DataFrame:
+    """``file_name``, ``line_text`` and ``file_month``, straight from the files."""
+    return _scan_months(spark, paths_by_month, numbered=False)
+
+
+def first_lines(scan: DataFrame) -> dict[str, str]:
+    """The first line of each file of :func:`scan_monthly_lines`, by ``file_name``.
+
+    A Spark scan can't stop early in each file, so the files are opened directly, a few at a time.
+    """
+    spark = scan.sparkSession
+    hadoop, uri = spark._jvm.org.apache.hadoop, spark._jvm.java.net.URI
+    path, text, reader = hadoop.fs.Path, hadoop.io.Text, hadoop.util.LineReader
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def fetch(file: str) -> tuple[str, str]:
+        location, line = path(path(uri(file)).toString()), text()
+        stream, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
+        with closing(reader(codec.createInputStream(stream) if codec else stream)) as lines:
+            lines.readLine(line)
+        return location.toUri().toString(), line.toString().removeprefix("\N{BYTE ORDER MARK}")
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return dict(pool.map(fetch, scan.inputFiles()))
+
+
+def _scan_months(
+    spark: SparkSession, paths_by_month: Mapping[int, Paths], numbered: bool
+) -> DataFrame:
     if not paths_by_month:
         raise ValueError("Give the files of at least one month.")
-    months = [
-        tag_month(_scan(spark, paths), month, "file_month")
-        for month, paths in paths_by_month.items()
-    ]
-    return _numbered(stack_months(*months), "file_month")
-
-
-def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
-    )
+    scans = {month: _scan(spark, paths, numbered) for month, paths in paths_by_month.items()}
+    return stack_months(*(tag_month(scan, month, "file_month") for month, scan in scans.items()))
+
+
+def _scan(spark: SparkSession, paths: Paths, numbered: bool) -> DataFrame:
+    columns = ["_metadata.file_path AS file_name", "value AS line_text"]
+    if numbered:
+        columns += [
+            "_metadata.file_block_start AS block", "monotonically_increasing_id() AS row_id"
+        ]
+    return spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(*columns)
 
 
 def _numbered(scan: DataFrame, *labels: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 Spark's CSV reader binds a declared schema by position, so it would silently mislabel such files.
 Here every line is bound by the names in its own file's header. A file's first line is its header,
-fields are split at every comma and lose their outer spaces, and blank lines and repeats of the
-header are no data.
+fields are split at commas and lose their outer spaces, and blank lines and repeats of the header
+are no data. Where fields may be ``quoted``, enclosing double quotes aren't part of a value, commas
+within them don't split, and a doubled quote is one quote. A value never spans lines.
 """
 
+import logging
 from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +19,49 @@ from tripflow.functions.fields import WRITTEN_FORMS, parse_field
 from tripflow.functions.literals import literal
 from tripflow.functions.numbers import zero_if_null
 from tripflow.schema import RAW_COLUMNS, RAW_TYPES
-from tripflow.sources.lines import Paths, read_monthly_lines
+from tripflow.sources.lines import Paths, first_lines, read_monthly_lines, scan_monthly_lines
 from tripflow.storage import broadcast_if_small, materialize
 
+log = logging.getLogger(__name__)
+
+# A quote opens a field only if another closes it before the next comma outside of them.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'\G(?: *+"(?={_INSIDE_QUOTES}" *+,))?((?<="){_INSIDE_QUOTES}|[^,]*+)(?:" *+)?,'
+
 # One bit for each form that a field can have.
 _INTEGER, _DOUBLE, _TIMESTAMP, _TEXT = 1, 2, 4, 8
 
 
-def read_trips(spark: SparkSession, paths_by_month: Mapping[int, Paths]) -> DataFrame:
-    """Typed raw trips from each month's CSV files; see :func:`parse_trip_lines`."""
-    return parse_trip_lines(read_monthly_lines(spark, paths_by_month))
+def read_trips(
+    spark: SparkSession, paths_by_month: Mapping[int, Paths], numbered: bool = False
+) -> DataFrame:
+    """Typed raw trips from each month's CSV files, whose fields may be quoted.
+
+    Values are read as in :func:`parse_trip_lines`. A file whose header names no trip column would
+    be all nulls, so it gives no rows and a warning instead. The files are parsed as they are
+    scanned, unless the trips are to be ``numbered`` with their ``line_no``, which takes a copy.
+    """
+    scan = scan_monthly_lines(spark, paths_by_month)
+    found = first_lines(scan)
+    texts = [pa.array(column, pa.string()) for column in (list(found), list(found.values()))]
+    files = spark.createDataFrame(pa.table(texts, ["file_name", "header"])).coalesce(1)
+    headers, is_bound = _bound(files, quoted=True), F.array_max("positions") >= 0
+    for file in headers.where(~is_bound).select("file_name").toLocalIterator():
+        log.warning("Skipping %s: its header names no trip column.", file.file_name)
+    lines = read_monthly_lines(spark, paths_by_month) if numbered else scan
+    return _typed(lines, headers.where(is_bound), quoted=True)
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """One raw trip per data line, with its ``file_name``, ``line_no`` and ``file_month``.
+    """One raw trip per unquoted data line, with its ``file_name``, ``line_no`` and ``file_month``.
 
     No line is rejected: absent, empty and ill-formed values become null, and unknown columns and
     surplus fields are ignored. :func:`line_faults` tells where such nulls came from.
     """
-    values = [parse_field(_field(name), kind).alias(name) for name, kind in RAW_TYPES.items()]
-    data = _data_lines(lines, _headers(lines))
-    return data.select("file_name", "line_no", "file_month", *values)
+    return _typed(lines, _headers(lines, quoted=False), quoted=False)
 
 
-def line_faults(lines: DataFrame) -> DataFrame:
+def line_faults(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """The data lines that have too few fields, too many, or an ill-formed value.
 
     ``fault`` is the first of these that applies; ``bad_columns`` lists the ill-formed columns.
@@ -54,7 +76,7 @@ def line_faults(lines: DataFrame) -> DataFrame:
         .when(F.col("bad_columns") != "", "bad_value")
     )
     line = ["file_name", "line_no", "line_text"]
-    checked = _data_lines(lines, _headers(lines)).select(
+    checked = _data_lines(lines, _headers(lines, quoted), quoted).select(
         *line,
         (F.size("fields") - F.col("width")).alias("surplus"),
         F.concat_ws(",", *ill_formed).alias("bad_columns"),
@@ -65,9 +87,9 @@ def line_faults(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_file_schemas(lines: DataFrame) -> DataFrame:
+def infer_file_schemas(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Per file and header position: the name, the filled fields and the type that fits them all."""
-    headers = _headers(lines)
+    headers = _headers(lines, quoted)
     text = F.col("text")
     form = (
         F.when(text.rlike(WRITTEN_FORMS["bigint"]), _INTEGER)
@@ -76,7 +98,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .otherwise(_TEXT)
     )
     seen = (
-        _data_lines(lines, headers)
+        _data_lines(lines, headers, quoted)
         .select("file_name", F.posexplode("fields").alias("index", "field"))
         .withColumn("text", F.trim("field"))
         .where(text != "")
@@ -90,7 +112,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .when(forms == _TIMESTAMP, "timestamp")
         .otherwise("string")
     )
-    names = _header_names(F.lower("header"))
+    names = _header_names(F.lower("header"), quoted)
     declared = headers.select("file_name", F.posexplode(names).alias("index", "column_name"))
     return declared.join(seen, ["file_name", "index"], "left").select(
         "file_name",
@@ -102,40 +124,67 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``header``, its ``width`` and each raw column's ``positions``.
+def _typed(lines: DataFrame, headers: DataFrame, quoted: bool) -> DataFrame:
+    def value(name: str, kind: str) -> Column:
+        text = _undoubled(_field(name)) if quoted and kind == "string" else _field(name)
+        return parse_field(text, kind).alias(name)
+
+    origin = [name for name in ("file_name", "line_no", "file_month") if name in lines.columns]
+    values = [value(name, kind) for name, kind in RAW_TYPES.items()]
+    return _data_lines(lines, headers, quoted).select(*origin, *values)
+
+
+def _headers(lines: DataFrame, quoted: bool) -> DataFrame:
+    """:func:`_bound` for the first line of each file in a table of numbered lines.
 
     Headers are looked for only up to the latest line on which a file starts. That bound needs no
     text and reaches the scan as a filter, so the bulk of the text is not read for this.
     """
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
+    early = lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
+    files = early.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
+    return _bound(files, quoted)
+
+
+def _bound(files: DataFrame, quoted: bool) -> DataFrame:
+    """Add to each file's ``header`` its ``width`` and each raw column's ``positions``."""
     # Raw column names are ASCII, which spares each executor loading the Unicode case tables.
-    folded = _header_names(F.translate("header", ascii_uppercase, ascii_lowercase))
+    folded = _header_names(F.translate("header", ascii_uppercase, ascii_lowercase), quoted)
     positions = F.transform(
         literal(list(RAW_COLUMNS), "array<string>"),
         lambda name: (F.array_position(folded, name) - 1).cast("int"),
     )
-    return materialize(
-        lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", "line_no").alias("header"))
-        .withColumns({"width": F.size(F.split("header", ",")), "positions": positions})
-    )
+    width = F.size(_split(F.col("header"), quoted))
+    return materialize(files.withColumns({"width": width, "positions": positions}))
 
 
-def _header_names(header: Column) -> Column:
-    return F.transform(F.split(header, ","), lambda name: F.trim(name))
+def _header_names(header: Column, quoted: bool) -> Column:
+    names = _split(header, quoted)
+    return F.transform(names, lambda name: F.trim(_undoubled(name) if quoted else name))
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _data_lines(lines: DataFrame, headers: DataFrame, quoted: bool) -> DataFrame:
     text = F.col("line_text")
     return (
         lines.join(broadcast_if_small(headers), "file_name")
         .where((text != F.col("header")) & (F.ltrim(text) != ""))
-        .withColumn("fields", F.split(text, ","))
+        .withColumn("fields", _split(text, quoted))
     )
 
 
+def _split(line: Column, quoted: bool) -> Column:
+    """A line's fields without their enclosing quotes. Inner quotes are still doubled."""
+    plain = F.split(line, ",")
+    if not quoted:
+        return plain
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), fields).otherwise(plain)
+
+
+def _undoubled(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
+
+
 def _field(name: str) -> Column:
     """A line's text for raw column ``name``; null if the header or the line lacks it."""
     return F.expr(f"trim(get(fields, get(positions, {RAW_COLUMNS.index(name)})))")
