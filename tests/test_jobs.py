@@ -4,6 +4,7 @@ import csv
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, csv_lines, frame, rows_of, trip
 from tripflow import schema
@@ -11,7 +12,7 @@ from tripflow.cli import main
 from tripflow.jobs import ingest, resumable_pickups
 from tripflow.jobs.route_history import RouteHistory
 from tripflow.operators.demand import pickups_by_zone
-from tripflow.plans import demand, quality, routes
+from tripflow.plans import demand, quality, routes, streams
 from tripflow.sources.tables import TripData
 
 
@@ -85,6 +86,43 @@ def test_ingested_files_can_be_queried_and_streamed_and_reloaded(spark, files, t
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
 
 
+def test_ingesting_again_doubles_no_stream_and_refuses_a_changed_month(spark, files, tmp_path):
+    data, live = str(tmp_path / "data"), str(tmp_path / "live")
+    for months in (files[:-1], files):
+        main(["ingest", "--data", data, *months])
+        streamed = streams.stream_route_stats(spark, data, live)
+        assert_same_rows(streamed, routes.route_stats(spark, data))
+
+    stored, january = listing(tmp_path / "data" / "trips.parquet"), tmp_path / "jan.csv"
+    january.write_text(january.read_text().replace("99.5", "9.5"))
+    with pytest.raises(ValueError, match=r"Months \[1\] are already"):
+        main(["ingest", "--data", data, *files])
+    for _ in range(2):
+        main(["deliver", "--data", data, "--number", "7", "--trips", f"1={january}"])
+    assert listing(tmp_path / "data" / "trips.parquet") == stored
+    delivered = TripData(spark, data).deliveries.select("delivery_no", "total_amount")
+    assert_same_rows(delivered, [(7, 10.0), (7, 10.0), (7, 9.5)])
+
+
+def test_the_lookup_survives_a_failed_write(spark, files, tmp_path, monkeypatch):
+    data, write = TripData(spark, str(tmp_path / "data")), DataFrameWriter.parquet
+    main(["ingest", "--data", data.folder, *files])
+    (tmp_path / "zones.csv").write_text("id,borough,zone,service\n3,W,Gamma,x\n")
+
+    def fail_after_clearing(writer, path, **options):
+        if path.endswith("zones.parquet"):
+            writer = spark.range(1).selectExpr("int(raise_error('made-up failure')) AS id").write
+        write(writer, path, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(DataFrameWriter, "parquet", fail_after_clearing)
+        main(["ingest", "--data", data.folder, *files])
+    assert data.zones.count() == 3
+    main(["ingest", "--data", data.folder, *files])
+    saved = spark.read.parquet(f"{data.folder}/zones.parquet").select("zone_name")
+    assert_same_rows(saved, [("Alpha",), ("Beta",), ("Gamma",)])
+
+
 def test_check_command_quarantines_lines_and_reports_types(spark, tmp_path):
     # The junk value is made up for the test.
     (tmp_path / "jan.csv").write_text("PULocationID,extra\n1,0.5\nn/a,1\n")

@@ -1,13 +1,17 @@
 """Properties of the executed plans that decide whether a query holds up on large tables."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tripflow import storage
+from tripflow.jobs.ingest import ingest_trips
+from tripflow.jobs.monthly_reports import write_monthly_reports
 from tripflow.operators import extremes, routes
 from tripflow.plans.catalog import QUERIES
+from tripflow.sources.reports import ReportFolder
 from tripflow.sources.tables import TripData
 
 
@@ -73,6 +77,44 @@ def test_top_trips_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trip_distance", plan)
 
 
+def test_the_top_trips_floor_reaches_the_scan_of_ingested_months(spark, sample_dir, tmp_path):
+    data = TripData(spark, sample_dir)
+    ingest_trips(data.trip_lines, str(tmp_path))
+    plan = executed_plan(extremes.longest_trips(TripData(spark, str(tmp_path)).trips, data.zones))
+    assert len(trip_scans(plan)) == 1
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trip_distance", plan)
+
+
+def test_the_monthly_reports_share_their_scans(spark, sample_dir, tmp_path):
+    data, rows_read = TripData(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    trips, size = data.trips.mapInArrow(counted, data.trips.schema), data.trips.count()
+    extremes.extreme_trips(trips, data.zones).collect()
+    assert rows_read.value == 2 * size
+    write_monthly_reports(trips, data.zones, ReportFolder(spark, str(tmp_path)))
+    assert rows_read.value == (2 + 4) * size
+
+
+@pytest.mark.parametrize(("name", "left"), [("zone_pagerank", 1), ("cheapest_connections", 2)])
+def test_loops_release_their_superseded_tables(spark, sample_dir, name, left):
+    folder = Path(storage.new_folder(spark, "work").removeprefix("file:")).parent
+    before = set(folder.glob("work-*"))
+    assert QUERIES[name](spark, sample_dir).count() > 0
+    assert len(set(folder.glob("work-*")) - before) == left
+
+
+def test_only_working_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    storage.release(given)
+    assert given.count() == 3
+
+
 def test_only_a_small_table_is_marked_for_broadcast(spark):
     small, large = spark.range(1_000), spark.range(100_000_000)
     assert storage.broadcast_if_small(large) is large

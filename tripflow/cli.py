@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.jobs.cluster_stats import run_cluster_stats
-from tripflow.jobs.ingest import ingest_files, quarantine_faulty_lines
+from tripflow.jobs.ingest import ingest_files, quarantine_faulty_lines, store_delivery
 from tripflow.jobs.monthly_reports import run_monthly_reports
 from tripflow.jobs.publish import publish_site_data
 from tripflow.jobs.resumable_pickups import ResumablePickups
@@ -19,7 +19,7 @@ from tripflow.plans.catalog import QUERIES, Query
 from tripflow.sources.lines import read_monthly_lines
 from tripflow.sources.reports import write_report
 from tripflow.sources.tables import TripData
-from tripflow.sources.trip_files import infer_file_schemas
+from tripflow.sources.trip_files import infer_file_schemas, read_trips
 
 _ROWS_SHOWN = 50
 
@@ -47,8 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Quarantine the malformed lines of trip CSV files, and show each file's columns and types."""
     lines = read_monthly_lines(spark, _by_month(args.trips))
-    quarantine_faulty_lines(lines, args.output)
-    return infer_file_schemas(lines).orderBy("file_name", "position")
+    quarantine_faulty_lines(lines, args.output, quoted=True)
+    return infer_file_schemas(lines, quoted=True).orderBy("file_name", "position")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,6 +57,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return trips.groupBy("file_month").count().orderBy("file_month")
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the CSV files of corrected or late months into a data folder, as a delivery."""
+    delivered = store_delivery(read_trips(spark, _by_month(args.trips)), args.number, args.data)
+    parts = ["delivery_no", "file_month"]
+    return delivered.groupBy(parts).count().orderBy(parts)
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn trip CSV files and the lookup into the seven exported reports."""
     trips = _by_month(args.trips)
@@ -150,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, files, output)
     command("ingest", _ingest, files, zones, data)
 
+    deliver = command("deliver", _deliver, files, data)
+    deliver.add_argument("--number", type=int, required=True, help="higher supersedes lower")
+
     reports = command("reports", _reports, files, zones, output)
     reports.add_argument("--graph-month", type=int, default=1, help="the month of the zone graph")
 

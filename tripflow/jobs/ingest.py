@@ -3,50 +3,93 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripflow import storage
+from tripflow.functions.digests import DIGEST, with_digest
 from tripflow.operators.lookup import upsert_zones
 from tripflow.operators.quality import clean_route_stats, implausible_trips
-from tripflow.schema import ZONES
-from tripflow.sources.lines import Paths, read_monthly_lines
-from tripflow.sources.tables import read_or_empty, replace_partitions
-from tripflow.sources.trip_files import line_faults, parse_trip_lines
+from tripflow.schema import RAW_COLUMNS, TRIP_DELIVERIES, ZONES
+from tripflow.sources.lines import Paths
+from tripflow.sources.tables import ZONE_EDITIONS, TripData, read_or_empty, replace_partitions
+from tripflow.sources.trip_files import line_faults, parse_trip_lines, read_trips
 from tripflow.sources.zone_files import read_zones
-from tripflow.storage import materialize
 
 
 def ingest_files(
     spark: SparkSession, trip_files: Mapping[int, Paths], zone_file: str, output: str
 ) -> DataFrame:
     """Load each month's CSV files and merge the lookup file into the data folder ``output``."""
-    zones = read_or_empty(spark, f"{output}/zones.parquet", ZONES)
-    merge_zone_edition(zones, read_zones(spark, zone_file), output)
-    return ingest_trips(read_monthly_lines(spark, trip_files), output)
+    edition = read_zones(spark, zone_file)
+    trips = store_trips(read_trips(spark, trip_files), output)
+    zones = read_or_empty(spark, TripData(spark, output).zones_path, ZONES)
+    merge_zone_edition(zones, edition, output)
+    return trips
 
 
 def ingest_trips(lines: DataFrame, output: str) -> DataFrame:
-    """Store the typed trips of ``lines`` in the data folder ``output``, and return that table.
+    """:func:`store_trips` for the typed trips of a table of numbered lines."""
+    return store_trips(parse_trip_lines(lines), output)
 
-    The table is divided by ``file_month``. Each month in ``lines`` is replaced whole, so a rerun
-    doubles nothing and a later run can add further months.
+
+def store_trips(raw: DataFrame, output: str) -> DataFrame:
+    """Add the months of ``raw`` to the trips of the data folder ``output``; return that table.
+
+    A month is written once, because streams would take rewritten files for new trips. So a rerun
+    leaves the months that are stored already alone, and is refused if it would change one. A
+    corrected month is a delivery: see :func:`store_delivery`.
+    """
+    return _store_once(raw, f"{output}/trips.parquet", ["file_month"])
+
+
+def store_delivery(raw: DataFrame, number: int, output: str) -> DataFrame:
+    """Add new or corrected months to the deliveries of the data folder ``output``; return these.
+
+    As in :func:`store_trips`, a month of a delivery is written once.
     """
-    raw, path = parse_trip_lines(lines), f"{output}/trips.parquet"
-    replace_partitions(raw, path, "file_month")
-    return read_or_empty(lines.sparkSession, path, raw.schema)
+    path = f"{output}/trip_deliveries.parquet"
+    _store_once(raw.withColumn("delivery_no", F.lit(number)), path, ["delivery_no", "file_month"])
+    return read_or_empty(raw.sparkSession, path, TRIP_DELIVERIES)
+
+
+def _store_once(raw: DataFrame, path: str, parts: list[str]) -> DataFrame:
+    """Write the partitions that the table lacks, after checking that the others are the same."""
+    spark, month = raw.sparkSession, F.col("file_month")
+    stored = read_or_empty(spark, path, raw.schema)
+
+    def contents(trips: DataFrame, months: set[int]) -> dict[tuple[int, ...], tuple]:
+        digested = with_digest(trips.where(month.isin(months)), RAW_COLUMNS)
+        sums = (F.sum(F.col(half).cast("decimal(20, 0)")) for half in DIGEST)
+        rows = digested.groupBy(*parts).agg(F.count("*"), *sums).collect() if months else []
+        return {row[: len(parts)]: row[len(parts) :] for row in rows}
+
+    offered = contents(raw, {row.file_month for row in stored.select(month).distinct().collect()})
+    present = contents(stored, {part[-1] for part in offered})
+    known = offered.keys() & present.keys()
+    if changed := sorted(part[-1] for part in known if offered[part] != present[part]):
+        raise ValueError(
+            f"Months {changed} are already in {path} with other trips. Load them as a new delivery."
+        )
+    replace_partitions(raw.where(~month.isin({part[-1] for part in known})), path, parts)
+    return read_or_empty(spark, path, raw.schema)
 
 
 def merge_zone_edition(zones: DataFrame, edition: DataFrame, output: str) -> DataFrame:
     """Store ``zones`` merged with ``edition`` in the data folder ``output``; return the changes.
 
-    The merge is complete before the table is written, so ``zones`` may be that very table.
+    ``zones`` may be that folder's own lookup. The merged lookup is committed as a lasting edition
+    before the table is replaced. If that step fails, readers and the next merge use the edition.
     """
-    merged = materialize(upsert_zones(zones, edition))
-    merged.drop("change").write.parquet(f"{output}/zones.parquet", mode="overwrite")
+    merged = storage.materialize(upsert_zones(zones, edition))
+    lookup = merged.drop("change")
+    lookup.write.parquet(storage.next_edition(zones.sparkSession, f"{output}/{ZONE_EDITIONS}"))
+    lookup.write.parquet(f"{output}/zones.parquet", mode="overwrite")
     return merged
 
 
-def quarantine_faulty_lines(lines: DataFrame, output: str) -> DataFrame:
+def quarantine_faulty_lines(lines: DataFrame, output: str, quoted: bool = False) -> DataFrame:
     """Write the malformed lines, with reasons, to a quarantine folder and return them as saved."""
-    return _quarantine(line_faults(lines), output, "lines")
+    return _quarantine(line_faults(lines, quoted), output, "lines")
 
 
 def clean_route_report(trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:

@@ -11,6 +11,9 @@ from tripflow.operators.prepare import canonical_trips
 # Input per micro-batch. It bounds the work that a restart repeats; the rest follows in later ones.
 BATCH_BYTES = 64 * 1024**3
 
+# Where a data folder keeps every merged lookup.
+ZONE_EDITIONS = "zone_editions"
+
 
 @dataclass(frozen=True)
 class TripData:
@@ -37,7 +40,14 @@ class TripData:
     @property
     def zones(self) -> DataFrame:
         """The zone lookup, one row per location id."""
-        return self._read("zones", schema.ZONES)
+        return self.spark.read.schema(schema.ZONES).parquet(self.zones_path)
+
+    @property
+    def zones_path(self) -> str:
+        """The lookup table or, if a merge broke off while replacing it, that merge's edition."""
+        spark, table = self.spark, self._path("zones")
+        newest_first = [table, *reversed(storage.editions(spark, f"{self.folder}/{ZONE_EDITIONS}"))]
+        return next((path for path in newest_first if storage.is_complete(spark, path)), table)
 
     @property
     def trip_lines(self) -> DataFrame:
@@ -87,7 +97,7 @@ def read_or_empty(spark: SparkSession, path: str, columns: StructType | str) ->
     return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str = "month") -> None:
+def replace_partitions(rows: DataFrame, path: str, partition: str | list[str] = "month") -> None:
     """Write each partition in ``rows`` over its earlier version; the others stay untouched."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition)

@@ -1,5 +1,6 @@
 """Working tables in the cluster's shared folder, and the size check behind every broadcast."""
 
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 # Measured in compressed Parquet bytes, so it leaves room for a table to grow in memory.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+_EDITION = re.compile(r"edition-\d{6}")
+
 _working_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -47,6 +50,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, or a dataset whose write Spark has committed."""
+    return is_file(spark, path) or exists(spark, f"{path}/_SUCCESS")
+
+
+def editions(spark: SparkSession, folder: str) -> list[str]:
+    """The numbered editions in ``folder``, oldest first, whether or not they were completed."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in found)
+    return [f"{folder}/{name}" for name in sorted(filter(_EDITION.fullmatch, names))]
+
+
+def next_edition(spark: SparkSession, folder: str) -> str:
+    """The path for a further edition in ``folder``, so that no earlier one has to be removed."""
+    numbers = (int(path.rpartition("-")[2]) for path in editions(spark, folder))
+    return f"{folder}/edition-{max(numbers, default=0) + 1:06}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
