@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, run_sql, trip
+from tests import awkward
+from tests.support import assert_same_rows, csv_lines, frame, rows_of, run_sql, trip, write_tables
 from tripflow.graph import trip_graph
 from tripflow.graph.communities import zone_communities
 from tripflow.graph.components import connected_components, strong_components
@@ -180,3 +181,16 @@ def test_a_graph_that_lost_an_edge_is_refused(make_trips):
     graph = trip_graph.trip_graph(make_trips([trip()]))
     with pytest.raises(ValueError, match="1 edges for 2 trips"):
         trip_graph.checked_edge_multiplicity(graph, make_trips([trip(), trip()]))
+
+
+def test_the_graph_of_one_month(spark, tmp_path):
+    rows = [trip(1), trip(2, src=2, dst=2), trip(2, src=3, dst=2), trip(2, src=None, dst=2)]
+    data_dir = write_tables(tmp_path / "data", trips=rows, zones=awkward.ZONES)
+    edges = queries.zone_edges(spark, data_dir, month=2)
+    assert_same_rows(edges, [("Beta", "Beta", 2), (None, "Beta", 1)])
+    vertices = queries.month_graph_job(spark, data_dir, str(tmp_path), month=2)
+    assert_same_rows(
+        vertices.where("keyed_by = 'zone'"),
+        [("zone", None, "Beta", 1, 2, 2, 3), ("zone", None, None, 1, 0, 1, 0)],
+    )
+    assert sorted(csv_lines(tmp_path / "id_edges")) == [",2,1", "2,2,1", "3,2,1", "src,dst,weight"]

@@ -94,12 +94,31 @@ def endpoint_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def weighted_edges(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Trips as the ``weight`` of each pair: of ids, or of zone names if a lookup is given."""
-    by_id = trips.groupBy("src_id", "dst_id").agg(F.count("*").alias("weight"))
-    if zones is None:
-        return trip_edges(by_id, "weight")
+    by_id = trip_edges(trips).groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    return by_id if zones is None else named_edges(by_id, zones)
+
+
+def named_edges(edges: DataFrame, zones: DataFrame) -> DataFrame:
+    """Weighted edges between ids as edges between zone names. Ids that share a name merge."""
+    by_id = edges.withColumnsRenamed({"src": "src_id", "dst": "dst_id"})
     return name_routes(by_id, zones).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
+def vertex_degrees(edges: DataFrame, name: str) -> DataFrame:
+    """Each vertex, as ``name``, with the number and the weight of its edges in either direction.
+
+    A self-loop counts in both.
+    """
+    outgoing, weight = F.col("side") == 0, F.col("weight")
+    ends = edges.select(weight, F.posexplode(F.array("src", "dst")).alias("side", name))
+    return ends.groupBy(name).agg(
+        F.count_if(outgoing).alias("out_degree"),
+        F.count_if(~outgoing).alias("in_degree"),
+        F.sum(F.when(outgoing, weight).otherwise(0)).alias("out_trips"),
+        F.sum(F.when(~outgoing, weight).otherwise(0)).alias("in_trips"),
+    )
+
+
 def known_zone_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The weighted edges between real places, on which the graph algorithms run."""
     return known_routes(weighted_edges(trips, zones))

@@ -1,90 +1,111 @@
-"""Queries on the trip graph. All but :func:`graph_size` take all months together."""
+"""Queries on the trip graph: that of one ``month``, or by default of all months together."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.graph import communities, components, pagerank, paths, trip_graph
+from tripflow.jobs.month_graph import export_month_graph
 from tripflow.operators.fares import typical_fares
 from tripflow.sources.reports import export
 from tripflow.sources.tables import TripData
-from tripflow.storage import materialize
+from tripflow.storage import materialize, new_folder
 
+Month = int | None
 
-def _known_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _trips(spark: SparkSession, data_dir: str, month: Month) -> DataFrame:
+    trips = TripData(spark, data_dir).trips
+    return trips if month is None else trips.where(F.col("month") == month)
+
+
+def _tables(spark: SparkSession, data_dir: str, month: Month) -> tuple[DataFrame, DataFrame]:
+    return _trips(spark, data_dir, month), TripData(spark, data_dir).zones
+
+
+def _known_edges(spark: SparkSession, data_dir: str, month: Month) -> DataFrame:
+    return trip_graph.known_zone_edges(*_tables(spark, data_dir, month))
+
+
+def month_graph_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, month: int = 1
+) -> DataFrame:
+    """Export one month's graph on names and on ids, and give each vertex's degrees and traffic."""
     data = TripData(spark, data_dir)
-    return trip_graph.known_zone_edges(data.trips, data.zones)
+    return export_month_graph(data.trips, data.zones, output or new_folder(spark, "graph"), month)
 
 
-def zone_vertices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def zone_vertices(
+    spark: SparkSession, data_dir: str, output: str | None = None, month: Month = None
+) -> DataFrame:
     """Export every zone name seen at either end of a trip."""
-    data = TripData(spark, data_dir)
     # Kept aside, because a one-column CSV file can't tell an empty name from none.
-    vertices = materialize(trip_graph.zone_vertices(data.trips, data.zones))
+    vertices = materialize(trip_graph.zone_vertices(*_tables(spark, data_dir, month)))
     export(vertices, output, "zones")
     return vertices
 
 
-def zone_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def zone_edges(
+    spark: SparkSession, data_dir: str, output: str | None = None, month: Month = None
+) -> DataFrame:
     """Export the trips per directed pair of zone names."""
-    data = TripData(spark, data_dir)
-    return export(trip_graph.weighted_edges(data.trips, data.zones), output, "edges")
+    return export(trip_graph.weighted_edges(*_tables(spark, data_dir, month)), output, "edges")
 
 
-def location_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_vertices(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """The location ids in the trips, each as an origin, a destination or both."""
-    return trip_graph.location_vertices(TripData(spark, data_dir).trips)
+    return trip_graph.location_vertices(_trips(spark, data_dir, month))
 
 
-def trip_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_edges(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """One directed edge between location ids for every trip."""
-    return trip_graph.trip_edges(TripData(spark, data_dir).trips)
+    return trip_graph.trip_edges(_trips(spark, data_dir, month))
 
 
-def location_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_graph_job(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """Build and check the graph on location ids, count its parallel edges and label their ends."""
-    data = TripData(spark, data_dir)
-    graph = trip_graph.trip_graph(data.trips)
-    counts = trip_graph.checked_edge_multiplicity(graph, data.trips)
-    return trip_graph.label_edges(counts, data.zones)
+    trips, zones = _tables(spark, data_dir, month)
+    counts = trip_graph.checked_edge_multiplicity(trip_graph.trip_graph(trips), trips)
+    return trip_graph.label_edges(counts, zones)
 
 
-def distinct_endpoints(spark: SparkSession, data_dir: str, role: str = "origin") -> DataFrame:
+def distinct_endpoints(
+    spark: SparkSession, data_dir: str, role: str = "origin", month: Month = None
+) -> DataFrame:
     """The zones in which trips start, or with ``role`` 'destination' those in which they end."""
-    data = TripData(spark, data_dir)
-    return trip_graph.distinct_endpoints(data.trips, role, data.zones)
+    trips, zones = _tables(spark, data_dir, month)
+    return trip_graph.distinct_endpoints(trips, role, zones)
 
 
-def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_counts(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """Count distinct origins, distinct destinations and their unions, by id and by zone name."""
-    data = TripData(spark, data_dir)
-    return trip_graph.endpoint_counts(data.trips, data.zones)
+    return trip_graph.endpoint_counts(*_tables(spark, data_dir, month))
 
 
-def graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_size(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """Check each month's graph against its source: vertices, edges and trips side by side."""
-    return trip_graph.graph_size(TripData(spark, data_dir).trips)
+    return trip_graph.graph_size(_trips(spark, data_dir, month))
 
 
-def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_pagerank(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """Rank zones by how often a cab that keeps taking rides ends up there."""
-    return pagerank.pagerank(_known_edges(spark, data_dir))
+    return pagerank.pagerank(_known_edges(spark, data_dir, month))
 
 
-def dominant_flow_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_flow_regions(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """Split the city into regions by linking each zone to where most of its riders go."""
-    return components.dominant_flow_regions(_known_edges(spark, data_dir))
+    return components.dominant_flow_regions(_known_edges(spark, data_dir, month))
 
 
-def zone_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_strong_components(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """The groups of zones within which cabs circulate along major routes."""
-    return components.circulation_groups(_known_edges(spark, data_dir))
+    return components.circulation_groups(_known_edges(spark, data_dir, month))
 
 
-def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_communities(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """Districts whose zones exchange more trips with each other than their sizes suggest."""
-    return communities.zone_communities(_known_edges(spark, data_dir))
+    return communities.zone_communities(_known_edges(spark, data_dir, month))
 
 
-def cheapest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheapest_connections(spark: SparkSession, data_dir: str, month: Month = None) -> DataFrame:
     """The cheapest chain of rides between zones at typical fares, also without a direct trip."""
-    data = TripData(spark, data_dir)
-    return paths.cheapest_connections(typical_fares(data.trips, data.zones))
+    return paths.cheapest_connections(typical_fares(*_tables(spark, data_dir, month)))

@@ -71,3 +71,18 @@ links AS (SELECT * FROM edges QUALIFY 20 * weight >= sum(weight) OVER (PARTITION
 {_REACH}
 SELECT a.zone, min(a.other) AS component, count(*) AS component_size
 FROM reach a JOIN reach b ON a.zone = b.other AND a.other = b.zone GROUP BY a.zone"""
+
+MONTH_GRAPH_JOB = f"""
+WITH january AS (FROM {NAMED} WHERE month = 1),
+ends AS (
+    SELECT 'id' AS keyed_by, pulocationid AS id, pu_zone AS zone, true AS leaves,
+           dolocationid::VARCHAR AS other
+    FROM january
+    UNION ALL SELECT 'id', dolocationid, do_zone, false, pulocationid::VARCHAR FROM january
+    UNION ALL SELECT 'zone', NULL, pu_zone, true, do_zone FROM january
+    UNION ALL SELECT 'zone', NULL, do_zone, false, pu_zone FROM january)
+SELECT keyed_by, id, zone,
+       count(DISTINCT [other]) FILTER (leaves) AS out_degree,
+       count(DISTINCT [other]) FILTER (NOT leaves) AS in_degree,
+       count(*) FILTER (leaves) AS out_trips, count(*) FILTER (NOT leaves) AS in_trips
+FROM ends GROUP BY ALL"""
