@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 
 from tests.clusters import centres_of, matrix, settled_labels, sq_distances
 from tests.support import assert_same_rows, csv_lines, rows_of, run_sql, trip
-from tripflow.models import cluster_reports, kmeans
+from tripflow.models import cluster_reports, kmeans, lloyd, seeding
 from tripflow.models.features import FEATURES, standardised, trip_features
 from tripflow.plans import models as queries
 from tripflow.plans.models_sql import TRIP_FEATURES
@@ -65,6 +65,19 @@ def test_assign_trip_clusters(spark, data_dir):
     assert [row.prediction for row in rows] == list(settled_labels(points, centres))
 
 
+def test_clustered_trips_job(spark, data_dir, tmp_path):
+    saved = queries.clustered_trips_job(spark, data_dir, str(tmp_path))
+    rows = saved.collect()
+    points = np.array([[row[name] for name in FEATURES] for row in rows], float)
+    expected = matrix(f"{TRIP_FEATURES} AND file_month = 1", data_dir)
+    assert sorted(points.tolist()) == sorted(expected.tolist())
+    assert [row.prediction for row in rows] == list(settled_labels(points, centres_of(rows)))
+    names = ["pu_borough", "pu_zone", "do_borough", "do_zone", "daypart"]
+    columns = ", ".join(["pulocationid", "dolocationid", "tpep_pickup_datetime", *names])
+    found = rows_of(saved.select("src_id", "dst_id", "pickup_ts", *names))
+    assert set(found) <= set(rows_of(run_sql(f"SELECT {columns} FROM {NAMED}", data_dir)))
+
+
 def test_scaled_trip_clusters(spark, data_dir):
     rows = sorted(queries.scaled_trip_clusters(spark, data_dir).collect())
     plausible = """
@@ -109,14 +122,14 @@ def test_a_repeatable_cluster_that_empties_is_gone_and_the_others_keep_their_num
     assert_same_rows(found, [(0, 2, 8.0), (2, 2, 24.5)])
 
 
-def test_repeatable_centres_do_not_depend_on_row_order(make_trips):
+def test_repeatable_clusters_do_not_depend_on_row_order(make_trips):
     rng = np.random.default_rng(3)
     rows = [
         trip(trip_distance=int(miles) / 100, total_amount=int(miles * 3 + noise) / 100)
         for miles, noise in rng.integers(1, 1500, (200, 2))
     ]
     forward, backward = (
-        cluster_reports.repeatable_clusters(trip_features(make_trips(order)), passes=2).drop("cost")
+        cluster_reports.repeatable_clusters(trip_features(make_trips(order)), passes=2)
         for order in (rows, rows[::-1])
     )
     assert rows_of(forward) == rows_of(backward)
@@ -201,6 +214,14 @@ def test_blobs_and_a_lone_outlier_are_found_among_far_more_points_than_the_summa
     assert sorted(model.centres[:, 0]) == pytest.approx([0.5, 100.5, 1e6], abs=0.01)
 
 
+def test_every_point_counts_towards_the_start(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "_MERGED_AT_ONCE", 2)
+    values = spark.range(100_000, numPartitions=5).selectExpr("id * id AS value")
+    points = lloyd.for_models(lloyd.with_coordinates(values, ["value"]), [0])
+    [[centre]] = seeding.starting_centres(points, 1, [1], seed=1)[0, 1]
+    assert centre == pytest.approx(np.square(np.arange(100_000)).mean(), rel=1e-12)
+
+
 @pytest.mark.parametrize("values", [[0.1], [0.1, 0.7], [0.1, 0.7, 0.8]])
 def test_few_distinct_points_become_the_centres(spark, values):
     points = spark.range(30_000).selectExpr(f"get(array{(*values, 0)}, int(id % {len(values)})) v")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, trip
+from tripflow.models.duration import predict_durations
 from tripflow.models.forecast import pickup_demand_forecast
 from tripflow.models.regression import fare_regression
 from tripflow.plans import models as queries
@@ -74,3 +75,29 @@ def test_regression_recovers_a_tariff_that_the_held_out_month_cannot_bend(make_t
             (3, "test", 2, *tariff, 5.0, 4.0),
         ],
     )
+
+
+@pytest.mark.parametrize(("tables", "bound"), [("sample_dir", 0.75), ("large_dir", 0.6)])
+def test_durations_beat_the_average_pace_on_the_held_out_month(spark, request, tables, bound):
+    data_dir = request.getfixturevalue(tables)
+    held_out = """
+        WITH usable AS (
+            SELECT *, epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) / 6e7 AS took
+            FROM trips
+            WHERE trip_distance > 0 AND trip_distance <= 100 AND took > 0 AND took <= 180)
+        SELECT tpep_pickup_datetime, pulocationid, dolocationid, trip_distance, took, trip_distance
+            * (SELECT sum(took) / sum(trip_distance) FROM usable WHERE file_month < 4)
+        FROM usable WHERE file_month = 4"""
+    found = queries.trip_duration_model(spark, data_dir).toArrow()
+    assert_same_rows(found.drop_columns("predicted"), run_sql(held_out, data_dir))
+    minutes, baseline, predicted = (column.to_numpy() for column in found.columns[4:])
+    assert abs(predicted - minutes).mean() <= bound * abs(baseline - minutes).mean()
+
+
+def test_held_out_trips_teach_the_duration_model_nothing(make_trips):
+    def predicted(*rows):
+        return [row.predicted for row in predict_durations(make_trips(rows)).collect()]
+
+    slow = trip(2, src=None, dst=-777, end="2023-01-02 10:00")
+    assert predicted(trip(1), trip(1), slow) == pytest.approx([10])
+    assert predicted(slow) == [None]

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from tripflow.models.cluster_reports import cluster_mean, cluster_profile, monthly_cluster_fares
 from tripflow.models.features import trip_features
-from tripflow.models.kmeans import fit_clusters
+from tripflow.models.kmeans import assign_clusters, fit_clusters
+from tripflow.operators.enrich import with_daypart, with_zones
 from tripflow.operators.fares import PROFILE_STATISTICS
 from tripflow.operators.presentation import at_published_precision, report_headers
 from tripflow.sources.reports import ReportFolder
+from tripflow.sources.tables import read_or_empty
 from tripflow.storage import materialize
 
+_CLUSTERED_TRIP = """
+    month pickup_ts dropoff_ts pu_hour daypart src_id pu_borough pu_zone dst_id do_borough do_zone
+    passenger_count distance rate_code_id payment_type fare extra mta_tax tip toll total_fare
+    prediction
+""".split()
+
 
 def run_cluster_stats(
     trips: DataFrame, output: str, month: int = 1, k: int = 3, seed: int = 1
@@ -31,6 +39,21 @@ def run_cluster_stats(
     return profile
 
 
+def save_clustered_trips(
+    trips: DataFrame, zones: DataFrame, output: str, month: int = 1, k: int = 3, seed: int = 1
+) -> DataFrame:
+    """Fit ``k`` clusters on ``month``, and save its usable trips with their zones and clusters.
+
+    Returns the saved table, ``clustered_trips``.
+    """
+    usable = trip_features(trips.where(F.col("month") == month))
+    model, path = fit_clusters(usable, k=k, seed=seed), f"{output}/clustered_trips"
+    clustered = with_daypart(with_zones(assign_clusters(model, usable), zones))
+    table = clustered.select(*_CLUSTERED_TRIP, model.centre_column())
+    table.write.parquet(path)
+    return read_or_empty(trips.sparkSession, path, table.schema)
+
+
 def run_monthly_cluster_fares(trips: DataFrame, output: str, cluster: int = 1) -> DataFrame:
     """Return every month's own clusters, and save the mean fare of ``cluster`` month by month."""
     fares = materialize(monthly_cluster_fares(trips))

@@ -5,8 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.jobs.cluster_stats import run_cluster_stats, run_monthly_cluster_fares
-from tripflow.models import cluster_reports, features, forecast, kmeans, regression
+from tripflow.jobs.cluster_stats import (
+    run_cluster_stats,
+    run_monthly_cluster_fares,
+    save_clustered_trips,
+)
+from tripflow.models import cluster_reports, duration, features, forecast, kmeans, regression
 from tripflow.operators.fares import PROFILE_STATISTICS, trip_profile
 from tripflow.operators.presentation import at_published_precision
 from tripflow.sources.tables import TripData
@@ -35,6 +39,19 @@ def cluster_stats_job(
     return run_cluster_stats(trips, output or new_folder(spark, "clusters"), month, k, seed)
 
 
+def clustered_trips_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    month: int = 1,
+    k: int = 3,
+    seed: int = 1,
+) -> DataFrame:
+    """Cluster one month's trips and save each with its zones, to show where the clusters run."""
+    data, output = TripData(spark, data_dir), output or new_folder(spark, "clusters")
+    return save_clustered_trips(data.trips, data.zones, output, month, k, seed)
+
+
 def payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment types with the same statistics as the clusters, at the published precision."""
     profile = trip_profile(TripData(spark, data_dir).trips, "payment_type")
@@ -98,6 +115,11 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fare_regression(TripData(spark, data_dir).trips)
 
 
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how long rides take from time, places and distance, and predict the latest month's."""
+    return duration.predict_durations(TripData(spark, data_dir).trips)
+
+
 def pickup_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: str = "2023-04-01"
 ) -> DataFrame:
