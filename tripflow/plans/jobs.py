@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.jobs import monthly_reports, publish
+from tripflow.jobs import curate, monthly_reports, publish
 from tripflow.jobs.route_history import RouteHistory
 from tripflow.operators import routes
 from tripflow.operators.prepare import canonical_trips
@@ -53,3 +53,9 @@ def merge_month_deliveries(
     history.load_trips(data.trips, data.zones)
     history.merge(data.deliveries, data.zones)
     return history.read()
+
+
+def curate_trips_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build one clean trip table from all filings, and account for every row set aside."""
+    data, output = TripData(spark, data_dir), output or new_folder(spark, "curated")
+    return curate.curate_trips(data.raw_trips, data.deliveries, output)

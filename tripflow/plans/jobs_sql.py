@@ -3,7 +3,8 @@
 from tripflow.plans.demand_sql import TOP_PICKUP_ZONES, TOP_ZONES_BY_DAYPART
 from tripflow.plans.ingest_sql import INGEST_TRIP_FILES, INGEST_ZONE_LOOKUP
 from tripflow.plans.routes_sql import LONGEST_TRIPS, PRICIEST_TRIPS, ROUTE_STATS, TOP_ROUTES
-from tripflow.plans.shared_sql import LATEST_DELIVERIES, named, routes_of, top_trips
+from tripflow.plans.shared_sql import LATEST_DELIVERIES, RAW, named, routes_of, top_trips
+from tripflow.schema import RIDE
 
 _FROM_FILES = named(
     f"(SELECT * RENAME (month AS file_month) FROM ({INGEST_TRIP_FILES}))", f"({INGEST_ZONE_LOOKUP})"
@@ -56,3 +57,27 @@ SELECT pu_zone AS src, do_zone AS dst, count(*) AS count, month, avg(total_amoun
 FROM {named(LATEST_DELIVERIES)} GROUP BY ALL
 UNION ALL
 SELECT *, NULL FROM ({ROUTE_STATS}) WHERE month NOT IN (SELECT file_month FROM trip_deliveries)"""
+
+_SAME_RIDE = " AND ".join(f"r.{name} IS NOT DISTINCT FROM t.{name}" for name in RIDE)
+CURATE_TRIPS_JOB = f"""
+WITH filed AS (
+    SELECT *, dense_rank() OVER (
+        PARTITION BY file_month ORDER BY delivery_no DESC NULLS LAST) > 1 AS superseded
+    FROM (FROM trips UNION ALL BY NAME FROM trip_deliveries)),
+judged AS (
+    SELECT *, CASE
+        WHEN superseded THEN 'superseded'
+        WHEN nth > 1 THEN 'duplicate'
+        WHEN (trip_distance > 0 AND trip_distance <= 100 AND total_amount > 0
+              AND total_amount <= 1000 AND tpep_dropoff_datetime > tpep_pickup_datetime)
+            IS NOT TRUE THEN 'implausible'
+        WHEN EXISTS (FROM filed r WHERE NOT r.superseded AND r.total_amount = -t.total_amount
+                     AND {_SAME_RIDE}) THEN 'refunded'
+        ELSE 'kept' END AS outcome
+    FROM (SELECT *, row_number() OVER (PARTITION BY superseded, {RAW} ORDER BY file_month) AS nth
+          FROM filed) t)
+SELECT file_month AS month, date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month,
+       outcome, count(*) AS row_count,
+       coalesce(sum(total_amount) FILTER (total_amount > 0), 0) AS charged,
+       coalesce(sum(total_amount) FILTER (total_amount < 0), 0) AS credited
+FROM judged GROUP BY ALL"""
