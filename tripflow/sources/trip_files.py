@@ -33,9 +33,12 @@ _INTEGER, _DOUBLE, _TIMESTAMP, _TEXT = 1, 2, 4, 8
 
 
 def read_trips(
-    spark: SparkSession, paths_by_month: Mapping[int, Paths], numbered: bool = False
+    spark: SparkSession,
+    paths_by_month: Mapping[int, Paths],
+    quoted: bool = True,
+    numbered: bool = False,
 ) -> DataFrame:
-    """Typed raw trips from each month's CSV files, whose fields may be quoted.
+    """Typed raw trips from each month's CSV files, whose fields may be ``quoted``.
 
     Values are read as in :func:`parse_trip_lines`. A file whose header names no trip column would
     be all nulls, so it gives no rows and a warning instead. The files are parsed as they are
@@ -45,11 +48,11 @@ def read_trips(
     found = first_lines(scan)
     texts = [pa.array(column, pa.string()) for column in (list(found), list(found.values()))]
     files = spark.createDataFrame(pa.table(texts, ["file_name", "header"])).coalesce(1)
-    headers, is_bound = _bound(files, quoted=True), F.array_max("positions") >= 0
+    headers, is_bound = _bound(files, quoted), F.array_max("positions") >= 0
     for file in headers.where(~is_bound).select("file_name").toLocalIterator():
         log.warning("Skipping %s: its header names no trip column.", file.file_name)
     lines = read_monthly_lines(spark, paths_by_month) if numbered else scan
-    return _typed(lines, headers.where(is_bound), quoted=True)
+    return _typed(lines, headers.where(is_bound), quoted)
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
