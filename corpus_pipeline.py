@@ -5,6 +5,8 @@ folder. All but the last return the columns that they were given. Every stage ac
 table, nulls in any column, repeated rows and texts of any length.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs, superseded = materialize(stage(spark, docs, sf_dir)), docs
             release(superseded)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into training tokens.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
