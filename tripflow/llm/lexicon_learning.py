@@ -7,11 +7,11 @@ it, so that the many rare words of the toxic examples can't pass for evidence.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise, product, starmap
+from itertools import compress, pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm import arrays, tasks
@@ -22,11 +22,12 @@ from tripflow.storage import broadcast_if_small, materialize, materialize_measur
 
 _STEM_LENGTHS = (4, 5, 6)
 # The share of toxic texts among those with an outright insult, and with a merely suspect term.
-_PURITIES = np.array([0.95, 0.5])
+_PURITIES = np.array([0.8, 0.4])
 # Before any counts are seen, about one term in a thousand is taken to be either.
 _PRIOR_LOG_ODDS = -7.0
-_WORTHS = (0, 0.5, 1, 2, 3, 4, 6, 9, 13)
-_PIVOTS = (100, 400, 2000)
+_LEAST_SURENESS = 0.1
+_WORTHS = (0, 1, 2, 3, 4.5, 6.5, 9, 13, 19)
+_PIVOTS = (25, 100, 400, 2000)
 _COPY_MARKS = 4
 
 
@@ -45,17 +46,19 @@ def learn_lexicon(
     toxic. Further columns are ignored.
     """
     with tasks.freeing_shuffles(docs.sparkSession):
-        sample, seen = _sample(docs, labels, max_examples)
+        stored, seen = _sample(docs, labels, max_examples)
+        blame = F.when(F.col("toxic"), F.log(_brevity() / F.lit(seen["brevity"])))
+        sample = stored.withColumn("blame", F.coalesce(blame, F.lit(0.0)))
         prior, lexicon = seen["toxic"] / max(seen["rows"], 1), Lexicon({}, exceptions=exceptions)
         if 0 < prior < 1 and (counts := _shortlist(sample, prior, max_terms, exceptions)):
             examples = _occurrences(sample, list(counts), exceptions)
             lexicon = Lexicon(*_fit_weights(counts, prior, examples), exceptions)
-    release(sample)
+    release(stored)
     return lexicon
 
 
-def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, dict[str, int]]:
-    """Up to ``size`` rows of ``doc_id``, ``text`` and ``toxic``, with their counts."""
+def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, dict]:
+    """Up to ``size`` rows of ``doc_id``, ``text`` and ``toxic``, and their statistics."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -71,15 +74,22 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, d
     first = F.min("doc_id").over(Window.partitionBy("mark", "toxic"))
     marked = texts.select("doc_id", "toxic", F.explode("marks").alias("mark"))
     copies = marked.withColumn("first", first).where(F.col("first") < F.col("doc_id"))
+    toxic_size = F.when(F.col("toxic"), F.length("text"))
     sample = materialize_measured(
         texts.drop("marks").join(copies.select("doc_id"), "doc_id", "left_anti"),
         rows=F.count("*"),
         toxic=F.count_if("toxic"),
+        brevity=F.try_divide(F.sum(toxic_size * _brevity()), F.sum(toxic_size)),
     )
     release(drawn, texts)
     return sample
 
 
+def _brevity() -> Column:
+    """The shorter a toxic text, the likelier it is that any one of its words is to blame."""
+    return 1 / F.sqrt(F.length("text") + 30)
+
+
 def _smallest_shingles(texts: pa.Array) -> pa.Array:
     """Near copies all but surely have one of these in common."""
     shingles, offsets = shingle_sets(texts, 5)
@@ -104,8 +114,12 @@ def _stems(words: Sequence[str]) -> list[str]:
 
 def _shortlist(
     sample: DataFrame, prior: float, size: int, exceptions: Sequence[str]
-) -> dict[str, tuple[int, int]]:
-    """The terms that lean most surely to toxic texts, with their counts of toxic and clean ones."""
+) -> dict[str, tuple[int, int, float]]:
+    """The terms that lean most surely to toxic texts.
+
+    Each has its counts of toxic and clean texts, and the log odds that the brevity of the toxic
+    ones adds to these.
+    """
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         vocabularies = (list(set(words)) for words in _words(texts, exceptions))
@@ -115,15 +129,17 @@ def _shortlist(
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = (
         tasks.spread(sample)
-        .select("toxic", terms.alias("terms"))
-        .select("toxic", F.explode("terms").alias("term"))
+        .select("toxic", "blame", terms.alias("terms"))
+        .select("toxic", "blame", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+        .agg(F.count_if(toxic), F.count_if(~toxic), F.round(F.sum("blame"), 6))
+        .toDF("term", "toxic", "clean", "blame")
     )
     rate = (toxic + prior) / (toxic + clean + 1)
     evidence = toxic * F.log(rate / prior) + clean * F.log((1 - rate) / (1 - prior))
-    leaning = counts.where((toxic > 1) & (rate > prior)).orderBy(evidence.desc(), "term")
-    return {row.term: (row.toxic, row.clean) for row in leaning.limit(size).collect()}
+    leaning = counts.where((toxic > 1) & (rate > prior))
+    surest = leaning.orderBy(F.desc(evidence + F.col("blame")), "term").limit(size)
+    return {row.term: row[1:] for row in surest.collect()}
 
 
 def _occurrences(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
@@ -144,7 +160,7 @@ def _occurrences(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[s
 
 
 def _fit_weights(
-    counts: dict[str, tuple[int, int]], prior: float, examples: pa.Table
+    counts: dict[str, tuple[int, int, float]], prior: float, examples: pa.Table
 ) -> tuple[dict[str, float], float, int]:
     """The weights of the terms, the bias and the pivot of the length."""
     numbers = {term: number for number, term in enumerate(counts)}
@@ -153,14 +169,16 @@ def _fit_weights(
     for term, number in numbers.items():
         for column, stem in enumerate(_stems([term.removesuffix("*")])):
             kin[number, column] = numbers.get(stem, number)
-    purities = np.maximum(_PURITIES, (1 + prior) / 2)
+    purities = np.maximum(_PURITIES, prior**0.5)
     per_document = np.log([purities / prior, (1 - purities) / (1 - prior)])
-    log_odds = (_PRIOR_LOG_ODDS + np.array(list(counts.values())) @ per_document)[kin].max(axis=1)
+    tallies = np.array(list(counts.values()))
+    log_odds = (_PRIOR_LOG_ODDS + tallies[:, :2] @ per_document + tallies[:, 2:])[kin].max(axis=1)
 
     toxic, lists = examples["toxic"].to_numpy(), examples["matches"].combine_chunks()
     rows = lists.value_parent_indices().to_numpy()
     terms, values = (field.to_numpy() for field in lists.flatten().flatten())
-    left_out = logistic(log_odds[terms] - per_document[np.where(toxic[rows], 0, 1)])
+    own = per_document[np.where(toxic, 0, 1)] + examples["blame"].to_numpy()[:, None]
+    left_out = _sureness(log_odds[terms] - own[rows])
     features = np.array([np.bincount(rows, values * sure, len(toxic)) for sure in left_out.T])
     words = examples["words"].to_numpy()
 
@@ -171,8 +189,16 @@ def _fit_weights(
         return loss + 0.1 * sum(worths), bias, pivot, worths
 
     _, bias, pivot, worths = min(starmap(tried, product(_PIVOTS, _WORTHS, _WORTHS)))
-    weights = zip(counts, (logistic(log_odds) @ worths).round(2).tolist())
-    return {term: weight for term, weight in weights if weight}, bias, pivot
+    weights = (_sureness(log_odds) @ worths).round(2)
+    # A term that weighs no more than one of its stems would change no score.
+    implied = np.where(kin == kin[:, -1:], 0, weights[kin]).max(axis=1)
+    needed = compress(zip(counts, weights.tolist()), weights > implied)
+    return dict(needed), bias, pivot
+
+
+def _sureness(log_odds: np.ndarray) -> np.ndarray:
+    chances = logistic(log_odds)
+    return chances * (chances >= _LEAST_SURENESS)
 
 
 def _best_bias(logits: np.ndarray, toxic: np.ndarray) -> float:
