@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.storage import materialize, release
+from tripflow.storage import broadcast_if_small, materialize, release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -16,29 +16,36 @@ def component_roots(links: DataFrame) -> DataFrame:
     downward = ends.select(F.greatest("one", "other"), F.least("one", "other"))
     stars = materialize(downward.toDF("node", "root").distinct())
     while not _are_stars(stars):
-        stars, superseded = materialize(_small_star(_large_star(stars)).distinct()), stars
-        release(superseded)
+        lowest_before = _lowest(stars)
+        moved = _large_star(stars, lowest_before)
+        lowest_after = _lowest(moved)
+        stars, superseded = materialize(_small_star(moved, lowest_after).distinct()), stars
+        release(superseded, lowest_before, lowest_after)
     return stars
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two roots, or both has a root and is one."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    roles = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    roles = ends.groupBy("end").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("links")
+    )
     return roles.where((F.col("has_root") == 1) & (F.col("links") > 1)).count() == 0
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Stored, as Spark can't split the hot keys of a join in the same stage as an aggregate."""
+    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move every link on to the lowest neighbour of its root."""
-    onward = links.join(_lowest(links).toDF("root", "lowest"), "root", "left")
+    onward = links.join(broadcast_if_small(lowest.toDF("root", "lowest")), "root", "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Attach every node and all its roots to the lowest of these roots."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest(links), "node").select(moved, "lowest").toDF("node", "root")
+    joined = links.join(broadcast_if_small(lowest), "node")
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))

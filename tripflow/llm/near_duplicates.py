@@ -28,7 +28,7 @@ from tripflow.storage import broadcast_if_small, materialize, materialize_measur
 
 BLOCK_NODES = 1024
 
-_SHINGLES_PER_NODE = 512
+_SHINGLES_PER_PLACE = 1024
 _SHARD_NODES = 2048
 _TILE = ("pivot", "low", "high")
 
@@ -95,14 +95,16 @@ def _grouped(
         roots = _Join(texts, nodes, words, comparison, block_nodes).roots(measured["count"])
 
     labelled = _labelled(nodes.select("node", "set_key", "first"), roots)
-    leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"))
-    led = sketches.join(labelled.join(leaders, "label").select("set_key", "leader"), "set_key", "left")
-    leader = F.coalesce("leader", by_rank)
+    components = labelled.groupBy("label").agg(F.min("first").alias("leader"), F.count("*"))
+    leaders = materialize(components.toDF("label", "leader", "sets").where(F.col("sets") > 1))
+    led = sketches.join(
+        labelled.join(broadcast_if_small(leaders), "label", "left"), "set_key", "left"
+    )
+    leader = F.coalesce("leader", "first", by_rank)
     identity = "row_key" if one_per_group else "doc_id"
     kept = F.col(identity).eqNullSafe(leader[identity])
-    return led.select(
-        "doc_id", "n_shingles", leader["doc_id"].alias("component_id"), kept.alias("kept"), "row_key"
-    )
+    component = leader["doc_id"].alias("component_id")
+    return led.select("doc_id", "n_shingles", component, kept.alias("kept"), "row_key")
 
 
 def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ class _Join:
         """The ``root`` of every ``node`` that is linked to a smaller one."""
         members = materialize(self._members(node_count))
         groups, measured = materialize_measured(
-            members.groupBy("pivot").agg(self._blocks(F.lit(True)).alias("blocks")),
+            members.groupBy("pivot").agg(self._blocks(F.sum(_room())).alias("blocks")),
             large=F.count_if(F.col("blocks") > 1),
         )
         members_by_size = members.join(broadcast_if_small(groups), "pivot")
@@ -134,15 +136,14 @@ class _Join:
         sets = self._sets(close.select("node").union(in_large_groups.select("node")))
         roots = component_roots(self._links(close, sets))
         if measured["large"]:
-            labelled = materialize(_labelled(in_large_groups, roots))
-            further, found = materialize_measured(
-                self._links(self._with_close_partner(self._block_pairs(labelled)), sets),
-                links=F.count("*"),
-            )
+            labelled = _labelled(in_large_groups, roots)
+            layout = self._layout(labelled)
+            tiles = self._with_close_partner(_block_pairs(labelled, layout))
+            further, found = materialize_measured(self._links(tiles, sets), links=F.count("*"))
             if found["links"]:
                 roots, superseded = component_roots(roots.union(further)), roots
                 release(superseded)
-            release(labelled, further)
+            release(layout, further)
         release(members, groups, close, sets)
         return roots
 
@@ -173,10 +174,8 @@ class _Join:
         columns = "node bigint, n_shingles bigint, pivot bigint"
         return parcels.deliver(shards, answers, join_groups, columns)
 
-    def _blocks(self, counted: Column) -> Column:
-        """How many blocks the counted members need. A large set takes the room of several."""
-        room = F.greatest(F.col("n_shingles") / _SHINGLES_PER_NODE, F.lit(1.0))
-        return F.ceil(F.sum(F.when(counted, room).otherwise(0)) / self.block_nodes)
+    def _blocks(self, room: Column) -> Column:
+        return F.ceil(room / self.block_nodes)
 
     def _single_blocks(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """A tile for each block, which also holds the pivot. Every node has its own label."""
@@ -186,26 +185,15 @@ class _Join:
         block = F.col("block")
         return tiles.withColumns({"low": block, "high": block, "label": F.col("node")})
 
-    def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """Tiles for all pairs of a group's blocks, except those within its largest component.
-
-        The stragglers fill the first blocks, and only these have to meet all the others.
-        """
-        sizes = members.groupBy("pivot", "label").count()
-        largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label")).alias("largest"))
-        straggles = F.col("label") != F.col("largest.label")
-        members = members.join(largest, "pivot")
-        layout = members.groupBy("pivot").agg(
-            self._blocks(straggles).alias("stragglers"), self._blocks(~straggles).alias("settled")
+    def _layout(self, members: DataFrame) -> DataFrame:
+        """Per group: the blocks of ``stragglers``, and those ``settled`` in the ``largest``."""
+        parts = members.groupBy("pivot", "label").agg(F.sum(_room()).alias("room"))
+        blocks = parts.groupBy("pivot").agg(
+            F.max_by("label", "room").alias("largest"),
+            self._blocks(F.max("room")).alias("settled"),
+            self._blocks(F.sum("room") - F.max("room")).alias("stragglers"),
         )
-        placed = members.join(layout.where(F.col("stragglers") > 0), "pivot")
-        block = F.when(straggles, _dealt("stragglers"))
-        block = block.otherwise(F.col("stragglers") + _dealt("settled"))
-        to_meet = F.col("stragglers") + F.when(straggles, F.col("settled")).otherwise(0)
-        other = F.explode(F.sequence(F.lit(0), to_meet - 1))
-        pairs = placed.select("pivot", "node", "label", block.alias("block"), other.alias("other"))
-        tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        return pairs.withColumns(tile).drop("other")
+        return materialize(blocks.where(F.col("stragglers") > 0))
 
     def _with_close_partner(self, tiles: DataFrame) -> DataFrame:
         """The rows that have a partner within the signature distance in their tile."""
@@ -233,6 +221,26 @@ class _Join:
         return filled.mapInArrow(self.comparison.forests, "node bigint, root bigint")
 
 
+def _block_pairs(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Tiles for all pairs of a group's blocks, except those within its largest component.
+
+    The stragglers fill the first blocks, and only these have to meet all the others.
+    """
+    straggles, stragglers = F.col("label") != F.col("largest"), F.col("stragglers")
+    block = F.when(straggles, _dealt("stragglers")).otherwise(stragglers + _dealt("settled"))
+    to_meet = stragglers + F.when(straggles, F.col("settled")).otherwise(0)
+    other = F.explode(F.sequence(F.lit(0), to_meet - 1))
+    placed = members.join(broadcast_if_small(layout), "pivot")
+    pairs = placed.select("pivot", "node", "label", block.alias("block"), other.alias("other"))
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return pairs.withColumns(tile).drop("other")
+
+
+def _room() -> Column:
+    """The places that a member takes in a block: several, if its set is large."""
+    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+
+
 def _dealt(blocks: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), F.col(blocks))
 
