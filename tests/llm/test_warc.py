@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
+from tests.support import assert_same_rows
 from tripflow.llm import warc
-from tripflow.llm.derivatives import derive_records
+from tripflow.llm.derivatives import derive_archives, derive_records
 
 PAGE = (
     "<title>Caf&eacute;</title><meta name=robots content='all'><script>hidden()</script>"
@@ -97,6 +98,8 @@ def test_files_round_trip_byte_for_byte(spark, tmp_path, compressed):
     warc.write_warc(archive(spark, [*records, None]).coalesce(2), f"{tmp_path}/out", compressed)
     found = warc.read_warc(spark, f"{tmp_path}/out").collect()
     assert sorted(bytes(row.record) for row in found) == sorted(records)
+    derived = derive_records(archive(spark, records))
+    assert_same_rows(derive_archives(spark, f"{tmp_path}/out"), derived)
 
 
 def test_damaged_archives_give_what_they_hold(spark, tmp_path):

@@ -7,12 +7,12 @@ import zlib
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tripflow.llm import markup, tasks
-from tripflow.llm.warc import Message, build_record, digest, digest_matches
+from tripflow.llm.warc import Message, build_record, digest, digest_matches, map_archives
 
 # What a compressed payload may unpack to. Beyond it, the response is reported as a fault.
 MAX_PAYLOAD_BYTES = 256 * 1024**2
@@ -42,17 +42,26 @@ def derive_records(archive: DataFrame) -> DataFrame:
     empty payload gives an empty text, and a long one is converted whole. Other columns are copied
     to both records, unless they bear the name of a result column.
     """
-
-    def derive(records: pa.Array) -> pa.Array:
-        return pa.array([_derive(record or b"") for record in records.to_pylist()], _DERIVED)
-
     name = tasks.unused_name(archive, "derived")
     result_type = from_arrow_type(_DERIVED).simpleString()
-    lists = tasks.computed(archive.sparkSession, derive, "record", result_type)
+    lists = tasks.computed(archive.sparkSession, _derive_all, "record", result_type)
     rows = archive.withColumn(name, lists).drop("record").withColumn(name, F.explode(name))
     return tasks.with_fields(rows, F.col(name)).drop(name)
 
 
+def derive_archives(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`derive_records` for the archives at ``path``, in the pass that unpacks them."""
+
+    def convert(records: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(_derive_all(records["record"]).flatten())
+
+    return map_archives(spark, path, convert, from_arrow_type(_DERIVED.value_type))
+
+
+def _derive_all(records: pa.Array) -> pa.Array:
+    return pa.array([_derive(record or b"") for record in records.to_pylist()], _DERIVED)
+
+
 @dataclass
 class _Page:
     """What a payload says: its text and, for HTML, what its tags tell about it."""

@@ -6,12 +6,13 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.shipping import ship_library
 
@@ -81,9 +82,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     line, and a record that is cut short comes as far as it goes. A task holds one archive as it
     is stored, which must be under 2 GB, and unpacks a few records at a time.
     """
+    columns = "file string, offset bigint, record binary"
+    return map_archives(spark, path, lambda records: records, columns)
+
+
+def map_archives(
+    spark: SparkSession,
+    path: str,
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch],
+    columns: StructType | str,
+) -> DataFrame:
+    """``convert`` the rows of :func:`read_warc` in the Python worker that unpacks them."""
     ship_library(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_archives, "file string, offset bigint, record binary")
+    return files.mapInArrow(lambda batches: map(convert, _split_archives(batches)), columns)
 
 
 def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
