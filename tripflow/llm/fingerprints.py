@@ -107,27 +107,15 @@ class IMatch:
             for halving in range(self.halvings):
                 heads = coins & np.uint32(1 << halving) != 0
                 taken, left = np.flatnonzero(heads), np.flatnonzero(~heads)
-                digests.append(_digests(rest[taken], np.searchsorted(taken, bounds)))
+                digests.append(_digests(rest[taken], np.searchsorted(taken, bounds), len(digests)))
                 rest, coins, bounds = rest[left], coins[left], np.searchsorted(left, bounds)
         return pa.array(map(_SEPARATOR.join, zip(*digests)), pa.string())
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of equal digests, 0 to 1, among the subsets in which either text has terms."""
-
-    def agree(left: Column, right: Column) -> Column:
-        return F.when((left != "") | (right != ""), left == right)
-
-    votes = F.zip_with(F.split(one, _SEPARATOR), F.split(other, _SEPARATOR), agree)
-    tally = F.struct(F.lit(0).alias("equal"), F.lit(0).alias("cast"))
-    return F.aggregate(
-        F.array_compact(votes),
-        tally,
-        lambda so_far, vote: F.struct(
-            (so_far["equal"] + vote.cast("int")).alias("equal"), (so_far["cast"] + 1).alias("cast")
-        ),
-        lambda total: total["equal"] / total["cast"],
-    )
+    """The digests that two fingerprints share, as a part (0 to 1) of those of the fuller one."""
+    sides = [F.array_remove(F.split(side, _SEPARATOR), "") for side in (one, other)]
+    return F.size(F.array_intersect(*sides)) / F.greatest(*map(F.size, sides))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,9 +134,8 @@ def _term_counts(texts: pa.Array) -> pa.Array:
     return arrays.lists_of(pairs, np.array([0, *[len(pairs)] * len(texts)]))
 
 
-def _digests(terms: np.ndarray, offsets: np.ndarray) -> list[str]:
-    """The hash of each text's terms, or an empty string if it has none."""
+def _digests(terms: np.ndarray, offsets: np.ndarray, subset: int = 0) -> list[str]:
+    """The hash of each text's terms and the number of their subset; empty if it has no terms."""
     data, bounds = terms.tobytes(), pairwise((offsets * terms.itemsize).tolist())
-    return [
-        xxhash.xxh3_64_hexdigest(data[start:end]) if start < end else "" for start, end in bounds
-    ]
+    digest = xxhash.xxh3_64_hexdigest
+    return [digest(data[start:end], subset) if start < end else "" for start, end in bounds]
