@@ -56,8 +56,8 @@ def test_references_white_space_and_broken_markup():
         "<!-- <p>no -->un<i>broken</i> <a href=x>link</a>&nbsp;&amp;amp;<br>end</div>"
         f"<ul><li>one<li>two</ul><p>{SECOND}"
     )
-    mixed = "1 < 2 < 3, café! unbroken link &amp; end"
-    lines = ["Fish & chips", FIRST, mixed, "one", "two", SECOND]
+    mixed = "1 < 2 < 3, café! unbroken link &amp;"
+    lines = ["Fish & chips", FIRST, mixed, "end", "one", "two", SECOND]
     assert extracted(page) == ["\n".join(lines)]
 
 
@@ -71,9 +71,9 @@ def test_accuracy_on_held_out_layouts():
 
 
 def test_decoding_never_keeps_a_child_without_its_parent():
-    forest = Forest(["<div><p>a</p></div><div><p>b</p><p>c</p></div>"])
-    log_odds = np.array([1.0, -1, 5, -6, 5, 5])
-    assert main_text.decode_tree(forest, log_odds).tolist() == [True] * 3 + [False] * 3
+    forest = Forest(["<div><p>sure</p><p>doubtful</p></div><div><p>b</p><p>c</p></div>"])
+    log_odds = np.array([9.0, 1, 5, 0.5, -1, 9, 9])
+    assert main_text.decode_tree(forest, log_odds).tolist() == [True] * 3 + [False] * 4
 
 
 def test_boosted_trees_learn_an_interaction():

@@ -10,6 +10,8 @@ import numpy as np
 
 _BINS = 16
 _SMOOTHING = 2.0
+# Examples that are predicted to within this error have no say in choosing a split.
+_SETTLED = 0.003
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class BoostedTrees:
         cls,
         columns: np.ndarray,
         labels: np.ndarray,
-        trees: int = 60,
+        trees: int = 100,
         depth: int = 6,
         rate: float = 0.4,
         seed: int = 0,
@@ -47,11 +49,15 @@ class BoostedTrees:
             chances = 1 / (1 + np.exp(-odds))
             slopes = (labels - chances, chances * (1 - chances))
             leaf = np.zeros(len(labels), np.int64)
+            unsettled = np.flatnonzero(np.abs(slopes[0]) > _SETTLED)
+            open_slopes = [slope[unsettled] for slope in slopes]
             for level in range(depth):
                 offered = random.permutation(len(columns))[: max(2, len(columns) // 3)]
-                cells = leaf * _BINS
-                splits = (_best_split(cells + binned[f], 2**level, slopes) + (f,) for f in offered)
-                _, cut, feature = max(splits)
+                cells = leaf[unsettled] * _BINS
+                _, cut, feature = max(
+                    (*_best_split(cells + binned[f].take(unsettled), 2**level, open_slopes), f)
+                    for f in offered
+                )
                 cut = min(cut, len(cuts[feature]) - 1)
                 model.features[tree, level] = feature
                 model.thresholds[tree, level] = cuts[feature][cut]
@@ -73,7 +79,7 @@ class BoostedTrees:
 
 
 def _best_split(
-    cells: np.ndarray, leaves: int, slopes: tuple[np.ndarray, ...]
+    cells: np.ndarray, leaves: int, slopes: list[np.ndarray]
 ) -> tuple[float, int]:
     """The gain of the best cut between bins, summed over all leaves, and the bin before it."""
     sums = (np.bincount(cells, slope, leaves * _BINS).reshape(leaves, _BINS) for slope in slopes)

@@ -1,4 +1,4 @@
-"""The element trees of many pages as flat arrays, and the features that describe each node."""
+"""The element trees of many pages as flat arrays."""
 
 import re
 from collections import Counter
@@ -9,7 +9,7 @@ from operator import itemgetter
 
 import numpy as np
 
-from tripflow.llm import arrays, markup
+from tripflow.llm import markup
 
 # Tags that play the same part on a page. Any other tag is a "box".
 TAG_KINDS = {
@@ -42,7 +42,7 @@ HINT_WORDS = {
 
 _KIND = {tag: kind for kind, tags in enumerate(TAG_KINDS.values()) for tag in tags.split()}
 _HINT = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
-_CONTENT, _HIDDEN = 1, 1 << len(HINT_WORDS)
+CONTENT_HINT, _HIDDEN = 1, 1 << len(HINT_WORDS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HOLDS_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt pre figcaption caption".split())
 # The open elements that a tag ends, if they are the innermost. Every block ends a paragraph.
@@ -79,7 +79,7 @@ class Forest:
     def __init__(self, pages: Iterable[str]):
         self._nodes: list[tuple[int, int, int, int]] = []
         self._ends: dict[int, int] = {}
-        self._fields: list[int] = []
+        self.input_holders: list[int] = []
         # Per page, each piece of text: its block, its node, its raw form, and if it is a link.
         self.pieces = [self._add_page(html) for html in pages]
         self.parents, self.depths, self.kinds, self.hints = np.array(self._nodes).T
@@ -107,12 +107,13 @@ class Forest:
         plain_inline = Counter()
         for text, tag, closes, rest in markup.scan(html):
             top = stack[-1][0]
-            if text and not text.isspace():
-                if top not in _HOLDS_TEXT and top != "#text" and top not in markup.INLINE:
+            is_loose = top not in _HOLDS_TEXT and top != "#text" and top not in markup.INLINE
+            if text:
+                if is_loose and not text.isspace():
                     push("#text")
-            if text or tag == "br":
-                pieces.append((block, stack[-1][1], text + " " * (tag == "br"), link_depth > 0))
+                pieces.append((block, stack[-1][1], text, link_depth > 0))
             if tag[0] == "#" or tag in ("br", "head"):
+                block += tag == "br"
                 continue
             if tag == "a":
                 link_depth = 0 if closes else len(stack) - (stack[-1][0] == "#text")
@@ -120,7 +121,7 @@ class Forest:
             if tag in markup.INLINE:
                 # Only an inline element that hints at clutter is a node; others are just counted.
                 inside = (tag, stack[-1][1])
-                if closes and plain_inline[inside] or not closes and hints <= _CONTENT:
+                if closes and plain_inline[inside] or not closes and hints <= CONTENT_HINT:
                     plain_inline[inside] += -1 if closes else 1
                     continue
             elif tag not in _IN_LINE_BOXES:
@@ -132,7 +133,7 @@ class Forest:
                 while open_tags[tag] and pop() != tag:
                     continue
             elif tag == "input":
-                self._fields.append(stack[-1][1])
+                self.input_holders.append(stack[-1][1])
             elif tag not in _VOID and not (rest.endswith("/") and tag not in _KIND):
                 push(tag, hints)
             if len(stack) < link_depth:
@@ -159,61 +160,6 @@ class Forest:
         """The number of ``flags`` on each node and its ancestors."""
         return np.cumsum(flags - np.bincount(self.ends[flags], minlength=len(flags) + 1)[:-1])
 
-    def features(self) -> np.ndarray:
-        """One row for each feature and one column for each node."""
-        size, parents = len(self.parents), self.parents
-        is_root = self.depths == 0
-        roots = np.flatnonzero(is_root)[np.cumsum(is_root) - 1]
-        kinds = {name: self.kinds == kind for kind, name in enumerate(TAG_KINDS)}
-        hints = [self.hints >> bit & 1 == 1 for bit in range(len(HINT_WORDS) + 1)]
-        measured = [
-            (node, len(text.strip()), linked, text.count(".") + text.count(","))
-            for pieces in self.pieces
-            for _, node, text, linked in pieces
-        ]
-        owners, lengths, linked, stops = np.array(measured, np.int64).reshape(-1, 4).T
-        own_prose = np.bincount(owners, lengths * (1 - linked), size)
-        text, prose = self.below(np.bincount(owners, lengths, size)), self.below(own_prose)
-        nodes = self.ends - np.arange(size)
-        link_density = 1 - (prose + 1) / (text + 1)
-        share = prose / (prose[roots] + 1)
-        titles, articles = self.below(kinds["title"]), self.below(kinds["article"])
-
-        # A wrapper of the page's title and its story may bear any name, such as "has-sidebar".
-        has_story = (articles > 0) | (self.below(self.hints == _CONTENT) > 0) | (share > 0.5)
-        wraps = (titles > 0) & has_story | kinds["page"]
-        marked = kinds["furniture"] | kinds["control"] | kinds["form"] | (self.hints > _CONTENT)
-        in_clutter = self.above(marked & ~wraps) > 0
-        unmarked = self.below(own_prose * ~in_clutter)
-        in_article = self.above(kinds["article"] | hints[0]) > 0
-        declared = self.below(own_prose * (in_article & ~in_clutter))
-        # The highest ancestor without the title: the part of the page that a node belongs to.
-        part = np.arange(size)
-        for level in self.levels[1:]:
-            inherits = (titles[parents[level]] == 0) & (share[parents[level]] < 0.95)
-            part[level[inherits]] = part[parents[level[inherits]]]
-        title_children = np.bincount(parents, kinds["title"], size) > 0
-        siblings = np.bincount(parents[~is_root], minlength=size)
-        alike = np.bincount(twins := parents * len(TAG_KINDS) + self.kinds)[twins]
-        paragraphs = np.bincount(parents, kinds["paragraph"] * prose, size) / (prose + 1)
-        before = arrays.offsets_of(kinds["title"])
-
-        subtree = [
-            *(text, prose / nodes, link_density, share, paragraphs, siblings),
-            *(unmarked / (unmarked[roots] + 1), titles > 0),
-            self.below(np.bincount(np.array(self._fields, np.int64), minlength=size)) > 0,
-        ]
-        columns = [
-            *kinds.values(),
-            *hints,
-            *subtree,
-            *(feature[parents] for feature in subtree),
-            *(feature[part] for feature in subtree),
-            self.below(np.bincount(owners, stops, size)) / (text + 1),
-            *(marked, in_clutter, in_article, self.above(kinds["header"]) > 0, articles > 0),
-            *(unmarked > 0, declared > 0, declared[roots] > 0, titles[roots] > 0),
-            *(self.depths, self.depths - self.depths[part], title_children[parents[part]]),
-            *(alike, alike[parents], (text + 1) * siblings[parents] / (text[parents] + 1)),
-            *(before[:-1] > before[roots], (np.arange(size) - roots) / nodes[roots]),
-        ]
-        return np.array(columns, np.float32)
+    def in_parents(self, values: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` over each node's children."""
+        return np.bincount(self.parents, values * (self.depths > 0), len(values))

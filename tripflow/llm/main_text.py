@@ -1,7 +1,8 @@
 """Extract the main text of web pages with boosted trees over the features of their DOM nodes.
 
-The trees estimate for every node whether it holds any main text. The tree is then decoded as a
-whole, so that nothing is kept inside a node that is dropped. Nothing is shuffled.
+The trees estimate for every node whether it holds any main text, given that its parent does. The
+page is then decoded from the root down, so that nothing is kept inside a node that is dropped.
+Nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from tripflow.llm import arrays, markup, tasks
 from tripflow.llm.boosting import BoostedTrees
 from tripflow.llm.dom import Forest
+from tripflow.llm.node_features import node_features
 from tripflow.llm.page_layouts import layout_examples
 
-LAYOUT_EXAMPLES = 700
+LAYOUT_EXAMPLES = 1500
 
 _PAGE_BYTES_AT_ONCE = 1024**2
 
@@ -26,8 +28,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     """Add the main ``text`` of each whole ``html``, in place of any such column.
 
     That is the article with its title, without menus, site headers and footers, sidebars, notices,
-    adverts, forms, scripts and reader comments. It has one line for each block, with character
-    references decoded and white space collapsed. The default model is :func:`layout_model`.
+    adverts, forms, scripts and reader comments. Each block or ``<br>`` ends a line, character
+    references are decoded and white space is collapsed. The default is the :func:`layout_model`.
 
     Every row is extracted by itself, whatever its length or depth and however broken its markup.
     A page that is null, empty or has no article gives an empty text. Other columns pass through.
@@ -60,24 +62,20 @@ def layout_model() -> BoostedTrees:
 def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:
     """The main text of each page."""
     forest = Forest(pages)
-    return forest.texts(decode_tree(forest, model.log_odds(forest.features())))
+    return forest.texts(decode_tree(forest, model.log_odds(node_features(forest))))
 
 
 def decode_tree(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
-    """Which nodes to keep: the best choice in which every kept node has a kept parent.
+    """Which nodes to keep, from each one's log odds of holding main text if its parent does.
 
-    On the way up, a node is worth its own log odds plus what its children are worth if kept. A
-    child counts by its part of the subtree, so that many comments can't outvote their section. On
-    the way down, a node stays if it is worth something and its parent stays.
+    A node's own chance is the product of these chances on the way down from the root. It can't
+    exceed that of any ancestor, so keeping all that are likelier than not is never contradictory:
+    a comment that reads like an article still goes with its section.
     """
-    worth, sizes = log_odds.copy(), forest.ends - np.arange(len(log_odds))
-    for level in forest.levels[:0:-1]:
-        parents = forest.parents[level]
-        np.add.at(worth, parents, np.maximum(worth[level], 0) * sizes[level] / (sizes[parents] - 1))
-    kept = worth > 0
+    log_chances = -np.logaddexp(0, -log_odds)
     for level in forest.levels[1:]:
-        kept[level] &= kept[forest.parents[level]]
-    return kept
+        log_chances[level] += log_chances[forest.parents[level]]
+    return log_chances > np.log(0.5)
 
 
 def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
@@ -90,4 +88,6 @@ def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
             blocks.setdefault((block, node), []).append(raw)
         for (_, node), parts in blocks.items():
             is_main[node] |= markup.plain("".join(parts)) in lines
-    return BoostedTrees.fit(forest.features(), forest.below(is_main) > 0)
+    holds_main = forest.below(is_main) > 0
+    in_question = holds_main[forest.parents] | (forest.depths == 0)
+    return BoostedTrees.fit(node_features(forest)[:, in_question], holds_main[in_question])

@@ -12,6 +12,7 @@ from tripflow.llm.dom import HINT_WORDS
 
 # The semantic tag for each part of a page that has one.
 _TAGS = {"content": "article", "menu": "nav", "side": "aside"}
+_ARTICLE_SIZES = (1, 2, 3, 5, 7, 10, 15, 30)
 _WRAPPER_NAMES = ("container", "wrap", "page has-sidebar", "site-content", "layout with-nav", "row")
 
 
@@ -26,7 +27,8 @@ class _Site:
     def __init__(self, chance: random.Random, words: list[str]):
         self.chance, self.words, self.main = chance, words, []
         self.semantic = chance.choice((0, 0, 0.6, 1, 1))
-        self.telling = chance.choice((0, 0.7, 1, 1))
+        self.telling = chance.choice((0, 0, 0.7, 1, 1))
+        self.paragraphs = chance.choice((*["p"] * 7, "div", "boxed", "loose"))
 
     def page(self) -> tuple[str, str]:
         top = self.some(
@@ -38,40 +40,57 @@ class _Site:
             column = f"<main>{column}</main>" if self.often(self.semantic) else self.wrap(column)
         parts = [column, self.some((0.5, self.sidebar))]
         self.chance.shuffle(parts)
-        if self.often(0.1):
-            parts = ["<table><tr>", *(f"<td>{part}</td>" for part in parts), "</tr></table>"]
         bottom = self.some((0.2, self.advert), (0.9, self.footer), (0.15, self.notice))
-        body = self.wrap(top + self.wrap("".join(parts)) + bottom)
+        if self.often(0.1):
+            rows = ([top], parts, [self.phrase(3, 20) if self.often(0.5) else bottom])
+            body = "<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows) + "</table>"
+        else:
+            body = self.wrap(top + self.wrap("".join(parts)) + bottom)
         if self.often(0.04):
             body = f"<form><input type=hidden>{body}</form>"
         name = self.chance.choice(("", "", *_WRAPPER_NAMES))
         return f'<html><body class="{name}">{body}</body></html>', "\n".join(self.main)
 
     def article(self) -> str:
-        title = self.kept("h1" if self.often(0.9) else "h2", 1, 12) if self.often(0.9) else ""
+        title_tag = self.chance.choice((*["h1"] * 7, "h2", "h2", "div"))
+        title = self.kept(title_tag, 1, 12) if self.often(0.9) else ""
         if self.often(0.2):
             byline = self.part("action", self.phrase(2, 6), named=True) * self.often(0.6)
             name = self.chance.choice(("", "entry-header"))
             title = f'<header class="{name}">{title}{byline}</header>'
-        longest = self.chance.choice((6, 40, 90, 150))
-        body = self.kept("p", 1, longest)
-        for _ in range(self.chance.choice((0, 1, 2, 4, 6, 9, 14, 30))):
-            body += self.some(
-                (0.08, lambda: self.kept(self.chance.choice(("h2", "h3")), 1, 8)),
-                (1.0, lambda: self.kept("p" if self.often(0.95) else "div", 1, longest)),
-                (0.03, lambda: self.kept(self.chance.choice(("blockquote", "pre")), 3, 40)),
-                (0.04, lambda: f"<ul>{self.several(2, 5, lambda: self.kept('li', 1, 20))}</ul>"),
-                (0.015, self.table),
-                (0.07, self.interruption),
-                (0.015, self.related),
-            )
-            if self.often(0.02):
-                body = f"<section>{body}</section>"
+        longest, size = self.chance.choice((6, 40, 90, 150)), self.chance.choice(_ARTICLE_SIZES)
+        if self.often(0.15):
+            tag = self.chance.choice(("div", "section"))
+            body = f"<{tag}>{self.passage(self.chance.randint(1, size), longest)}</{tag}>"
+            body += self.some((0.5, self.interruption))
+            body += f"<{tag}>{self.passage(size, longest)}</{tag}>"
+        else:
+            body = self.passage(size, longest)
         if self.often(0.3):
             body = self.part("content", body, "section")
-        extras = ((0.15, self.share), (0.08, self.form), (0.08, self.comments))
-        inner = title + body + self.some(*extras, (0.1 * self.semantic, self.footer))
-        return self.part("content", inner)
+        extras = ((0.15, self.share), (0.08, self.form), (0.08, lambda: self.comments(named=True)))
+        inner = title + body + self.some(*extras, (0.1 * (self.semantic == 1), self.footer))
+        is_bare = self.paragraphs == "p" and self.often(0.15)
+        return inner if is_bare else self.part("content", inner)
+
+    def passage(self, paragraphs: int, longest: int) -> str:
+        further = (
+            (0.08, lambda: self.kept(self.chance.choice(("h2", "h3")), 1, 8)),
+            (1.0, lambda: self.paragraph(longest)),
+            (0.03, lambda: self.kept(self.chance.choice(("blockquote", "pre")), 3, 40)),
+            (0.04, lambda: f"<ul>{self.several(2, 5, lambda: self.kept('li', 1, 20))}</ul>"),
+            (0.015, self.table),
+            (0.07, self.interruption),
+            (0.015, self.related),
+        )
+        return self.paragraph(longest) + "".join(self.some(*further) for _ in range(paragraphs - 1))
+
+    def paragraph(self, longest: int) -> str:
+        if self.paragraphs == "loose":
+            return self.kept("span", 1, longest) + "<br>"
+        if self.paragraphs == "boxed":
+            return f"<div>{self.kept('p', 1, longest)}</div>"
+        return self.kept(self.paragraphs, 1, longest)
 
     def interruption(self) -> str:
         """Clutter between two paragraphs, which only its markup tells from them."""
@@ -89,7 +108,7 @@ class _Site:
 
     def header(self) -> str:
         tag = self.chance.choice(("div", "div", "p", "h1"))
-        brand = f"<{tag}>{self.link(1, 3)}</{tag}>"
+        brand = f"<{tag}>{self.chance.choice((self.link, self.phrase))(1, 3)}</{tag}>"
         rest = self.some((0.4, lambda: self.prose(3, 12)), (0.6, self.menu), (0.2, self.form))
         return self.part("frame", brand + rest, "header")
 
@@ -105,7 +124,8 @@ class _Site:
 
     def sidebar(self) -> str:
         def teaser() -> str:
-            return f"<div><h4>{self.link(2, 8)}</h4>{self.prose(8, 50)}</div>"
+            tag = "article" if self.often(self.semantic / 3) else "div"
+            return f"<{tag}><h4>{self.link(2, 8)}</h4>{self.prose(8, 50)}</{tag}>"
 
         boxes = (0.7, self.related), (0.5, lambda: self.several(1, 3, teaser)), (0.3, self.advert)
         return self.part("side", self.some(*boxes, (0.3, lambda: self.prose(8, 60))))
@@ -125,16 +145,25 @@ class _Site:
         fields = f"<label>{self.phrase(1, 4)}</label><input><button>{self.phrase(1, 2)}</button>"
         return f"<form>{self.some((0.5, lambda: self.prose(4, 25)))}{fields}</form>"
 
-    def comments(self) -> str:
+    def comments(self, named: bool = False) -> str:
         tag, name = self.chance.choice(("div", "div", "li", "article")), self.name("comment")
+        author = self.chance.choice((self.link, self.phrase))
+        byline = self.chance.choice(("div", "b", "b"))
+        said, answerable = self.chance.choice(
+            (self.prose, self.prose, self.phrase)
+        ), self.often(0.4)
 
         def comment() -> str:
-            author = self.chance.choice((self.link, self.phrase))(1, 3)
-            said = self.several(1, 2, lambda: self.prose(3, 80))
-            return f"<{tag} {name}><div>{author}</div>{said}</{tag}>"
+            text = self.several(1, 2, lambda: said(3, 80)) + self.link(1, 1) * answerable
+            return f"<{tag} {name}><{byline}>{author(1, 3)} </{byline}>{text}</{tag}>"
 
         heading = f"<h3>{self.phrase(1, 2)}</h3>" * self.often(0.7)
-        return self.part("comment", heading + self.several(1, 6, comment))
+        thread = self.several(1, 6, comment)
+        if tag == "li":
+            thread = f"<ol {self.name('comment', named)}>{thread}</ol>"
+            if not heading:
+                return thread
+        return self.part("comment", heading + thread, named=named)
 
     def kept(self, tag: str, least: int, most: int) -> str:
         """A block of the main text. Some hold a link, and a few an inline advert or hidden text."""
