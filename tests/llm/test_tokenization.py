@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -73,6 +74,27 @@ def test_unigram_scores_give_the_likeliest_segmentation(longer, word):
     assert sum(scores[piece] for piece in pieces) == pytest.approx(best(word))
 
 
+def test_a_unigram_model_without_byte_pieces_gets_the_ids_of_the_library():
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    # A model file written by hand: its pieces with their scores and kinds, and no normalisation.
+    chance = random.Random(0)
+    longer = {chance.choice("▁ab") + "".join(chance.choices("abc", k=n % 4)) for n in range(80)}
+    pieces = [("<unk>", 2), *((piece, 1) for piece in sorted(longer | set("▁abc")))]
+    model = field(3, field(1, b"identity")) + b"".join(
+        field(
+            1, field(1, piece.encode()) + struct.pack("<BfBB", 21, -9 * chance.random(), 24, kind)
+        )
+        for piece, kind in pieces
+    )
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["".join(chance.choices("aaabbbcc  é?", k=n % 40)) for n in range(500)]
+    codec, expected = tokenization.Codec(model), library.encode(texts, num_threads=1)
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+    assert codec.decode(pa.array(expected)).to_pylist() == list(map(library.decode, expected))
+
+
 def test_odd_ids_decode_to_something_defined(codec, library):
     hello, half_a_character = library.encode("hello"), library.piece_to_id("<0xC3>")
     lists = pa.array([None, [], [1, *hello, 2], [half_a_character], [None], [-1], [10**6], [1]])
