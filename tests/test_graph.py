@@ -164,6 +164,11 @@ def test_communities_on_odd_graphs(spark, edges):
     assert_good_communities(zone_communities(frame(spark, edges, EDGES)), edges)
 
 
+def test_a_community_level_ends_when_modularity_stalls_however_much_moves_promise(spark):
+    edges = chain(8)
+    assert_good_communities(zone_communities(frame(spark, edges, EDGES), tolerance=-1), edges)
+
+
 def test_trip_graph_has_every_end_as_a_vertex_and_every_trip_as_an_edge(make_trips, zones):
     trips = make_trips([trip(src=1, dst=2), trip(src=1, dst=2), trip(src=None, dst=3)])
     graph = trip_graph.trip_graph(trips, cache=True)

@@ -46,7 +46,9 @@ class TripData:
     def zones_path(self) -> str:
         """The lookup table or, if a merge broke off while replacing it, that merge's edition."""
         spark, table = self.spark, self._path("zones")
-        newest_first = [table, *reversed(storage.editions(spark, f"{self.folder}/{ZONE_EDITIONS}"))]
+        if storage.is_complete(spark, table):
+            return table
+        newest_first = reversed(storage.editions(spark, f"{self.folder}/{ZONE_EDITIONS}"))
         return next((path for path in newest_first if storage.is_complete(spark, path)), table)
 
     @property
