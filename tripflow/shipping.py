@@ -1,6 +1,6 @@
 """Make this library importable in Python tasks."""
 
-import tempfile
+import io
 import zipfile
 from pathlib import Path
 from threading import Lock
@@ -9,6 +9,8 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from tripflow.storage import working_file
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -20,9 +22,9 @@ def ship_library(spark: SparkSession) -> None:
         # If the library was itself imported from an archive, that was submitted with the job.
         if context in _supplied or not package.is_dir():
             return
-        archive = Path(tempfile.mkdtemp(prefix="tripflow-code-"), f"{package.name}-code.zip")
+        archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w") as bundle:
             for module in package.rglob("*.py"):
                 bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        context.addPyFile(str(archive))
+        context.addPyFile(working_file(spark, f"{package.name}-code.zip", archive.getvalue()))
         _supplied.add(context)

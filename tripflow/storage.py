@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -74,6 +75,16 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def working_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file to the shared folder, for as long as the application runs; return its path."""
+    folder = new_folder(spark, "file")
+    file_system, location = _locate(spark, f"{folder}/{name}")
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    file_system.deleteOnExit(location.getParent())
+    return file_system.makeQualified(location).toString()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of the written table.
 
