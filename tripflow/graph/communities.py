@@ -91,8 +91,10 @@ def _move_nodes(links: DataFrame, total: float, tolerance: float, seed: int) ->
                 standing=zero_if_null(F.sum("standing")),
             )
             if measured["standing"] > best_standing + 1e-12:
-                best, best_sweep, best_standing, placed = placed, sweep, measured["standing"], best
-            release(placed)
+                release(best)
+                best, best_sweep, best_standing = placed, sweep, measured["standing"]
+            else:
+                release(placed)
             if measured["gain"] <= tolerance or sweep - best_sweep >= _SWEEPS_WITHOUT_GAIN:
                 release(moved)
                 return best if best_sweep else None
