@@ -61,6 +61,11 @@ def test_references_white_space_and_broken_markup():
     assert extracted(page) == ["\n".join(lines)]
 
 
+def test_coloured_code_is_no_clutter():
+    page = f"<article>{STORY}<pre>x = 1 <span class=comment># one</span></pre></article>"
+    assert extracted(page) == [f"{STORY_TEXT}\nx = 1 # one"]
+
+
 def test_accuracy_on_held_out_layouts():
     pages, texts = zip(*layout_examples(300, seed=1))
     found, wanted = (

@@ -117,7 +117,8 @@ class Forest:
                 continue
             if tag == "a":
                 link_depth = 0 if closes else len(stack) - (stack[-1][0] == "#text")
-            hints = _hints(rest) if rest and not closes else 0
+            # Within a code listing, class names such as "comment" only colour the code.
+            hints = _hints(rest) if rest and not closes and not open_tags["pre"] else 0
             if tag in markup.INLINE:
                 # Only an inline element that hints at clutter is a node; others are just counted.
                 inside = (tag, stack[-1][1])

@@ -34,7 +34,7 @@ class _Site:
         top = self.some(
             (0.3, self.notice), (0.6, self.header), (0.6, self.menu), (0.4, self.advert)
         )
-        column = self.some((0.15, self.menu)) + self.article()
+        column = self.some((0.15, self.menu), (0.98, self.article))
         column += self.some((0.3, self.related), (0.4, self.comments), (0.15, self.form))
         if self.often(0.5):
             column = f"<main>{column}</main>" if self.often(self.semantic) else self.wrap(column)
