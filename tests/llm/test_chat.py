@@ -32,8 +32,10 @@ def test_every_reply_gets_an_example_with_only_itself_trainable(spark):
     turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first = "<s><|user|>\nHi</s>\n<|assistant|>\nHé😀</s>\n"
     second = first + "<|user|>\n<\\/s></s>\n<|assistant|>\nNo</s>\n"
-    expected = [(1, 2, first, first.index("Hé"), 3), (1, 4, second, second.index("No"), 2)]
-    assert_same_rows(chat.prefix_examples(turns), expected)
+    assert_same_rows(
+        chat.prefix_examples(turns),
+        [(1, 2, first, first.index("Hé"), 3, False), (1, 4, second, second.index("No"), 2, True)],
+    )
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):

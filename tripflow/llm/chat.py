@@ -32,9 +32,10 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     """One example for every assistant turn: all turns before it as context, and it as the target.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The result has ``conv_id``, the
-    example's ``n_turns``, its ``formatted`` text, and its loss mask: the ``loss_length`` characters
-    from the zero-based ``loss_start``, which are the reply's text. With ``keep_unanswered``, a
-    conversation that doesn't end in a reply also gives an example of all turns with an empty mask.
+    example's ``n_turns``, its ``formatted`` text, its loss mask, and whether it ``is_longest`` in
+    its conversation. The mask is the reply's text: the ``loss_length`` characters from the
+    zero-based ``loss_start``. With ``keep_unanswered``, a conversation that doesn't end in a reply
+    also gives an example of all turns with an empty mask.
 
     Null roles and texts are empty. Rows go by ``turn``, nulls last, then by role and text, and
     repeated rows all count. Null ids form one conversation. Further columns are ignored. Nothing
@@ -57,24 +58,26 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
         F.when(F.col("role") == ASSISTANT, F.length("body")).cast("bigint").alias("reply"),
         F.concat("header", "body", F.lit(TURN_END)).alias("piece"),
     )
+    is_reply = F.col("reply").isNotNull()
     # The conversation is rendered once. Its examples are prefixes, cut as they stream out.
     pieces = F.sort_array(F.collect_list(F.struct("n_turns", "piece")))["piece"]
     conversations = placed.groupBy("conv_id").agg(
         F.concat(F.lit(BEGIN), F.array_join(pieces, "")).alias("whole"),
         F.collect_list(F.struct("n_turns", "end", "reply")).alias("cuts"),
-        F.count("*").alias("all_turns"),
+        F.max(F.when(is_reply | F.lit(keep_unanswered), F.col("n_turns"))).alias("most_turns"),
     )
-    is_last = F.col("n_turns") == F.col("all_turns")
+    is_longest = F.col("n_turns") == F.col("most_turns")
     loss_length = F.coalesce("reply", F.lit(0))
     return (
-        conversations.select("conv_id", "whole", "all_turns", F.inline("cuts"))
-        .where(F.col("reply").isNotNull() | (F.lit(keep_unanswered) & is_last))
+        conversations.select("conv_id", "whole", "most_turns", F.inline("cuts"))
+        .where(is_reply | is_longest)
         .select(
             "conv_id",
             "n_turns",
             F.left("whole", F.col("end").cast("int")).alias("formatted"),
             (F.col("end") - len(TURN_END) - loss_length).alias("loss_start"),
             loss_length.alias("loss_length"),
+            is_longest.alias("is_longest"),
         )
     )
 
@@ -101,12 +104,17 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     all masks, in order, and ``formatted_chars`` is the length of all examples together.
     """
     start, length = F.col("loss_start").cast("int") + 1, F.col("loss_length").cast("int")
-    target = unescape(F.substr("formatted", start, length)).alias("target")
-    targets = F.sort_array(F.collect_list(F.struct("n_turns", target)))["target"]
-    conversations = examples.groupBy("conv_id").agg(
-        read_turns(F.max_by("formatted", "n_turns")).alias("turns"),
-        F.array_join(targets, "").alias("learned"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    # The contexts are dropped first: their total grows with the square of a conversation's length.
+    slim = examples.select(
+        "conv_id",
+        F.struct("n_turns", unescape(F.substr("formatted", start, length)).alias("text")),
+        F.when(F.col("is_longest"), F.col("formatted")),
+        F.length("formatted"),
+    ).toDF("conv_id", "target", "longest", "size")
+    conversations = slim.groupBy("conv_id").agg(
+        read_turns(F.max("longest")).alias("turns"),
+        F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("learned"),
+        F.sum("size").alias("formatted_chars"),
     )
     end = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
