@@ -135,11 +135,16 @@ def _shortlist(
         .agg(F.count_if(toxic), F.count_if(~toxic), F.round(F.sum("blame"), 6))
         .toDF("term", "toxic", "clean", "blame")
     )
-    rate = (toxic + prior) / (toxic + clean + 1)
-    evidence = toxic * F.log(rate / prior) + clean * F.log((1 - rate) / (1 - prior))
-    leaning = counts.where((toxic > 1) & (rate > prior))
-    surest = leaning.orderBy(F.desc(evidence + F.col("blame")), "term").limit(size)
-    return {row.term: row[1:] for row in surest.collect()}
+    evidence = (toxic * up + clean * down for up, down in _per_document(prior).T.tolist())
+    leaning = counts.withColumn("evidence", F.greatest(*evidence) + F.col("blame"))
+    surest = leaning.where("toxic > 1 AND evidence > 0").orderBy(F.desc("evidence"), "term")
+    return {row.term: row[1:4] for row in surest.limit(size).collect()}
+
+
+def _per_document(prior: float) -> np.ndarray:
+    """What a toxic and what a clean text add to the log odds that a term has each purity."""
+    purities = np.maximum(_PURITIES, prior**0.5)
+    return np.log([purities / prior, (1 - purities) / (1 - prior)])
 
 
 def _occurrences(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
@@ -169,9 +174,7 @@ def _fit_weights(
     for term, number in numbers.items():
         for column, stem in enumerate(_stems([term.removesuffix("*")])):
             kin[number, column] = numbers.get(stem, number)
-    purities = np.maximum(_PURITIES, prior**0.5)
-    per_document = np.log([purities / prior, (1 - purities) / (1 - prior)])
-    tallies = np.array(list(counts.values()))
+    per_document, tallies = _per_document(prior), np.array(list(counts.values()))
     log_odds = (_PRIOR_LOG_ODDS + tallies[:, :2] @ per_document + tallies[:, 2:])[kin].max(axis=1)
 
     toxic, lists = examples["toxic"].to_numpy(), examples["matches"].combine_chunks()
