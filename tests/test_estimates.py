@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql
+from tripflow import storage
 from tripflow.operators.sampling import stratified_sample
 from tripflow.plans import estimates as queries
 from tripflow.plans.shared_sql import NAMED
@@ -72,9 +73,11 @@ def test_sample_treats_a_mass_of_copies_like_any_other_rows(spark):
     assert sum(0 < value < 150_000 for value in values) == pytest.approx(1000, abs=100)
 
 
-def test_sample_depends_on_the_seed_but_not_on_layout_or_margin(spark):
+def test_sample_depends_on_the_seed_but_not_on_layout_or_margin(spark, monkeypatch):
     rows = spark.range(5_000).selectExpr("nullif(id % 7, 0) AS month", "id % 900 AS value")
     sample = rows_of(stratified_sample(rows, ["month"]))
     shuffled = rows.repartition(5).sortWithinPartitions(F.rand(2))
     assert rows_of(stratified_sample(shuffled, ["month"], margin=0)) == sample
     assert rows_of(stratified_sample(rows, ["month"], seed=2)) != sample
+    monkeypatch.setattr(storage, "BROADCAST_LIMIT_BYTES", -1)
+    assert rows_of(stratified_sample(rows, ["month"])) == sample

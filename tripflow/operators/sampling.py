@@ -60,11 +60,13 @@ def stratified_sample(
 
 
 def _possible_winners(rows: DataFrame, winners: DataFrame, seed: int) -> DataFrame:
-    """The ``rows`` that won as a first copy, or that have a later copy among the ``winners``.
+    """The ``rows`` of the records that are among the ``winners``, found without a shuffle.
 
     The winners of a large table are too many to broadcast. But a row can work out the ticket of
     its first copy by itself, so only each stratum's highest ticket and the later copies are sent.
     """
+    if (small := broadcast_if_small(winners)) is not winners:
+        return rows.join(small.select(*DIGEST), list(DIGEST), "left_semi")
     highest = materialize(winners.groupBy("stratum").agg(F.max("ticket").alias("highest")))
     later = materialize(winners.where("copy > 1").groupBy(*DIGEST).count().toDF(*DIGEST, "wins"))
     return (
