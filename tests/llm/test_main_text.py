@@ -36,6 +36,14 @@ LAYOUTS = {
     "clutter inside": f"<article>{STORY}<aside><p>{OTHER}</p></aside><p hidden>{OTHER}</p>"
     f"<form><p>Get our letter</p><input></form><div id=comments>{COMMENTS}</div></article>",
     "bare": STORY,
+    "names run together": f"<div id=topnav>{LINKS}</div><div id=maincontent>{STORY}"
+    f"<div class=cookiebar>{OTHER}</div><div class=adslot>Buy the best shoes in town.</div>"
+    f"<div class=commentlist><p>{OTHER}</p></div></div>",
+    "roles": f"<div role=main>{STORY}<div role=dialog><p>{OTHER}</p></div>"
+    f"<div role=alertdialog><p>{OTHER}</p></div><div role=menubar>{LINKS}</div></div>",
+    "linked headings": f"<header><h1><a href=/>The site</a></h1></header><nav>{LINKS}</nav><article>"
+    + re.sub(r"(<h\d>)([^<]*)", r"\1<a href=#here>\2</a>", STORY)
+    + "</article><aside><h2><a href=/more>More stories</a></h2></aside>",
 }
 
 

@@ -3,9 +3,9 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 
@@ -35,13 +35,21 @@ HINT_WORDS = {
     "frame": "banner bottom contentinfo copyright foot footer header legal masthead topbar",
     "side": "aside complementary popular rail recommended related side sidebar trending widget",
     "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
-    "notice": "alert consent cookie cookies disclaimer gdpr modal notice overlay paywall popup",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall "
+    "popup",
     "action": "byline login meta newsletter search share sharing signup social subscribe",
     "comment": "comment comments discussion disqus feedback replies reply respond responses",
 }
+# Words that say nothing by themselves but are run together with hints, as in "topnav" or "adslot".
+LAYOUT_WORDS = (
+    "area bar block box container form item left links list page panel right section site slot "
+    "sub top unit wrap wrapper"
+)
 
 _KIND = {tag: kind for kind, tags in enumerate(TAG_KINDS.values()) for tag in tags.split()}
 _HINT = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
+_HINT |= dict.fromkeys(LAYOUT_WORDS.split(), 0)
+_LONGEST_HINT = max(map(len, _HINT))
 CONTENT_HINT, _HIDDEN = 1, 1 << len(HINT_WORDS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HOLDS_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt pre figcaption caption".split())
@@ -59,6 +67,16 @@ _IN_LINE_BOXES = frozenset("button input label select svg".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _word_hints(word: str) -> int:
+    """The hints of a known word, or of two that are run together."""
+    if word in _HINT:
+        return _HINT[word]
+    for cut in range(1, min(len(word), _LONGEST_HINT + 1)):
+        if word[:cut] in _HINT and word[cut:] in _HINT:
+            return _HINT[word[:cut]] | _HINT[word[cut:]]
+    return 0
+
+
 @lru_cache(maxsize=4096)
 def _hints(rest: str) -> int:
     """The hints in a tag's attributes, one bit each."""
@@ -66,7 +84,8 @@ def _hints(rest: str) -> int:
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     style = values.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
-    return sum({_HINT.get(word.lower(), 0) for word in _WORD.findall(names)}) + _HIDDEN * hidden
+    words = map(str.lower, _WORD.findall(names))
+    return reduce(or_, map(_word_hints, words), _HIDDEN * hidden)
 
 
 class Forest:

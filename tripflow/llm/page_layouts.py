@@ -29,6 +29,7 @@ class _Site:
         self.semantic = chance.choice((0, 0, 0.6, 1, 1))
         self.telling = chance.choice((0, 0, 0.7, 1, 1))
         self.paragraphs = chance.choice((*["p"] * 7, "div", "boxed", "loose"))
+        self.links_headings = self.often(0.2)
 
     def page(self) -> tuple[str, str]:
         top = self.some(
@@ -166,8 +167,10 @@ class _Site:
         return self.part("comment", heading + thread, named=named)
 
     def kept(self, tag: str, least: int, most: int) -> str:
-        """A block of the main text. Some hold a link, and a few an inline advert or hidden text."""
+        """A block of the main text. Some are or hold a link, and a few hold inline clutter."""
         text = shown = self.phrase(least, most)
+        if tag in ("h1", "h2", "h3") and self.links_headings:
+            shown = f"<a>{text}</a>"
         if tag == "p" and self.often(0.15):
             linked = self.phrase(1, 4)
             text, shown = f"{text} {linked}", f"{shown} <a>{linked}</a>"
