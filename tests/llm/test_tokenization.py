@@ -17,6 +17,7 @@ from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
 from tripflow.llm import queries, tokenization
 from tripflow.llm.arrays import code_points
+from tripflow.llm.pieces import MergeRules
 from tripflow.llm.tables import read_table
 from tripflow.llm.viterbi import Segmenter
 
@@ -52,6 +53,16 @@ def test_glued_pieces_and_runs_get_the_ids_of_the_library(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
+def test_unbroken_words_get_the_ids_of_the_library_in_few_steps(codec, library, monkeypatch):
+    chance, steps, judge = random.Random(0), [], MergeRules.can_follow
+    texts = ["".join(chance.choices("acgt", k=n)) for n in (100_000, *range(60, 200), 1024)]
+    texts += [unit * 30_000 for unit in (" ", "-", "ha", "the")]
+    texts.append("".join(chance.choice("aeo") * chance.randint(1, 90) for _ in range(300)))
+    monkeypatch.setattr(MergeRules, "can_follow", lambda *given: steps.append(1) or judge(*given))
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+    assert len(steps) < sum(map(len, texts)) / 20
+
+
 @settings(deadline=None, max_examples=30)
 @given(
     st.dictionaries(st.text("abc", min_size=2, max_size=4), st.floats(-9, -1), max_size=15),
@@ -74,6 +85,25 @@ def test_unigram_scores_give_the_likeliest_segmentation(longer, word):
     assert sum(scores[piece] for piece in pieces) == pytest.approx(best(word))
 
 
+def test_unigram_scores_give_the_likeliest_segmentation_of_a_long_word():
+    chance = random.Random(0)
+    longer = {"".join(chance.choices("abc", k=2 + n % 5)) for n in range(150)}
+    scores = {piece: -9 * chance.random() for piece in sorted(longer | set("abc"))}
+    word = "".join(chance.choices("abc", k=70_000)) + "ab" * 3000 + "c" * 1001
+    best = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = range(max(0, end - 6), end)
+        best.append(max(best[start] + scores.get(word[start:end], -np.inf) for start in starts))
+
+    names = list(scores)
+    ids = {piece: number for number, piece in enumerate(names)}
+    segmenter = Segmenter(ids, [*scores.values(), 0], unknown=len(ids), merges=False)
+    path = segmenter.segment(code_points(word), np.array([0, len(word)]))
+    pieces = [names[number] for number in path if number >= 0]
+    assert "".join(pieces) == word
+    assert sum(scores[piece] for piece in pieces) == pytest.approx(best[-1], abs=1e-6)
+
+
 def test_a_unigram_model_without_byte_pieces_gets_the_ids_of_the_library():
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content

@@ -1,6 +1,11 @@
-"""Segment words into pieces with a batched Viterbi search: equally long words advance together."""
+"""Segment words into pieces with a batched Viterbi search: equally long words advance together.
 
-from collections.abc import Mapping, Sequence
+A long word is cut into stretches of equal length, which advance together too. Each starts from a
+guess at the scores before it, and is searched again only if the guess proves wrong. That is rare,
+since a search soon forgets how it began (rank convergence, Maleki et al., 2014).
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
@@ -8,6 +13,7 @@ from tripflow.llm import arrays
 from tripflow.llm.pieces import NO_PIECE, MergeRules, PieceTable
 
 _CHARACTERS_AT_ONCE = 64 * 1024
+_STRETCH = 64
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -35,41 +41,103 @@ class Segmenter:
         data, bounds = arrays.bytes_of(words.dictionary)
         letters, bounds = data.view(np.uint32), bounds // 4
         lengths, pieces = np.diff(bounds), np.empty(len(letters), np.int32)
-        for length in np.unique(lengths).tolist():
+        for length in np.unique(lengths[lengths <= _STRETCH]).tolist():
             starts, step = bounds[:-1][lengths == length], max(1, _CHARACTERS_AT_ONCE // length)
             for first in range(0, len(starts), step):
                 places = starts[first : first + step, None] + np.arange(length)
                 pieces[places] = self._best_paths(letters[places])
+        if len(long := np.flatnonzero(lengths > _STRETCH)):
+            places = arrays.ranges(bounds[long], lengths[long])
+            pieces[places] = self._long_paths(letters[places], lengths[long])
         data, _ = arrays.bytes_of(arrays.binaries_of(pieces, bounds).take(words.indices))
         return data.view(np.int32)
 
     def _best_paths(self, words: np.ndarray) -> np.ndarray:
-        """:meth:`segment` for rows of code points. State ``p * count + w`` is word w at p."""
-        count, length = words.shape
+        """:meth:`segment` for rows of code points."""
+        last_piece, backpointers, _ = self._search(words, _openings(len(words), 1))
+        path = np.full(words.shape, NO_PIECE, np.int32)
+        rows, lasts = np.arange(len(words)), np.full(len(words), words.shape[1] - 1)
+        while len(rows):
+            path[rows, lasts] = last_piece[rows, lasts]
+            lasts = lasts - backpointers[rows, lasts]
+            rows, lasts = rows[lasts >= 0], lasts[lasts >= 0]
+        return path
+
+    def _long_paths(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """:meth:`segment` for words of any ``lengths``, laid end to end."""
+        last_piece, backpointers = np.empty((2, len(letters) + _STRETCH), np.int32)
+        # What a word's last stretch writes beyond its end is overwritten by the next word.
+        for stretch, pieces, steps in self._stretches(letters, lengths):
+            last_piece[stretch], backpointers[stretch] = pieces, steps
+        path, last = np.full(len(letters), NO_PIECE, np.int32), len(letters) - 1
+        while last >= 0:
+            path[last] = last_piece[last]
+            last -= backpointers[last]
+        return path
+
+    def _stretches(
+        self, letters: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each stretch in turn, with the pieces and backpointers of a search of its whole word."""
+        counts, memory = -(-lengths // _STRETCH), self._table.longest
+        numbers = arrays.ranges(np.zeros_like(counts), counts)
+        cuts = np.repeat(arrays.offsets_of(lengths)[:-1], counts) + numbers * _STRETCH
+        state = opening = _openings(1, memory)[0]
+        for part in arrays.portions(np.full(len(cuts), _STRETCH), _CHARACTERS_AT_ONCE):
+            windows = letters.take(cuts[part, None] + np.arange(1 - memory, _STRETCH), mode="clip")
+            guesses = np.roll(self._search(windows, _openings(len(windows), memory))[2], 1, axis=0)
+            guesses[0] = state
+            guesses[numbers[part] == 0] = opening
+            keys = (window.tobytes() + guess.tobytes() for window, guess in zip(windows, guesses))
+            # A periodic run never forgets how it began, but it only has a few different stretches.
+            searched = dict(zip(keys, zip(*self._search(windows, guesses))))
+            for cut, number, window in zip(cuts[part], numbers[part], windows):
+                state = state if number else opening
+                if (key := window.tobytes() + state.tobytes()) not in searched:
+                    [searched[key]] = zip(*self._search(window[None], state[None]))
+                pieces, steps, state = searched[key]
+                yield slice(cut, cut + _STRETCH), pieces, steps
+
+    def _search(
+        self, words: np.ndarray, given: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Advance rows of code points together, from the ``given`` states at their first positions.
+
+        A state is the best score up to a position and the last piece of that path. Returns that
+        piece and its length, the backpointer, for each further character, and as many final states
+        as were given, with scores that count from the last one.
+        """
+        (count, length), known = words.shape, given.shape[1]
         lattice = self._table.lattice(words)
         lattice[:, :, 0][lattice[:, :, 0] == NO_PIECE] = self._unknown
-        best = np.concatenate((np.zeros(count), np.full(length * count, -np.inf)))
-        last_piece = np.full(len(best), NO_PIECE, np.int32)
-        backpointers = np.zeros(len(best), np.int64)
-        for position, ending_here in enumerate(lattice):
+        # State ``p * count + w`` is word w at position p.
+        best = np.full((length + 1) * count, -np.inf)
+        last_piece, backpointers = np.zeros((2, len(best)), np.int32)
+        best[: known * count], last_piece[: known * count] = given.T.reshape(2, -1)
+        for position, ending_here in enumerate(lattice[known - 1 :], known - 1):
             edges = np.flatnonzero(ending_here != NO_PIECE)
             word, extra = np.divmod(edges, lattice.shape[2])
             pieces, origins = ending_here.take(edges), (position - extra) * count + word
             totals = best[origins] + self._scores.take(pieces)
             if self._rules:
-                inner = np.flatnonzero(origins >= count)
-                allowed = self._rules.can_follow(last_piece[origins[inner]], pieces[inner])
-                totals[inner[~allowed]] = -np.inf
+                before = last_piece[origins]
+                inner = np.flatnonzero(before != NO_PIECE)
+                totals[inner[~self._rules.can_follow(before[inner], pieces[inner])]] = -np.inf
             states = (position + 1) * count + word
             np.maximum.at(best, states, totals)
             # Of equally good steps the longest piece is written last, and so wins.
             won = np.flatnonzero(totals == best[states])
-            last_piece[states[won]], backpointers[states[won]] = pieces[won], origins[won]
-
-        path = np.full(len(best), NO_PIECE, np.int32)
-        states = length * count + np.arange(count)
-        while len(states):
-            path[states] = last_piece[states]
-            states = backpointers[states]
-            states = states[states >= count]
-        return path[count:].reshape(length, count).T
+            last_piece[states[won]], backpointers[states[won]] = pieces[won], extra[won] + 1
+
+        best, last_piece, backpointers = (
+            values.reshape(-1, count).T for values in (best, last_piece, backpointers)
+        )
+        final = np.stack((best[:, -known:] - best[:, -1:], last_piece[:, -known:]), axis=2)
+        return last_piece[:, known:], backpointers[:, known:], final
+
+
+def _openings(count: int, positions: int) -> np.ndarray:
+    """The states of ``count`` words that begin at the last of ``positions`` positions."""
+    states = np.full((count, positions, 2), (-np.inf, NO_PIECE))
+    states[:, -1, 0] = 0
+    return states
