@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table, words
+from tests.support import assert_same_rows
 from tripflow.llm.fingerprints import IMatch, likeness
 
 TEXTS = [f"The {prose(150, seed)}, the end{seed}." for seed in range(300)]
@@ -59,3 +60,19 @@ def test_an_empty_table_and_a_clashing_column(spark):
     docs = table(spark, [(1, "a b"), (1, "a b")]).withColumn("fingerprint", F.lit(0))
     one, other = nothing.with_fingerprints(docs).collect()
     assert one == other and len(one) == 3 and isinstance(one.fingerprint, str)
+
+
+def test_a_lexicon_too_large_to_broadcast_is_joined_with_the_same_result(spark, imatch):
+    rows = [*enumerate(TEXTS), (None, None), (None, "")]
+    joined = IMatch.fit(table(spark, rows), broadcast_terms=10)
+    assert joined.lexicon.count() == len(imatch.lexicon.value)
+    docs = table(spark, [*rows, rows[0], (7, "qqq zzz"), (8, prose(50_000))]).withColumns(
+        {"start": F.left("text", F.lit(200)), "key": F.lit(1), "terms": F.lit(2)}
+    )
+    for given in (docs, docs.limit(0)):
+        found, expected = (
+            own.with_fingerprints(given, text="start", fingerprint="text")
+            for own in (joined, imatch)
+        )
+        assert found.columns == expected.columns
+        assert_same_rows(found, expected)

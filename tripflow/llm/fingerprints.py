@@ -21,36 +21,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import arrays, tasks
-from tripflow.storage import materialize_measured, release
+from tripflow.storage import materialize, materialize_measured, release
 
 # Terms that are in between a fifth and a ten-thousandth of the documents.
 IDF_BAND = (math.log(5), math.log(10_000))
+# At eight bytes a term, 160 MB for each Python worker.
+BROADCAST_TERMS = 20_000_000
 
 _PUNCTUATION = string.punctuation + "«»‘’‚“”„–—…¡¿·"
 _SEPARATOR = ":"
 _COUNTED_AT_ONCE = 8 * 1024**2
-_LEXICON_LIMIT = 20_000_000
 
 
 @dataclass(frozen=True)
 class IMatch:
     """A fitted lexicon. Fingerprints are comparable only if they come from the same one.
 
-    Each of the ``families`` draws half the lexicon, then half of the rest, ``halvings`` times.
+    Each of the ``families`` draws half the lexicon, then half of the rest, ``halvings`` times. The
+    lexicon is a broadcast of sorted term hashes or, if that would be too large, a table of them.
     """
 
-    lexicon: Broadcast
+    lexicon: Broadcast | DataFrame
     families: int = 8
     halvings: int = 11
 
     @classmethod
-    def fit(cls, docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> "IMatch":
+    def fit(
+        cls,
+        docs: DataFrame,
+        idf_band: tuple[float, float] = IDF_BAND,
+        broadcast_terms: int = BROADCAST_TERMS,
+    ) -> "IMatch":
         """Count the terms of every ``text``, and keep those whose ``ln(N / df)`` is in the band.
 
         Terms are the words between white space, lower-cased and without punctuation at their
         ends. Every row counts as a document, also a repeated, null or empty one. A term of a
         single document is never kept. Whatever the size of the corpus, the lexicon has at most
-        ``exp(idf_band[1])`` times as many terms as an average document.
+        ``exp(idf_band[1])`` times as many terms as an average document. If it has more than
+        ``broadcast_terms``, texts are joined with it, which gives the same fingerprints.
         """
         spark, documents = docs.sparkSession, docs.count()
         rarest, commonest = (documents * math.exp(-idf) for idf in reversed(idf_band))
@@ -66,8 +74,8 @@ class IMatch:
         )
         with tasks.freeing_shuffles(spark):
             lexicon, size = materialize_measured(in_band.select("term"), terms=F.count("*"))
-        if size["terms"] > _LEXICON_LIMIT:
-            raise ValueError(f"{size['terms']} terms are too many to broadcast: narrow the band.")
+        if size["terms"] > broadcast_terms:
+            return cls(lexicon)
         terms = np.sort(lexicon.toArrow()["term"].to_numpy().view(np.uint64))
         release(lexicon)
         return cls(spark.sparkContext.broadcast(terms))
@@ -80,11 +88,11 @@ class IMatch:
         pass through, unless they bear one of the new names.
         """
         texts = texts or {"fingerprint": "text"}
+        if isinstance(self.lexicon, DataFrame):
+            return self._by_join(docs, texts)
 
         def fingerprints(rows: pa.Array) -> pa.Array:
-            return arrays.struct_of(
-                **{name: self._fingerprints(rows.field(name)) for name in texts}
-            )
+            return arrays.struct_of(**{name: self._by_lookup(rows.field(name)) for name in texts})
 
         given = F.struct(*(F.make_valid_utf8(column).alias(name) for name, column in texts.items()))
         result = ", ".join(f"{tasks.quoted(name)} string" for name in texts)
@@ -92,24 +100,52 @@ class IMatch:
             docs, tasks.computed(docs.sparkSession, fingerprints, given, result)
         )
 
-    def _fingerprints(self, texts: pa.Array) -> pa.Array:
-        all_terms, all_offsets = _terms(texts)
-        known = pc.is_in(all_terms, pa.array(self.lexicon.value)).to_numpy(zero_copy_only=False)
-        terms, offsets = all_terms[known], arrays.offsets_of(known)[all_offsets]
-        whole = _digests(terms, offsets)
-        for row in np.flatnonzero(np.diff(offsets) == 0):
-            whole[row] = xxhash.xxh3_64_hexdigest(
-                all_terms[all_offsets[row] : all_offsets[row + 1]]
+    def _by_lookup(self, texts: pa.Array) -> pa.Array:
+        (terms, offsets), lexicon = _terms(texts), self.lexicon.value
+        places = np.searchsorted(lexicon, terms)
+        known = places < len(lexicon)
+        known[known] = lexicon[places[known]] == terms[known]
+        kept = terms[known], arrays.offsets_of(known)[offsets]
+        return _fingerprints(*kept, _whole_digests(terms, offsets), self.families, self.halvings)
+
+    def _by_join(self, docs: DataFrame, texts: dict[str, str]) -> DataFrame:
+        """Fingerprint each distinct text once, and hand the results back to the rows."""
+        valid = [F.coalesce(F.make_valid_utf8(column), F.lit("")) for column in texts.values()]
+        table = self._fingerprint_table(docs.select(F.explode(F.array(*valid)).alias("text")))
+        helpers, results = {}, dict.fromkeys(texts, F.lit(None))
+        for name, text in zip(texts, valid):
+            helper = helpers[name] = tasks.unused_name(docs.withColumns(results), "found")
+            found = table.select(F.struct("key", "fingerprint").alias(helper))
+            docs = docs.join(found, _text_key(text) == F.col(helper)["key"], "left")
+        added = {name: F.col(helper)["fingerprint"] for name, helper in helpers.items()}
+        return docs.withColumns(added).drop(*helpers.values())
+
+    def _fingerprint_table(self, texts: DataFrame) -> DataFrame:
+        """The ``key`` and the ``fingerprint`` of each distinct ``text``."""
+        spark, shape = texts.sparkSession, (self.families, self.halvings)
+
+        def fingerprints(rows: pa.Array) -> pa.Array:
+            lists = rows.field("known")
+            offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+            kept = arrays.sorted_sets(lists.flatten().to_numpy().view(np.uint64), offsets)
+            return _fingerprints(*kept, rows.field("whole").to_pylist(), *shape)
+
+        hashed = tasks.computed(spark, _term_lists, "text", "terms array<bigint>, whole string")
+        keyed = tasks.with_fields(texts.withColumn("key", _text_key(F.col("text"))), hashed)
+        with tasks.freeing_shuffles(spark):
+            distinct = materialize(keyed.drop("text").dropDuplicates(["key"]))
+            # A term may be in a large part of the texts; adaptive execution splits its partition.
+            in_lexicon = (
+                distinct.select("key", F.explode("terms").alias("term"))
+                .join(self.lexicon, "term", "left_semi")
+                .groupBy("key")
+                .agg(F.collect_list("term").alias("known"))
             )
-        digests = [whole]
-        for salt in arrays.scramble(np.arange(self.families)):
-            rest, bounds, coins = terms, offsets, arrays.scramble(terms ^ salt).astype(np.uint32)
-            for halving in range(self.halvings):
-                heads = coins & np.uint32(1 << halving) != 0
-                taken, left = np.flatnonzero(heads), np.flatnonzero(~heads)
-                digests.append(_digests(rest[taken], np.searchsorted(taken, bounds), len(digests)))
-                rest, coins, bounds = rest[left], coins[left], np.searchsorted(left, bounds)
-        return pa.array(map(_SEPARATOR.join, zip(*digests)), pa.string())
+            both = distinct.drop("terms").join(in_lexicon, "key", "left")
+            fingerprint = tasks.computed(spark, fingerprints, F.struct("known", "whole"), "string")
+            table = materialize(both.select("key", fingerprint.alias("fingerprint")))
+        release(distinct)
+        return table
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -127,6 +163,17 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.sorted_sets(*arrays.hashed_words(texts, normalize))
 
 
+def _term_lists(texts: pa.Array) -> pa.Array:
+    """Each text's distinct ``terms``, and the digest of the ``whole`` of them."""
+    terms, offsets = _terms(texts)
+    lists = arrays.lists_of(terms.view(np.int64), offsets)
+    return arrays.struct_of(terms=lists, whole=pa.array(_whole_digests(terms, offsets)))
+
+
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
 def _term_counts(texts: pa.Array) -> pa.Array:
     """The document frequencies within these texts, all listed in the row of the first."""
     terms, counts = np.unique(_terms(texts)[0], return_counts=True)
@@ -134,6 +181,26 @@ def _term_counts(texts: pa.Array) -> pa.Array:
     return arrays.lists_of(pairs, np.array([0, *[len(pairs)] * len(texts)]))
 
 
+def _fingerprints(
+    terms: np.ndarray, offsets: np.ndarray, stand_ins: list[str], families: int, halvings: int
+) -> pa.Array:
+    """The fingerprint of each text's sorted lexicon terms. A text without any has its stand-in."""
+    digests = [[own or stand_in for own, stand_in in zip(_digests(terms, offsets), stand_ins)]]
+    for salt in arrays.scramble(np.arange(families)):
+        rest, bounds, coins = terms, offsets, arrays.scramble(terms ^ salt).astype(np.uint32)
+        for halving in range(halvings):
+            heads = coins & np.uint32(1 << halving) != 0
+            taken, left = np.flatnonzero(heads), np.flatnonzero(~heads)
+            digests.append(_digests(rest[taken], np.searchsorted(taken, bounds), len(digests)))
+            rest, coins, bounds = rest[left], coins[left], np.searchsorted(left, bounds)
+    return pa.array(map(_SEPARATOR.join, zip(*digests)), pa.string())
+
+
+def _whole_digests(terms: np.ndarray, offsets: np.ndarray) -> list[str]:
+    """The hash of each text's terms, also if it has none."""
+    return [xxhash.xxh3_64_hexdigest(terms[start:end]) for start, end in pairwise(offsets.tolist())]
+
+
 def _digests(terms: np.ndarray, offsets: np.ndarray, subset: int = 0) -> list[str]:
     """The hash of each text's terms and the number of their subset; empty if it has no terms."""
     data, bounds = terms.tobytes(), pairwise((offsets * terms.itemsize).tolist())
