@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,21 @@ def test_files_round_trip_byte_for_byte(spark, tmp_path, compressed):
     assert_same_rows(derive_archives(spark, f"{tmp_path}/out"), derived)
 
 
+def test_every_record_can_be_unpacked_by_itself(spark, tmp_path):
+    records = [response("a"), response("large", bytes(17 * 1024**2)), response("b")]
+    warc.write_warc(archive(spark, records).coalesce(1), f"{tmp_path}/out")
+    [written] = (tmp_path / "out").glob("part-*")
+    rest, members = written.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    found = [warc.digest(member) for member in members if member]
+    assert found == [warc.digest(record + warc.BLANK_LINE) for record in records]
+    assert warc.read_warc(spark, f"{tmp_path}/out").count() == len(records)
+
+
 def test_damaged_archives_give_what_they_hold(spark, tmp_path):
     one, two = response("one"), response("two")
     (tmp_path / "junk.warc").write_bytes(b"noise\n" + one + b"\r\n\r\nmore noise\n" + two[:-9])

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.llm import tasks
 from tripflow.shipping import ship_library
 
 VERSION = "WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
 
 _BATCH_BYTES = 4 * 1024**2
+_MEMBER_END = b"\0"
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
@@ -68,11 +70,29 @@ def build_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> byte
 def write_warc(records: DataFrame, path: str, compressed: bool = True) -> None:
     """Write the ``record`` column as archives in a new folder, one for each partition.
 
-    Records keep their order within a partition, and nulls are skipped. An archive is compressed
-    as one gzip stream. Spark commits the files, so a retried task leaves no second copy.
+    Records keep their order within a partition, and nulls are skipped. Each is compressed as a
+    gzip member of its own, as the standard recommends, so a reader can start at any record. Spark
+    commits and names the files (``part-*.txt``), so a retried task leaves no second copy.
     """
-    present = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    present.write.text(path, "gzip" if compressed else "none", BLANK_LINE.decode())
+    record, ending = F.col("record"), BLANK_LINE
+    present = records.where(record.isNotNull())
+    if compressed:
+        record = tasks.computed(records.sparkSession, _members, record.cast("binary"), "binary")
+        ending = _MEMBER_END
+    present.select(record.cast("string")).write.text(path, "none", ending.decode())
+
+
+def _members(records: pa.Array) -> pa.Array:
+    """Each record as gzip without the final zero byte, which the text writer adds as a line end."""
+
+    def packed(record: bytes) -> bytes:
+        member = gzip.compress(record + BLANK_LINE, compresslevel=6, mtime=0)
+        # A member ends with the high byte of its length, so one of 16 MB needs an empty one after.
+        if not member.endswith(_MEMBER_END):
+            member += gzip.compress(b"", mtime=0)
+        return member.removesuffix(_MEMBER_END)
+
+    return pa.array(map(packed, records.to_pylist()), pa.binary())
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
