@@ -8,7 +8,7 @@ from tests.support import assert_same_rows
 from tripflow.llm import queries
 from tripflow.llm.lexicon_learning import learn_lexicon
 from tripflow.llm.tables import read_table
-from tripflow.llm.toxicity import Lexicon, drop_toxic, score_toxicity
+from tripflow.llm.toxicity import INSULTS, Lexicon, drop_toxic, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
 LEXICON = Lexicon({"idiot": 6, "loser": 6, "trash": 6, "stupid*": 6, "shut up": 6, "silly": 1})
@@ -67,6 +67,21 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert learn_lexicon(table(spark, [(1, "a")]), table(spark, [], LABELS)).weights == {}
 
 
+def test_seeds_count_until_the_labels_overrule_them(spark):
+    texts = [prose(60, n) + (" grumble" if n % 5 == 0 else " old clown") for n in range(200)]
+    labels = table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    seeds = ["Nitwit", "shut up", "clown", "old clown", "?"]
+    lexicon = learn_lexicon(table(spark, list(enumerate(texts))), labels, seeds=seeds)
+    found = lexicon.scores(pa.array(["grumble", "shut up, n1twit", "old clown " * 9, "clown " * 9]))
+    assert [row["score"] > 0.5 for row in found.to_pylist()] == [True, True, False, False]
+
+
+def test_without_labels_the_seeds_still_catch_abuse(spark):
+    rows = [(1, "You stupid m0ron"), (2, "The trash can is by the garbage truck"), (3, "A clown")]
+    lexicon = learn_lexicon(table(spark, rows), table(spark, [], LABELS), seeds=INSULTS)
+    assert_same_rows(drop_toxic(table(spark, rows), lexicon), rows[1:])
+
+
 @pytest.fixture(scope="module")
 def held_out(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")

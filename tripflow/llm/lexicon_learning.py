@@ -7,7 +7,7 @@ it, so that the many rare words of the toxic examples can't pass for evidence.
 """
 
 from collections.abc import Sequence
-from itertools import compress, pairwise, product, starmap
+from itertools import compress, islice, pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _STEM_LENGTHS = (4, 5, 6)
 _PURITIES = np.array([0.8, 0.4])
 # Before any counts are seen, about one term in a thousand is taken to be either.
 _PRIOR_LOG_ODDS = -7.0
+# What it adds to these odds to be a seed, and a seed's weight if there are no labels to fit it.
+_SEED_LOG_ODDS, _SEED_WEIGHT = 7.0, 3.0
 _LEAST_SURENESS = 0.1
 _WORTHS = (0, 1, 2, 3, 4.5, 6.5, 9, 13, 19)
 _PIVOTS = (25, 100, 400, 2000)
@@ -37,20 +39,27 @@ def learn_lexicon(
     max_examples: int = 20_000,
     max_terms: int = 2_000,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
+    seeds: Sequence[str] = (),
 ) -> Lexicon:
-    """Fit a lexicon of at most ``max_terms`` terms on at most ``max_examples`` labelled documents.
+    """Learn at most ``max_terms`` terms from at most ``max_examples`` labelled documents.
+
+    The ``seeds``, such as :data:`~tripflow.llm.toxicity.INSULTS`, are further terms that start out
+    as likely as not to be toxic. The labels confirm or overrule them like any other.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1), and the sample goes by a hash of the id. Null
     ids and labels are skipped, and an id with both labels counts as toxic. Copies and near copies
-    of a text count once. Without examples of both kinds, the lexicon is empty and calls nothing
-    toxic. Further columns are ignored.
+    of a text count once. Without examples of both kinds, the lexicon is just the seeds, of which it
+    takes two matches to call a short text toxic. Further columns are ignored.
     """
     with tasks.freeing_shuffles(docs.sparkSession):
         stored, seen = _sample(docs, labels, max_examples)
         blame = F.when(F.col("toxic"), F.log(_brevity() / F.lit(seen["brevity"])))
         sample = stored.withColumn("blame", F.coalesce(blame, F.lit(0.0)))
-        prior, lexicon = seen["toxic"] / max(seen["rows"], 1), Lexicon({}, exceptions=exceptions)
-        if 0 < prior < 1 and (counts := _shortlist(sample, prior, max_terms, exceptions)):
+        prior, counts = seen["toxic"] / max(seen["rows"], 1), {}
+        lexicon = Lexicon(dict.fromkeys(seeds, _SEED_WEIGHT), exceptions=exceptions)
+        if 0 < prior < 1:
+            counts = _shortlist(sample, prior, max_terms, exceptions, seeds)
+        if counts:
             examples = _occurrences(sample, list(counts), exceptions)
             lexicon = Lexicon(*_fit_weights(counts, prior, examples), exceptions)
     release(stored)
@@ -98,12 +107,12 @@ def _smallest_shingles(texts: pa.Array) -> pa.Array:
     return arrays.lists_of(smallest, arrays.offsets_of(counts))
 
 
-def _words(texts: pa.Array, exceptions: Sequence[str]) -> list[list[str]]:
-    """The folded words of each text that lie outside the exceptions."""
+def _outside(texts: pa.Array, exceptions: Sequence[str]) -> list[str]:
+    """The folded texts, with the exceptions blanked out."""
     folded, offsets = fold(arrays.strings_of(texts))
     for phrase in map(pattern, exceptions):
         folded = folded.replace(phrase, " " * len(phrase))
-    return [folded[start:end].split() for start, end in pairwise(offsets.tolist())]
+    return [folded[start:end] for start, end in pairwise(offsets.tolist())]
 
 
 def _stems(words: Sequence[str]) -> list[str]:
@@ -113,17 +122,25 @@ def _stems(words: Sequence[str]) -> list[str]:
 
 
 def _shortlist(
-    sample: DataFrame, prior: float, size: int, exceptions: Sequence[str]
+    sample: DataFrame, prior: float, size: int, exceptions: Sequence[str], seeds: Sequence[str]
 ) -> dict[str, tuple[int, int, float]]:
-    """The terms that lean most surely to toxic texts.
+    """The seeds, and the ``size`` other terms that lean most surely to toxic texts.
 
-    Each has its counts of toxic and clean texts, and the log odds that the brevity of the toxic
-    ones adds to these.
+    Each has its counts of toxic and clean texts, and the log odds that are added to these for the
+    brevity of the toxic ones and for being a seed.
     """
+    patterns = {
+        text.strip() + "*" * seed.endswith("*"): text
+        for seed in seeds
+        if (text := pattern(seed)).strip()
+    }
+
+    def terms_of(text: str) -> list[str]:
+        words = list(set(text.split()))
+        return list({*words, *_stems(words), *(s for s in patterns if patterns[s] in text)})
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
-        vocabularies = (list(set(words)) for words in _words(texts, exceptions))
-        return pa.array([[*own, *set(_stems(own))] for own in vocabularies], pa.list_(pa.string()))
+        return pa.array(map(terms_of, _outside(texts, exceptions)), pa.list_(pa.string()))
 
     terms = tasks.computed(sample.sparkSession, distinct_terms, "text", "array<string>")
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -137,8 +154,15 @@ def _shortlist(
     )
     evidence = (toxic * up + clean * down for up, down in _per_document(prior).T.tolist())
     leaning = counts.withColumn("evidence", F.greatest(*evidence) + F.col("blame"))
-    surest = leaning.where("toxic > 1 AND evidence > 0").orderBy(F.desc("evidence"), "term")
-    return {row.term: row[1:4] for row in surest.limit(size).collect()}
+    is_seed = F.col("term").isin(list(patterns))
+    surest = leaning.where(is_seed | F.expr("toxic > 1 AND evidence > 0")).orderBy(
+        is_seed.desc(), F.desc("evidence"), "term"
+    )
+    found = {row.term: row[1:4] for row in surest.limit(size + len(patterns)).collect()}
+    seeded = {term: found.pop(term, (0, 0, 0.0)) for term in patterns}
+    return dict(islice(found.items(), size)) | {
+        term: (*texts, blame + _SEED_LOG_ODDS) for term, (*texts, blame) in seeded.items()
+    }
 
 
 def _per_document(prior: float) -> np.ndarray:

@@ -9,7 +9,7 @@ from tripflow.llm.main_text import extract_main_text
 from tripflow.llm.near_duplicates import near_duplicate_groups
 from tripflow.llm.repeats import find_repeats
 from tripflow.llm.tables import read_table
-from tripflow.llm.toxicity import Lexicon, score_toxicity
+from tripflow.llm.toxicity import INSULTS, Lexicon, score_toxicity
 
 
 def is_held_out() -> Column:
@@ -18,9 +18,9 @@ def is_held_out() -> Column:
 
 
 def corpus_lexicon(spark: SparkSession, folder: str) -> Lexicon:
-    """The toxicity lexicon that the folder's labels teach, apart from those held out."""
+    """The common insults, weighed and extended by the folder's labels that aren't held out."""
     labels = read_table(spark, folder, "labels").where(~is_held_out())
-    return learn_lexicon(read_table(spark, folder, "documents"), labels)
+    return learn_lexicon(read_table(spark, folder, "documents"), labels, seeds=INSULTS)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from tripflow.llm import arrays, tasks
 from tripflow.llm.folding import fold
 
+# Common English insults, obscenities and threats, for corpora with few labels or none.
+INSULTS = (
+    "arsehole", "asshole", "bastard", "bitch", "bullshit", "clown", "cretin", "cunt", "dickhead",
+    "dimwit", "dipshit", "douchebag", "dumb", "dumbass", "fuck*", "garbage", "go to hell",
+    "halfwit", "idiot", "imbecile", "jackass", "jerk", "kill yourself", "loser", "lowlife",
+    "moron", "motherfucker", "nitwit", "pathetic", "piss off", "scum", "scumbag", "shit",
+    "shithead", "shut up", "slut", "stupid", "trash", "twat", "wanker", "whore", "worthless",
+)
 # Everyday phrases that contain a word which is an insult or a threat elsewhere.
 HARMLESS_PHRASES = (
     "circus clown", "clown fish", "dumb luck", "dumb waiter", "garbage can", "garbage collect*",
