@@ -92,7 +92,12 @@ class IMatch:
             return self._by_join(docs, texts)
 
         def fingerprints(rows: pa.Array) -> pa.Array:
-            return arrays.struct_of(**{name: self._by_lookup(rows.field(name)) for name in texts})
+            # Equal texts are worked on once, in whichever rows and columns of a portion they are.
+            alike = pa.concat_arrays(rows.flatten()).dictionary_encode(null_encoding="encode")
+            found, size = self._by_lookup(alike.dictionary).take(alike.indices), len(rows)
+            return arrays.struct_of(
+                **{name: found.slice(n * size, size) for n, name in enumerate(texts)}
+            )
 
         given = F.struct(*(F.make_valid_utf8(column).alias(name) for name, column in texts.items()))
         result = ", ".join(f"{tasks.quoted(name)} string" for name in texts)
@@ -186,16 +191,27 @@ def _fingerprints(
 ) -> pa.Array:
     """The fingerprint of each text's sorted lexicon terms. A text without any has its stand-in."""
     digests = [[own or stand_in for own, stand_in in zip(_digests(terms, offsets), stand_ins)]]
+    count, (distinct, numbers) = len(stand_ins), _numbered(terms)
+    rows = np.repeat(np.arange(count), np.diff(offsets))
     for salt in arrays.scramble(np.arange(families)):
-        rest, bounds, coins = terms, offsets, arrays.scramble(terms ^ salt).astype(np.uint32)
+        # The bits are a term's coins, and it is drawn at the first halving that shows heads.
+        coins = arrays.scramble(distinct ^ salt).astype(np.uint32)
+        drawn_at = np.bitwise_count(~coins & (coins - np.uint32(1))).take(numbers)
+        by_halving = terms.take(np.argsort(drawn_at, kind="stable"))
+        cells = drawn_at.astype(np.int64) * count + rows
+        bounds = arrays.offsets_of(np.bincount(cells, minlength=halvings * count))
         for halving in range(halvings):
-            heads = coins & np.uint32(1 << halving) != 0
-            taken, left = np.flatnonzero(heads), np.flatnonzero(~heads)
-            digests.append(_digests(rest[taken], np.searchsorted(taken, bounds), len(digests)))
-            rest, coins, bounds = rest[left], coins[left], np.searchsorted(left, bounds)
+            own = bounds[halving * count : (halving + 1) * count + 1]
+            digests.append(_digests(by_halving[own[0] : own[-1]], own - own[0], len(digests)))
     return pa.array(map(_SEPARATOR.join, zip(*digests)), pa.string())
 
 
+def _numbered(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms, and each term's place among them."""
+    encoded = pa.array(terms).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def _whole_digests(terms: np.ndarray, offsets: np.ndarray) -> list[str]:
     """The hash of each text's terms, also if it has none."""
     return [xxhash.xxh3_64_hexdigest(terms[start:end]) for start, end in pairwise(offsets.tolist())]
