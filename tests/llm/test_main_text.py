@@ -41,7 +41,8 @@ LAYOUTS = {
     f"<div class=commentlist><p>{OTHER}</p></div></div>",
     "roles": f"<div role=main>{STORY}<div role=dialog><p>{OTHER}</p></div>"
     f"<div role=alertdialog><p>{OTHER}</p></div><div role=menubar>{LINKS}</div></div>",
-    "linked headings": f"<header><h1><a href=/>The site</a></h1></header><nav>{LINKS}</nav><article>"
+    "linked headings": f"<header><h1><a href=/>The site</a></h1></header>"
+    f"<nav>{LINKS}</nav><article>"
     + re.sub(r"(<h\d>)([^<]*)", r"\1<a href=#here>\2</a>", STORY)
     + "</article><aside><h2><a href=/more>More stories</a></h2></aside>",
 }
