@@ -54,6 +54,19 @@ def test_order_case_common_words_and_typos_change_nothing(spark, imatch):
     assert alike(spark, imatch, pairs) == [1, 1, 1, 0]
 
 
+@pytest.mark.parametrize("exact, near", [(150, 0), (0, 150), (300, 300), (2700, 0), (0, 1200)])
+def test_a_much_copied_text_stays_like_its_edits(spark, exact, near):
+    own, fresh = words(150, 1000), words(near + 1, 1001)
+    hot, quarter = " ".join(own), " ".join(own[:112] + words(38, 1002))
+    edits = [" ".join([*own[: n % 150], new, *own[n % 150 + 1 :]]) for n, new in enumerate(fresh)]
+    imatch = IMatch.fit(table(spark, list(enumerate(TEXTS + [hot] * exact + edits[1:]))))
+    pairs = [(hot, other) for other in (f"The {hot}", edits[0], quarter, TEXTS[0])]
+    common_word, one_word, one_quarter, unrelated = alike(spark, imatch, pairs)
+    assert one_word > 0.7 and one_quarter > 0.05 > unrelated
+    # Among very many copies without it, "the" is no longer in a fifth of the documents.
+    assert common_word == 1 or exact + near >= 4 * len(TEXTS)
+
+
 def test_an_empty_table_and_a_clashing_column(spark):
     nothing = IMatch.fit(table(spark, []))
     assert nothing.with_fingerprints(table(spark, [])).collect() == []

@@ -31,6 +31,7 @@ BROADCAST_TERMS = 20_000_000
 _PUNCTUATION = string.punctuation + "«»‘’‚“”„–—…¡¿·"
 _SEPARATOR = ":"
 _COUNTED_AT_ONCE = 8 * 1024**2
+_LOTS = 15
 
 
 @dataclass(frozen=True)
@@ -59,21 +60,36 @@ class IMatch:
         single document is never kept. Whatever the size of the corpus, the lexicon has at most
         ``exp(idf_band[1])`` times as many terms as an average document. If it has more than
         ``broadcast_terms``, texts are joined with it, which gives the same fingerprints.
+
+        Copies don't make a term too common. Documents are dealt into lots by their content, so
+        that all copies of a text and most of its near copies share a lot. A term beyond the band's
+        common edge is kept unless it is beyond that edge within most of the lots as well.
         """
         spark, documents = docs.sparkSession, docs.count()
-        rarest, commonest = (documents * math.exp(-idf) for idf in reversed(idf_band))
-        text, pairs = F.make_valid_utf8("text"), "array<struct<term: bigint, df: int>>"
+        commonest, rarest = (math.exp(-idf) for idf in idf_band)
+        text, pairs = F.make_valid_utf8("text"), "array<struct<term: bigint, lots: array<int>>>"
         counts = tasks.computed(spark, _term_counts, text, pairs, _COUNTED_AT_ONCE)
-        in_band = (
+        in_lots, is_total = [F.col("lots")[lot] for lot in range(_LOTS)], F.col("term").isNull()
+        not_rare = (
             tasks.spread(docs.select("text"))
             .select(counts.alias("counts"))
             .select(F.inline("counts"))
             .groupBy("term")
-            .agg(F.sum("df").alias("df"))
-            .where(F.col("df").between(max(2, rarest - 1e-6), commonest + 1e-6))
+            .agg(F.array(*map(F.sum, in_lots)).alias("lots"))
+            .where(is_total | (sum(in_lots) >= max(2, documents * rarest - 1e-6)))
         )
         with tasks.freeing_shuffles(spark):
-            lexicon, size = materialize_measured(in_band.select("term"), terms=F.count("*"))
+            counted = materialize(not_rare)
+        sizes = counted.where(is_total).select(in_lots).first() or [0] * _LOTS
+
+        def too_common(df: Column, among: int) -> Column:
+            return df > among * commonest + 1e-6
+
+        votes = sum(too_common(df, among).cast("int") for df, among in zip(in_lots, sizes))
+        common = too_common(sum(in_lots), documents) & (votes > _LOTS // 2)
+        kept = counted.where(~is_total & ~common).select("term")
+        lexicon, size = materialize_measured(kept, terms=F.count("*"))
+        release(counted)
         if size["terms"] > broadcast_terms:
             return cls(lexicon)
         terms = np.sort(lexicon.toArrow()["term"].to_numpy().view(np.uint64))
@@ -159,13 +175,18 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(F.array_intersect(*sides)) / F.greatest(*map(F.size, sides))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct term hashes of each text, with their offsets."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The term hashes of each text in reading order, with their offsets."""
 
     def normalize(words: pa.Array) -> pa.Array:
         return pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
 
-    return arrays.sorted_sets(*arrays.hashed_words(texts, normalize))
+    return arrays.hashed_words(texts, normalize)
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct term hashes of each text, with their offsets."""
+    return arrays.sorted_sets(*_words(texts))
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
@@ -180,12 +201,33 @@ def _text_key(text: Column) -> Column:
 
 
 def _term_counts(texts: pa.Array) -> pa.Array:
-    """The document frequencies within these texts, all listed in the row of the first."""
-    terms, counts = np.unique(_terms(texts)[0], return_counts=True)
-    pairs = arrays.struct_of(term=terms.view(np.int64), df=counts.astype(np.int32))
+    """The document frequencies by lot within these texts, all listed in the row of the first.
+
+    A null term comes last, and counts all the texts of each lot.
+    """
+    words = _words(texts)
+    lots, (terms, offsets) = _lots(*words), arrays.sorted_sets(*words)
+    distinct, numbers = _numbered(terms)
+    cells = numbers.astype(np.int64) * _LOTS + np.repeat(lots, np.diff(offsets))
+    last = len(distinct) * _LOTS
+    counts = np.bincount(np.append(cells, last + lots), minlength=last + _LOTS).astype(np.int32)
+    pairs = arrays.struct_of(
+        term=pa.concat_arrays([pa.array(distinct.view(np.int64)), pa.nulls(1, pa.int64())]),
+        lots=arrays.lists_of(counts, np.arange(0, len(counts) + 1, _LOTS)),
+    )
     return arrays.lists_of(pairs, np.array([0, *[len(pairs)] * len(texts)]))
 
 
+def _lots(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's lot, by the least hash of two words in a row, which few edits change."""
+    filled = np.flatnonzero(np.diff(offsets))
+    before = np.roll(arrays.scramble(words), 1)
+    before[offsets[filled]] = 0
+    least = np.zeros(len(offsets) - 1, np.uint64)
+    least[filled] = np.minimum.reduceat(arrays.scramble(before ^ words), offsets[filled])
+    return (least % np.uint64(_LOTS)).astype(np.int64)
+
+
 def _fingerprints(
     terms: np.ndarray, offsets: np.ndarray, stand_ins: list[str], families: int, halvings: int
 ) -> pa.Array:
