@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
 from tripflow.llm import queries
-from tripflow.llm.lexicon_learning import learn_lexicon
+from tripflow.llm.lexicon_learning import _sample, learn_lexicon
 from tripflow.llm.tables import read_table
 from tripflow.llm.toxicity import INSULTS, Lexicon, drop_toxic, score_toxicity
 
@@ -63,6 +63,16 @@ def test_learning_finds_the_stem_and_not_the_words_of_a_copied_text(spark):
     assert lexicon.scores(pa.array(["grumblez grumbley"]))[0]["score"].as_py() > 0.5
 
 
+def test_only_confirmed_copies_leave_the_sample(spark):
+    passage = prose(120, 1000)
+    texts = [f"{passage} {prose(80, n)}" for n in range(40)]
+    copies = [f"{text} again" for text in texts] + texts
+    docs = table(spark, list(enumerate([*texts, *copies, texts[0]])))
+    labels = table(spark, [(n, int(n == 120)) for n in range(121)], LABELS)
+    sample, _ = _sample(docs, labels, 1000)
+    assert sorted(row.doc_id for row in sample.collect()) == [*range(40), 120]
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     assert learn_lexicon(table(spark, [(1, "a")]), table(spark, [], LABELS)).weights == {}
 

@@ -6,11 +6,12 @@ worth is then fitted by logistic regression, with each document left out of the
 it, so that the many rare words of the toxic examples can't pass for evidence.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import compress, islice, pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ _LEAST_SURENESS = 0.1
 _WORTHS = (0, 1, 2, 3, 4.5, 6.5, 9, 13, 19)
 _PIVOTS = (25, 100, 400, 2000)
 _COPY_MARKS = 4
+# The Jaccard similarity of their five-word shingles from which two texts are near copies.
+_COPY_SIMILARITY = 0.8
 
 
 def learn_lexicon(
@@ -80,12 +83,9 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, d
         .agg(F.min("text").alias("text"))
         .withColumn("marks", marks)
     )
-    first = F.min("doc_id").over(Window.partitionBy("mark", "toxic"))
-    marked = texts.select("doc_id", "toxic", F.explode("marks").alias("mark"))
-    copies = marked.withColumn("first", first).where(F.col("first") < F.col("doc_id"))
     toxic_size = F.when(F.col("toxic"), F.length("text"))
     sample = materialize_measured(
-        texts.drop("marks").join(copies.select("doc_id"), "doc_id", "left_anti"),
+        texts.drop("marks").join(_copies(texts), "doc_id", "left_anti"),
         rows=F.count("*"),
         toxic=F.count_if("toxic"),
         brevity=F.try_divide(F.sum(toxic_size * _brevity()), F.sum(toxic_size)),
@@ -94,17 +94,60 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, d
     return sample
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """The ids of near copies of an earlier text with the same label. Marks only propose them."""
+    marked = texts.select("doc_id", "toxic", F.explode("marks").alias("mark"))
+    sharing = F.count("*").over(Window.partitionBy("mark", "toxic"))
+    proposed = marked.withColumn("sharing", sharing).where(F.col("sharing") > 1)
+    shingles = tasks.computed(texts.sparkSession, _all_shingles, "text", "array<bigint>")
+    return (
+        proposed.join(texts.select("doc_id", "text"), "doc_id")
+        .select("doc_id", "mark", "toxic", shingles.alias("shingles"))
+        .repartition("mark", "toxic")
+        .sortWithinPartitions("mark", "toxic", "doc_id")
+        .mapInArrow(_confirmed_copies, texts.select("doc_id").schema)
+    )
+
+
+def _confirmed_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare all the shingles of each text with those of the texts kept so far in its group."""
+    group, kept, holders = None, [], {}
+    for batch in batches:
+        copies = []
+        for row, key in enumerate(zip(batch["mark"].to_pylist(), batch["toxic"].to_pylist())):
+            if key != group:
+                group, kept, holders = key, [], {}
+            own = batch["shingles"][row].values.to_numpy()
+            held = [holders.get(shingle, ()) for shingle in own.tolist()]
+            # A similar text can't lack this many shingles, so the rarest ones suffice to find it.
+            rarest = sorted(held, key=len)[: len(own) - int(_COPY_SIMILARITY * len(own)) + 1]
+            if any(_similar(own, kept[number]) for number in set().union(*rarest)):
+                copies.append(row)
+            else:
+                added = (len(kept),)
+                holders.update(zip(own.tolist(), (numbers + added for numbers in held)))
+                kept.append(own.copy())
+        yield batch.select(["doc_id"]).take(pa.array(copies, pa.int64()))
+
+
+def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared) >= _COPY_SIMILARITY
+
+
 def _brevity() -> Column:
     """The shorter a toxic text, the likelier it is that any one of its words is to blame."""
     return 1 / F.sqrt(F.length("text") + 30)
 
 
+def _all_shingles(texts: pa.Array) -> pa.Array:
+    shingles, offsets = shingle_sets(texts, 5)
+    return arrays.lists_of(shingles.view(np.int64), offsets)
+
+
 def _smallest_shingles(texts: pa.Array) -> pa.Array:
     """Near copies all but surely have one of these in common."""
-    shingles, offsets = shingle_sets(texts, 5)
-    counts = np.minimum(np.diff(offsets), _COPY_MARKS)
-    smallest = shingles.view(np.int64)[arrays.ranges(offsets[:-1], counts)]
-    return arrays.lists_of(smallest, arrays.offsets_of(counts))
+    return pc.list_slice(_all_shingles(texts), 0, _COPY_MARKS)
 
 
 def _outside(texts: pa.Array, exceptions: Sequence[str]) -> list[str]:
