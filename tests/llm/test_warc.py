@@ -92,6 +92,25 @@ def test_odd_responses(spark):
     assert derive_records(given.limit(0)).collect() == []
 
 
+def test_a_very_long_compressed_page_is_converted_whole(spark):
+    packed = gzip.compress(b" " * 257 * 1024**2 + PAGE.encode(), compresslevel=1)
+    source = response("long", packed, "Content-Type: text/html\r\nContent-Encoding: gzip")
+    rows = derive_records(archive(spark, [source])).collect()
+    assert {row.warc_type: row.fault for row in rows} == {"metadata": None, "conversion": None}
+    metadata, text = (warc.Message(bytes(row.record)).body for row in rows)
+    page = json.loads(metadata)["Envelope"]["HTML-Metadata"]
+    assert (text.decode(), page["Title"], len(page["Links"])) == (TEXT, "Café", 1)
+
+
+def test_a_payload_that_no_record_could_hold_has_its_own_fault(spark):
+    packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    megabyte = packer.compress(b" " * 1024**2) + packer.flush(zlib.Z_FULL_FLUSH)
+    headers = "Content-Type: text/plain\r\nContent-Encoding: deflate"
+    source = response("bomb", megabyte * 2048 + packer.flush(), headers)
+    [row] = derive_records(archive(spark, [source])).collect()
+    assert (row.warc_type, row.fault) == ("metadata", "oversized")
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_files_round_trip_byte_for_byte(spark, tmp_path, compressed):
     nested = response("outer", b"\r\n\r\n" + response("inner") + b"\r\n\r\n")

@@ -14,9 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tripflow.llm import markup, tasks
 from tripflow.llm.warc import Message, build_record, digest, digest_matches, map_archives
 
-# What a compressed payload may unpack to. Beyond it, the response is reported as a fault.
-MAX_PAYLOAD_BYTES = 256 * 1024**2
+# The most that a binary value holds in Spark and Arrow, and so an uncompressed record too.
+MAX_PAYLOAD_BYTES = 2**31 - 1
 
+# Deflate packs about a thousand bytes into one at most, so this many unpack to at most 17 MB.
+_PACKED_AT_ONCE = 16 * 1024
 _TEXT_FIELDS = "warc_type record_id refers_to concurrent_to target_uri source_digest fault".split()
 _DERIVED = pa.list_(pa.struct({**dict.fromkeys(_TEXT_FIELDS, pa.string()), "record": pa.binary()}))
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
@@ -36,7 +38,9 @@ def derive_records(archive: DataFrame) -> DataFrame:
     The result has the new ``record``, ready for :func:`~tripflow.llm.warc.write_warc`, and its
     ``warc_type``, ``record_id``, ``refers_to``, ``concurrent_to``, ``target_uri``, the
     ``source_digest`` of the payload, and a ``fault`` if the source is ``truncated``, has a
-    ``wrong_digest`` or is ``undecodable``. A faulty source is converted as far as it can be.
+    ``wrong_digest`` or is ``undecodable``. A faulty source is converted as far as it can be. A
+    compressed payload that unpacks to 2 GB or more, which no record could hold uncompressed, is
+    ``oversized`` and has only its metadata record.
 
     Nulls and records of other types give no rows, and repeated records give repeated rows. An
     empty payload gives an empty text, and a long one is converted whole. Other columns are copied
@@ -86,6 +90,8 @@ def _derive(record: bytes) -> list[dict]:
         page = _read_page(_content(http) if http else block, content_type)
     except (ValueError, zlib.error):
         page, fault = None, "undecodable"
+    except OverflowError:
+        page, fault = None, "oversized"
     claimed = {"WARC-Block-Digest": block, "WARC-Payload-Digest": payload}
     if len(block) < length or source.get("WARC-Truncated"):
         fault = "truncated"
@@ -145,11 +151,16 @@ def _content(http: Message) -> bytes:
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"Unknown content encoding {encoding}")
     has_header = body[:1] in (b"\x1f", b"\x78")
-    unpacker = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
-    content = unpacker.decompress(body, MAX_PAYLOAD_BYTES)
-    if unpacker.unconsumed_tail:
-        raise ValueError("The payload unpacks to too many bytes")
-    return content
+    window = 32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS
+    # The size is measured first, so that a decompression bomb is refused without being held.
+    unpacker, size = zlib.decompressobj(window), 0
+    for start in range(0, len(body), _PACKED_AT_ONCE):
+        size += len(unpacker.decompress(body[start : start + _PACKED_AT_ONCE]))
+        if size > MAX_PAYLOAD_BYTES:
+            raise OverflowError("The payload unpacks to more than a record can hold")
+        if unpacker.eof:
+            break
+    return zlib.decompressobj(window).decompress(body)
 
 
 def _read_page(content: bytes, content_type: str) -> _Page | None:
