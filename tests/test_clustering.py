@@ -1,5 +1,8 @@
 """Clustering against NumPy. Which optimum is found is open; all else follows from the centres."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
@@ -135,6 +138,25 @@ def test_repeatable_clusters_do_not_depend_on_row_order(make_trips):
     assert rows_of(forward) == rows_of(backward)
 
 
+def test_repeatable_passes_share_one_compact_table_that_is_then_removed(make_trips, monkeypatch):
+    rows = [trip(trip_distance=number % 1500 / 100, src=number % 263) for number in range(5_000)]
+    usable = trip_features(make_trips(rows)).coalesce(1)
+    tally, reads = lloyd.tally, []
+
+    def watched(assigned, *others):
+        files = (Path(urlparse(name).path) for name in assigned.inputFiles())
+        reads.append({file: file.stat().st_size for file in files})
+        return tally(assigned, *others)
+
+    monkeypatch.setattr(lloyd, "tally", watched)
+    found = cluster_reports.repeatable_clusters(usable, passes=2)
+    as_doubles = len(rows) * len(FEATURES) * 8
+    assert reads == [reads[0]] * 3
+    assert 0 < sum(reads[0].values()) < as_doubles / 4
+    assert not any(file.exists() for file in reads[0])
+    assert sum(row.trips for row in found.collect()) == len(rows)
+
+
 def silhouette_from_all_pairs(points, labels):
     sizes = np.bincount(labels)
     sums = sq_distances(points, points) @ np.eye(len(sizes))[labels]

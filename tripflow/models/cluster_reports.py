@@ -21,7 +21,7 @@ from tripflow.models.kmeans import (
 )
 from tripflow.operators.demand import pickup_profile
 from tripflow.operators.fares import PROFILE_MEANS, PROFILE_MEASURES, trip_profile
-from tripflow.storage import materialize
+from tripflow.storage import materialize, release
 
 _MATRIX = "array<array<double>>"
 
@@ -77,10 +77,11 @@ def repeatable_clusters(
     """
     dimensions, xs = len(FEATURES), lloyd.coordinates(len(FEATURES))
     band = sum((F.col(xs[FEATURES.index("distance")]) >= limit).cast("int") for limit in miles)
-    # Decoding the trips would cost more than a pass, so the coordinates are kept for all of them.
-    coordinates = lloyd.with_coordinates(usable, FEATURES).select(*xs).persist()
+    # The features are derived once for all passes. In Parquet they take a fraction of the size of
+    # cached doubles, and are read in splits of bounded size, however ``usable`` is partitioned.
+    features = materialize(usable.select(*FEATURES))
     try:
-        points = lloyd.for_models(coordinates, [0])
+        points = lloyd.for_models(lloyd.with_coordinates(features, FEATURES).select(*xs), [0])
         assigned = points.withColumns({"prediction": band, "sq_distance": F.lit(0.0)})
         numbers, centres = np.arange(len(miles) + 1), None
         for passes_left in range(passes, -1, -1):
@@ -105,7 +106,7 @@ def repeatable_clusters(
             .withColumn("prediction", F.get(F.lit(numbers.tolist()), "prediction"))
         )
     finally:
-        coordinates.unpersist()
+        release(features)
 
 
 def cluster_drift(model: ClusterModel, usable: DataFrame) -> DataFrame:
