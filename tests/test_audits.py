@@ -1,11 +1,16 @@
 """Hand-worked cases for the queries that compare records with each other."""
 
+import re
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import assert_same_rows, at, frame, rows_of, trip
 from tripflow import schema, storage
+from tripflow.functions.digests import DIGEST
 from tripflow.jobs.curate import curate_trips
-from tripflow.operators import curation
+from tripflow.operators import curation, quality
 from tripflow.operators.deliveries import delivery_edits
 from tripflow.operators.quality import refund_reconciliation
 
@@ -19,6 +24,52 @@ def delivered(spark, *numbers_and_rows):
     return frame(spark, rows, schema.TRIP_DELIVERIES)
 
 
+def rows_shuffled(df, capsys):
+    """Run ``df`` and give the number of rows in each of its shuffles."""
+    df.collect()
+    df.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .* rowCount=(.*?)\)", capsys.readouterr().out)
+    return [float(count) for count in counts]
+
+
+def copies_found(spark, rows):
+    found = quality.duplicate_trips(filed(spark, rows))
+    return found.select("pulocationid", "copies", "first_month", "last_month")
+
+
+def test_only_records_that_repeat_are_grouped_whole(spark, capsys):
+    found = copies_found(spark, [*(trip(src=src) for src in range(500)), trip(3, src=7)])
+    assert rows_shuffled(found, capsys) in ([1], [2])
+    assert_same_rows(found, [(7, 2, 1, 3)])
+
+
+def test_digests_collapse_before_they_go_to_tasks_that_grow_in_number(spark, capsys, monkeypatch):
+    monkeypatch.setattr(quality, "_DIGESTS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    digests = spark.range(10 * tasks, numPartitions=1).selectExpr("least(id, 4) AS id")
+    repeated = quality._repeated_digests(digests, "id")
+    assert rows_shuffled(repeated, capsys) == [5]
+    assert repeated.rdd.getNumPartitions() == tasks
+    assert_same_rows(repeated, [(4,)])
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_copies_are_equal_by_value_and_despite_nulls(spark, set_conf, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(storage, "BROADCAST_LIMIT_BYTES", -1)
+        set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [trip(1, extra=0.0), trip(2, extra=-0.0), *[trip(src=2, extra=float("nan"))] * 2]
+    rows += [trip(month, src=None) for month in (4, 2, 3)]
+    rows += [trip(src=3), trip(src=3, store_and_fwd_flag="n")]
+    assert_same_rows(copies_found(spark, rows), [(1, 2, 1, 2), (2, 2, 1, 1), (None, 3, 2, 4)])
+
+
+def test_records_that_share_a_digest_are_not_taken_for_copies(spark, monkeypatch):
+    colliding = dict.fromkeys(DIGEST, F.lit(0).cast("bigint"))
+    monkeypatch.setattr(quality, "with_digest", lambda rows, _: rows.withColumns(colliding))
+    assert_same_rows(copies_found(spark, [trip(), trip(src=2), trip(2)]), [(1, 2, 1, 2)])
+
+
 def test_edits_of_copies_and_of_rides_with_nulls_count_and_unclear_ones_are_told(spark):
     old = [trip(), trip(), trip(src=None), *[trip(src=4)] * 3, trip(src=5), trip(src=5, extra=1.0)]
     new = [trip(), trip(tip_amount=9.0), trip(src=None, tip_amount=None, payment_type=2)]

@@ -1,12 +1,18 @@
 """Checks that show how far the uncleaned reports can be trusted."""
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import plausibility
+from tripflow.functions.digests import DIGEST, with_digest
 from tripflow.functions.numbers import zero_if_null
 from tripflow.operators.routes import ID_ROUTE, ROUTE, count_and_mean_fare, fare_parts, name_routes
 from tripflow.schema import RAW_COLUMNS, RIDE
+from tripflow.shipping import ship_library
 from tripflow.storage import broadcast_if_small, materialize
 
 # The charges that make up total_amount.
@@ -15,6 +21,9 @@ CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "imp
 # Half a cent, and a hair more for the binary rounding of the sum.
 _MISMATCH = 0.005 + 1e-9
 
+# Digests that one task counts, and so holds in memory.
+_DIGESTS_PER_TASK = 500_000
+
 
 def implausibility() -> Column:
     """The first reason why a trip is implausible; null if there is none. Null values fail."""
@@ -68,10 +77,14 @@ def trip_quality_report(raw: DataFrame) -> DataFrame:
 def duplicate_trips(raw: DataFrame) -> DataFrame:
     """Records filed more than once, with their ``copies`` and the first and last month of filing.
 
-    Copies collapse within each task, so even a record resent millions of times shuffles little.
+    Only rows whose digest repeats are grouped, and those on all raw columns, so records that
+    merely share a digest stay apart.
     """
+    digest, digested = DIGEST[0], with_digest(raw, RAW_COLUMNS)
+    repeated = materialize(_repeated_digests(digested, digest))
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        digested.join(broadcast_if_small(repeated), digest, "left_semi")
+        .groupBy(*RAW_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
             F.min("file_month").alias("first_month"),
@@ -81,6 +94,31 @@ def duplicate_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_digests(rows: DataFrame, digest: str) -> DataFrame:
+    """The values of column ``digest`` that occur more than once.
+
+    A plain aggregation would hold every digest that a task reads. Counting batch by batch holds
+    few, and still keeps a record that was resent millions of times from swamping one task.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    tasks = max(math.ceil(rows.count() / _DIGESTS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return (
+        rows.select(digest)
+        .mapInArrow(_counts_per_batch, "digest bigint, copies bigint")
+        .repartition(tasks, "digest")
+        .groupBy("digest")
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select(F.col("digest").alias(digest))
+    )
+
+
+def _counts_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch(batch[0].value_counts().flatten(), names=["digest", "copies"])
+
+
 def refund_reconciliation(raw: DataFrame) -> DataFrame:
     """Each refunded ride and ``amount``, with its ``refunds`` and the equal ``charges`` they undo.
 
