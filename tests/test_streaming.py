@@ -1,6 +1,8 @@
 """Streams fed in pieces, stopped and crashed must end where one batch query would."""
 
 import os
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -18,6 +20,7 @@ from tripflow.sources.tables import TripData, stream_files
 from tripflow.streaming import records, reports, sinks
 
 WITH_SQL = [name for name in queries_of(streams) if hasattr(streams_sql, name.upper())]
+FILE_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Inbox:
@@ -140,6 +143,57 @@ def test_a_running_stream_takes_in_files_batch_by_batch(spark, inbox):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def enrichment(spark, inbox, folder):
+    data = TripData(spark, str(inbox.data))
+    return records.enriched_trips(data.arriving_trips, data.zones, folder)
+
+
+def months_as_written(folder):
+    """The month of each of a table's files, oldest first."""
+    files = Path(folder).glob("table/month=*/*.parquet")
+    oldest_first = sorted(files, key=lambda file: file.stat().st_mtime_ns)
+    return [int(file.parent.name.removeprefix("month=")) for file in oldest_first]
+
+
+def test_enriched_trips_are_written_as_they_come_and_not_held_for_a_sort(spark, inbox, set_conf):
+    set_conf("spark.sql.files.maxRecordsPerFile", "1")
+    inbox.deliver(trips=[trip(2), trip(1)] * 10)
+    inbox.assert_caught_up(spark, "stream_enrich_trips")
+    months = months_as_written(inbox.output)
+    assert len(months) == 20 and months != sorted(months)
+    assert spark.conf.get(FILE_WRITERS, None) is None
+
+
+def test_a_running_enrichment_keeps_its_setting_until_it_ends(spark, inbox, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxRecordsPerFile", "1")
+    query = enrichment(spark, inbox, inbox.output).start("0 seconds")
+    try:
+        enrichment(spark, inbox, str(tmp_path / "other")).catch_up()
+        pq.write_table(arrow_table([trip(2), trip(1)] * 10, schema.TRIPS), tmp_path / "whole")
+        (tmp_path / "whole").rename(inbox.data / "trips.parquet" / "1.parquet")
+        # The first call may end on a listing that was made just before the file came.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    months = months_as_written(inbox.output)
+    assert len(months) == 20 and months != sorted(months)
+    deadline = time.monotonic() + 30
+    while spark.conf.get(FILE_WRITERS, None) is not None:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
+def test_enrichment_respects_the_sessions_choice_of_open_files(spark, inbox):
+    inbox.deliver(trips=[trip(month) for month in (4, 3, 2, 1)] * 2)
+    spark.conf.set(FILE_WRITERS, "2")
+    try:
+        inbox.assert_caught_up(spark, "stream_enrich_trips")
+        assert spark.conf.get(FILE_WRITERS) == "2"
+    finally:
+        spark.conf.unset(FILE_WRITERS)
+
+
 def test_cluster_scoring_keeps_its_model_across_restarts(spark, inbox):
     inbox.deliver_third(0)
     training = matrix(f"{TRIP_FEATURES} AND file_month = 1", inbox.data)

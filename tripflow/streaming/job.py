@@ -1,11 +1,12 @@
 """A streaming query bound to the folder that holds its progress and its result."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
-from threading import Lock
+from threading import Lock, Thread
 from typing import Any, Literal
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,10 +17,17 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_FILE_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each open file has buffers of its own. A task that reaches this many sorts its remaining rows.
+_OPEN_FILES = 40
 
 # Jobs that start at the same time must not see each other's settings.
 _starting = Lock()
 
+# The session of each running job for which _FILE_WRITERS has been set.
+_writing_unsorted: list[SparkSession] = []
+
 
 def table_path(folder: str) -> str:
     """Where a job in ``folder`` keeps its result, as Parquet."""
@@ -36,6 +44,10 @@ class StreamJob:
 
     The first start in a folder fixes the number of ``state_partitions`` for good. By default it is
     the session's ``spark.sql.shuffle.partitions``, however many cores happen to be there.
+
+    A job that ``writes_partitions`` keeps a file open for each, so that a task need not hold and
+    sort all its rows. For that it sets ``spark.sql.maxConcurrentOutputFileWriters`` in the session
+    for as long as it runs, unless the session has chosen a value.
     """
 
     spark: SparkSession
@@ -43,20 +55,26 @@ class StreamJob:
     writer: DataStreamWriter
     columns: StructType | str
     state_grows_with: Literal["months", "days", "trips"] = "months"
+    writes_partitions: bool = False
 
     def start(
         self, interval: str = "1 minute", state_partitions: int | None = None
     ) -> StreamingQuery:
         """Run in the background, looking for new files every ``interval``."""
-        return self._start(state_partitions, processingTime=interval)
+        with self._sink_settings() as settings:
+            query = self._start(state_partitions, processingTime=interval)
+            if self.writes_partitions:
+                Thread(target=_close_after, args=(query, settings.pop_all()), daemon=True).start()
+        return query
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process the files that have arrived, stop, and return :meth:`result`."""
-        query = self._start(state_partitions, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with self._sink_settings():
+            query = self._start(state_partitions, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.result()
 
     def result(self) -> DataFrame:
@@ -77,6 +95,36 @@ class StreamJob:
             settings[_PARTITIONS] = str(partitions)
         return settings
 
+    def _sink_settings(self) -> ExitStack:
+        # Unlike its query, the file sink reads the caller's session, and does so at every batch.
+        settings = ExitStack()
+        if self.writes_partitions:
+            settings.enter_context(_unsorted_writes(self.spark))
+        return settings
+
+
+def _close_after(query: StreamingQuery, settings: ExitStack) -> None:
+    # A failure stays with the query, for whoever started it to see.
+    with settings, suppress(StreamingQueryException):
+        query.awaitTermination()
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    with _starting:
+        ours = spark in _writing_unsorted or spark.conf.get(_FILE_WRITERS, None) is None
+        if ours:
+            spark.conf.set(_FILE_WRITERS, _OPEN_FILES)
+            _writing_unsorted.append(spark)
+    try:
+        yield
+    finally:
+        if ours:
+            with _starting:
+                _writing_unsorted.remove(spark)
+                if spark not in _writing_unsorted:
+                    spark.conf.unset(_FILE_WRITERS)
+
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

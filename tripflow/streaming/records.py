@@ -29,8 +29,9 @@ def enriched_trips(arriving: DataFrame, zones: DataFrame, folder: str) -> Stream
         "distance",
         "total_fare",
     )
-    writer = enriched.writeStream.format("parquet").option("path", table_path(folder))
-    return StreamJob(arriving.sparkSession, folder, writer.partitionBy("month"), enriched.schema)
+    by_month = enriched.writeStream.partitionBy("month")
+    writer = by_month.format("parquet").option("path", table_path(folder))
+    return StreamJob(arriving.sparkSession, folder, writer, enriched.schema, writes_partitions=True)
 
 
 def distinct_trips(arriving: DataFrame, folder: str) -> StreamJob:
