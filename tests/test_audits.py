@@ -126,3 +126,34 @@ def test_curation_accounts_for_every_row_and_a_rerun_adds_an_edition(spark, tmp_
         kept = spark.read.parquet(f"{edition}/trips").select(*raw.columns)
         assert_same_rows(kept, filed(spark, [trip(), late]))
         assert spark.read.parquet(f"{edition}/quarantine").count() == 10
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_outcomes_of_null_repeated_and_look_alike_rows(spark, set_conf, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(storage, "BROADCAST_LIMIT_BYTES", -1)
+        set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    blank, nan = dict.fromkeys(trip()), float("nan")
+    # Made-up filings: the delivery number, the row and its outcome.
+    cases = [
+        (None, trip(), "kept"),
+        (None, trip(vendorid=2, extra=-0.0), "kept"),
+        (None, trip(src=None), "refunded"),
+        (None, trip(3, src=None), "duplicate"),
+        (2, trip(2, src=None, total_amount=-10.0, tip_amount=-0.0), "implausible"),
+        (None, trip(total_amount=nan), "implausible"),
+        (None, trip(total_amount=nan), "duplicate"),
+        (None, blank, "implausible"),
+        (None, blank, "duplicate"),
+        (None, trip(None, src=4), "kept"),
+        (2, trip(None, src=5), "superseded"),
+        (None, trip(2, src=6), "superseded"),
+        (2, trip(2, src=6), "kept"),
+        (1, trip(2, total_amount=-10.0), "superseded"),
+        (1, trip(4, src=7), "kept"),
+    ]
+    raw = filed(spark, [row for number, row, _ in cases if number is None])
+    deliveries = delivered(spark, *((number, [row]) for number, row, _ in cases if number))
+    found = rows_of(curation.with_outcomes(raw, deliveries))
+    expected = [(*row.values(), number, outcome) for number, row, outcome in cases]
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))

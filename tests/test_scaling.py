@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from tripflow import storage
+from tripflow.jobs.curate import curate_trips
 from tripflow.jobs.ingest import ingest_trips
 from tripflow.jobs.monthly_reports import write_monthly_reports
-from tripflow.operators import extremes, routes
+from tripflow.operators import curation, extremes, routes
 from tripflow.plans.catalog import QUERIES
 from tripflow.sources.reports import ReportFolder
 from tripflow.sources.tables import TripData
@@ -100,6 +101,28 @@ def test_the_monthly_reports_share_their_scans(spark, sample_dir, tmp_path):
     assert rows_read.value == (2 + 4) * size
 
 
+def test_curation_judges_the_trips_once_for_both_of_its_tables(spark, sample_dir, tmp_path):
+    data, rows_read = TripData(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = data.raw_trips
+    curate_trips(raw.mapInArrow(counted, raw.schema), data.deliveries, str(tmp_path))
+    # For the digests, the doubtful, the kept and the superseded rows, and for the final count.
+    assert rows_read.value == 5 * raw.count()
+
+
+@pytest.mark.parametrize("wanted", ["outcome = 'kept'", "outcome != 'kept'"])
+def test_each_curated_table_takes_one_scan_that_skips_months(spark, sample_dir, wanted):
+    data = TripData(spark, sample_dir)
+    plan = executed_plan(curation.with_outcomes(data.raw_trips, data.deliveries).where(wanted))
+    assert len(trip_scans(plan)) == 1
+    assert re.search(r"/trips\.parquet.*PushedFilters: .*In\(file_month", plan)
+
+
 @pytest.mark.parametrize(("name", "left"), [("zone_pagerank", 1), ("cheapest_connections", 2)])
 def test_loops_release_their_superseded_tables(spark, sample_dir, name, left):
     folder = Path(storage.new_folder(spark, "work").removeprefix("file:")).parent

@@ -1,5 +1,7 @@
 """Decide for every filed row whether it belongs in the clean trip table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tripflow.operators.deliveries import latest_deliveries
 from tripflow.operators.prepare import ANALYSIS_NAMES
 from tripflow.operators.quality import implausibility
 from tripflow.schema import RAW_COLUMNS, RIDE
-from tripflow.storage import broadcast_if_small, materialize
+from tripflow.storage import broadcast_if_small, materialize, release
 
 # Copies of one record that a task writes out at a time.
 _COPIES_PER_BLOCK = 10_000
@@ -24,28 +26,64 @@ def with_outcomes(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     - 'refunded': a current row of the same ride has exactly the negated total.
     - 'kept'.
 
+    The few doubtful rows are judged once, into a working table. Reading the kept rows of the
+    result then scans only the current filings, and reading the others only the delivered months.
     Copies are found by their digests, so only the records that do repeat are shuffled whole.
     """
     filed = raw.unionByName(deliveries, allowMissingColumns=True)
-    latest = lookup(latest_deliveries(deliveries), "file_month", "int")
-    is_current = F.col("delivery_no").eqNullSafe(latest)
-    current, total = filed.where(is_current), F.col("total_amount")
+    current, superseded = _current_and_superseded(filed, latest_deliveries(deliveries))
+    clean, doubtful = _clean_and_doubtful(current)
 
+    total = F.col("total_amount")
     undone = F.struct(*RIDE, (-total).alias("total_amount")).alias("undone")
-    refunds = materialize(current.where(total < 0).select(undone).distinct())
+    refunds = materialize(doubtful.where(total < 0).select(undone).distinct())
     outcome = (
         F.when(F.col("is_copy"), "duplicate")
         .when(implausibility().isNotNull(), "implausible")
         .when(F.col("undone").isNotNull(), "refunded")
         .otherwise("kept")
     )
-    judged = (
-        _with_copies_marked(current)
+    judged = materialize(
+        _with_analysis_names(_with_copies_marked(doubtful))
         .join(broadcast_if_small(refunds), F.struct(*RIDE, total) == F.col("undone"), "left")
-        .withColumns({name: F.col(column) for column, name in ANALYSIS_NAMES.items()})
         .select(*filed.columns, outcome.alias("outcome"))
     )
-    return judged.union(filed.where(~is_current).withColumn("outcome", F.lit("superseded")))
+    release(doubtful, refunds)
+    kept = clean.withColumn("outcome", F.lit("kept"))
+    return kept.union(superseded.withColumn("outcome", F.lit("superseded"))).union(judged)
+
+
+def _current_and_superseded(
+    filed: DataFrame, latest: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of each month's ``latest`` delivery or only filing, and all other rows."""
+    month, number = F.col("file_month"), F.col("delivery_no")
+    is_current = number.eqNullSafe(lookup(latest, "file_month", "int"))
+    # A scan can't skip files by the lookup, but it can by these looser tests.
+    is_delivered = month.isin(list(latest))
+    maybe_current = month.isNull() | ~is_delivered | number.isin(list(latest.values()))
+    maybe_superseded = month.isNull() | is_delivered
+    return filed.where(maybe_current & is_current), filed.where(maybe_superseded & ~is_current)
+
+
+def _clean_and_doubtful(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are sure to be kept, and a working table of all others.
+
+    Copies agree in their ride and unsigned total, and so do a charge and its refund. A plausible
+    row that is alone with its digest of these is therefore clean. Rows whose digests merely
+    collide count as doubtful, which doesn't change their outcome.
+    """
+    digest = DIGEST[0]
+    digested = with_digest(rows.withColumn("amount", F.abs("total_amount")), [*RIDE, "amount"])
+    shared = materialize(digested.groupBy(digest).count().where(F.col("count") > 1))
+    marked = _with_analysis_names(digested).join(broadcast_if_small(shared), digest, "left")
+    is_clean = F.col("count").isNull() & implausibility().isNull()
+    clean, doubtful = (marked.where(test).select(*rows.columns) for test in (is_clean, ~is_clean))
+    return clean, materialize(doubtful)
+
+
+def _with_analysis_names(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(column) for column, name in ANALYSIS_NAMES.items()})
 
 
 def _with_copies_marked(rows: DataFrame) -> DataFrame:
