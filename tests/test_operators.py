@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, trip
 from tripflow.functions import clock, numbers
-from tripflow.operators import demand, extremes, flows, leaderboards, ranking, routes, timing
+from tripflow.operators import (
+    crowding,
+    demand,
+    extremes,
+    flows,
+    leaderboards,
+    ranking,
+    routes,
+    timing,
+)
 from tripflow.operators.fares import route_fare_outliers, trip_profile, zone_hourly_earnings
 from tripflow.operators.pooling import shareable_rides
 from tripflow.operators.prepare import stack_months, tag_month
@@ -175,3 +184,16 @@ def test_waits_are_found_across_every_slice_boundary(make_trips):
     expected = [(location, "midnight", 1, 1, 2.0) for location in range(60)]
     expected += [(location + 100, "midnight", 1, 0, None) for location in range(60)]
     assert_same_rows(timing.next_pickup_wait(make_trips(rows), limit_seconds=2), expected)
+
+
+@pytest.mark.parametrize("crowd", [0, 200, 50_000], ids=["all", "one_minute", "none"])
+def test_waits_count_every_copy_and_no_null_end_whatever_is_crowded(make_trips, monkeypatch, crowd):
+    monkeypatch.setattr(crowding, "_ROWS_PER_MINUTE", crowd)
+    times = [at("1969-12-31 23:59") + timedelta(seconds=second) for second in range(180)]
+    rows = [trip(src=1, dst=1, start=time, end=time) for time in times + times[60:120] * 2]
+    rows += [trip(src=None, dst=None), trip(start=None), *[trip(start=None, end=None)] * 300]
+    assert_same_rows(
+        timing.next_pickup_wait(make_trips(rows), limit_seconds=2),
+        [(1, "evening", 60, 60, 1.0), (1, "midnight", 240, 239, 1.0), (2, "morning", 1, 0, None)],
+    )
+    assert_same_rows(timing.next_pickup_wait(make_trips([])), [])

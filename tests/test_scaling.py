@@ -1,16 +1,18 @@
 """Properties of the executed plans that decide whether a query holds up on large tables."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.support import at, trip
 from tripflow import storage
 from tripflow.jobs.curate import curate_trips
 from tripflow.jobs.ingest import ingest_trips
 from tripflow.jobs.monthly_reports import write_monthly_reports
-from tripflow.operators import curation, extremes, routes
+from tripflow.operators import crowding, curation, extremes, routes, timing
 from tripflow.plans.catalog import QUERIES
 from tripflow.sources.reports import ReportFolder
 from tripflow.sources.tables import TripData
@@ -32,6 +34,25 @@ def trip_scans(plan):
     return [set(re.findall(r"(\w+)#", columns)) for columns in scans]
 
 
+def shuffled_rows(df):
+    """The rows that all shuffles of ``df`` write together."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def one_trip_an_hour(hours):
+    starts = (at("2023-01-01 00:30") + timedelta(hours=hour) for hour in range(hours))
+    return [trip(start=start, end=start + timedelta(minutes=9)) for start in starts]
+
+
 def test_route_stats_reads_four_columns_and_aggregates_before_it_joins(spark, sample_dir):
     data = TripData(spark, sample_dir)
     plan = executed_plan(routes.route_stats(data.trips, data.zones))
@@ -67,6 +88,13 @@ def test_query_scans_the_trips_once_and_stays_distributed(spark, sample_dir, nam
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("copies", [0, 2_000])
+def test_waits_shuffle_each_end_once_and_no_mass_of_copies(make_trips, monkeypatch, copies):
+    monkeypatch.setattr(crowding, "_ROWS_PER_MINUTE", 100)
+    trips = make_trips(one_trip_an_hour(1_000) + [trip()] * copies)
+    assert 2_000 < shuffled_rows(timing.next_pickup_wait(trips)) < 3_000
+
+
 def test_enrichment_shuffles_nothing(spark, sample_dir):
     assert "ShuffleQueryStage" not in executed_plan(QUERIES["enrich_trips"](spark, sample_dir))
 

next_pickup_wait: shuffle pickups and drop-offs once

Symptom: Every pickup and drop-off was shuffled twice, to merge simultaneous events and again to sort them by time slice.
Evidence: On 4.0 M trips (76 MB) the merge wrote 100 MB to remove 2% of the events, and the shuffle by slice wrote another 146 MB.
Fix: Count events per minute first and merge only in crowded minutes, where copies could swamp a task; send all other events straight to their slice.
Effect: at 1 GB of input CPU 521 -> 379 s, shuffle 2.52 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.08 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 2000 -> 1506 s, shuffle 13.02 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 6.47 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 556 -> 366 s, shuffle 2.43 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.07 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.plausibility import ends_after_it_starts
+from tripflow.operators.crowding import in_crowded_minute
 from tripflow.operators.enrich import one_id_per_zone, with_daypart
 from tripflow.operators.prepare import count_ends, trip_ends
 from tripflow.operators.quantiles import histogram_quantiles
@@ -36,24 +37,30 @@ def next_pickup_wait(trips: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     A drop-off is ``served`` if that takes at most ``limit_seconds``. Timelines are cut into
     slices that are searched independently, so a hot location spreads over many tasks. Pickups
     within the limit of a slice's start are also lent to the slice before, which keeps it exact.
-    Simultaneous events are merged first, so that masses of copies can't crowd a slice.
+    In crowded minutes, which a first scan finds, simultaneous events are merged beforehand so
+    that masses of copies can't swamp a slice. All other events are shuffled only once.
     """
-    ends = trip_ends(trips).dropna(subset=["location_id", "ts"])
+    ends = trip_ends(trips).dropna(subset=["location_id", "ts"]).drop("month")
+    crowded = in_crowded_minute(ends, "ts")
+    events = count_ends(ends.where(crowded), "location_id", "ts").unionByName(ends.where(~crowded))
+
     reach = limit_seconds + 1
     second, is_pickup, wait = clock.epoch_seconds("ts"), F.col("pickups") > 0, F.col("wait")
     own, earlier = (F.floor(s / (reach * _LIMITS_PER_SLICE)) for s in (second, second - reach))
     slices = F.when(is_pickup & (earlier < own), F.array(own, earlier)).otherwise(F.array(own))
+    # A drop-off sorts ahead of the pickups of its own instant, and so sees only later ones.
     later = (
         Window.partitionBy("location_id", "slice")
-        .orderBy(F.desc("ts"))
+        .orderBy(F.desc("ts"), "pickups")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     served = F.when(wait <= limit_seconds, F.col("dropoffs")).otherwise(0)
     return (
-        count_ends(ends, "location_id", "ts")
-        .select("*", F.posexplode(slices).alias("borrowed", "slice"))
+        events.withColumn("slice", F.explode(slices))
+        # The window's own shuffle would also carry its argument, a second copy of the time.
+        .repartition("location_id", "slice")
         .withColumn("next_pickup", F.min(F.when(is_pickup, F.col("ts"))).over(later))
-        .where((F.col("borrowed") == 0) & (F.col("dropoffs") > 0))
+        .where((F.col("slice") == own) & (F.col("dropoffs") > 0))
         .withColumn("wait", clock.seconds_between("ts", "next_pickup"))
         .groupBy("location_id", clock.daypart(clock.hour_of_day("ts")).alias("daypart"))
         .agg(
