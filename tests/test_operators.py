@@ -167,6 +167,21 @@ def test_partners_are_found_across_midnight_and_up_to_the_exact_limit(make_trips
     )
 
 
+@pytest.mark.parametrize("crowd", [0, 10, 50_000], ids=["all", "one_minute", "none"])
+def test_partners_ignore_copies_and_null_rows_whatever_is_crowded(
+    make_trips, zones, monkeypatch, crowd
+):
+    monkeypatch.setattr(crowding, "_ROWS_PER_MINUTE", crowd)
+    rides = [trip(), trip(passenger_count=3), trip(end="2023-01-02 08:10:00.000001")]
+    rides.append(trip(start="2023-01-02 07:59", passenger_count=2))
+    odd = [trip(src=None), trip(dst=None), trip(end=None), trip(passenger_count=None)]
+    rows = rides * 3 + odd + [trip(2, total_amount=-10.0)] + [trip(start=None)] * 20
+    assert_same_rows(
+        shareable_rides(make_trips(rows), zones), [(1, 2, "morning", 4, 4, 3 + 2 + 3 + 2)]
+    )
+    assert_same_rows(shareable_rides(make_trips([]), zones), [])
+
+
 def test_one_slice_of_the_daypart_counts(make_trips, zones):
     trips = make_trips([trip(1), trip(2), trip(2), trip(2, start="2023-02-01 20:00")])
     found = leaderboards.slice_pickups(demand.pickups_by_daypart(trips, zones), 2, "morning")

@@ -12,7 +12,7 @@ from tripflow import storage
 from tripflow.jobs.curate import curate_trips
 from tripflow.jobs.ingest import ingest_trips
 from tripflow.jobs.monthly_reports import write_monthly_reports
-from tripflow.operators import crowding, curation, extremes, routes, timing
+from tripflow.operators import crowding, curation, extremes, pooling, routes, timing
 from tripflow.plans.catalog import QUERIES
 from tripflow.sources.reports import ReportFolder
 from tripflow.sources.tables import TripData
@@ -95,6 +95,16 @@ def test_waits_shuffle_each_end_once_and_no_mass_of_copies(make_trips, monkeypat
     assert 2_000 < shuffled_rows(timing.next_pickup_wait(trips)) < 3_000
 
 
+@pytest.mark.parametrize("copies", [0, 2_000])
+def test_pooling_shuffles_each_ride_once_and_no_mass_of_copies(
+    make_trips, zones, monkeypatch, copies
+):
+    monkeypatch.setattr(crowding, "_ROWS_PER_MINUTE", 100)
+    found = pooling.shareable_rides(make_trips(one_trip_an_hour(1_000) + [trip()] * copies), zones)
+    assert 1_000 < shuffled_rows(found) < 1_500
+    assert executed_plan(found).count("Sort [") == 1
+
+
 def test_enrichment_shuffles_nothing(spark, sample_dir):
     assert "ShuffleQueryStage" not in executed_plan(QUERIES["enrich_trips"](spark, sample_dir))
 

shareable_rides: drop copies in the sort that finds partners

Symptom: Every ride was shuffled twice, to drop copies and again to count partners by route and time slice.
Evidence: On 4.0 M trips (76 MB) the distinct wrote 86 MB, and the shuffle by slice wrote another 100 MB of nearly the same rows.
Fix: Shuffle once by route and slice and drop copies in that sort; a count per minute picks the crowded minutes whose copies still go beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 358 s, shuffle 2.10 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.79 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 370 MB; at 6 GB of input CPU 1590 -> 1384 s, shuffle 12.73 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 4.72 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 303 MB; with hot keys, at 1 GB of input CPU 394 -> 369 s, shuffle 2.09 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.78 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 404 MB.

@@ -1,10 +1,11 @@
 """Rides that could have shared a cab."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.plausibility import ends_after_it_starts
+from tripflow.operators.crowding import in_crowded_minute
 from tripflow.operators.enrich import with_daypart
 from tripflow.operators.routes import known_routes, name_routes
 
@@ -23,10 +24,15 @@ def shareable_rides(
 
     No pairs are formed: a ride's partners are a difference of running counts. These run within
     slices of time that also see the edges of their neighbours, which splits a hot route exactly.
+    Rides are shuffled once, by slice, and its sort also brings their copies together. Only in
+    crowded minutes, which a first scan finds, are copies dropped beforehand.
     """
     route, party = ["src_id", "dst_id"], F.col("passenger_count")
     real = known_routes(name_routes(trips.where(ends_after_it_starts() & (party >= 1)), zones))
-    rides = real.select(*route, "pickup_ts", "dropoff_ts", party).distinct()
+    duration = (F.col("dropoff_ts") - F.col("pickup_ts")).alias("duration")
+    rows = real.select(*route, party, "pickup_ts", duration)
+    crowded = in_crowded_minute(trips, "pickup_ts")
+    thinned = rows.where(crowded).distinct().union(rows.where(~crowded))
 
     wait, instant = wait_seconds * 1_000_000, F.col("instant")
     length = max(wait, 1) * _WAITS_PER_SLICE
@@ -42,10 +48,18 @@ def shareable_rides(
         )
         return up_to - before - (party <= room).cast("int")
 
+    # Working the instant out again after the shuffle saves sending it along.
+    start = clock.epoch_micros("pickup_ts")
+    sliced = (
+        thinned.withColumn("instant", start)
+        .withColumn("slice", F.explode(F.array_distinct(F.array(earliest, latest))))
+        .drop("instant")
+        .repartition(*route, "slice")
+        .withColumn("instant", start)
+    )
     by_party = (F.when(party == size, nearby(seats - size)) for size in range(1, seats))
     counted = (
-        rides.select(*route, "pickup_ts", party, clock.epoch_micros("pickup_ts").alias("instant"))
-        .withColumn("slice", F.explode(F.array_distinct(F.array(earliest, latest))))
+        _without_copies(sliced, timeline, ["instant", "duration", "passenger_count"])
         .withColumn("partners", F.coalesce(*by_party, F.lit(0)))
         .where(F.col("slice") == own)
     )
@@ -58,3 +72,11 @@ def shareable_rides(
             F.sum("partners").alias("partners"),
         )
     )
+
+
+def _without_copies(rows: DataFrame, groups: WindowSpec, columns: list[str]) -> DataFrame:
+    """One of the rows that agree in ``columns`` within each of ``groups``, sorted by these."""
+    in_order = groups.orderBy(*columns)
+    previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in columns))
+    marked = rows.withColumn("is_new", F.struct(*columns) != previous)
+    return marked.where("is_new").drop("is_new")
